@@ -1,0 +1,91 @@
+"""A Parquet table whose partitions can be replaced in one atomic step.
+
+Spark's dynamic partition overwrite deletes a partition before it moves the new one in, so a stop in between
+loses rows, and it cannot empty a partition. Here new partitions are written beside the old ones, and a journal
+entry then says which folder holds each. Nothing is deleted, so readers of an earlier state are never disturbed.
+"""
+
+from __future__ import annotations
+
+import uuid
+from collections.abc import Callable, Collection, Sequence
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
+
+from barloom.session import task_slots
+from barloom.sources.filesystem import Folder, Journal
+from barloom.sources.reports import no_rows
+
+
+def by_hash(spark: SparkSession, keys: Sequence[str]) -> str:
+    """Partition by key, into as many parts as the cluster has task slots."""
+    return f"pmod(xxhash64({', '.join(keys)}), {task_slots(spark)})"
+
+
+def by_days(column: str, days: int = 1) -> str:
+    """Partition by time, so that changes to recent rows leave the older ones alone."""
+    return f"coalesce(unix_date(to_date({column})) div {days}, -1)"
+
+
+class PartitionedTable:
+    """A table with one writer at a time. The first write fixes its ``partitioning``, an integer SQL expression."""
+
+    def __init__(self, spark: SparkSession, path: str, schema: str, partitioning: str) -> None:
+        self._spark = spark
+        self._data = f"{path}/data"
+        self._schema = schema
+        self._partitioning = partitioning
+        self._journal = Journal(spark, f"{path}/journal")
+
+    def exists(self) -> bool:
+        """Whether any write has completed."""
+        return self._journal.latest() is not None
+
+    def partitions(self) -> list[int]:
+        """The partitions that hold rows, in ascending order."""
+        return sorted(map(int, self._state()["folders"]))
+
+    def read(self, partitions: Collection[int] | None = None) -> DataFrame:
+        """The current rows of all or some partitions. Later writes do not change the returned frame."""
+        folders = self._state()["folders"].items()
+        paths = [f"{self._data}/{folder}" for part, folder in folders if partitions is None or int(part) in partitions]
+        return self._spark.read.schema(self._schema).parquet(*paths) if paths else no_rows(self._spark, self._schema)
+
+    def replace(self, rows: DataFrame) -> None:
+        """Make ``rows`` the whole content."""
+        self._commit(rows, self.partitions())
+
+    def put(self, partition: int, rows: DataFrame) -> None:
+        """Make ``rows`` the content of one partition."""
+        self._commit(rows, [partition])
+
+    def merge(self, changes: DataFrame, merge: Callable[[DataFrame], DataFrame]) -> None:
+        """Replace the partitions that ``changes`` fall in by ``merge`` of their current rows."""
+        touched = {row[0] for row in changes.selectExpr(self._state()["partitioning"]).distinct().collect()}
+        if touched:
+            self._commit(merge(self.read(touched)), touched)
+
+    def upsert(self, rows: DataFrame, keys: DataFrame) -> None:
+        """Replace everything stored under the given ``keys`` by ``rows``, which may have none for a key."""
+        self.merge(keys, lambda current: current.join(keys.hint("rebalance"), keys.columns, "left_anti").unionByName(rows))
+
+    def superseded_folders(self) -> list[str]:
+        """Folders that the current state no longer uses, for the operator's retention policy to expire."""
+        in_use = {folder.partition("/")[0] for folder in self._state()["folders"].values()}
+        return [f"{self._data}/{name}" for name in Folder(self._spark, self._data).names() if name not in in_use]
+
+    def _state(self) -> dict:
+        return self._journal.latest() or {"partitioning": self._partitioning, "folders": {}}
+
+    def _commit(self, rows: DataFrame, replaced: Collection[int]) -> None:
+        state, version = self._state(), uuid.uuid4().hex
+        target = Folder(self._spark, f"{self._data}/{version}")
+        typed = [f"CAST({field.name} AS {field.dataType.simpleString()})" for field in StructType.fromDDL(self._schema)]
+        placed = rows.selectExpr(*typed).withColumn("part", F.expr(state["partitioning"]))
+        # Rebalancing gathers a small partition into one file and spreads a hot one over many tasks.
+        placed.hint("rebalance", "part").write.partitionBy("part").parquet(target.path)
+        kept = {part: folder for part, folder in state["folders"].items() if int(part) not in replaced}
+        written = {name.removeprefix("part="): f"{version}/{name}" for name in target.names() if "=" in name}
+        self._journal.append(state | {"folders": kept | written})
