@@ -1,6 +1,7 @@
-"""The DuckDB statements that lie beside the queries and say what each returns.
+"""The DuckDB statements that lie beside the queries and say, as plainly as possible, what each returns.
 
-A statement may read another by name, after listing it in a ``-- uses:`` line.
+``{{name}}`` stands for another statement as a subquery. It reads whatever tables are in scope, so a ``WITH bars``
+around it applies the same rules to other bars.
 """
 
 from __future__ import annotations
@@ -17,14 +18,7 @@ def statement_names() -> set[str]:
 
 def statement(name: str) -> str:
     """One self-contained query over views named like the input tables."""
-    steps = ",\n".join(f"{step} AS (\n{_texts()[step]})" for step in _steps(name))
-    return f"WITH {steps}\nSELECT * FROM {name}"
-
-
-def _steps(name: str) -> list[str]:
-    listed = re.search(r"^-- uses: (.+)$", _texts()[name], re.MULTILINE)
-    used = listed[1].split(", ") if listed else []
-    return list(dict.fromkeys([*[step for other in used for step in _steps(other)], name]))
+    return re.sub(r"\{\{(\w+)\}\}", lambda used: f"(\n{statement(used[1])})", _texts()[name])
 
 
 @cache
