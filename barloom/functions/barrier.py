@@ -1,4 +1,4 @@
-"""Keeping the optimizer from repeating expensive work."""
+"""Two identities that steer how Spark evaluates large expressions. Neither changes a result."""
 
 from __future__ import annotations
 
@@ -7,10 +7,19 @@ from pyspark.sql import functions as F
 
 
 def computed_once(value: Column) -> Column:
-    """The same value, but filters on it are not pushed further down.
+    """The same value, but no filter is pushed below the projection that computes it.
 
     Pushing a filter through a projection copies the formulas of the columns it mentions into it, once per
-    mention. Where those formulas parse text or span a window, that multiplies the work and saves none. Use the
-    result as a whole column of a ``select`` or ``withColumn``.
+    mention. Where those formulas parse text or span a window, that multiplies the work and saves none. The
+    optimizer stops at a projection that asks for the partition's number.
     """
-    return F.explode_outer(F.array(value))
+    return F.when(F.expr("spark_partition_id() >= 0"), value)
+
+
+def compiled_apart(formula: str) -> str:
+    """SQL for the same value, whose projection is then compiled as one small method per column.
+
+    Whole-stage code generation fuses a projection into a single method, and the JVM only interprets methods of
+    over 8,000 bytes. A projection with a higher-order function in it is left out of that fusion.
+    """
+    return f"transform(array({formula}), same -> same)[0]"

@@ -6,8 +6,8 @@ from collections.abc import Sequence
 
 import numpy as np
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
+from barloom.functions.barrier import compiled_apart
 from barloom.functions.numbers import sum_sql
 
 # Logits are computed this many times smaller and only their differences are scaled back. A power of two changes
@@ -17,15 +17,16 @@ _HEADROOM = 2.0**64
 
 def with_softmax(rows: DataFrame, terms: Sequence[Sequence[tuple[str, str]]]) -> DataFrame:
     """Add ``probabilities``, the softmax of one logit per class. A logit sums (weight, input) pairs given as SQL."""
-    logits = {
-        f"_logit_{number}": F.expr(sum_sql([f"{weight} * {1 / _HEADROOM!r}D * {value}" for weight, value in pairs]))
-        for number, pairs in enumerate(terms)
-    }
-    top = f"greatest({', '.join(logits)}, NULL)"
-    odds = {f"{logit}_odds": F.expr(f"exp(({logit} - {top}) * {_HEADROOM!r}D)") for logit in logits}
-    shares = ", ".join(f"{name} / ({' + '.join(odds)})" for name in odds)
-    scored = rows.withColumns(logits).withColumns(odds).withColumn("probabilities", F.expr(f"array({shares})"))
-    return scored.drop(*logits, *odds)
+    sums = [sum_sql([f"{weight} * {1 / _HEADROOM!r}D * {value}" for weight, value in pairs]) for pairs in terms]
+    logits = [f"_logit_{number}" for number in range(len(terms))]
+    odds = [f"exp(({logit} - greatest({', '.join(logits)}, NULL)) * {_HEADROOM!r}D) AS {logit}" for logit in logits]
+    shares = ", ".join(f"{logit} / {sum_sql(logits)}" for logit in logits)
+    others = f"* EXCEPT ({', '.join(logits)})"
+    return (
+        rows.selectExpr("*", *[f"{compiled_apart(total)} AS {logit}" for total, logit in zip(sums, logits)])
+        .selectExpr(others, *odds)
+        .selectExpr(others, f"array({shares}) AS probabilities")
+    )
 
 
 def log_softmax(logits: np.ndarray) -> np.ndarray:

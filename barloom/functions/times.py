@@ -6,7 +6,7 @@ pass it through the session's zone and shift it at that zone's clock changes, so
 
 from __future__ import annotations
 
-from datetime import datetime
+from datetime import datetime, timedelta
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -14,16 +14,17 @@ from pyspark.sql import functions as F
 from barloom.params import HOURLY
 
 EXCHANGE_ZONE = "America/New_York"
-# First and last minute of the trading session, and the looser hours that quality checks accept.
-SESSION_MINUTES = (9 * 60 + 30, 16 * 60)
-MARKET_HOURS = (9, 16)
+# Start and exclusive end of the trading session, and of the looser hours that quality checks accept.
+SESSION = (timedelta(hours=9, minutes=30), timedelta(hours=16, minutes=1))
+MARKET_HOURS = (timedelta(hours=9), timedelta(hours=17))
 
+_EPOCH = datetime(1970, 1, 1)
 _STAMP = r"\A((?!0000)\d{4}-\d\d-\d\d[ T]\d\d:\d\d:\d\d(?:\.\d{1,6})?)(?:Z|[+-](?:[01]\d|2[0-3]):[0-5]\d)?\z"
 
 
 def instant(moment: datetime) -> Column:
     """A naive UTC datetime as a literal."""
-    return F.lit(moment.isoformat()).cast("timestamp_ntz")
+    return F.expr(f"TIMESTAMP_NTZ '{moment.isoformat()}'")
 
 
 def days(count: int | Column) -> Column:
@@ -42,22 +43,22 @@ def parse_stamp(text: Column) -> Column:
 
 def utc_instant(zoned: Column) -> Column:
     """A zoned ``timestamp``, such as a file time, as a UTC instant."""
-    return F.timestamp_add("MICROSECOND", F.unix_micros(zoned), instant(datetime(1970, 1, 1)))
+    return F.timestamp_add("MICROSECOND", F.unix_micros(zoned), instant(_EPOCH))
 
 
-def exchange_time(ts: Column | str) -> Column:
+def exchange_time(ts: Column) -> Column:
     """The exchange's wall clock at an instant."""
-    return F.convert_timezone(F.lit("UTC"), F.lit(EXCHANGE_ZONE), ts)
+    return F.timestamp_add("SECOND", _exchange_seconds(ts) - _unix_seconds(ts), ts)
 
 
-def in_session(local_ts: Column) -> Column:
-    """From 09:30:00 to 16:00:59 on the exchange's wall clock, on any day."""
-    return (F.hour(local_ts) * 60 + F.minute(local_ts)).between(*SESSION_MINUTES)
+def in_session(ts: Column) -> Column:
+    """From 09:30:00 to 16:00:59 at the exchange, on any day."""
+    return _during(ts, *SESSION)
 
 
-def outside_market_hours(ts: Column | str) -> Column:
+def outside_market_hours(ts: Column) -> Column:
     """Before 09:00 or after 16:59 at the exchange."""
-    return ~F.hour(exchange_time(ts)).between(*MARKET_HOURS)
+    return ~_during(ts, *MARKET_HOURS)
 
 
 def next_bar_time(ts: Column, interval: Column) -> Column:
@@ -93,8 +94,22 @@ def exchange_iso(ts: Column) -> Column:
     return F.concat(F.translate(seconds, " ", "T"), _exchange_offset(ts))
 
 
+def _unix_seconds(ts: Column) -> Column:
+    """Counting from the year 1 keeps the difference positive, so that the cast rounds down."""
+    return (ts - instant(datetime.min)).cast("long") - int((_EPOCH - datetime.min).total_seconds())
+
+
+def _exchange_seconds(ts: Column) -> Column:
+    """``convert_timezone`` would parse both zone names again for every row, at many times the cost."""
+    return F.unix_seconds(F.from_utc_timestamp(F.timestamp_seconds(_unix_seconds(ts)), EXCHANGE_ZONE))
+
+
+def _during(ts: Column, start: timedelta, end: timedelta) -> Column:
+    return F.pmod(_exchange_seconds(ts) - start.seconds, F.lit(24 * 3600)) < (end - start).seconds
+
+
 def _exchange_offset(ts: Column) -> Column:
-    seconds = (exchange_time(ts) - ts).cast("long")
+    seconds = _exchange_seconds(ts) - _unix_seconds(ts)
     hours, minutes = F.floor(F.abs(seconds) / 3600), F.floor(F.abs(seconds) / 60) % 60
     two_digits = [F.lpad(part.cast("string"), 2, "0") for part in (hours, minutes)]
     return F.concat(F.when(seconds < 0, "-").otherwise("+"), F.concat_ws(":", *two_digits))

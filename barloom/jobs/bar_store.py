@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from barloom.operators.bars import BAR_KEY, BAR_VERSIONS, accepted_deliveries, complete, with_finite_numbers
+from barloom.operators.bars import BAR_KEY, BAR_VERSIONS, complete, session_bars, with_finite_numbers
 from barloom.sources.partitioned_table import PartitionedTable, by_days, by_hash
 from barloom.sources.tables import BAR_FIELDS, BAR_NUMBERS, SERIES, VERSION_FIELDS
 
@@ -42,7 +42,7 @@ def upsert_feed(bars: DataFrame, feed: DataFrame, out: str) -> DataFrame:
     ``change_type`` compares with the stored bars: 'inserted', 'updated' or 'kept'.
     """
     table = PartitionedTable(bars.sparkSession, f"{out}/merged_bars", VERSION_FIELDS, by_days("bar_ts", 7))
-    deliveries = accepted_deliveries(feed)
+    deliveries = session_bars(feed)
 
     def merged(current: DataFrame) -> DataFrame:
         versions = current.unionByName(deliveries, allowMissingColumns=True)

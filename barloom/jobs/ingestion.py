@@ -7,10 +7,9 @@ from dataclasses import asdict, dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from barloom.functions.times import exchange_time
 from barloom.jobs.bar_store import SeriesStore
 from barloom.operators import ingest, quality, weights
-from barloom.operators.bars import at_interval, complete, in_sequence
+from barloom.operators.bars import at_interval, complete, in_sequence, with_local_time
 from barloom.operators.datasets import labelled_dataset
 from barloom.operators.slices import Ordering
 from barloom.params import FEATURES, HOURLY, FeatureParams, LabelParams
@@ -85,8 +84,7 @@ def ingest_components(
 def scan_files(files: DataFrame, out: str) -> DataFrame:
     """The typed rows of all readable CSV bar files; the others are listed in ``out/skipped_files``."""
     write_json(bar_files.skipped_files(files), f"{out}/skipped_files")
-    local_ts = exchange_time("bar_ts").alias("local_ts")
-    return bar_files.file_rows(files).select(*SERIES, "row_no", "bar_ts", local_ts, *BAR_NUMBERS)
+    return with_local_time(bar_files.file_rows(files)).select(*SERIES, "row_no", "bar_ts", "local_ts", *BAR_NUMBERS)
 
 
 def check_files(raw_weights: DataFrame, files: DataFrame, out: str, interval: str = HOURLY) -> DataFrame:

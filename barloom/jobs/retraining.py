@@ -1,4 +1,4 @@
-"""The full run from pages and downloads to a promoted model, once or on a schedule."""
+"""The full run from pages and downloads to a promoted model."""
 
 from __future__ import annotations
 
@@ -7,6 +7,7 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from barloom.jobs.ingestion import land_constituents, refresh_weights
 from barloom.jobs.monitoring import monitor_and_gate
@@ -22,6 +23,11 @@ from barloom.operators.weights import leading_lines, upper_cased
 from barloom.params import HOURLY, GateParams
 from barloom.session import together
 
+OUTCOME_FIELDS = (
+    "dataset_rows bigint, t1 double, t2 double, champion string, "
+    "drift_features bigint, macro_f1 double, passed boolean, deployed boolean"
+)
+
 
 @dataclass(frozen=True)
 class Retraining:
@@ -33,8 +39,8 @@ class Retraining:
 
     def report(self) -> DataFrame:
         """One row per index with the outcome repeated on each."""
-        whole = {name: F.lit(value).cast("long") if type(value) is int else F.lit(value) for name, value in self.outcome.items()}
-        return self.indices.withColumns(whole)
+        fields = StructType.fromDDL(OUTCOME_FIELDS)
+        return self.indices.withColumns({field.name: F.lit(self.outcome[field.name]).cast(field.dataType) for field in fields})
 
 
 def gated_retrain(

@@ -24,6 +24,10 @@ from barloom.sources.scratch import materialize
 SHRINKAGE_ROWS = 20
 
 
+class NoTrainingRows(ValueError):
+    """No series is long enough to learn from."""
+
+
 def with_fold(rows: DataFrame) -> DataFrame:
     """Rows without a ``fold`` all belong to fold 0."""
     return rows if "fold" in rows.columns else rows.withColumn("fold", F.lit(0))
@@ -81,7 +85,7 @@ class InputEncoder:
         """Learn the encoding from training rows alone."""
         moments = Moments.of(rows, n_folds)
         if not moments.classes:
-            raise ValueError("There are no training rows")
+            raise NoTrainingRows("There are no training rows")
         shares = [[count / max(1, sum(fold)) for count in fold] for fold in moments.counts]
         log_ratios = [
             f"zeroifnull(ln((try_divide(count_if(action = '{action}'), pool[{number}]) + {SHRINKAGE_ROWS})"

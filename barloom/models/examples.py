@@ -13,7 +13,6 @@ from typing import NamedTuple, Protocol, TypeVar
 import numpy as np
 import pyarrow as pa
 from pyspark.ml import Transformer
-from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -24,24 +23,26 @@ from barloom.sources.scratch import cached
 Shared = TypeVar("Shared")
 
 # Learners make many short passes, so tasks should be neither tiny nor too large to cache.
-MIN_ROWS_PER_TASK = 10_000
+MIN_ROWS_PER_TASK = 6_000
 MAX_ROWS_PER_TASK = 2_000_000
 
 
 class Batch(NamedTuple):
     """Consecutive examples of one partition."""
 
-    folds: np.ndarray
     inputs: np.ndarray
     labels: np.ndarray
+    folds: np.ndarray
+    draws: np.ndarray
 
 
 class Examples:
     """Cached rows of ``fold``, ``inputs``, ``label`` (an index into ``classes``) and a random ``draw``."""
 
-    def __init__(self, rows: DataFrame, moments: Moments) -> None:
+    def __init__(self, rows: DataFrame, moments: Moments, n_inputs: int) -> None:
         self.rows = rows
         self.moments = moments
+        self.n_inputs = n_inputs
         self.spark = rows.sparkSession
         self._shared: dict[Hashable, object] = {}
         self._locks: dict[Hashable, threading.Lock] = {}
@@ -56,8 +57,7 @@ class Examples:
         label = (F.array_position(F.lit(moments.classes), F.col("action")) - 1).cast("int")
         rows = encoded.select("fold", "inputs", label.alias("label"), F.xxhash64("symbol", "bar_ts", "inputs").alias("draw"))
         with cached(rows.repartition(tasks, "draw").sortWithinPartitions("fold", "draw")) as dealt:
-            dealt.count()
-            yield cls(dealt, moments)
+            yield cls(dealt, moments, n_inputs=dealt.agg(F.max(F.size("inputs"))).first()[0])
 
     @property
     def class_counts(self) -> list[int]:
@@ -71,37 +71,33 @@ class Examples:
                 self._shared[key] = compute()
             return self._shared[key]
 
+    def mapped(self, work: Callable[[Iterator[Batch]], Iterator[pa.RecordBatch]], schema: str) -> DataFrame:
+        """Let each task turn its examples into rows of its own."""
+        return self.rows.mapInArrow(lambda batches: work(map(_as_batch, batches)), schema)
+
     def summed(self, terms: Callable[[Iterator[Batch]], Iterable[tuple[int, np.ndarray]]]) -> dict[int, np.ndarray]:
-        """One pass: each task turns its batches into keyed vectors, and Spark adds them up element by element."""
+        """One pass: each task turns its examples into keyed vectors, and Spark adds them up element by element."""
 
-        def partial_sums(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        def partial_sums(batches: Iterator[Batch]) -> Iterator[pa.RecordBatch]:
             sums = defaultdict(float)
-            for key, vector in terms(_as_batch(batch) for batch in batches):
+            for key, vector in terms(batches):
                 sums[key] = sums[key] + vector
             for key, vector in sums.items():
                 yield pa.record_batch({"key": np.full(len(vector), key), "at": np.arange(len(vector)), "value": vector})
 
-        partials = self.rows.select("fold", "inputs", "label").mapInArrow(partial_sums, "key long, at long, value double")
-        table = partials.groupBy("key", "at").agg(F.sum("value").alias("value")).toArrow().sort_by("at")
+        partials = self.mapped(partial_sums, "key long, at long, value double")
+        table = partials.groupBy("key", "at").agg(F.expr("sum(value) AS value")).toArrow().sort_by("at")
         keys, values = table["key"].to_numpy(), table["value"].to_numpy()
         return {int(key): values[keys == key] for key in np.unique(keys)}
 
 
 @dataclass(frozen=True)
 class Fit:
-    """What a learner has learned: small named arrays and fitted MLlib models."""
+    """What a learner has learned: named arrays of bounded size, and fitted MLlib models."""
 
-    arrays: Mapping[str, list] = field(default_factory=dict)
+    arrays: Mapping[str, np.ndarray] = field(default_factory=dict)
     models: Sequence[Transformer] = ()
 
-    def with_outputs(self, rows: DataFrame, output: str) -> tuple[DataFrame, list[Column]]:
-        """Apply every MLlib model to ``inputs``; also return each one's ``output`` vector as an array column."""
-        rows = with_vector(rows)
-        names = [f"_output_{number}" for number in range(len(self.models))]
-        for name, model in zip(names, self.models):
-            rows = model.transform(rows).withColumnRenamed(output, name).drop("rawPrediction", "probability", "prediction")
-        return rows, [vector_to_array(F.col(name)) for name in names]
-
 
 class Learner(Protocol):
     """A family of classifiers with its settings, as a frozen dataclass."""
@@ -113,29 +109,24 @@ class Learner(Protocol):
         """Add ``probabilities``, by label, to rows that have ``fold`` and ``inputs``."""
 
 
-def with_vector(rows: DataFrame) -> DataFrame:
-    """Add ``inputs`` as the vector column ``features`` that MLlib reads."""
-    return rows.withColumn("features", array_to_vector(F.col("inputs")))
-
-
-def against_the_rest(rows: DataFrame, label: int) -> DataFrame:
-    """The examples as a two-class problem for MLlib."""
-    return with_vector(rows).withColumn("label", (F.col("label") == label).cast("int"))
-
-
 def mapped_inputs(function: Callable[[np.ndarray], np.ndarray]) -> Column:
     """An array column computed from the matrix of a batch's ``inputs``, for dense algebra that SQL would unroll."""
 
     def apply(inputs: pa.Array) -> pa.Array:
-        result = function(_as_matrix(inputs))
-        return pa.ListArray.from_arrays(np.arange(len(result) + 1, dtype=np.int32) * result.shape[1], result.ravel())
+        return as_lists(function(as_matrix(inputs)))
 
     return F.arrow_udf(apply, "array<double>")("inputs")
 
 
-def _as_matrix(inputs: pa.Array) -> np.ndarray:
-    return inputs.flatten().to_numpy().reshape(len(inputs), -1)
+def as_matrix(lists: pa.ListArray) -> np.ndarray:
+    """An Arrow column of equally long lists as a matrix."""
+    return lists.flatten().to_numpy().reshape(len(lists), -1)
+
+
+def as_lists(matrix: np.ndarray) -> pa.ListArray:
+    """A matrix as an Arrow column with one list per row."""
+    return pa.ListArray.from_arrays(np.arange(len(matrix) + 1, dtype=np.int32) * matrix.shape[1], matrix.ravel())
 
 
 def _as_batch(batch: pa.RecordBatch) -> Batch:
-    return Batch(batch["fold"].to_numpy(), _as_matrix(batch["inputs"]), batch["label"].to_numpy())
+    return Batch(as_matrix(batch["inputs"]), *[batch[name].to_numpy() for name in ("label", "fold", "draw")])

@@ -1,14 +1,9 @@
-"""Multinomial logistic regression by Newton's method.
-
-With so few inputs the Hessian is cheap, so the exact optimum takes under ten passes over the data where MLlib's
-L-BFGS takes dozens or hundreds. And since tasks sum by fold, any number of models share those passes.
-"""
+"""Multinomial logistic regression, for one set of rows or for many folds at once."""
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Iterator, Mapping
 from dataclasses import dataclass
-from functools import partial
 
 import numpy as np
 from pyspark.sql import DataFrame
@@ -18,6 +13,7 @@ from barloom.functions.numbers import constant_array
 from barloom.functions.softmax import log_softmax, with_softmax
 from barloom.models.encoding import Moments
 from barloom.models.examples import Batch, Examples, Fit
+from barloom.models.newton import Search, minimise, packed
 from barloom.params import FEATURES
 from barloom.sources.reports import from_records
 
@@ -34,24 +30,20 @@ class Logistic:
     tolerance: float = 1e-10
 
     def fit(self, examples: Examples) -> Fit:
-        """Per fold: ``weights``, one row per class with the intercept last, and the mean ``objective``."""
-        n_inputs = len(examples.rows.first().inputs)
-        searches = [_Search(np.array(counts), n_inputs, self) for counts in examples.moments.counts]
-        for _ in range(self.max_iterations):
-            trials = {fold: search.trial for fold, search in enumerate(searches) if not search.done}
-            if not trials:
-                break
-            for fold, sums in examples.summed(partial(_derivatives, trials)).items():
-                searches[fold].advance(sums)
-        weights = [search.best.tolist() for search in searches]
-        return Fit({"weights": weights, "objective": [search.objective for search in searches]})
+        """Per fold: ``weights``, one row per class with the intercept last, and the summed ``objective``."""
+        counts = np.array(examples.moments.counts)
+        penalty = np.tile([*[1 / self.c] * examples.n_inputs, 0.0], counts.shape[1])
+        searches = [Search(_class_shares(own, examples.n_inputs), penalty, done=np.count_nonzero(own) < 2) for own in counts]
+        minimise(examples, searches, _derivatives, self.max_iterations, self.tolerance)
+        weights = np.array([search.best for search in searches]).reshape(*counts.shape, -1)
+        return Fit({"weights": weights, "objective": np.array([search.objective for search in searches])})
 
     def with_probabilities(self, fit: Fit, encoded: DataFrame) -> DataFrame:
         """The softmax of each row's own fold."""
-        _, n_classes, width = np.shape(fit.arrays["weights"])
+        _, n_classes, width = fit.arrays["weights"].shape
         inputs = [*[f"inputs[{at}]" for at in range(width - 1)], "1"]
         terms = [[(f"_weights[{label}][{at}]", value) for at, value in enumerate(inputs)] for label in range(n_classes)]
-        weighted = encoded.withColumn("_weights", F.get(constant_array(fit.arrays["weights"]), "fold"))
+        weighted = encoded.withColumn("_weights", F.get(constant_array(fit.arrays["weights"].tolist()), "fold"))
         return with_softmax(weighted, terms).drop("_weights")
 
 
@@ -65,57 +57,33 @@ def softmax_coefficients(train: DataFrame, learner: Logistic = Logistic()) -> Da
     terms = [*zip(FEATURES, moments.means[0], moments.deviations[0]), ("intercept", None, None)]
     records = [
         {"action": action, "term": term, "coefficient": weight, "feature_mean": mean, "feature_sd": deviation}
-        for action, weights in zip(moments.classes, fit.arrays["weights"][0])
+        for action, weights in zip(moments.classes, fit.arrays["weights"][0].tolist())
         for (term, mean, deviation), weight in zip(terms, weights)
     ]
     schema = "action string, term string, coefficient double, feature_mean double, feature_sd double"
-    return from_records(train.sparkSession, records, schema).withColumn("objective", F.lit(fit.arrays["objective"][0]))
-
-
-class _Search:
-    """One fold's way to the optimum. It starts at the class shares, and shortens any step that overshoots."""
-
-    def __init__(self, counts: np.ndarray, n_inputs: int, settings: Logistic) -> None:
-        self.n_rows, self.seen, self.tolerance = counts.sum(), counts > 0, settings.tolerance
-        self.penalty = np.tile([*[1 / settings.c] * n_inputs, 0.0], len(counts))
-        start = np.zeros((len(counts), n_inputs + 1))
-        start[:, -1] = np.log(np.maximum(counts, 1))
-        self.best = self.trial = self._centred(start)
-        self.objective = None
-        self.done = self.seen.sum() < 2
-
-    def advance(self, sums: np.ndarray) -> None:
-        point = self.trial.ravel()
-        loss, gradient, hessian = np.split(sums, [1, 1 + point.size])
-        objective = float(loss[0] + self.penalty @ point**2 / 2) / int(self.n_rows)
-        if self.objective is not None and not objective <= self.objective:
-            self.trial = self.best + (self.trial - self.best) / 3
-            return
-        gradient = gradient + self.penalty * point
-        hessian = hessian.reshape(point.size, -1) + np.diag(self.penalty)
-        # Shifting all intercepts changes nothing, so the system is singular and is solved by least squares.
-        step = np.linalg.lstsq(hessian, gradient, rcond=1e-13)[0]
-        self.best, self.objective = self.trial, objective
-        self.trial = self._centred(self.best - step.reshape(self.best.shape))
-        self.done = gradient @ step / self.n_rows < self.tolerance
-
-    def _centred(self, weights: np.ndarray) -> np.ndarray:
-        centre = weights[self.seen, -1].sum() / max(1, self.seen.sum())
-        weights[:, -1] = np.where(self.seen, weights[:, -1] - centre, _NEVER)
-        return weights
-
-
-def _derivatives(trials: dict[int, np.ndarray], batches: Iterator[Batch]) -> Iterator[tuple[int, np.ndarray]]:
+    objective = float(fit.arrays["objective"][0]) / sum(moments.counts[0])
+    return from_records(train.sparkSession, records, schema).withColumn("objective", F.lit(objective))
+
+
+def _class_shares(counts: np.ndarray, n_inputs: int) -> np.ndarray:
+    """The weights that predict just the shares of the classes, with intercepts that sum to 0."""
+    weights, seen = np.zeros((len(counts), n_inputs + 1)), counts > 0
+    log_counts = np.log(counts[seen])
+    weights[seen, -1], weights[~seen, -1] = log_counts - log_counts.sum() / max(1, len(log_counts)), _NEVER
+    return weights.ravel()
+
+
+def _derivatives(trials: Mapping[int, np.ndarray], batches: Iterator[Batch]) -> Iterator[tuple[int, np.ndarray]]:
     """The log loss, its gradient and its Hessian at each fold's trial weights."""
     for batch in batches:
         for fold in trials.keys() & set(np.unique(batch.folds).tolist()):
-            own, weights = batch.folds == fold, trials[fold]
+            own = batch.folds == fold
             inputs = np.column_stack([batch.inputs[own], np.ones(own.sum())])
+            weights = trials[fold].reshape(-1, inputs.shape[1])
             truth = np.eye(len(weights))[batch.labels[own]]
             log_chances = log_softmax(inputs @ weights.T)
             chances = np.exp(log_chances)
             spread = (chances[:, :, None] * inputs[:, None, :]).reshape(len(inputs), -1)
             same_class = np.kron(np.eye(len(weights)), np.ones((inputs.shape[1],) * 2))
             hessian = np.tile(spread.T @ inputs, len(weights)) * same_class - spread.T @ spread
-            gradient = (chances - truth).T @ inputs
-            yield fold, np.concatenate([[-(truth * log_chances).sum()], gradient.ravel(), hessian.ravel()])
+            yield fold, packed(-(truth * log_chances).sum(), (chances - truth).T @ inputs, hessian)

@@ -2,10 +2,13 @@
 
 from __future__ import annotations
 
+import io
+import uuid
 from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from dataclasses import asdict, dataclass
 
+import numpy as np
 from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 
@@ -19,6 +22,7 @@ from barloom.sources.filesystem import Folder
 
 MANIFEST = "manifest.json"
 
+_ARRAYS = "arrays.npz"
 _FAMILIES = {type(learner).__name__: type(learner) for learner in CANDIDATES.values()}
 
 
@@ -55,14 +59,15 @@ def trainer(train: DataFrame, n_folds: int = 1) -> Iterator[Callable[[Learner],
 
 
 def save_bundle(bundle: ModelBundle, path: str) -> None:
-    """Store a trained bundle. The manifest is written last and marks it as complete; it is never replaced."""
-    trained = bundle.classifier
-    folder = Folder(trained.encoder.profiles.sparkSession, path)
-    if folder.exists(MANIFEST):
-        raise FileExistsError(f"{path} already holds a model")
-    trained.encoder.profiles.write.mode("overwrite").parquet(f"{path}/model/profiles")
+    """Store a trained bundle. The manifest is written last and names the model's files, so a stop leaves no half."""
+    trained, files = bundle.classifier, f"model-{uuid.uuid4().hex[:12]}"
+    spark = trained.encoder.profiles.sparkSession
+    trained.encoder.profiles.write.parquet(f"{path}/{files}/profiles")
+    arrays = io.BytesIO()
+    np.savez_compressed(arrays, **trained.fit.arrays)
+    Folder(spark, f"{path}/{files}").publish(_ARRAYS, arrays.getvalue())
     if trained.fit.models:
-        PipelineModel(list(trained.fit.models)).write().overwrite().save(f"{path}/model/trees")
+        PipelineModel(list(trained.fit.models)).write().session(spark).save(f"{path}/{files}/mllib")
     manifest = {
         "family": type(trained.learner).__name__,
         "settings": asdict(trained.learner),
@@ -72,10 +77,9 @@ def save_bundle(bundle: ModelBundle, path: str) -> None:
         "label_params": asdict(bundle.label_params),
         "dataset_info": dict(bundle.dataset_info),
         "moments": asdict(trained.encoder.moments),
-        "has_trees": bool(trained.fit.models),
-        "arrays": dict(trained.fit.arrays),
+        "model_files": files,
     }
-    folder.publish_json(MANIFEST, manifest)
+    Folder(spark, path).publish_json(MANIFEST, manifest)
 
 
 def has_bundle(spark: SparkSession, path: str) -> bool:
@@ -85,16 +89,17 @@ def has_bundle(spark: SparkSession, path: str) -> bool:
 
 def load_bundle(spark: SparkSession, path: str, version: int | None = None) -> ModelBundle:
     """Rebuild a bundle from its folder alone."""
-    folder = Folder(spark, path)
-    for part in (MANIFEST, "model"):
-        if not folder.exists(part):
-            raise FileNotFoundError(f"The bundle in {path} has no {part}")
-    manifest = folder.read_json(MANIFEST)
-    models = PipelineModel.read().session(spark).load(f"{path}/model/trees").stages if manifest["has_trees"] else ()
+    if not has_bundle(spark, path):
+        raise FileNotFoundError(f"The bundle in {path} has no {MANIFEST}")
+    manifest = Folder(spark, path).read_json(MANIFEST)
+    files = Folder(spark, f"{path}/{manifest['model_files']}")
+    if not files.exists(_ARRAYS):
+        raise FileNotFoundError(f"The bundle in {path} has no model")
+    models = PipelineModel.read().session(spark).load(f"{files.path}/mllib").stages if files.exists("mllib") else ()
     classifier = TrainedClassifier(
         _FAMILIES[manifest["family"]](**manifest["settings"]),
-        InputEncoder(Moments(**manifest["moments"]), spark.read.parquet(f"{path}/model/profiles")),
-        Fit(manifest["arrays"], models),
+        InputEncoder(Moments(**manifest["moments"]), spark.read.parquet(f"{files.path}/profiles")),
+        Fit(dict(np.load(io.BytesIO(files.read(_ARRAYS)))), models),
     )
     feature_params, label_params = FeatureParams(**manifest["feature_params"]), LabelParams(**manifest["label_params"])
     return ModelBundle(classifier, feature_params, label_params, version, manifest["dataset_info"])

@@ -2,14 +2,11 @@
 
 from __future__ import annotations
 
-from functools import reduce
-from operator import and_
-
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from barloom.functions import times
-from barloom.functions.numbers import finite, is_finite
+from barloom.functions.numbers import finite
 from barloom.operators.ordered import last_row, newest, numbered
 from barloom.operators.slices import Ordering
 from barloom.params import FIVE_MINUTES
@@ -32,7 +29,7 @@ KEPT_BARS = 220
 
 def is_complete() -> Column:
     """Whether a bar has a time and five finite numbers; null stands for false."""
-    return reduce(and_, map(is_finite, BAR_NUMBERS), F.col("bar_ts").isNotNull())
+    return F.expr(" AND ".join(["bar_ts IS NOT NULL", *[f"abs({name}) < double('inf')" for name in BAR_NUMBERS]]))
 
 
 def complete(bars: DataFrame) -> DataFrame:
@@ -53,9 +50,13 @@ def with_finite_numbers(bars: DataFrame) -> DataFrame:
 
 
 def session_bars(bars: DataFrame) -> DataFrame:
-    """The complete bars inside the trading session, with the exchange's wall clock as ``local_ts``."""
-    timed = complete(bars).withColumn("local_ts", times.exchange_time("bar_ts"))
-    return timed.where(times.in_session(F.col("local_ts")))
+    """The complete bars inside the trading session."""
+    return complete(bars).where(times.in_session(F.col("bar_ts")))
+
+
+def with_local_time(bars: DataFrame) -> DataFrame:
+    """Add the exchange's wall clock as ``local_ts``."""
+    return bars.withColumn("local_ts", times.exchange_time(F.col("bar_ts")))
 
 
 def in_sequence(bars: DataFrame) -> DataFrame:
@@ -67,7 +68,7 @@ def in_sequence(bars: DataFrame) -> DataFrame:
 def history_of(bars: DataFrame, symbol: str, interval: str) -> DataFrame:
     """Everything stored for one symbol, in any case, and one interval, with ``seq`` and ``local_ts``."""
     series = at_interval(bars, interval).where(F.col("symbol") == symbol.upper())
-    return in_sequence(with_finite_numbers(series)).withColumn("local_ts", times.exchange_time("bar_ts"))
+    return with_local_time(in_sequence(with_finite_numbers(series)))
 
 
 def within_lookback(as_of: Column, days: int) -> Column:
@@ -91,11 +92,6 @@ def retain_recent(bars: DataFrame, days: int = 60) -> DataFrame:
     return retained_tail(complete(bars).where(within_lookback(newest_instant(bars), days)))
 
 
-def accepted_deliveries(feed: DataFrame) -> DataFrame:
-    """The deliveries that may replace a bar: complete and inside the session."""
-    return session_bars(feed).drop("local_ts")
-
-
 def all_versions(stored: DataFrame, deliveries: DataFrame) -> DataFrame:
     """Complete stored bars and accepted deliveries in one frame, each with nulls for the other's ids."""
     return complete(stored).unionByName(deliveries, allowMissingColumns=True)

@@ -8,7 +8,7 @@ The two notions that the rest of the library builds on:
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, WindowSpec
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from barloom.functions.actions import action_score, label_action
@@ -28,7 +28,7 @@ SCORING_CANDIDATES = 8
 
 def forward_returns(bars: DataFrame) -> DataFrame:
     """The complete bars with the return to, and the time of, the next one: ``r_next`` and ``next_ts``."""
-    return rolling(complete(bars), CHRONOLOGICAL, _with_next_bar, after=1)
+    return rolling(complete(bars), CHRONOLOGICAL, lambda rows, series: rows.selectExpr("*", *_next_bar(series)), after=1)
 
 
 def with_labels(rows: DataFrame, labels: LabelParams = LabelParams(), name: str = "action") -> DataFrame:
@@ -46,9 +46,9 @@ def forward_labels(bars: DataFrame, labels: LabelParams = LabelParams()) -> Data
 def with_features(bars: DataFrame, params: FeatureParams, ordering: Ordering) -> DataFrame:
     """Add the indicators, ``r_next``, ``next_ts`` and whether the row is ``scorable``."""
 
-    def compute(rows: DataFrame, series: WindowSpec) -> DataFrame:
-        rows = _with_next_bar(rows, series).withColumn("_warm", F.row_number().over(series) > params.warmup)
-        return with_indicators(rows, series, params)
+    def compute(rows: DataFrame, series: str) -> DataFrame:
+        warm = f"row_number() OVER ({series}) > {params.warmup} AS _warm"
+        return with_indicators(rows.selectExpr("*", warm, *_next_bar(series)), series, params)
 
     scorable = F.expr(" AND ".join(["_warm", *[f"{name} IS NOT NULL" for name in FEATURES]]))
     rows = rolling(bars, ordering, compute, before=params.lookback, after=1)
@@ -103,8 +103,8 @@ def scoring_rows(
     return found.unionByName(materialize(last_row(history.where(eligible), CHRONOLOGICAL).select(*ROW_COLUMNS)))
 
 
-def _with_next_bar(bars: DataFrame, series: WindowSpec) -> DataFrame:
-    close = F.col("close_px")
-    return bars.withColumns(
-        {"r_next": F.try_divide(F.lead(close).over(series) - close, close), "next_ts": F.lead("bar_ts").over(series)}
-    )
+def _next_bar(series: str) -> list[str]:
+    return [
+        f"try_divide(lead(close_px) OVER ({series}) - close_px, close_px) AS r_next",
+        f"lead(bar_ts) OVER ({series}) AS next_ts",
+    ]

@@ -10,9 +10,10 @@ from __future__ import annotations
 
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame, WindowSpec
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from barloom.functions.barrier import compiled_apart
 from barloom.functions.numbers import sum_sql
 from barloom.operators.bars import CHRONOLOGICAL, with_finite_numbers
 from barloom.operators.ordered import rolling
@@ -24,20 +25,20 @@ BAND_DEVIATIONS = 2
 Quantity = Callable[[int], str]
 
 
-def with_indicators(bars: DataFrame, series: WindowSpec, params: FeatureParams) -> DataFrame:
-    """Add every indicator, over a window that orders each series. Zero divisors give null.
+def with_indicators(bars: DataFrame, series: str, params: FeatureParams) -> DataFrame:
+    """Add every indicator, over the SQL window that orders each series. Zero divisors give null.
 
     ``volatility`` is the population deviation of the close price, not of returns, and ``rsi`` and ``atr`` use
     simple means rather than smoothing.
     """
     depths = {"close_px": params.lookback, "high_px": params.window_atr - 1, "low_px": params.window_atr - 1}
     lags = {
-        _back(name, rows): F.lag(name, rows).over(series)
+        _back(name, rows): f"lag({name}, {rows}) OVER ({series})"
         for name, depth in depths.items()
         for rows in range(1, depth + 1)
     }
     statistics = {
-        "log_return": f"ln(close_px) - ln({_close(1)})",
+        "log_return": compiled_apart(f"ln(close_px) - ln({_close(1)})"),
         "range_rel": "try_divide(high_px - low_px, close_px)",
         "body_rel": "try_divide(close_px - open_px, close_px)",
         "ma_s": _mean(_close, params.window_small_ma),
@@ -58,10 +59,11 @@ def with_indicators(bars: DataFrame, series: WindowSpec, params: FeatureParams)
         "rsi": f"100 - 100 / (1 + (avg_gain + {params.rsi_eps}D) / (avg_loss + {params.rsi_eps}D))",
         "atr_rel": "try_divide(atr, close_px)",
     }
-    result = bars.withColumns(lags)
-    for layer in (statistics, ratios):
-        result = result.selectExpr("*", *[f"{formula} AS {name}" for name, formula in layer.items()])
-    return result.drop(*lags, "_band_reach")
+    return (
+        bars.selectExpr("*", *_named(lags))
+        .selectExpr(f"* EXCEPT ({', '.join(lags)})", *_named(statistics))
+        .selectExpr("* EXCEPT (_band_reach)", *_named(ratios))
+    )
 
 
 def indicators_of_raw_bars(bars: DataFrame, params: FeatureParams = FeatureParams()) -> DataFrame:
@@ -70,6 +72,10 @@ def indicators_of_raw_bars(bars: DataFrame, params: FeatureParams = FeatureParam
     return rolling(dated, CHRONOLOGICAL, lambda rows, series: with_indicators(rows, series, params), params.lookback)
 
 
+def _named(formulas: dict[str, str]) -> list[str]:
+    return [f"{formula} AS {name}" for name, formula in formulas.items()]
+
+
 def _back(column: str, rows: int) -> str:
     return f"_{column}_{rows}" if rows else column
 

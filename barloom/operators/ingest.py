@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from barloom.operators.bars import at_interval, retained_tail, session_bars, within_lookback
+from barloom.operators.bars import at_interval, retained_tail, session_bars, with_local_time, within_lookback
 from barloom.operators.joins import lookup
 from barloom.operators.ordered import last_row, numbered
 from barloom.operators.slices import Ordering
@@ -22,7 +22,7 @@ _WITHIN_FRAME = Ordering(SERIES, ("bar_ts", "row_no"), bounded=True)
 
 def normalize_frames(frames: DataFrame) -> DataFrame:
     """The complete, in-session bars of every usable frame."""
-    return session_bars(frame_rows(usable_frames(frames)))
+    return with_local_time(session_bars(frame_rows(usable_frames(frames))))
 
 
 def newest_frames(frames: DataFrame) -> DataFrame:

@@ -5,6 +5,9 @@ from __future__ import annotations
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+SALTS = 32
 
 
 def lookup(rows: DataFrame, summary: DataFrame, on: str | Sequence[str], how: str = "inner") -> DataFrame:
@@ -15,3 +18,14 @@ def lookup(rows: DataFrame, summary: DataFrame, on: str | Sequence[str], how: st
     key does not. Rebalancing the summary, the small side, restores that.
     """
     return rows.join(summary.hint("rebalance"), on if isinstance(on, str) else list(on), how)
+
+
+def salted_join(spread: DataFrame, repeated: DataFrame, on: str) -> DataFrame:
+    """An inner join whose output is much larger than its inputs, so that their sizes do not reveal a hot key.
+
+    Each key's rows of ``spread`` are dealt over ``SALTS`` tasks, and those of ``repeated`` go to all of them.
+    """
+    dealt = spread.withColumn("_salt", F.pmod(F.hash(*spread.columns), F.lit(SALTS)))
+    copies = repeated.withColumn("_salt", F.explode(F.sequence(F.lit(0), F.lit(SALTS - 1))))
+    # The planner's size estimate ignores the copies, so it must not choose a broadcast on the strength of it.
+    return dealt.join(copies.hint("merge"), [on, "_salt"]).drop("_salt")

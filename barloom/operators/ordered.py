@@ -13,6 +13,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
+from barloom.functions.barrier import computed_once
 from barloom.operators.slices import SLICE, Ordering, Slices
 from barloom.sources.scratch import pinned
 
@@ -20,21 +21,22 @@ from barloom.sources.scratch import pinned
 def rolling(
     rows: DataFrame,
     ordering: Ordering,
-    compute: Callable[[DataFrame, WindowSpec], DataFrame],
+    compute: Callable[[DataFrame, str], DataFrame],
     before: int = 0,
     after: int = 0,
 ) -> DataFrame:
     """Let ``compute`` add window columns that look at most ``before`` rows back and ``after`` rows on.
 
-    Rows near a cut are also copied into the neighbouring slice as context, and dropped from it afterwards.
+    It is given the rows and the window to use, as the SQL of an ``OVER`` clause. Rows near a cut are also copied
+    into the neighbouring slice as context, and dropped from it afterwards.
     """
     slices = Slices.plan(rows, ordering, before, after)
     if not slices.n_cuts:
-        return compute(rows, slices.window)
-    copies = slices.assign(rows).select(
-        *rows.columns, F.col(SLICE).alias("_home"), F.explode(slices.needing()).alias(SLICE)
-    )
-    return compute(copies, slices.window).where(F.col(SLICE) == F.col("_home")).drop(SLICE, "_home")
+        return compute(rows, slices.window_sql)
+    copies = slices.assign(rows).withColumn("_shift", F.explode(slices.shifts()))
+    copies = copies.withColumn(SLICE, F.expr(f"{SLICE} + _shift"))
+    computed = compute(copies, slices.window_sql).withColumn("_shift", computed_once(F.col("_shift")))
+    return computed.where("_shift = 0").drop(SLICE, "_shift")
 
 
 @dataclass(frozen=True)

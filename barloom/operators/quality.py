@@ -86,6 +86,6 @@ def _measures() -> list[Column]:
         F.round(F.count_if(is_complete()) * 100 / total, 2),
         F.greatest(EXPECTED_BARS - total, F.lit(0)),
         total - F.count_distinct("bar_ts") - F.max(F.col("bar_ts").isNull().cast("int")),
-        F.count_if(times.outside_market_hours("bar_ts")),
+        F.count_if(times.outside_market_hours(F.col("bar_ts"))),
     )
     return [measure.alias(name) for measure, name in zip(measures, MEASURES)]

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, WindowSpec
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from barloom.functions import actions
@@ -19,15 +19,12 @@ QUOTE_COLUMNS = (*SERIES, "bar_ts", "price", "volume", "price_change", "change_p
 RISK_BOUNDS = (1.0, 3.0)
 
 
-def with_change(bars: DataFrame, series: WindowSpec) -> DataFrame:
+def with_change(bars: DataFrame, series: str) -> DataFrame:
     """Add ``price_change`` and ``change_pct`` from the previous close; both are 0 on a series' first bar."""
-    previous = F.col("_previous")
-    change = F.col("close_px") - previous
-    changes = {"price_change": change, "change_pct": F.try_divide(change, previous) * 100}
-    return (
-        bars.withColumn("_previous", F.lag("close_px").over(series))
-        .withColumns({name: F.when(previous.isNull(), 0.0).otherwise(value) for name, value in changes.items()})
-        .drop("_previous")
+    return bars.selectExpr("*", f"lag(close_px) OVER ({series}) AS _previous").selectExpr(
+        "* EXCEPT (_previous)",
+        "if(_previous IS NULL, 0, close_px - _previous) AS price_change",
+        "if(_previous IS NULL, 0, try_divide(close_px - _previous, _previous) * 100) AS change_pct",
     )
 
 
@@ -64,8 +61,8 @@ def momentum_actions(quoted: DataFrame) -> DataFrame:
 def momentum_calls(bars: DataFrame, warmup: int = FeatureParams().warmup) -> DataFrame:
     """The price-change rule's action on every bar past the warm-up, ``available_at`` the bar's own time."""
 
-    def compute(rows: DataFrame, series: WindowSpec) -> DataFrame:
-        return with_change(rows.withColumn("_warm", F.row_number().over(series) > warmup), series)
+    def compute(rows: DataFrame, series: str) -> DataFrame:
+        return with_change(rows.selectExpr("*", f"row_number() OVER ({series}) > {warmup} AS _warm"), series)
 
     changes = rolling(complete(bars), CHRONOLOGICAL, compute, before=max(warmup, 1)).where("_warm")
     action = actions.momentum_action(F.col("change_pct"))

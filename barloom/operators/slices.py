@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType
 
-from barloom.session import shuffle_width
+from barloom.session import estimated_bytes, shuffle_width
 
 SLICE = "_slice"
 # Session setting: groups of up to about this many rows are never cut.
@@ -23,6 +23,13 @@ DEFAULT_MIN_SLICE_ROWS = 16_384
 MARKS_PER_SLICE = 256
 SLICES_PER_TASK = 4
 MAX_SLICES = 16_384
+# A frame whose estimated size is below the minimum rows of this width is not even sampled.
+BYTES_PER_ROW = 64
+
+_LOSSLESS_JSON = {
+    "timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS",
+    "timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX",
+}
 
 
 @dataclass(frozen=True)
@@ -60,60 +67,64 @@ class Slices:
     @classmethod
     def plan(cls, rows: DataFrame, ordering: Ordering, before: int = 0, after: int = 0) -> Slices:
         """Choose cuts in one narrow pass, for windows that look ``before`` rows back and ``after`` rows on."""
-        if ordering.bounded:
-            return cls(ordering)
         min_rows = int(rows.sparkSession.conf.get(MIN_SLICE_ROWS_SETTING, str(DEFAULT_MIN_SLICE_ROWS)))
+        if ordering.bounded or estimated_bytes(rows) < min_rows * BYTES_PER_ROW:
+            return cls(ordering)
         per_slice = max(min(MARKS_PER_SLICE, min_rows), 2 * before, 2 * after)
         n_slices = min(MAX_SLICES, SLICES_PER_TASK * shuffle_width(rows.sparkSession))
         marks = _marks(rows, ordering, stride=max(1, min_rows // per_slice), limit=per_slice * n_slices)
 
         # Marks are real rows, so k marks back is at least k rows back.
-        group = [f"at.{key}" for key in ordering.keys]
-        along = Window.partitionBy(*group).orderBy("at")
-        cut = F.struct(
-            "at",
-            F.lag("at", before).over(along).alias("reach_back"),
-            F.lead("at", after).over(along).alias("reach_on"),
-        )
-        chosen = marks.select(
-            cut.alias("cut"), F.xxhash64(*group).alias("group"), F.row_number().over(along).alias("mark_no")
-        ).where((F.col("mark_no") % per_slice == 0) & F.col("cut.reach_on").isNotNull())
-        found = chosen.orderBy("cut.at").limit(n_slices).select(F.to_json("cut", _JSON).alias("cut"), "group").collect()
+        group = ", ".join(f"at.{key}" for key in ordering.keys)
+        along = f"OVER (PARTITION BY {group} ORDER BY at)"
+        chosen = marks.selectExpr(
+            f"struct(at, lag(at, {before}) {along} AS reach_back, lead(at, {after}) {along} AS reach_on) AS cut",
+            f"xxhash64({group}) AS group_hash",
+            f"row_number() {along} AS mark_no",
+        ).where(f"mark_no % {per_slice} = 0 AND cut.reach_on IS NOT NULL")
+        found = chosen.orderBy("cut.at").limit(n_slices).withColumn("cut", F.to_json("cut", _LOSSLESS_JSON)).collect()
         text = "[" + ",".join(row.cut for row in found) + "]"
-        cuts = F.from_json(F.lit(text), ArrayType(chosen.schema["cut"].dataType), _JSON)
-        return cls(ordering, len(found), cuts, frozenset(row.group for row in found))
+        cuts = F.from_json(F.lit(text), ArrayType(chosen.schema["cut"].dataType), _LOSSLESS_JSON)
+        return cls(ordering, len(found), cuts, frozenset(row.group_hash for row in found))
 
     @property
     def window(self) -> WindowSpec:
         """The ordering within one slice of one group, for rows that went through ``assign``."""
-        return Window.partitionBy(*self.ordering.keys, *([SLICE] if self.n_cuts else [])).orderBy(*self.ordering.order)
+        return Window.partitionBy(*self._partition).orderBy(*self.ordering.order)
+
+    @property
+    def window_sql(self) -> str:
+        """The same window as the inside of an ``OVER`` clause."""
+        return f"PARTITION BY {', '.join(self._partition)} ORDER BY {', '.join(self.ordering.order)}"
 
     def assign(self, rows: DataFrame) -> DataFrame:
         """Add each row's slice, by a binary search that is unrolled to stay inside generated code."""
+        places, position, so_far = self.cuts["at"], self.ordering.position, F.col(SLICE)
         rows = rows.withColumn(SLICE, F.lit(0))
         for power in reversed(range(self.n_cuts.bit_length())):
-            passed = F.get(self.cuts["at"], F.col(SLICE) + (2**power - 1)) <= self.ordering.position
-            rows = rows.withColumn(SLICE, F.col(SLICE) + F.when(passed, 2**power).otherwise(0))
+            passed = F.get(places, so_far + (2**power - 1)) <= position
+            rows = rows.withColumn(SLICE, so_far + F.when(passed, 2**power).otherwise(0))
         return rows
 
-    def needing(self) -> Column:
-        """The slices whose windows read an assigned row: its own, and a neighbour when it is close to a cut."""
+    def shifts(self) -> Column:
+        """The slices whose windows read an assigned row, relative to its own: 0, and -1 or 1 close to a cut."""
         home, position = F.col(SLICE), self.ordering.position
-        first = F.when(position < F.get(self.cuts["reach_on"], home - 1), home - 1).otherwise(home)
-        last = F.when(position >= F.get(self.cuts["reach_back"], home), home + 1).otherwise(home)
+        first = F.when(position < F.get(self.cuts["reach_on"], home - 1), -1).otherwise(0)
+        last = F.when(position >= F.get(self.cuts["reach_back"], home), 1).otherwise(0)
         return F.sequence(first, last)
 
     def in_cut_group(self) -> Column:
         """Whether a row's group spans several slices."""
-        keys = ", ".join(f"`{key}`" for key in self.ordering.keys)
-        return F.expr(f"xxhash64({keys}) IN ({', '.join(f'{group}L' for group in sorted(self.cut_groups))})")
-
+        hashes = ", ".join(f"{group}L" for group in sorted(self.cut_groups))
+        return F.expr(f"xxhash64({', '.join(self.ordering.keys)}) IN ({hashes})")
 
-_JSON = {"timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS", "timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"}
+    @property
+    def _partition(self) -> tuple[str, ...]:
+        return (*self.ordering.keys, SLICE) if self.n_cuts else self.ordering.keys
 
 
 def _marks(rows: DataFrame, ordering: Ordering, stride: int, limit: int) -> DataFrame:
     """A repeatable uniform sample of about every ``stride``-th row, thinned to at most ``limit`` rows."""
-    draw = F.xxhash64(*ordering.keys, *ordering.order)
-    drawn = rows.where(F.pmod(draw, F.lit(stride)) == 0).select(draw.alias("draw"), ordering.position.alias("at"))
-    return drawn.groupBy(F.pmod(F.xxhash64("draw"), F.lit(limit))).agg(F.min_by("at", "draw").alias("at")).select("at")
+    place = ", ".join([*ordering.keys, *ordering.order])
+    drawn = rows.selectExpr(f"struct({place}) AS at", f"xxhash64({place}) AS draw").where(f"pmod(draw, {stride}) = 0")
+    return drawn.groupBy(F.expr(f"pmod(xxhash64(draw), {limit})")).agg(F.expr("min_by(at, draw) AS at"))

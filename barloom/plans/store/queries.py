@@ -16,7 +16,8 @@ _SEQUENCED_COLUMNS = ("bar_id", *bars.BAR_KEY, "local_ts", "seq", *BAR_NUMBERS)
 
 def clean_session_bars(spark: SparkSession, data_dir: str) -> DataFrame:
     """The complete bars inside the trading session, with exchange time, numbered within each series."""
-    return bars.in_sequence(bars.session_bars(all_bars(spark, data_dir))).select(*_SEQUENCED_COLUMNS)
+    clean = bars.in_sequence(bars.session_bars(all_bars(spark, data_dir)))
+    return bars.with_local_time(clean).select(*_SEQUENCED_COLUMNS)
 
 
 def symbol_history(spark: SparkSession, data_dir: str, symbol: str = "zuvqo", interval: str = "1h") -> DataFrame:

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from barloom.jobs import retraining, training
+from barloom.jobs import retraining, schedules, training
 from barloom.models.logistic import softmax_coefficients
 from barloom.models.walk_forward import walk_forward_calls
 from barloom.operators import backtest
@@ -87,5 +87,10 @@ def gated_retrain(spark: SparkSession, data_dir: str) -> DataFrame:
     return retraining.gated_retrain(*inputs, scratch_path(spark, "retraining")).report()
 
 
+def scheduled_retrain_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Champion, gate result and promotion of the hourly, daily and weekly runs that take in all arrivals."""
+    return schedules.run_due(*read_tables(spark, data_dir, *_ARRIVING_TABLES), scratch_path(spark, "retraining"))
+
+
 def _held_out_predictions(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return training.train_candidate(all_bars(spark, data_dir), name, scratch_path(spark, "training"))

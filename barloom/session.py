@@ -7,7 +7,7 @@ from concurrent.futures import ThreadPoolExecutor
 from typing import Any, TypeVar
 
 from pyspark import inheritable_thread_target
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 Item = TypeVar("Item")
 Result = TypeVar("Result")
@@ -37,6 +37,11 @@ def shuffle_width(spark: SparkSession) -> int:
     return max(task_slots(spark), int(spark.conf.get("spark.sql.shuffle.partitions")))
 
 
+def estimated_bytes(rows: DataFrame) -> int:
+    """The optimizer's estimate of a frame's size, from file sizes alone. It starts no job."""
+    return int(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
+
+
 def concurrently(
     spark: SparkSession, work: Callable[[Item], Result], items: Iterable[Item], threads: int = 8
 ) -> list[Result]:

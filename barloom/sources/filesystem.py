@@ -28,25 +28,33 @@ class Folder:
             return []
         return sorted(status.getPath().getName() for status in self._files.listStatus(self._entry()))
 
-    def read_json(self, name: str) -> Any:
-        """Parse one small JSON file."""
+    def read(self, name: str) -> bytes:
+        """The content of one small file."""
         stream = self._files.open(self._entry(name))
         try:
-            return json.loads(bytes(stream.readAllBytes()))
+            return bytes(stream.readAllBytes())
         finally:
             stream.close()
 
-    def publish_json(self, name: str, content: Any) -> None:
-        """Add a JSON file that readers see whole or not at all. An existing file is never replaced."""
+    def publish(self, name: str, content: bytes) -> None:
+        """Add a file that readers see whole or not at all. An existing file is never replaced."""
         draft = self._entry(f".{uuid.uuid4().hex}.draft")
         stream = self._files.create(draft, False)
         try:
-            stream.write(json.dumps(content, indent=2).encode())
+            stream.write(content)
         finally:
             stream.close()
         if self.exists(name) or not self._files.rename(draft, self._entry(name)):
             raise FileExistsError(f"{self.path}/{name} already exists")
 
+    def read_json(self, name: str) -> Any:
+        """Parse one small JSON file."""
+        return json.loads(self.read(name))
+
+    def publish_json(self, name: str, content: Any) -> None:
+        """``publish`` for JSON."""
+        self.publish(name, json.dumps(content, indent=2).encode())
+
     def make_temporary_child(self, prefix: str) -> str:
         """Create a uniquely named subfolder that goes away when the application ends."""
         name = f"{prefix}-{uuid.uuid4().hex}"

@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from barloom.functions import markup
+from barloom.functions.barrier import computed_once
 from barloom.functions.numbers import parse_number
 
 
@@ -45,7 +46,7 @@ def parse_pages(pages: DataFrame) -> DataFrame:
         pages.withColumn("table", F.when(F.col("http_status") == 200, markup.first_table(F.col("html"))))
         .withColumn("grid", F.transform(markup.table_rows(F.col("table")), texts))
         .withColumns({"symbol_at": column_of("Symbol"), "weight_at": column_of("Weight")})
-        .withColumn("holdings", F.transform(F.slice("grid", 2, F.size("grid")), holding))
+        .withColumn("holdings", computed_once(F.transform(F.slice("grid", 2, F.size("grid")), holding)))
         .select("page_id", "index_id", "fetched_at", status.alias("status"), "holdings")
     )
 

@@ -32,7 +32,9 @@ def materialize(rows: DataFrame) -> DataFrame:
     decides whether a join side may be broadcast.
     """
     path = scratch_path(rows.sparkSession, "table")
-    rows.write.parquet(path)
+    # Dictionaries pay for symbols and actions; on prices and ids the writer would build and then abandon them.
+    dictionaries = {f"parquet.enable.dictionary#{name}": True for name, kind in rows.dtypes if kind == "string"}
+    rows.write.option("parquet.enable.dictionary", False).options(**dictionaries).parquet(path)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 

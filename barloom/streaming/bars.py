@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from barloom.functions.times import outside_market_hours
-from barloom.operators.bars import BAR_KEY, DELIVERY_VERSIONS, accepted_deliveries, is_complete
+from barloom.operators.bars import BAR_KEY, DELIVERY_VERSIONS, is_complete, session_bars
 from barloom.operators.ordered import last_row
 from barloom.operators.quotes import as_quotes, last_two_bars
 from barloom.sources.partitioned_table import PartitionedTable, by_days, by_hash
@@ -22,7 +22,7 @@ class CleanBars(LiveTable):
         self._bars = PartitionedTable(spark, f"{out}/clean_bars", SCHEMAS["bar_feed"], by_days("bar_ts"))
 
     def prepare(self, stream: DataFrame) -> DataFrame:
-        return accepted_deliveries(stream)
+        return session_bars(stream)
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
         self._bars.merge(batch, lambda current: last_row(current.unionByName(batch), DELIVERY_VERSIONS))
@@ -44,7 +44,7 @@ class QuoteBoard(LiveTable):
         self._board = PartitionedTable(spark, f"{out}/quotes", schema, by_hash(spark, SERIES))
 
     def prepare(self, stream: DataFrame) -> DataFrame:
-        return accepted_deliveries(stream)
+        return session_bars(stream)
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
         def updated(current: DataFrame) -> DataFrame:
@@ -74,7 +74,7 @@ class FeedQuality(LiveTable):
 
     def prepare(self, stream: DataFrame) -> DataFrame:
         deliveries = stream.dropDuplicates(["delivery_id"]).select(
-            *BAR_KEY, "delivery_id", is_complete().alias("is_complete"), outside_market_hours("bar_ts").alias("is_outside")
+            *BAR_KEY, "delivery_id", is_complete().alias("is_complete"), outside_market_hours(F.col("bar_ts")).alias("is_outside")
         )
         first_sightings = stream.select(*BAR_KEY).dropDuplicates()
         return (

@@ -35,7 +35,7 @@ class BarFeatures(LiveTable):
         self._covered = PartitionedTable(spark, f"{out}/covered", covered, by_hash(spark, SERIES))
 
     def prepare(self, stream: DataFrame) -> DataFrame:
-        return bar_ops.accepted_deliveries(stream)
+        return bar_ops.session_bars(stream)
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
         changed = materialize(batch.groupBy(*SERIES).agg(F.min("bar_ts").alias("since")))
