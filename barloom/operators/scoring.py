@@ -9,7 +9,7 @@ from barloom.functions.actions import ACTIONS
 from barloom.functions.barrier import computed_once
 from barloom.functions.times import next_bar_time
 from barloom.models.bundle import Classifier, ModelBundle
-from barloom.operators.datasets import labelled_dataset, scoring_rows
+from barloom.operators.datasets import feature_rows, labelled_dataset, scoring_rows
 from barloom.sources.tables import SERIES
 
 PROBABILITY_COLUMNS = tuple(f"p_{action}" for action in ACTIONS)
@@ -51,9 +51,14 @@ def score_history(bars: DataFrame, model: ModelBundle) -> DataFrame:
     return score(dataset.withColumnRenamed("action", "actual_action"), model.classifier)
 
 
-def as_calls(scored: DataFrame) -> DataFrame:
-    """Scored labelled rows as backtest calls. Each is available once the bar that labels it has arrived."""
-    return scored.select("symbol", F.col("next_ts").alias("available_at"), "bar_ts", "bar_id", "action", "confidence")
+def as_calls(scored: DataFrame, available_at: str = "next_ts") -> DataFrame:
+    """Scored rows as backtest calls. A labelled row is available once the bar that labels it has arrived."""
+    return scored.selectExpr("symbol", f"{available_at} AS available_at", "bar_ts", "bar_id", "action", "confidence")
+
+
+def forecast_calls(bars: DataFrame, model: ModelBundle) -> DataFrame:
+    """Backtest calls for every scorable bar, each available at its own time since it waits for no label."""
+    return as_calls(score(feature_rows(bars, model.feature_params).where("scorable"), model.classifier), "bar_ts")
 
 
 def predict_per_symbol(bars: DataFrame, model: ModelBundle, recent: DataFrame | None = None) -> DataFrame:

@@ -16,6 +16,7 @@ from barloom.sources.tables import require_columns
 
 LINE_COLUMNS = ("index_id", "line_no", "symbol", "weight")
 PAGE_VERSIONS = Ordering(("index_id",), ("fetched_at", "page_id"))
+LEADING_SYMBOLS = 10
 MAX_FALLBACK_LINES = 10_000
 
 
@@ -64,7 +65,9 @@ def leading_lines(lines: DataFrame, max_symbols: int | None) -> DataFrame:
     return lines.withColumn("_place", place).where(F.col("_place") <= max_symbols).drop("_place")
 
 
-def universe_bars(bars: DataFrame, lines: DataFrame, max_symbols: int | None = 10, interval: str = HOURLY) -> DataFrame:
+def universe_bars(
+    bars: DataFrame, lines: DataFrame, max_symbols: int | None = LEADING_SYMBOLS, interval: str = HOURLY
+) -> DataFrame:
     """The bars of the symbols on any index's leading lines, with the number of such indices as ``n_indices``."""
     members = constituents(leading_lines(lines, max_symbols))
     universe = members.groupBy("symbol").agg(F.count("*").alias("n_indices"))

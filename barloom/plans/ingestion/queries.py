@@ -5,7 +5,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from barloom.jobs import ingestion
-from barloom.operators.ingest import normalize_frames
+from barloom.operators.ingest import download_outcomes, normalize_frames
+from barloom.params import HOURLY
+from barloom.plans.inputs import listed_lines
+from barloom.sources.bar_files import skipped_files
 from barloom.sources.provider_frames import AUDIT_COLUMNS, audit_frames
 from barloom.sources.scratch import scratch_path
 from barloom.sources.tables import BAR_NUMBERS, SERIES, read_table, read_tables
@@ -34,6 +37,17 @@ def ingest_index_components(spark: SparkSession, data_dir: str) -> DataFrame:
     return ingestion.ingest_components(weights, frames, scratch_path(spark, "components"))
 
 
+def failed_constituents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The constituents without a usable hourly download, each with the reason."""
+    outcomes = download_outcomes(listed_lines(spark, data_dir), read_table(spark, data_dir, "provider_frames"), HOURLY)
+    return outcomes.where("NOT saved").drop("saved")
+
+
+def skipped_bar_files(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The CSV files that are named like a series but cannot be read, with the columns they lack."""
+    return skipped_files(read_table(spark, data_dir, "bar_files"))
+
+
 def scan_bar_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """All per-symbol CSV files as one typed table, with the series taken from the file name."""
     return ingestion.scan_files(read_table(spark, data_dir, "bar_files"), scratch_path(spark, "scan"))

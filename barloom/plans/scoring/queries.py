@@ -62,6 +62,13 @@ def serve_index_requests(spark: SparkSession, data_dir: str) -> DataFrame:
     return publish_index_answers(requests, lines, bars, model, scratch_path(spark, "answers"))
 
 
+def index_answer_symbols(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The scored lines behind every index's answer at every interval, ranked from the heaviest."""
+    requests, bars = read_tables(spark, data_dir, "lookup_requests", "bars")
+    lines, model = index_lines(spark, data_dir), stored_model(spark, data_dir)
+    return serving.answer_index_requests(requests, lines, bars, model).symbols()
+
+
 def flatten_bar_requests(spark: SparkSession, data_dir: str) -> DataFrame:
     """The validated JSON requests as one typed row per bar."""
     requests = serving.once_each(read_table(spark, data_dir, "bar_requests"))

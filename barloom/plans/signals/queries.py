@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from barloom.jobs import signals as jobs
 from barloom.operators import backtest, quotes, signals
-from barloom.operators.scoring import as_calls, predict_per_symbol, score_history
+from barloom.operators.scoring import as_calls, forecast_calls, predict_per_symbol, score_history
 from barloom.plans.inputs import all_bars, hourly_bars, index_lines, listed_lines, stored_model
 from barloom.sources.scratch import materialize, scratch_path
 from barloom.sources.tables import read_table, read_tables
@@ -89,6 +89,13 @@ def backtest_threshold_sweep(spark: SparkSession, data_dir: str) -> DataFrame:
     return backtest.threshold_sweep(backtest.replay_signals(_aligned_model_calls(spark, data_dir)))
 
 
+def forecast_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The historical signals that scoring each newest bar, rather than the last labelled one, would have given."""
+    bars = hourly_bars(spark, data_dir)
+    calls = forecast_calls(bars, stored_model(spark, data_dir))
+    return backtest.replay_signals(backtest.align_calls(calls, bars, index_lines(spark, data_dir)))
+
+
 def momentum_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
     """The historical signals of the price-change rule, as a baseline for models."""
     bars = hourly_bars(spark, data_dir)

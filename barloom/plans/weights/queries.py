@@ -30,6 +30,11 @@ def load_index_weights(spark: SparkSession, data_dir: str) -> DataFrame:
     return weights.with_first_flag(index_lines(spark, data_dir))
 
 
+def index_constituents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each index's distinct symbols, with the line that first names them, its weight and the weight of all their lines."""
+    return weights.constituents(index_lines(spark, data_dir))
+
+
 def universe_bars(spark: SparkSession, data_dir: str) -> DataFrame:
     """The hourly bars of the symbols on the first ten lines of any index."""
     universe = weights.universe_bars(all_bars(spark, data_dir), listed_lines(spark, data_dir))

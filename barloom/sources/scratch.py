@@ -25,8 +25,8 @@ def scratch_path(spark: SparkSession, purpose: str) -> str:
     return f"{_roots[key]}/{purpose}-{uuid.uuid4().hex[:12]}"
 
 
-def materialize(rows: DataFrame) -> DataFrame:
-    """Cut the lineage with a written table.
+def materialize(rows: DataFrame, reader: SparkSession | None = None) -> DataFrame:
+    """Cut the lineage with a written table, read back by the same session or by ``reader``.
 
     Unlike a checkpoint, Parquet lets later steps prune columns, and gives the planner the true size when it
     decides whether a join side may be broadcast.
@@ -35,7 +35,7 @@ def materialize(rows: DataFrame) -> DataFrame:
     # Dictionaries pay for symbols and actions; on prices and ids the writer would build and then abandon them.
     dictionaries = {f"parquet.enable.dictionary#{name}": True for name, kind in rows.dtypes if kind == "string"}
     rows.write.option("parquet.enable.dictionary", False).options(**dictionaries).parquet(path)
-    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+    return (reader or rows.sparkSession).read.schema(rows.schema).parquet(path)
 
 
 def pinned(summary: DataFrame) -> DataFrame:

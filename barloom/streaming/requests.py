@@ -26,6 +26,8 @@ class RequestScoring(LiveTable):
     and of the tallies, so a replayed batch replaces itself.
     """
 
+    source = "bar_requests"
+
     def __init__(self, spark: SparkSession, model: ModelBundle, out: str) -> None:
         super().__init__(spark, out)
         self._model = model

@@ -14,14 +14,16 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from barloom.sources.scratch import scratch_path
+from barloom.sources.scratch import materialize, scratch_path
 from barloom.sources.tables import SCHEMAS
 
 ROWS_PER_REPLAYED_FILE = 100_000
 
 
 class LiveTable(ABC):
-    """A result under ``out`` that is brought up to date after every micro-batch."""
+    """A result under ``out`` that is brought up to date after every micro-batch of its ``source`` table."""
+
+    source = "bar_feed"
 
     def __init__(self, spark: SparkSession, out: str) -> None:
         self.spark = spark
@@ -58,9 +60,7 @@ class LiveTable(ABC):
 
     def _apply_once_evaluated(self, batch: DataFrame, batch_id: int) -> None:
         """Writing the batch out runs its stateful steps once, and brings it into the session with adaptive plans."""
-        path = scratch_path(self.spark, "batch")
-        batch.write.parquet(path)
-        self.apply(self.spark.read.schema(batch.schema).parquet(path), batch_id)
+        self.apply(materialize(batch, self.spark), batch_id)
 
 
 def landing_stream(spark: SparkSession, folder: str, table: str, files_per_batch: int | None = None) -> DataFrame:

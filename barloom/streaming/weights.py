@@ -21,6 +21,8 @@ class IndexWeights(LiveTable):
     An index is one row, so it is replaced all at once, and an emptied index still remembers which page emptied it.
     """
 
+    source = "holdings_pages"
+
     def __init__(self, fallback: DataFrame, out: str) -> None:
         super().__init__(fallback.sparkSession, out)
         self._fallback = fallback

@@ -1,18 +1,14 @@
 """Building small inputs and comparing results."""
 
-import inspect
 import json
-import pkgutil
 from contextlib import contextmanager
 from datetime import datetime, timedelta
-from importlib import import_module
 from pathlib import Path
 
 import duckdb
 import numpy as np
 import pyarrow as pa
 
-from barloom import plans
 from barloom.models.bundle import ModelBundle
 from barloom.models.linear import LinearClassifier
 from barloom.plans.statements import statement
@@ -23,18 +19,6 @@ from barloom.sources.tables import SCHEMAS
 OPENING = datetime(2025, 1, 6, 14, 30)
 
 
-def named_queries():
-    """Every public function of every topic's query module."""
-    topics = [topic.name for topic in pkgutil.iter_modules(plans.__path__) if topic.ispkg]
-    modules = [import_module(f"{plans.__name__}.{topic}.queries") for topic in topics]
-    return {
-        name: function
-        for module in modules
-        for name, function in inspect.getmembers(module, inspect.isfunction)
-        if function.__module__ == module.__name__ and not name.startswith("_")
-    }
-
-
 def duckdb_over(data_dir):
     connection = duckdb.connect()
     for name in SCHEMAS:

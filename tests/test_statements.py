@@ -2,8 +2,9 @@
 
 import pytest
 
+from barloom.plans.catalog import named_queries
 from barloom.plans.statements import statement_names
-from tests.support import assert_same_rows, named_queries, stated
+from tests.support import assert_same_rows, stated
 
 QUERIES = named_queries()
 
