@@ -16,6 +16,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from barloom.functions.actions import ACTIONS
+from barloom.functions.barrier import compiled_apart
 from barloom.functions.numbers import constant_array
 from barloom.params import FEATURES
 from barloom.sources.scratch import materialize
@@ -68,7 +69,7 @@ class Moments:
         return (
             with_fold(rows)
             .withColumns({name: F.get(constant_array(values), "fold") for name, values in own.items()})
-            .withColumn("inputs", F.expr(f"array({', '.join(scaled)})"))
+            .withColumn("inputs", F.expr(compiled_apart(f"array({', '.join(scaled)})")))
             .drop(*own)
         )
 

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from barloom.functions.softmax import with_softmax
 from barloom.models.bundle import PRODUCTION, ModelBundle
+from barloom.operators.joins import MAX_BROADCAST_ROWS
 from barloom.params import FeatureParams, LabelParams
 
 SYMBOL_FLAG = "sym_"
@@ -37,6 +38,8 @@ class LinearClassifier:
         if not flags:
             return with_softmax(rows, terms)
         known = rows.sparkSession.createDataFrame(pa.table({"_known": list(flags), "_offsets": list(flags.values())}))
+        if len(flags) <= MAX_BROADCAST_ROWS:
+            known = F.broadcast(known)
         shifted = [[*pairs, (f"zeroifnull(_offsets[{number}])", "1")] for number, pairs in enumerate(terms)]
         return with_softmax(rows.join(known, F.expr("symbol = _known"), "left"), shifted).drop(*known.columns)
 

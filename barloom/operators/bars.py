@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from barloom.functions import times
@@ -17,6 +17,7 @@ BAR_COLUMNS = ("bar_id", *BAR_KEY, *BAR_NUMBERS)
 CHRONOLOGICAL = Ordering(SERIES, ("bar_ts", "bar_id"))
 # The same order for series that have already been cut down to a few rows.
 SHORT_SERIES = Ordering(SERIES, CHRONOLOGICAL.order, bounded=True)
+STORED_VERSIONS = Ordering(BAR_KEY, ("bar_id",))
 DELIVERY_VERSIONS = Ordering(BAR_KEY, ("sent_at", "delivery_id"))
 # Stored rows have no sent_at, and nulls come first, so any delivery beats any stored row.
 BAR_VERSIONS = Ordering(BAR_KEY, ("sent_at", "delivery_id", "bar_id"))
@@ -102,7 +103,6 @@ def winning_versions(versions: DataFrame) -> DataFrame:
     return last_row(versions, BAR_VERSIONS)
 
 
-def winning_tail(versions: DataFrame, count: int) -> DataFrame:
-    """The last ``count`` winning versions of each series. Older instants are dropped before the shuffle."""
-    age = F.dense_rank().over(Window.partitionBy(*SERIES).orderBy(F.desc("bar_ts")))
-    return winning_versions(versions.withColumn("_age", age).where(F.col("_age") <= count).drop("_age"))
+def last_instants(winners: DataFrame, count: int) -> DataFrame:
+    """The newest ``count`` bars of each series, among bars that are already one per instant."""
+    return newest(winners, Ordering(SERIES, ("bar_ts",)), count).drop("age_rank")

@@ -9,6 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from barloom.operators.joins import broadcast_if_small
 from barloom.sources.scratch import materialize
 
 MAX_STEPS = 200
@@ -30,7 +31,7 @@ def calibrate_confidence(outcomes: DataFrame) -> DataFrame:
         F.stddev_pop("confidence").alias("spread"),
         ((F.min(right) < F.max(wrong)) & (F.max(right) > F.min(wrong))).alias("overlaps"),
     )
-    models = materialize(models)
+    models = broadcast_if_small(models)
     curves = _fit_curves(calls, models.where("overlaps")).selectExpr(
         "model_name", "a / spread AS slope", "b - a * mean_confidence / spread AS intercept", "best_loss AS log_loss"
     )
@@ -50,7 +51,7 @@ def _fit_curves(calls: DataFrame, models: DataFrame) -> DataFrame:
         "double('inf') AS best_loss",
     )
     for _ in range(MAX_STEPS):
-        state = materialize(_newton_step(calls, state.drop("converged")))
+        state = broadcast_if_small(_newton_step(calls, state.drop("converged")))
         if state.where("NOT converged").isEmpty():
             return state
     raise RuntimeError(f"Calibration did not converge in {MAX_STEPS} steps")

@@ -7,7 +7,21 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from barloom.sources.scratch import materialize
+
 SALTS = 32
+MAX_BROADCAST_ROWS = 50_000
+
+
+def broadcast_if_small(summary: DataFrame) -> DataFrame:
+    """Evaluate a summary that should have few rows, such as one per interval, and mark it for broadcast if it has.
+
+    One that turns out larger is written to a table and joined like any other.
+    """
+    rows = summary.limit(MAX_BROADCAST_ROWS + 1).toArrow()
+    if rows.num_rows > MAX_BROADCAST_ROWS:
+        return materialize(summary)
+    return F.broadcast(summary.sparkSession.createDataFrame(rows, summary.schema))
 
 
 def lookup(rows: DataFrame, summary: DataFrame, on: str | Sequence[str], how: str = "inner") -> DataFrame:

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from barloom.functions import times
 from barloom.operators.bars import is_complete
-from barloom.operators.joins import lookup
+from barloom.operators.joins import broadcast_if_small
 from barloom.params import HOURLY
 from barloom.sources.bar_files import audit_files, file_rows
 from barloom.sources.tables import SERIES
@@ -73,7 +73,7 @@ def freshness(bars: DataFrame) -> DataFrame:
     """How many seconds each series lags behind the newest bar of its interval."""
     overall = bars.groupBy("bar_interval").agg(F.max("bar_ts").alias("overall_ts"))
     lag = (F.col("overall_ts") - F.col("newest_ts")).cast("long")
-    return lookup(series_extent(bars), overall, "bar_interval").select(
+    return series_extent(bars).join(broadcast_if_small(overall), "bar_interval").select(
         *SERIES, "newest_ts", "overall_ts", lag.alias("lag_seconds"), "timestamp_next"
     )
 

@@ -3,17 +3,19 @@
 from __future__ import annotations
 
 from dataclasses import dataclass
+from functools import partial
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from barloom.operators.bars import at_interval
 from barloom.operators.datasets import ROW_COLUMNS, feature_rows, is_labelled, with_labels
-from barloom.operators.joins import lookup
+from barloom.operators.joins import broadcast_if_small
 from barloom.operators.ordered import numbered, rows_at
 from barloom.operators.slices import Ordering
 from barloom.operators.thresholds import SKETCH_ACCURACY, exact_thresholds
 from barloom.params import HOURLY, FeatureParams, LabelParams
+from barloom.session import together
 from barloom.sources.scratch import materialize
 
 POOLED = Ordering(("bar_interval",), ("bar_ts", "symbol", "bar_id"))
@@ -33,7 +35,7 @@ def split_by_share(rows: DataFrame, share: float, flag: str, ordering: Ordering
 
     place = F.struct(*ordering.order)
     boundary = rows_at(rows.select(*ordering.keys, *ordering.order), ordering, boundary_rank)
-    boundary = materialize(boundary.select(*ordering.keys, place.alias("_boundary")))
+    boundary = broadcast_if_small(boundary.select(*ordering.keys, place.alias("_boundary")))
     flagged = rows.join(boundary, list(ordering.keys), "left")
     return flagged.withColumn(flag, F.coalesce(place <= F.col("_boundary"), F.lit(False))).drop("_boundary")
 
@@ -46,7 +48,7 @@ def sketched_cutoff(rows: DataFrame, share: float = TRAIN_SHARE) -> DataFrame:
     )
     is_train = F.col("bar_ts") <= F.col("cutoff_ts")
     return (
-        instants.join(materialize(cutoffs), "bar_interval")
+        instants.join(broadcast_if_small(cutoffs), "bar_interval")
         .groupBy(*cutoffs.columns)
         .agg(F.count_if(is_train).alias("n_train"), F.count_if(~is_train).alias("n_test"))
     )
@@ -66,10 +68,14 @@ class TrainingSet:
         """Label with thresholds from all returns, warm-up and test rows included, and hold out the latest fifth."""
         features = feature_rows(at_interval(bars, interval), params)
         features = materialize(features.select(*ROW_COLUMNS, "r_next", "scorable"))
-        found = exact_thresholds(features).collect()
+        dataset = features.where(is_labelled()).drop("scorable")
+        found, rows = together(
+            bars.sparkSession,
+            lambda: exact_thresholds(features).collect(),
+            lambda: split_by_share(dataset, TRAIN_SHARE, "is_train"),
+        )
         labels = LabelParams(found[0].t1, found[0].t2) if found else LabelParams()
-        dataset = with_labels(features.where(is_labelled()).drop("scorable"), labels)
-        return cls(split_by_share(dataset, TRAIN_SHARE, "is_train"), interval, params, labels)
+        return cls(with_labels(rows, labels), interval, params, labels)
 
     @property
     def train(self) -> DataFrame:
@@ -83,10 +89,13 @@ class TrainingSet:
 
     def enumerated(self) -> DataFrame:
         """The rows with ``split``, their ``row_no`` in time and their symbol's alphabetical ``symbol_index``."""
-        symbols = materialize(self.rows.select("bar_interval", "symbol").distinct())
-        symbols = numbered(symbols, Ordering(("bar_interval",), ("symbol",)))
-        indexed = symbols.select("symbol", (F.col("seq") - 1).alias("symbol_index"))
-        return lookup(numbered(self.rows, POOLED, "row_no"), indexed, "symbol").withColumn("split", _split_name())
+        symbols = self.rows.select("bar_interval", "symbol").distinct()
+        rows, symbols = together(
+            self.rows.sparkSession,
+            partial(numbered, self.rows, POOLED, "row_no"),
+            partial(_symbol_indices, symbols),
+        )
+        return rows.join(symbols, "symbol").withColumn("split", _split_name())
 
     def class_balance(self) -> DataFrame:
         """Per split and action: its rows, symbols and share, and the weight that would balance the classes."""
@@ -100,5 +109,10 @@ class TrainingSet:
         )
 
 
+def _symbol_indices(symbols: DataFrame) -> DataFrame:
+    alphabetical = numbered(materialize(symbols), Ordering(("bar_interval",), ("symbol",)))
+    return materialize(alphabetical.selectExpr("symbol", "seq - 1 AS symbol_index"))
+
+
 def _split_name() -> Column:
     return F.when(F.col("is_train"), "train").otherwise("test")

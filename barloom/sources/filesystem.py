@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import json
 import uuid
+from bisect import bisect_left
 from typing import Any
 
 from pyspark.sql import SparkSession
@@ -15,7 +16,7 @@ class Folder:
     def __init__(self, spark: SparkSession, path: str) -> None:
         self.spark = spark
         self.path = str(path).rstrip("/")
-        self._hadoop_path = spark._jvm.org.apache.hadoop.fs.Path
+        self._hadoop_path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")
         self._files = self._hadoop_path(self.path).getFileSystem(spark._jsc.hadoopConfiguration())
 
     def exists(self, name: str = "") -> bool:
@@ -55,37 +56,50 @@ class Folder:
         """``publish`` for JSON."""
         self.publish(name, json.dumps(content, indent=2).encode())
 
-    def make_temporary_child(self, prefix: str) -> str:
-        """Create a uniquely named subfolder that goes away when the application ends."""
-        name = f"{prefix}-{uuid.uuid4().hex}"
-        self._files.mkdirs(self._entry(name))
-        self._files.deleteOnExit(self._entry(name))
-        return f"{self.path}/{name}"
-
     def _entry(self, name: str = ""):
         return self._hadoop_path(f"{self.path}/{name}")
 
 
+class TemporaryFolder(Folder):
+    """A new, uniquely named subfolder of ``parent`` that goes away when discarded or when the application ends."""
+
+    def __init__(self, spark: SparkSession, parent: str) -> None:
+        super().__init__(spark, f"{parent.rstrip('/')}/barloom-{uuid.uuid4().hex}")
+        self._files.mkdirs(self._entry())
+        self._files.deleteOnExit(self._entry())
+
+    def discard(self) -> None:
+        """Remove the folder that this object made."""
+        self._files.delete(self._entry(), True)
+        self._files.cancelDeleteOnExit(self._entry())
+
+
 class Journal:
-    """Numbered JSON entries of which the newest is in force, so that a change of state is one atomic step."""
+    """JSON entries numbered from 1, of which the newest is in force, so that a change of state is one atomic step."""
 
     def __init__(self, spark: SparkSession, path: str) -> None:
         self._folder = Folder(spark, path)
 
     def latest(self) -> Any | None:
         """The entry in force, or None before the first."""
-        names = self._names()
-        return self._folder.read_json(names[-1]) if names else None
-
-    def entries(self) -> list[Any]:
-        """All entries, oldest first."""
-        return [self._folder.read_json(name) for name in self._names()]
+        length = self._length()
+        return self._folder.read_json(self._name(length)) if length else None
 
     def append(self, entry: Any) -> None:
         """Put a new entry in force. A journal has one writer at a time."""
-        names = self._names()
-        number = int(names[-1].removesuffix(".json")) + 1 if names else 1
-        self._folder.publish_json(f"{number:010d}.json", entry)
+        self._folder.publish_json(self._name(self._length() + 1), entry)
+
+    def _length(self) -> int:
+        """Found by bisection, which stays quick when listing a long journal would not."""
+
+        def is_free(number: int) -> bool:
+            return not self._folder.exists(self._name(number))
+
+        bound = 1
+        while not is_free(bound):
+            bound *= 2
+        return bisect_left(range(1, bound), True, key=is_free)
 
-    def _names(self) -> list[str]:
-        return [name for name in self._folder.names() if name.endswith(".json")]
+    @staticmethod
+    def _name(number: int) -> str:
+        return f"{number:010d}.json"

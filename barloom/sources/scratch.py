@@ -7,22 +7,32 @@ import threading
 import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
+from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 
-from barloom.sources.filesystem import Folder
+from barloom.sources.filesystem import TemporaryFolder
 
 _roots: dict[tuple[str, str], str] = {}
 _roots_lock = threading.Lock()
+_scope: ContextVar[str | None] = ContextVar("scratch_scope", default=None)
 
 
 def scratch_path(spark: SparkSession, purpose: str) -> str:
-    """An unused path under the cluster's checkpoint folder that lasts as long as the application."""
-    key = (spark.sparkContext.applicationId, _shared_folder(spark))
-    with _roots_lock:
-        if key not in _roots:
-            _roots[key] = Folder(spark, key[1]).make_temporary_child("barloom")
-    return f"{_roots[key]}/{purpose}-{uuid.uuid4().hex[:12]}"
+    """An unused path under the cluster's checkpoint folder that lasts as long as the application or the scope."""
+    return f"{_scope.get() or _application_root(spark)}/{purpose}-{uuid.uuid4().hex[:12]}"
+
+
+@contextmanager
+def scratch_scope(spark: SparkSession) -> Iterator[None]:
+    """Discard on leaving whatever was materialized inside, so that a long-running stream leaves nothing behind."""
+    folder = TemporaryFolder(spark, _application_root(spark))
+    token = _scope.set(folder.path)
+    try:
+        yield
+    finally:
+        _scope.reset(token)
+        folder.discard()
 
 
 def materialize(rows: DataFrame, reader: SparkSession | None = None) -> DataFrame:
@@ -53,6 +63,15 @@ def cached(rows: DataFrame) -> Iterator[DataFrame]:
         rows.unpersist()
 
 
+def _application_root(spark: SparkSession) -> str:
+    shared = _shared_folder(spark)
+    key = (spark.sparkContext.applicationId, shared)
+    with _roots_lock:
+        if key not in _roots:
+            _roots[key] = TemporaryFolder(spark, shared).path
+        return _roots[key]
+
+
 def _shared_folder(spark: SparkSession) -> str:
     folder = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
     if folder:

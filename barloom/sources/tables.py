@@ -7,7 +7,7 @@ from collections.abc import Iterable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from barloom.session import task_slots
+from barloom.session import estimated_bytes, task_slots
 
 SERIES = ("symbol", "bar_interval")
 BAR_NUMBERS = ("open_px", "high_px", "low_px", "close_px", "volume")
@@ -47,8 +47,10 @@ SCHEMAS = {
         "label_params struct<threshold_t1: double, threshold_t2: double>"
     ),
 }
-# Tables whose rows are whole documents: few bytes on disk, much work to parse.
+# Tables whose rows are whole documents: few bytes on disk, much work to parse. They are spread over the cluster
+# when they are too small to have a Parquet row group for every task slot.
 _DOCUMENT_TABLES = ("provider_frames", "bar_files", "holdings_pages")
+_ROW_GROUP_BYTES = 128 * 2**20
 
 
 def require_columns(rows: DataFrame, names: Iterable[str], what: str) -> None:
@@ -64,10 +66,9 @@ def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     rows = spark.read.parquet(f"{folder}/{name}.parquet")
     schema = StructType.fromDDL(SCHEMAS[name])
     require_columns(rows, schema.names, name)
-    rows = rows.to(schema)
-    if name in _DOCUMENT_TABLES and rows.rdd.getNumPartitions() < task_slots(spark):
-        return rows.repartition(task_slots(spark), schema.names[0])
-    return rows
+    if name in _DOCUMENT_TABLES and estimated_bytes(rows) < task_slots(spark) * _ROW_GROUP_BYTES:
+        rows = rows.repartition(task_slots(spark), schema.names[0])
+    return rows.to(schema)
 
 
 def read_tables(spark: SparkSession, folder: str, *names: str) -> list[DataFrame]:

@@ -8,6 +8,8 @@ from pyspark.sql import functions as F
 from barloom.operators import bars as bar_ops
 from barloom.operators.bars import BAR_KEY
 from barloom.operators.datasets import feature_rows
+from barloom.operators.joins import broadcast_if_small
+from barloom.operators.ordered import last_row
 from barloom.params import FEATURES, FeatureParams
 from barloom.sources.partitioned_table import PartitionedTable, by_days, by_hash
 from barloom.sources.scratch import materialize
@@ -38,28 +40,30 @@ class BarFeatures(LiveTable):
         return bar_ops.session_bars(stream)
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
-        changed = materialize(batch.groupBy(*SERIES).agg(F.min("bar_ts").alias("since")))
-        self._absorb(batch, changed)
-        rows = feature_rows(materialize(self._needed_for(changed, self._working.read())), self._params)
-        revised = materialize(rows.where("bar_ts >= since").select(*BAR_KEY, *FEATURES))
+        changed = batch.groupBy(*SERIES).agg(F.min("bar_ts").alias("since"))
+        changed = broadcast_if_small(changed.join(self._covered.read(), list(SERIES), "left"))
+        self._absorb(batch, changed.where("covered_since IS NULL OR since < covered_since").drop("covered_since"))
+        needed = self._needed(self._working.read().join(changed, list(SERIES)))
+        revised = feature_rows(materialize(needed), self._params).where("bar_ts >= since").select(*BAR_KEY, *FEATURES)
+        revised = materialize(revised)
         self._features.upsert(revised, revised.select(*BAR_KEY))
 
     def read(self) -> DataFrame:
         return self._features.read()
 
-    def _absorb(self, batch: DataFrame, changed: DataFrame) -> None:
-        """Merge the batch into the working set, with any stored bars that it newly needs."""
-        uncovered = changed.join(self._covered.read(), list(SERIES), "left")
-        uncovered = materialize(uncovered.where("covered_since IS NULL OR since < covered_since").drop("covered_since"))
-        incoming = batch
-        if not uncovered.isEmpty():
-            context = self._needed_for(uncovered, bar_ops.all_versions(self._stored, batch.limit(0))).drop("since")
-            incoming = materialize(bar_ops.all_versions(context, batch))
-        self._working.merge(incoming, lambda current: bar_ops.winning_versions(bar_ops.all_versions(current, incoming)))
+    def _absorb(self, batch: DataFrame, uncovered: DataFrame) -> None:
+        """Merge the batch into the working set, with the stored bars that the ``uncovered`` series newly need."""
+        if uncovered.isEmpty():
+            self._merge(batch)
+            return
+        stored = last_row(bar_ops.complete(self._stored).join(uncovered, list(SERIES)), bar_ops.STORED_VERSIONS)
+        self._merge(materialize(bar_ops.all_versions(self._needed(stored).drop("since"), batch)))
         self._covered.upsert(uncovered.withColumnRenamed("since", "covered_since"), uncovered.select(*SERIES))
 
-    def _needed_for(self, changed: DataFrame, versions: DataFrame) -> DataFrame:
-        """The bars of the changed series from ``since`` on, and the lookback before that."""
-        own = versions.join(changed, list(SERIES))
-        lookback = bar_ops.winning_tail(own.where("bar_ts < since"), self._params.lookback)
-        return lookback.unionByName(bar_ops.winning_versions(own.where("bar_ts >= since")))
+    def _merge(self, versions: DataFrame) -> None:
+        self._working.merge(versions, lambda current: bar_ops.winning_versions(bar_ops.all_versions(current, versions)))
+
+    def _needed(self, winners: DataFrame) -> DataFrame:
+        """Each series' bars from ``since`` on, and the lookback before that."""
+        lookback = bar_ops.last_instants(winners.where("bar_ts < since"), self._params.lookback)
+        return lookback.unionByName(winners.where("bar_ts >= since"))

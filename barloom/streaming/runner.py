@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from barloom.sources.scratch import materialize, scratch_path
+from barloom.sources.scratch import materialize, scratch_path, scratch_scope
 from barloom.sources.tables import SCHEMAS
 
 ROWS_PER_REPLAYED_FILE = 100_000
@@ -60,7 +60,8 @@ class LiveTable(ABC):
 
     def _apply_once_evaluated(self, batch: DataFrame, batch_id: int) -> None:
         """Writing the batch out runs its stateful steps once, and brings it into the session with adaptive plans."""
-        self.apply(materialize(batch, self.spark), batch_id)
+        with scratch_scope(self.spark):
+            self.apply(materialize(batch, self.spark), batch_id)
 
 
 def landing_stream(spark: SparkSession, folder: str, table: str, files_per_batch: int | None = None) -> DataFrame:

@@ -82,7 +82,8 @@ class IndexSignals(LiveTable):
         return bar_ops.all_versions(self._stored, self._delivered.read())
 
     def _tail_of(self, versions: DataFrame) -> DataFrame:
-        return bar_ops.winning_tail(versions, scoring_tail_length(self._model.feature_params))
+        length = scoring_tail_length(self._model.feature_params)
+        return bar_ops.last_instants(bar_ops.winning_versions(versions), length)
 
     def _calls_of(self, tails: DataFrame) -> DataFrame:
         predictions = predict_per_symbol(bar_ops.winning_versions(self._history()), self._model, recent=tails)
