@@ -67,8 +67,8 @@ def ingest_bars(run: Invocation) -> DataFrame:
 @command(*_FOLDERS, "--weights", "--interval", "--days")
 def ingest_components(run: Invocation) -> DataFrame:
     """Land and check the bars of every index constituent."""
-    args = run.args
-    return ingestion.ingest_components(run.raw_weights(), run.table("provider_frames"), args.out, args.interval, args.days)
+    args, frames = run.args, run.table("provider_frames")
+    return ingestion.ingest_components(run.raw_weights(), frames, args.out, args.interval, args.days)
 
 
 @command(*_FOLDERS, "--store")
@@ -220,5 +220,6 @@ def stream(run: Invocation) -> DataFrame:
         "weights": lambda: IndexWeights(run.table("fallback_weights"), out),
         "answers": lambda: RequestScoring(run.spark, run.model(), out),
     }[args.table]()
-    live.start(landing_stream(run.spark, args.landing, live.source, args.files_per_batch), args.every).awaitTermination()
+    arriving = landing_stream(run.spark, args.landing, live.source, args.files_per_batch)
+    live.start(arriving, args.every).awaitTermination()
     return live.read()

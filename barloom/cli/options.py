@@ -70,7 +70,9 @@ class Invocation:
 
     def bars(self) -> DataFrame:
         """The bars of ``--store`` or of the table."""
-        return SeriesStore(self.spark, self.args.store).read().select(*BAR_COLUMNS) if self.args.store else self.table("bars")
+        if self.args.store:
+            return SeriesStore(self.spark, self.args.store).read().select(*BAR_COLUMNS)
+        return self.table("bars")
 
     def files(self) -> DataFrame:
         """The bar files of ``--files`` or of the table."""

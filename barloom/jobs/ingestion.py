@@ -60,7 +60,7 @@ class Landed:
 def land_constituents(
     requested: DataFrame, frames: DataFrame, out: str, interval: str, days: int, retain: bool = True
 ) -> Landed:
-    """Save the symbols on the ``requested`` lines to ``out/bars``, each once, and failures to ``out/failed_symbols``."""
+    """Save each symbol on the ``requested`` lines to ``out/bars`` once, and failures to ``out/failed_symbols``."""
     outcomes = materialize(ingest.download_outcomes(requested, frames, interval))
     write_json(outcomes.where("NOT saved").drop("saved"), f"{out}/failed_symbols")
     saved = outcomes.where("saved").select("symbol").distinct()
@@ -98,7 +98,8 @@ def prepare_dataset(
     """Write the labelled rows of all CSV bar files to ``out/dataset``, described in ``out/dataset_metadata``."""
     within_file = Ordering(SERIES, ("bar_ts", "row_no"), bounded=True)
     dataset = labelled_dataset(scan_files(files, out), params, labels, within_file)
-    written = written_table(dataset.select(*SERIES, "row_no", "bar_ts", *FEATURES, "r_next", "action"), f"{out}/dataset")
+    columns = (*SERIES, "row_no", "bar_ts", *FEATURES, "r_next", "action")
+    written = written_table(dataset.select(*columns), f"{out}/dataset")
     metadata = {"feature_columns": list(FEATURES), "feature_params": asdict(params), "label_params": asdict(labels)}
     write_record(files.sparkSession, metadata, f"{out}/dataset_metadata")
     return written

@@ -40,7 +40,8 @@ class Retraining:
     def report(self) -> DataFrame:
         """One row per index with the outcome repeated on each."""
         fields = StructType.fromDDL(OUTCOME_FIELDS)
-        return self.indices.withColumns({field.name: F.lit(self.outcome[field.name]).cast(field.dataType) for field in fields})
+        typed = {field.name: F.lit(self.outcome[field.name]).cast(field.dataType) for field in fields}
+        return self.indices.withColumns(typed)
 
 
 def gated_retrain(

@@ -64,7 +64,9 @@ class Moments:
 
     def standardise(self, rows: DataFrame) -> DataFrame:
         """Add ``inputs``: the features in deviations from their mean, 0 for a feature that never varied."""
-        scaled = [f"zeroifnull(try_divide({name} - _means[{at}], _deviations[{at}]))" for at, name in enumerate(FEATURES)]
+        scaled = [
+            f"zeroifnull(try_divide({name} - _means[{at}], _deviations[{at}]))" for at, name in enumerate(FEATURES)
+        ]
         own = {"_means": self.means, "_deviations": self.deviations}
         return (
             with_fold(rows)

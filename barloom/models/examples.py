@@ -50,12 +50,13 @@ class Examples:
     @classmethod
     @contextmanager
     def cache(cls, encoded: DataFrame, moments: Moments) -> Iterator[Examples]:
-        """Deal rows out by a hash of their content, which spreads hot symbols and is the same after a retry."""
+        """Deal rows out by a hash of their identity, which spreads hot symbols and is the same after a retry."""
         n_rows = sum(map(sum, moments.counts))
         useful = min(task_slots(encoded.sparkSession), math.ceil(n_rows / MIN_ROWS_PER_TASK))
         tasks = max(2, useful, math.ceil(n_rows / MAX_ROWS_PER_TASK))
         label = (F.array_position(F.lit(moments.classes), F.col("action")) - 1).cast("int")
-        rows = encoded.select("fold", "inputs", label.alias("label"), F.xxhash64("symbol", "bar_ts", "inputs").alias("draw"))
+        draw = F.xxhash64("symbol", "bar_ts", "bar_id")
+        rows = encoded.select("fold", "inputs", label.alias("label"), draw.alias("draw"))
         with cached(rows.repartition(tasks, "draw").sortWithinPartitions("fold", "draw")) as dealt:
             yield cls(dealt, moments, n_inputs=dealt.agg(F.max(F.size("inputs"))).first()[0])
 

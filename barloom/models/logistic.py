@@ -33,7 +33,9 @@ class Logistic:
         """Per fold: ``weights``, one row per class with the intercept last, and the summed ``objective``."""
         counts = np.array(examples.moments.counts)
         penalty = np.tile([*[1 / self.c] * examples.n_inputs, 0.0], counts.shape[1])
-        searches = [Search(_class_shares(own, examples.n_inputs), penalty, done=np.count_nonzero(own) < 2) for own in counts]
+        searches = [
+            Search(_class_shares(own, examples.n_inputs), penalty, done=np.count_nonzero(own) < 2) for own in counts
+        ]
         minimise(examples, searches, _derivatives, self.max_iterations, self.tolerance)
         weights = np.array([search.best for search in searches]).reshape(*counts.shape, -1)
         return Fit({"weights": weights, "objective": np.array([search.objective for search in searches])})

@@ -18,7 +18,7 @@ TOLERANCE = 1e-18
 
 
 def calibrate_confidence(outcomes: DataFrame) -> DataFrame:
-    """Per model: its hit rate and mean confidence, and the maximum-likelihood ``slope``, ``intercept`` and ``log_loss``.
+    """Per model: hit rate, mean confidence, and the maximum-likelihood ``slope``, ``intercept`` and ``log_loss``.
 
     The last three are null when right and wrong calls do not overlap in confidence, since no finite optimum exists.
     """

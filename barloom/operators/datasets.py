@@ -28,7 +28,7 @@ SCORING_CANDIDATES = 8
 
 def forward_returns(bars: DataFrame) -> DataFrame:
     """The complete bars with the return to, and the time of, the next one: ``r_next`` and ``next_ts``."""
-    return rolling(complete(bars), CHRONOLOGICAL, lambda rows, series: rows.selectExpr("*", *_next_bar(series)), after=1)
+    return rolling(complete(bars), CHRONOLOGICAL, _with_next_bar, after=1)
 
 
 def with_labels(rows: DataFrame, labels: LabelParams = LabelParams(), name: str = "action") -> DataFrame:
@@ -48,7 +48,7 @@ def with_features(bars: DataFrame, params: FeatureParams, ordering: Ordering) ->
 
     def compute(rows: DataFrame, series: str) -> DataFrame:
         warm = f"row_number() OVER ({series}) > {params.warmup} AS _warm"
-        return with_indicators(rows.selectExpr("*", warm, *_next_bar(series)), series, params)
+        return with_indicators(_with_next_bar(rows, series, warm), series, params)
 
     scorable = F.expr(" AND ".join(["_warm", *[f"{name} IS NOT NULL" for name in FEATURES]]))
     rows = rolling(bars, ordering, compute, before=params.lookback, after=1)
@@ -103,8 +103,10 @@ def scoring_rows(
     return found.unionByName(materialize(last_row(history.where(eligible), CHRONOLOGICAL).select(*ROW_COLUMNS)))
 
 
-def _next_bar(series: str) -> list[str]:
-    return [
+def _with_next_bar(bars: DataFrame, series: str, *further: str) -> DataFrame:
+    return bars.selectExpr(
+        "*",
         f"try_divide(lead(close_px) OVER ({series}) - close_px, close_px) AS r_next",
         f"lead(bar_ts) OVER ({series}) AS next_ts",
-    ]
+        *further,
+    )

@@ -13,5 +13,6 @@ bars AS (
     FROM {{parsed_stamps}}
     WHERE close_source IS NOT NULL
 )
-SELECT bar_id.frame_id, bar_id.row_no, symbol, bar_interval, bar_ts, local_ts, open_px, high_px, low_px, close_px, volume
+SELECT bar_id.frame_id, bar_id.row_no, symbol, bar_interval, bar_ts, local_ts,
+       open_px, high_px, low_px, close_px, volume
 FROM {{session_bars}}

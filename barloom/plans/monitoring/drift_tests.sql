@@ -28,6 +28,7 @@ SELECT run, feature, n AS n_ref, m AS n_cur, ks_stat,
        CASE WHEN ks_stat IS NULL THEN NULL
             WHEN greatest(n, m) <= 10000 THEN 1 - coalesce(mass, 0)
             WHEN z < 0.2 THEN 1
-            ELSE 2 * list_sum([pow(-1, k - 1) * exp(-2 * k * k * z * z) FOR k IN generate_series(1, 100)]) END AS p_value,
+            ELSE 2 * list_sum([pow(-1, k - 1) * exp(-2 * k * k * z * z) FOR k IN generate_series(1, 100)])
+       END AS p_value,
        coalesce(p_value < 0.05, false) AS drift_flag
 FROM measured

@@ -1,4 +1,6 @@
-WITH bodies AS (SELECT request_id, try_cast(any_value(body_json) AS JSON) AS body FROM bar_requests GROUP BY request_id),
+WITH bodies AS (
+    SELECT request_id, try_cast(any_value(body_json) AS JSON) AS body FROM bar_requests GROUP BY request_id
+),
 well_formed AS (
     SELECT request_id, upper(body ->> 'symbol') AS symbol, coalesce(body ->> 'interval', '1h') AS bar_interval,
            json_extract(body, '$.bars[*]') AS elements

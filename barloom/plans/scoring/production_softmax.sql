@@ -4,7 +4,9 @@ WITH by_class AS (
     FROM model_bundles
     WHERE stage = 'Production'
 ),
-terms AS (SELECT class, intercept, generate_subscripts(weights, 1) - 1 AS input_no, unnest(weights) AS weight FROM by_class),
+terms AS (
+    SELECT class, intercept, generate_subscripts(weights, 1) - 1 AS input_no, unnest(weights) AS weight FROM by_class
+),
 odds AS (
     SELECT item, class, intercept + sum(weight * input_value) AS logit,
            exp(logit - max(logit) OVER (PARTITION BY item)) AS odd

@@ -8,7 +8,8 @@ items AS (
         IF len(given) = len(feature_columns) AND len([x FOR x IN given IF isfinite(x)]) = len(given)])
 ),
 inputs AS (
-    SELECT [request_id, item_index] AS item, generate_subscripts(vector, 1) - 1 AS input_no, unnest(vector) AS input_value
+    SELECT [request_id, item_index] AS item,
+           generate_subscripts(vector, 1) - 1 AS input_no, unnest(vector) AS input_value
     FROM items
 )
 SELECT request_id, coalesce(items.item_index, -1) AS item_index,

@@ -1,6 +1,7 @@
 -- The dashboard's summary without the time at which its report was written.
 SELECT index_id, wss, signal, n,
-       CASE WHEN signal LIKE '%BUY%' THEN 'BULLISH' WHEN signal LIKE '%SELL%' THEN 'BEARISH' ELSE 'NEUTRAL' END AS stance,
+       CASE WHEN signal LIKE '%BUY%' THEN 'BULLISH' WHEN signal LIKE '%SELL%' THEN 'BEARISH'
+            ELSE 'NEUTRAL' END AS stance,
        CASE stance WHEN 'NEUTRAL' THEN 'Low' ELSE 'High' END AS confidence_level,
        count(*) FILTER (score > 0) AS n_positive,
        count(*) FILTER (score < 0) AS n_negative,

@@ -9,5 +9,6 @@ SELECT index_id, line_no, symbol,
        round((confidence * 100)::DECIMAL(30, 9), 1) || '%' AS confidence_text,
        round((weight * 100)::DECIMAL(30, 9), 1) || '%' AS weight_text,
        round(contrib::DECIMAL(30, 9), 3)::VARCHAR AS contrib_text,
-       strftime(local_ts, '%Y-%m-%dT%H:%M:%S') || printf('%+03d:00', date_diff('hour', bar_ts, local_ts)) AS scored_at_text
+       strftime(local_ts, '%Y-%m-%dT%H:%M:%S')
+           || printf('%+03d:00', date_diff('hour', bar_ts, local_ts)) AS scored_at_text
 FROM {{wss_breakdown}} JOIN scored USING (symbol)

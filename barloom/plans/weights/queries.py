@@ -31,7 +31,7 @@ def load_index_weights(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def index_constituents(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each index's distinct symbols, with the line that first names them, its weight and the weight of all their lines."""
+    """Each index's distinct symbols, with their first line, its weight and the weight of all their lines."""
     return weights.constituents(index_lines(spark, data_dir))
 
 

@@ -69,7 +69,8 @@ class PartitionedTable:
 
     def upsert(self, rows: DataFrame, keys: DataFrame) -> None:
         """Replace everything stored under the given ``keys`` by ``rows``, which may have none for a key."""
-        self.merge(keys, lambda current: current.join(keys.hint("rebalance"), keys.columns, "left_anti").unionByName(rows))
+        replaced = keys.hint("rebalance")
+        self.merge(keys, lambda current: current.join(replaced, keys.columns, "left_anti").unionByName(rows))
 
     def superseded_folders(self) -> list[str]:
         """Folders that the current state no longer uses, for the operator's retention policy to expire."""

@@ -74,7 +74,10 @@ class FeedQuality(LiveTable):
 
     def prepare(self, stream: DataFrame) -> DataFrame:
         deliveries = stream.dropDuplicates(["delivery_id"]).select(
-            *BAR_KEY, "delivery_id", is_complete().alias("is_complete"), outside_market_hours(F.col("bar_ts")).alias("is_outside")
+            *BAR_KEY,
+            "delivery_id",
+            is_complete().alias("is_complete"),
+            outside_market_hours(F.col("bar_ts")).alias("is_outside"),
         )
         first_sightings = stream.select(*BAR_KEY).dropDuplicates()
         return (

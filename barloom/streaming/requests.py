@@ -42,7 +42,8 @@ class RequestScoring(LiveTable):
         self._answers.put(batch_id, answer_bar_requests(batch, self._model).withColumns(stamp))
         tallies = (
             self._answers.read([batch_id])
-            .groupBy("batch_id", hour_start("received_at").alias("hour_start"), F.coalesce("action", "status").alias("outcome"))
+            .withColumns({"hour_start": hour_start("received_at"), "outcome": F.coalesce("action", "status")})
+            .groupBy("batch_id", "hour_start", "outcome")
             .agg(F.count("*").alias("n_requests"), F.sum("confidence").alias("total_confidence"))
         )
         self._tallies.put(batch_id, tallies)
@@ -52,8 +53,6 @@ class RequestScoring(LiveTable):
         return self._answers.read()
 
     def read(self) -> DataFrame:
-        return (
-            self._tallies.read()
-            .groupBy("hour_start", "outcome")
-            .agg(F.sum("n_requests").alias("n_requests"), F.expr("sum(total_confidence) / sum(n_requests) AS mean_confidence"))
-        )
+        count = F.sum("n_requests")
+        hours = self._tallies.read().groupBy("hour_start", "outcome")
+        return hours.agg(count.alias("n_requests"), (F.sum("total_confidence") / count).alias("mean_confidence"))

@@ -66,11 +66,12 @@ class LiveTable(ABC):
 
 def landing_stream(spark: SparkSession, folder: str, table: str, files_per_batch: int | None = None) -> DataFrame:
     """The Parquet files arriving in ``folder``, under the declared schema of an input table."""
-    return spark.readStream.schema(SCHEMAS[table]).option("maxFilesPerTrigger", files_per_batch or 2**31 - 1).parquet(folder)
+    pace = {"maxFilesPerTrigger": files_per_batch} if files_per_batch else {}
+    return spark.readStream.schema(SCHEMAS[table]).options(**pace).parquet(folder)
 
 
 def replayed(rows: DataFrame, table: str, arrival: str, batches: int = 3) -> DataFrame:
-    """Stream a logged table again, unchanged and whole, in ``batches`` equal spans of its integer ``arrival`` column."""
+    """Stream a logged table again, unchanged and whole, in equal spans of its integer ``arrival`` column."""
     spark, folder = rows.sparkSession, scratch_path(rows.sparkSession, "landing")
     first, last, n_rows = rows.agg(F.min(arrival), F.max(arrival), F.count("*")).first()
     files = max(1, math.ceil(n_rows / batches / ROWS_PER_REPLAYED_FILE))

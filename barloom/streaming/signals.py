@@ -94,6 +94,10 @@ class IndexSignals(LiveTable):
         calls, lines = self._calls.read(), self._current_lines()
         ages = lookup(lines, calls, "symbol").groupBy("index_id").agg(F.max("newest_ts").alias("data_as_of"))
         before = self._log.read([refresh_no - 1]).selectExpr("index_id", "signal AS previous_signal")
-        signals = index_signals(calls, lines, self._bounds).join(ages, "index_id", "left").join(before, "index_id", "left")
-        stamp = {"refresh_no": refresh_no, "model_version": self._model.version}
-        self._log.put(refresh_no, signals.withColumns({name: F.lit(value).cast("long") for name, value in stamp.items()}))
+        signals = (
+            index_signals(calls, lines, self._bounds)
+            .join(ages, "index_id", "left")
+            .join(before, "index_id", "left")
+            .withColumns({"refresh_no": F.lit(refresh_no), "model_version": F.lit(self._model.version)})
+        )
+        self._log.put(refresh_no, signals)

@@ -26,7 +26,8 @@ class IndexWeights(LiveTable):
     def __init__(self, fallback: DataFrame, out: str) -> None:
         super().__init__(fallback.sparkSession, out)
         self._fallback = fallback
-        self._holdings = PartitionedTable(self.spark, f"{out}/holdings", _HOLDINGS_FIELDS, by_hash(self.spark, ["index_id"]))
+        by_index = by_hash(self.spark, ["index_id"])
+        self._holdings = PartitionedTable(self.spark, f"{out}/holdings", _HOLDINGS_FIELDS, by_index)
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
         arrived = current_holdings(batch, self._fallback)

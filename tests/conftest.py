@@ -1,16 +1,16 @@
 """Shared fixtures.
 
 The session is deliberately awkward: its time zone is neither UTC nor the exchange's, and groups are sliced from
-a few dozen rows on, so that every test also exercises the paths that hot keys take on a cluster.
+a few dozen rows on, so that small tests exercise the paths that hot keys take on a cluster.
 """
 
 import os
 
 import pytest
 
-from barloom.operators.slices import MIN_SLICE_ROWS_SETTING
+from barloom.operators.slices import DEFAULT_MIN_SLICE_ROWS, MIN_SLICE_ROWS_SETTING
 from barloom.session import build_session
-from tests.support import duckdb_over
+from tests.support import duckdb_over, settings
 
 
 def pytest_addoption(parser):
@@ -45,6 +45,13 @@ def duck(data_dir):
     return duckdb_over(data_dir)
 
 
+@pytest.fixture(scope="module")
+def standard_slices(spark):
+    """For tests of long jobs, whose steps are tested with small slices elsewhere."""
+    with settings(spark, {MIN_SLICE_ROWS_SETTING: str(DEFAULT_MIN_SLICE_ROWS)}):
+        yield
+
+
 @pytest.fixture
 def out(tmp_path):
     return str(tmp_path / "out")

@@ -2,7 +2,7 @@
 
 from datetime import timedelta
 
-from tests.support import OPENING
+from tests.support import OPENING, table, with_ids
 
 HEADER_ROW = "<tr><th>#</th><th>Symbol</th><th>Weight</th></tr>"
 FALLBACK = [{"line_no": 1, "symbol": "FFF", "weight": 0.4}, {"line_no": 2, "symbol": "GGG", "weight": 0.1}]
@@ -30,3 +30,12 @@ def frame(closes, symbol="AAA", **fields):
         "header_levels": [["Open", "High", "Low", "Close", "Volume"]],
         "frame_rows": rows,
     } | fields
+
+
+def arrivals(spark, pages, downloads=()):
+    """The tables of holdings pages, fallback weights and downloads."""
+    return (
+        table(spark, "holdings_pages", with_ids(pages, "page_id")),
+        table(spark, "fallback_weights", FALLBACK),
+        table(spark, "provider_frames", with_ids(downloads, "frame_id")),
+    )

@@ -6,6 +6,8 @@ from barloom import cli
 from barloom.sources.tables import read_table
 from tests.support import json_report, stated
 
+pytestmark = pytest.mark.usefixtures("standard_slices")
+
 
 @pytest.fixture
 def run(spark, data_dir, out, monkeypatch, capsys):

@@ -13,13 +13,14 @@ from barloom.operators.ordered import last_row
 from barloom.operators.splits import TrainingSet, split_by_share
 from barloom.params import FeatureParams
 from barloom.sources.reports import from_records
-from tests.support import OPENING, assert_same_rows, bar, bars_table, column, keyed, random_walk, series, with_ids
+from tests.support import assert_same_rows, bar, bars_table, column, keyed, random_walk, series, with_ids
 
 
 def ramp(length):
     """The close rises by 1 a bar from 100.5."""
-    closes = [99.5 + number for number in range(1, length + 1)]
-    records = [row | {"open_px": c - 1, "high_px": c + 0.5, "low_px": c - 1.5} for row, c in zip(series(closes), closes)]
+    offsets = {"open_px": -1, "high_px": 0.5, "low_px": -1.5}
+    flat = series(100.5 + np.arange(length))
+    records = [row | {name: row["close_px"] + offset for name, offset in offsets.items()} for row in flat]
     return [records[0] | {"open_px": 100.0, "low_px": 99.5}, *records[1:]]
 
 

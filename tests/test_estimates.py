@@ -32,4 +32,5 @@ def test_the_cutoff_is_within_a_thousandth_and_splits_no_instant(spark, data_dir
 def test_drift_estimates_are_close(spark, data_dir, duck):
     estimates = keyed(approx_feature_drift(spark, data_dir), "feature")
     for exact in stated(duck, "monitor_feature_drift").to_pylist():
-        assert estimates[exact["feature"]][1:] == (exact["n_ref"], exact["n_cur"], pytest.approx(exact["ks_stat"], abs=0.003))
+        close_enough = pytest.approx(exact["ks_stat"], abs=0.003)
+        assert estimates[exact["feature"]][1:] == (exact["n_ref"], exact["n_cur"], close_enough)

@@ -17,7 +17,7 @@ SIDES_SCHEMA = "is_reference boolean, " + ", ".join(f"{name} double" for name in
 
 
 def sides(spark, older, newer):
-    records = [{"is_reference": side is older} | dict(zip(FEATURES, row)) for side in (older, newer) for row in side.tolist()]
+    records = [{"is_reference": side is older} | dict(zip(FEATURES, row)) for side in (older, newer) for row in side]
     return from_records(spark, records, SIDES_SCHEMA)
 
 
@@ -67,7 +67,8 @@ def test_class_report_counts_classes_that_are_only_predicted(spark):
 def test_leaderboard_ties_follow_the_family_order(spark):
     calls = [(name, "buy", "buy") for name in ("other", "svc", "Another", "rf")] + [("logreg", "buy", "sell")]
     outcomes = spark.createDataFrame(calls, "model_name string, actual_action string, predicted_action string")
-    assert column(evaluation.leaderboard(outcomes), "model_name", "model_rank") == ["rf", "svc", "Another", "other", "logreg"]
+    ranking = column(evaluation.leaderboard(outcomes), "model_name", "model_rank")
+    assert ranking == ["rf", "svc", "Another", "other", "logreg"]
 
 
 @pytest.mark.parametrize(

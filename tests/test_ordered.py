@@ -8,6 +8,7 @@ from barloom.operators import ordered
 from barloom.operators.joins import lookup, salted_join
 from barloom.operators.slices import SLICE, Ordering, Slices
 from barloom.sources.reports import from_records
+from barloom.sources.scratch import materialize
 from tests.support import assert_same_rows, executed_plan, settings
 
 ORDERING = Ordering(("key",), ("time", "id"))
@@ -27,7 +28,7 @@ def rows(spark):
         }
         for number in range(4000)
     ]
-    return from_records(spark, records, "id long, key string, time long, value long")
+    return materialize(from_records(spark, records, "id long, key string, time long, value long"))
 
 
 def test_a_hot_key_is_cut_even_within_one_instant(rows):

@@ -12,8 +12,10 @@ from barloom.models.logistic import Logistic
 from barloom.models.stages import ModelStages
 from barloom.params import GateParams
 from barloom.sources.tables import read_tables
-from tests.payloads import FALLBACK, frame, holdings_html, page
-from tests.support import OPENING, assert_same_rows, json_report, random_walk, stated, table, with_ids
+from tests.payloads import arrivals, frame, holdings_html, page
+from tests.support import OPENING, assert_same_rows, json_report, random_walk, stated
+
+pytestmark = pytest.mark.usefixtures("standard_slices")
 
 QUICK = {"logreg": Logistic()}
 OPEN_GATE, SHUT_GATE = GateParams(11, 0.0), GateParams(11, 1.1)
@@ -39,9 +41,9 @@ def test_only_a_passed_gate_promotes_and_a_restart_adds_nothing(spark, data_dir,
 
 
 def test_scheduled_runs_see_only_what_has_arrived_and_run_once(spark, out):
-    pages = table(spark, "holdings_pages", with_ids([page(holdings_html([("A", "1%"), ("B", "1%")]))], "page_id"))
-    downloads = [frame(random_walk(121, 1), "A"), frame(random_walk(71, 2), "B", fetched_at=OPENING + timedelta(days=2))]
-    inputs = (pages, table(spark, "fallback_weights", FALLBACK), table(spark, "provider_frames", with_ids(downloads, "frame_id")))
+    later = OPENING + timedelta(days=2)
+    downloads = [frame(random_walk(121, 1), "A"), frame(random_walk(71, 2), "B", fetched_at=later)]
+    inputs = arrivals(spark, [page(holdings_html([("A", "1%"), ("B", "1%")]))], downloads)
     settings = {"schedules": SCHEDULES[1:], "candidates": QUICK, "limits": OPEN_GATE}
 
     assert run_due(*inputs, out, now=datetime(2025, 1, 8, 12), backfill=True, **settings).count() == 2

@@ -15,12 +15,11 @@ from barloom.operators import quotes, scoring, serving, signals
 from barloom.operators.weights import load_weights
 from barloom.params import SignalParams
 from barloom.sources.reports import from_records
-from tests.payloads import FALLBACK, frame, holdings_html, page
+from tests.payloads import arrivals, frame, holdings_html, page
 from tests.support import (
     OPENING,
     bar,
     bars_table,
-    column,
     json_report,
     keyed,
     random_walk,
@@ -72,11 +71,13 @@ def test_any_classifier_can_score_and_ties_go_to_the_first_name(spark):
 
 
 def test_vectors_are_scored_by_the_models_own_classes_and_never_overflow(spark):
-    model = ModelBundle(LinearClassifier(["rsi", "sym_A"], ["sell", "buy"], [0, 0], [[900, -800], [-900, 900]]), version=3)
+    linear = LinearClassifier(["rsi", "sym_A"], ["sell", "buy"], [0, 0], [[900, -800], [-900, 900]])
+    model = ModelBundle(linear, version=3)
     lists = [[[1e308, 1e308], [0.0, 0.0]], None, [], [[1.0]], [[1.0, 2.0], None], [[1.0, None]], [[1.0, float("inf")]]]
     requests = with_ids([{"features_list": vectors, "symbols": ["x"]} for vectors in lists], "request_id")
     answers = serving.answer_vector_requests(table(spark, "vector_requests", requests), model)
-    shown = answers.orderBy("request_id", "item_index").select("item_index", "symbol", "action", "p_sell", "model_version")
+    in_order = answers.orderBy("request_id", "item_index")
+    shown = in_order.select("item_index", "symbol", "action", "p_sell", "model_version")
     assert shown.collect() == [(0, "x", "sell", 1.0, 3), (1, None, "buy", 0.5, 3), *[(-1, None, None, None, None)] * 6]
 
 
@@ -111,7 +112,8 @@ def test_request_bars_without_a_stamp_come_last(spark):
 
 def test_the_backtest_equals_scoring_each_prefix(spark, out):
     gappy = series([*random_walk(30, 2), 0.0, *random_walk(5, 3)], "B", step=timedelta(seconds=150))
-    bars = bars_table(spark, series(random_walk(100, 1), "A"), gappy, series(random_walk(400, 4), "C", step=timedelta(seconds=9)))
+    dense = series(random_walk(400, 4), "C", step=timedelta(seconds=9))
+    bars = bars_table(spark, series(random_walk(100, 1), "A"), gappy, dense)
     lines = load_weights(weights_table(spark, {1: [("a", 1.0), ("B", 10.0), ("C", 100.0), ("B", 1000.0)]}))
     history = keyed(jobs.run_backtest(bars, lines, trend_model(), out), "signal_ts")
     assert min(history) == OPENING + timedelta(minutes=4)
@@ -148,11 +150,7 @@ def test_the_hourly_refresh_keeps_old_bars_where_a_download_fails(spark, out):
     bars = bars_table(spark, *[series(FALLING, symbol) for symbol in ("A", "B", "C")])
     listed = [page(holdings_html([("a", "70%"), ("B", "20%"), ("C", "10%")])), page(holdings_html([("B", "1%")]), 2)]
     downloads = [frame(RISING, "A"), frame([], "B"), frame(RISING, "C")]
-    inputs = (
-        table(spark, "holdings_pages", with_ids(listed, "page_id")),
-        table(spark, "fallback_weights", FALLBACK),
-        table(spark, "provider_frames", with_ids(downloads, "frame_id")),
-    )
+    inputs = arrivals(spark, listed, downloads)
     for _ in range(2):
         result = jobs.hourly_refresh(*inputs, bars, trend_model(), out, max_symbols=2)
         assert sorted(result.collect()) == [(1, "page", 2, 1, 0.4, 3, "HOLD"), (2, "page", 1, 0, None, None, None)]

@@ -13,7 +13,7 @@ from barloom.sources.holdings_pages import page_lines
 from barloom.sources.provider_frames import audit_frames
 from barloom.sources.tables import read_table
 from barloom.sources.weights_files import read_weights_files
-from tests.payloads import FALLBACK, HEADER_ROW, frame, holdings_html, page
+from tests.payloads import HEADER_ROW, arrivals, frame, holdings_html, page
 from tests.support import OPENING, assert_same_rows, bar, bars_table, column, keyed, table, weights_table, with_ids
 
 STAMP = "2025-01-06 09:30:00-05:00"
@@ -35,16 +35,18 @@ def test_page_statuses(spark):
     ]
     lines = page_lines(table(spark, "holdings_pages", with_ids([record for _, record in cases], "page_id")))
     assert column(lines.where("line_no <= 1"), "status", "page_id") == [status for status, _ in cases]
-    assert lines.where("line_no > 0").select("line_no", "symbol", "weight").collect() == [(1, "AAA", 0.6), (2, "aaa", 0.015)]
+    holdings = lines.where("line_no > 0").select("line_no", "symbol", "weight")
+    assert holdings.collect() == [(1, "AAA", 0.6), (2, "aaa", 0.015)]
 
 
 def test_only_the_newest_page_counts(spark, out):
     sound, later = holdings_html([("AAA", "30%"), ("BBB", "10%")]), OPENING + timedelta(hours=1)
     pages = [page(sound, index_id) for index_id in (1, 2, 3)]
     pages += [page("", 2, fetched_at=later), page(holdings_html([]), 3), page(holdings_html([("", "0%")]), 4)]
-    inputs = table(spark, "holdings_pages", with_ids(pages, "page_id")), table(spark, "fallback_weights", FALLBACK)
+    inputs = arrivals(spark, pages)[:2]
     ingestion.refresh_weights(*inputs, out)
-    assert sorted(ingestion.refresh_weights(*inputs, out).selectExpr("index_id", "symbol", "round(weight, 9)", "source").collect()) == [
+    rerun = ingestion.refresh_weights(*inputs, out)
+    assert sorted(rerun.selectExpr("index_id", "symbol", "round(weight, 9)", "source").collect()) == [
         (1, "AAA", 0.75, "page"),
         (1, "BBB", 0.25, "page"),
         (2, "FFF", 0.8, "fallback"),
@@ -82,8 +84,9 @@ def test_the_adjusted_close_never_fills_a_missing_close(spark):
 @pytest.fixture
 def csv_folder(tmp_path):
     header = "timestamp,open,high,low,close,volume"
+    ragged = [f"{STAMP},1,2,3,4,5,surplus", "", "2025-01-06T14:30:00Z,NaN,,3", "2025-01-06 03:00:00,1,2,3,4,5"]
     files = {
-        "A_B_1h.csv": f"\n{header}\n{STAMP},1,2,3,4,5,surplus\n\n2025-01-06T14:30:00Z,NaN,,3\n2025-01-06 03:00:00,1,2,3,4,5",
+        "A_B_1h.csv": "\n".join(["", header, *ragged]),
         "CRLF_1h.csv": f"volume,close,low,high,open,timestamp,close\r\n5,4,3,2,1,{STAMP},9\r\n",
         "BARE_1h.csv": header,
         "BLANK_1h.csv": "\n",
@@ -109,7 +112,8 @@ def test_each_file_is_read_by_its_own_header(spark, csv_folder):
 
 
 def test_a_broken_file_gets_a_status(spark, csv_folder):
-    symbols = weights_table(spark, {1: [(name, 1.0) for name in ("A_B", "BARE", "BLANK", "CAPS", "DAILY", "STAMP", None)]})
+    names = ("A_B", "BARE", "BLANK", "CAPS", "DAILY", "STAMP", None)
+    symbols = weights_table(spark, {1: [(name, 1.0) for name in names]})
     report = keyed(quality.file_quality(symbols, bar_files.read_bar_folder(spark, csv_folder)), "symbol")
     assert report.pop("A_B")[1:] == ("ok", 3, 66.67, 192, 1, 1, None)
     assert report.pop("BARE")[1:] == ("ok", 0, 0, 195, 0, 0, None)
@@ -130,7 +134,8 @@ def test_the_csv_export_loses_nothing(spark, out):
 
 
 def test_weights_files_keep_line_order(spark, tmp_path):
-    (tmp_path / "index_7.csv").write_text('name,weight,symbol\r\n"Zed, Inc.",3,zzz\r\nx,,"A""B"\r\n\r\ny,1,\r\n', newline="")
+    text = 'name,weight,symbol\r\n"Zed, Inc.",3,zzz\r\nx,,"A""B"\r\n\r\ny,1,\r\n'
+    (tmp_path / "index_7.csv").write_text(text, newline="")
     lines = read_weights_files(spark, str(tmp_path))
     assert_same_rows(lines, weights_table(spark, {7: [("zzz", 3.0), ('A"B', None), (None, 1.0)]}))
     assert column(weights.load_weights(lines), "weight", "line_no") == [0.75, None, 0.25]
@@ -155,7 +160,8 @@ def test_request_validation(spark):
 
     accepted = [body(), body(extra={"x": []}), body([sound | {"timestamp": None}]), body([sound | {"timestamp": "?"}])]
     rejected = [None, "", "[]", f"[{body()}]", body()[:-1], body() + " x", body() + "]", f"{body()},{body()}"]
-    rejected += [body(symbol=1), body(symbol=None), body(interval=None), body(None), body("[]"), body([None]), body([[1]])]
+    rejected += [body(symbol=1), body(symbol=None), body(interval=None)]
+    rejected += [body(None), body("[]"), body([None]), body([[1]])]
     rejected += [body([sound | {"close": close}]) for close in (None, True, "NaN", "", [1], 1e999)]
     rejected += [body([sound | {"timestamp": 5}]), body().replace("open", "Open"), body().replace('"', "'")]
     requests = with_ids([{"body_json": text} for text in [*accepted, body([], interval="5m"), *rejected]], "request_id")

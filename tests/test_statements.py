@@ -1,5 +1,7 @@
 """Every query whose result SQL can state returns what its DuckDB statement does."""
 
+from concurrent.futures import ThreadPoolExecutor
+
 import pytest
 
 from barloom.plans.catalog import named_queries
@@ -9,9 +11,18 @@ from tests.support import assert_same_rows, stated
 QUERIES = named_queries()
 
 
+@pytest.fixture(scope="module")
+def results(request, spark, data_dir):
+    """Runs the selected queries ahead, a few at a time: on small tables each keeps barely one core busy."""
+    selected = [item.callspec.params["name"] for item in request.session.items if "results" in item.fixturenames]
+    pool = ThreadPoolExecutor(4)
+    yield {name: pool.submit(lambda query: query(spark, data_dir).toArrow(), QUERIES[name]) for name in selected}
+    pool.shutdown(cancel_futures=True)
+
+
 @pytest.mark.parametrize("name", sorted(QUERIES.keys() & statement_names()))
-def test_query_matches_its_statement(spark, data_dir, duck, name):
-    assert_same_rows(QUERIES[name](spark, data_dir), stated(duck, name))
+def test_query_matches_its_statement(results, duck, name):
+    assert_same_rows(results[name].result(), stated(duck, name))
 
 
 def test_dashboard_report_matches_apart_from_its_file_time(spark, data_dir, duck):

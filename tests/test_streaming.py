@@ -99,9 +99,11 @@ def test_feed_quality_counts_each_delivery_once(spark, out, consume, corrections
 def test_features_are_revised_however_far_back_a_delivery_reaches(spark, out, consume):
     history = series(random_walk(200, 1))
     stored = bars_table(spark, history, [row | {"close_px": 90.0} for row in history[::7]], series([1.0] * 30, "IDLE"))
-    fresh = series(random_walk(60, 2), start=minute(190), sent_at=OPENING) + series(range(1, 26), "NEW", sent_at=OPENING)
+    fresh = series(random_walk(60, 2), start=minute(190), sent_at=OPENING)
+    fresh += series(range(1, 26), "NEW", sent_at=OPENING)
     random.Random(1).shuffle(fresh)
-    deliveries = with_ids([*fresh, bar(70.0, minute(120), sent_at=OPENING), bar(80.0, minute(40.5), sent_at=OPENING)], "delivery_id")
+    late = [bar(70.0, minute(120), sent_at=OPENING), bar(80.0, minute(40.5), sent_at=OPENING)]
+    deliveries = with_ids(fresh + late, "delivery_id")
     live = consume(lambda: BarFeatures(stored, out), [deliveries[:40], deliveries[-1:], deliveries[40:-1]])
 
     merged = upsert_feed(stored, table(spark, "bar_feed", deliveries), out).withColumn("bar_id", F.lit(0))
@@ -135,7 +137,8 @@ def test_an_older_page_never_brings_holdings_back(spark, out, consume):
     arrivals = with_ids([*arrivals, page(None, 3), page(old, 2), page(old, 1)], "page_id")
     fallback = table(spark, "fallback_weights", FALLBACK)
     live = consume(lambda: IndexWeights(fallback, out), [arrivals[:2], arrivals[2:4], arrivals[4:]])
-    assert sorted(live.read().select("index_id", "symbol", "weight").collect()) == [(1, "C", 1), (3, "FFF", 0.8), (3, "GGG", 0.2)]
+    lines = live.read().select("index_id", "symbol", "weight")
+    assert sorted(lines.collect()) == [(1, "C", 1), (3, "FFF", 0.8), (3, "GGG", 0.2)]
 
 
 def test_each_request_is_answered_exactly_once(spark, out, consume):
