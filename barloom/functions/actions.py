@@ -39,8 +39,7 @@ def momentum_action(change_pct: Column) -> Column:
 
 def action_score(action: Column) -> Column:
     """-2 to 2 for the five actions and 0 for anything else."""
-    scores = F.create_map(*[F.lit(item) for pair in ACTION_SCORES.items() for item in pair])
-    return F.coalesce(F.try_element_at(scores, action), F.lit(0))
+    return F.coalesce(_looked_up(action, ACTION_SCORES), F.lit(0))
 
 
 def polarity(action: Column) -> Column:
@@ -51,7 +50,7 @@ def polarity(action: Column) -> Column:
 
 def action_text(action: Column) -> Column:
     """An action as a heading, such as 'Strong Buy'."""
-    return F.initcap(F.translate(action, "_", " "))
+    return _looked_up(action, {name: name.replace("_", " ").title() for name in ACTIONS})
 
 
 def weighted_sentiment(contribution: Column | str) -> Column:
@@ -67,3 +66,7 @@ def trading_signal(wss: Column, bounds: SignalParams) -> Column:
 def stance_confidence(stance: Column) -> Column:
     """How firmly a market stance is held."""
     return F.when(stance == "NEUTRAL", "Low").otherwise("High")
+
+
+def _looked_up(action: Column, values: dict[str, int | str]) -> Column:
+    return F.try_element_at(F.create_map(*[F.lit(item) for pair in values.items() for item in pair]), action)

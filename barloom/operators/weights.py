@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from barloom.functions.casing import upper
 from barloom.functions.numbers import finite
 from barloom.operators.bars import at_interval, with_finite_numbers
 from barloom.operators.joins import lookup
@@ -34,7 +35,7 @@ def load_weights(raw: DataFrame) -> DataFrame:
 def upper_cased(raw: DataFrame) -> DataFrame:
     """The lines with their symbols spelled as the bar store spells them. Padding is kept."""
     require_columns(raw, LINE_COLUMNS, "index weights")
-    return raw.select(*LINE_COLUMNS).withColumn("symbol", F.upper("symbol"))
+    return raw.select(*LINE_COLUMNS).withColumn("symbol", upper("symbol"))
 
 
 def constituents(lines: DataFrame) -> DataFrame:

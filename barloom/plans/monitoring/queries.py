@@ -23,8 +23,8 @@ def top_drift_features(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def approx_feature_drift(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each feature's drift statistic from quantile sketches."""
-    return drift.sketched_drift(monitoring.monitored_rows(all_bars(spark, data_dir)))
+    """Each feature's drift statistic to within 0.003, mostly from a single pass."""
+    return drift.estimated_drift(monitoring.monitored_rows(all_bars(spark, data_dir)))
 
 
 def drift_by_symbol(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -13,6 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from barloom.functions.barrier import computed_once
+from barloom.functions.casing import upper
 from barloom.functions.numbers import parse_number
 from barloom.functions.times import parse_stamp
 from barloom.params import HOURLY
@@ -50,7 +51,7 @@ def validate_requests(requests: DataFrame) -> DataFrame:
         & F.forall("bars", lambda bar: reduce(and_, [bar[name].isNotNull() for name in BAR_NUMBERS]))
     )
     content = F.struct(
-        F.upper(member("symbol", "string")).alias("symbol"),
+        upper(member("symbol", "string")).alias("symbol"),
         F.coalesce(member("interval", "string"), F.lit(HOURLY)).alias("bar_interval"),
         "bars",
     )

@@ -18,6 +18,8 @@ from barloom.session import task_slots
 from barloom.sources.filesystem import Folder, Journal
 from barloom.sources.reports import no_rows
 
+WRITERS_PER_PARTITION = 8
+
 
 def by_hash(spark: SparkSession, keys: Sequence[str]) -> str:
     """Partition by key, into as many parts as the cluster has task slots."""
@@ -85,8 +87,10 @@ class PartitionedTable:
         target = Folder(self._spark, f"{self._data}/{version}")
         typed = [f"CAST({field.name} AS {field.dataType.simpleString()})" for field in StructType.fromDDL(self._schema)]
         placed = rows.selectExpr(*typed).withColumn("part", F.expr(state["partitioning"]))
-        # Rebalancing gathers a small partition into one file and spreads a hot one over many tasks.
-        placed.hint("rebalance", "part").write.partitionBy("part").parquet(target.path)
+        # Rebalancing gathers small partitions into few files, and splits a hot one further than the salt does.
+        salt = F.pmod(F.hash(*placed.columns), F.lit(WRITERS_PER_PARTITION))
+        spread = placed.withColumn("_salt", salt).hint("rebalance", "part", "_salt").drop("_salt")
+        spread.write.partitionBy("part").parquet(target.path)
         kept = {part: folder for part, folder in state["folders"].items() if int(part) not in replaced}
         written = {name.removeprefix("part="): f"{version}/{name}" for name in target.names() if "=" in name}
         self._journal.append(state | {"folders": kept | written})

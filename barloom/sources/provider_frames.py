@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from barloom.functions.barrier import computed_once
+from barloom.functions.casing import ascii_lower
 from barloom.functions.times import parse_stamp
 from barloom.sources.tables import BAR_NUMBERS, EXTERNAL_NUMBERS, SERIES
 
@@ -25,11 +26,12 @@ def audit_frames(frames: DataFrame) -> DataFrame:
         return F.nullif(F.array_position("_names", F.lit(name)), F.lit(0)).cast("int") - 1
 
     names_fields = F.transform(
-        "header_levels", lambda level: F.exists(level, lambda name: F.lower(name).isin(*FIELD_NAMES))
+        "header_levels", lambda level: F.exists(level, lambda name: ascii_lower(name).isin(*FIELD_NAMES))
     )
     level = F.coalesce(F.nullifzero(F.array_position(names_fields, True)), F.nullifzero(F.array_size("header_levels")))
     names = F.transform(
-        F.try_element_at("header_levels", "header_level"), lambda name: F.translate(F.trim(F.lower(name)), " ", "_")
+        F.try_element_at("header_levels", "header_level"),
+        lambda name: F.translate(F.trim(ascii_lower(name)), " ", "_"),
     )
     close_source = F.when(F.array_contains("_names", "close"), "close").when(
         F.array_contains("_names", "adj_close"), "adj_close"

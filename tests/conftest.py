@@ -23,7 +23,6 @@ def spark(tmp_path_factory):
         {
             "spark.master": "local[*]",
             "spark.driver.memory": "6g",
-            "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
             "spark.sql.shuffle.partitions": "4",
             "spark.sql.session.timeZone": "Australia/Lord_Howe",
             "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("warehouse")),

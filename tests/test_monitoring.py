@@ -33,12 +33,12 @@ def awkward_sample(size, shift, seed):
 def test_statistics_equal_brute_force(spark):
     older, newer = awkward_sample(3000, 0.0, 1), awkward_sample(1300, 0.1, 2)
     rows = sides(spark, older, newer)
-    exact, sketched = keyed(drift.feature_drift(rows), "feature"), keyed(drift.sketched_drift(rows), "feature")
+    exact, estimated = keyed(drift.feature_drift(rows), "feature"), keyed(drift.estimated_drift(rows), "feature")
     for name, first, second in zip(FEATURES, older.T, newer.T):
         points = np.concatenate([first, second])
         gap = np.abs((first[:, None] <= points).mean(axis=0) - (second[:, None] <= points).mean(axis=0)).max()
         assert exact[name][1:4] == (3000, 1300, pytest.approx(gap, abs=1e-12)), name
-        assert sketched[name][1:] == (3000, 1300, pytest.approx(gap, abs=0.003)), name
+        assert estimated[name][1:] == (3000, 1300, pytest.approx(gap, abs=0.003)), name
 
 
 @pytest.mark.parametrize(
