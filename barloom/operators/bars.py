@@ -83,9 +83,14 @@ def retained_tail(bars: DataFrame, ordering: Ordering = CHRONOLOGICAL) -> DataFr
     return newest(bars, ordering, max(KEPT_FIVE_MINUTE_BARS, KEPT_BARS)).where(F.col("age_rank") <= limit)
 
 
+def found_instant(rows: DataFrame, aggregate: Column) -> Column:
+    """Evaluate an aggregate to an instant, or null. As a literal it can reach a scan and skip files."""
+    return F.lit(rows.agg(aggregate.cast("string")).first()[0]).cast("timestamp_ntz")
+
+
 def newest_instant(bars: DataFrame) -> Column:
-    """The time of the newest complete bar, or null. As a literal it can reach a scan and skip old files."""
-    return F.lit(complete(bars).agg(F.max("bar_ts").cast("string")).first()[0]).cast("timestamp_ntz")
+    """The time of the newest complete bar."""
+    return found_instant(complete(bars), F.max("bar_ts"))
 
 
 def retain_recent(bars: DataFrame, days: int = 60) -> DataFrame:

@@ -8,6 +8,8 @@ The two notions that the rest of the library builds on:
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -43,18 +45,19 @@ def forward_labels(bars: DataFrame, labels: LabelParams = LabelParams()) -> Data
     return labelled.withColumn("score", F.when(action.isNotNull(), action_score(action)))
 
 
-def with_features(bars: DataFrame, params: FeatureParams, ordering: Ordering) -> DataFrame:
-    """Add the indicators, ``r_next``, ``next_ts`` and whether the row is ``scorable``."""
-
-    def compute(rows: DataFrame, series: str) -> DataFrame:
-        warm = f"row_number() OVER ({series}) > {params.warmup} AS _warm"
-        return with_indicators(_with_next_bar(rows, series, warm), series, params)
-
+def features_over(bars: DataFrame, series: str, params: FeatureParams) -> DataFrame:
+    """Add the indicators, ``r_next``, ``next_ts`` and whether the row is ``scorable``, over a given SQL window."""
+    warm = f"row_number() OVER ({series}) > {params.warmup} AS _warm"
     scorable = F.expr(" AND ".join(["_warm", *[f"{name} IS NOT NULL" for name in FEATURES]]))
-    rows = rolling(bars, ordering, compute, before=params.lookback, after=1)
+    rows = with_indicators(_with_next_bar(bars, series, warm), series, params)
     return rows.withColumn("scorable", computed_once(scorable)).drop("_warm")
 
 
+def with_features(bars: DataFrame, params: FeatureParams, ordering: Ordering) -> DataFrame:
+    """``features_over`` series of any length."""
+    return rolling(bars, ordering, partial(features_over, params=params), before=params.lookback, after=1)
+
+
 def feature_rows(
     bars: DataFrame, params: FeatureParams = FeatureParams(), ordering: Ordering = CHRONOLOGICAL
 ) -> DataFrame:

@@ -31,7 +31,9 @@ def lookup(rows: DataFrame, summary: DataFrame, on: str | Sequence[str], how: st
     It only splits when both sides come straight from a shuffle, which a summary that was just grouped by the join
     key does not. Rebalancing the summary, the small side, restores that.
     """
-    return rows.join(summary.hint("rebalance"), on if isinstance(on, str) else list(on), how)
+    keys = [on] if isinstance(on, str) else list(on)
+    rebalanced = summary.withColumn("_spread", F.xxhash64(*keys)).hint("rebalance", "_spread").drop("_spread")
+    return rows.join(rebalanced, keys, how)
 
 
 def salted_join(spread: DataFrame, repeated: DataFrame, on: str) -> DataFrame:

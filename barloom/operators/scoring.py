@@ -9,7 +9,10 @@ from barloom.functions.actions import ACTIONS
 from barloom.functions.barrier import computed_once
 from barloom.functions.times import next_bar_time
 from barloom.models.bundle import Classifier, ModelBundle
-from barloom.operators.datasets import feature_rows, labelled_dataset, scoring_rows
+from barloom.operators.bars import CHRONOLOGICAL, complete
+from barloom.operators.datasets import feature_rows, features_over, is_labelled, labelled_dataset, scoring_rows
+from barloom.operators.ordered import rolling
+from barloom.params import FEATURES
 from barloom.sources.tables import SERIES
 
 PROBABILITY_COLUMNS = tuple(f"p_{action}" for action in ACTIONS)
@@ -35,6 +38,13 @@ def score(rows: DataFrame, classifier: Classifier) -> DataFrame:
     )
 
 
+def score_labelled(rows: DataFrame, classifier: Classifier) -> DataFrame:
+    """Keep all feature rows, but give a prediction only to the labelled ones. The classifier never sees a null."""
+    scored = score(rows.fillna(0.0, list(FEATURES)), classifier)
+    labelled = is_labelled()
+    return scored.withColumns({name: F.when(labelled, F.col(name)) for name in PREDICTION_COLUMNS})
+
+
 def probability_map() -> Column:
     """A scored row's probabilities as a map by action; null for a row without a prediction."""
     return F.when(F.col("action").isNotNull(), F.map_from_arrays(F.lit(list(ACTIONS)), F.array(*PROBABILITY_COLUMNS)))
@@ -75,15 +85,23 @@ def forecast_newest_bar(bars: DataFrame, model: ModelBundle) -> DataFrame:
 
 
 def shadow_comparison(bars: DataFrame, production: ModelBundle, staging: ModelBundle) -> DataFrame:
-    """How often each pair of actions occurs on the bars that both models score."""
+    """How often each pair of actions occurs on the bars that both models score.
+
+    Each model builds its own features, but on the same sorted rows, so there is one shuffle and no join.
+    """
+    models = {"production_action": production, "staging_action": staging}
 
-    def actions_of(model: ModelBundle, name: str) -> DataFrame:
-        return score_history(bars, model).select(*SERIES, "bar_id", F.col("action").alias(name))
+    def with_both_actions(rows: DataFrame, series: str) -> DataFrame:
+        for name, model in models.items():
+            scored = score_labelled(features_over(rows, series, model.feature_params), model.classifier)
+            rows = scored.select(*rows.columns, computed_once(F.col("action")).alias(name))
+        return rows
 
+    lookback = max(model.feature_params.lookback for model in models.values())
     pairs = (
-        actions_of(production, "production_action")
-        .join(actions_of(staging, "staging_action"), [*SERIES, "bar_id"])
-        .groupBy("production_action", "staging_action")
+        rolling(complete(bars), CHRONOLOGICAL, with_both_actions, before=lookback, after=1)
+        .dropna(subset=list(models))
+        .groupBy(*models)
         .agg(F.count("*").alias("n_bars"), F.count_distinct("symbol").alias("n_symbols"))
     )
     # There are at most 25 pairs, so they can be gathered next to their total.

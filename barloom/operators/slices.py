@@ -82,6 +82,7 @@ class Slices:
             f"xxhash64({group}) AS group_hash",
             f"row_number() {along} AS mark_no",
         ).where(f"mark_no % {per_slice} = 0 AND cut.reach_on IS NOT NULL")
+        # There cannot be more cuts than this limit; naming it spares the sort a shuffle of its own.
         found = chosen.orderBy("cut.at").limit(n_slices).withColumn("cut", F.to_json("cut", _LOSSLESS_JSON)).collect()
         text = "[" + ",".join(row.cut for row in found) + "]"
         cuts = F.from_json(F.lit(text), ArrayType(chosen.schema["cut"].dataType), _LOSSLESS_JSON)

@@ -88,7 +88,9 @@ class PartitionedTable:
         typed = [f"CAST({field.name} AS {field.dataType.simpleString()})" for field in StructType.fromDDL(self._schema)]
         placed = rows.selectExpr(*typed).withColumn("part", F.expr(state["partitioning"]))
         # Rebalancing gathers small partitions into few files, and splits a hot one further than the salt does.
-        salt = F.pmod(F.hash(*placed.columns), F.lit(WRITERS_PER_PARTITION))
+        # Doubles stay out of the salt, since a recomputed sum may differ in its last bit.
+        stable = [name for name, kind in placed.dtypes if "double" not in kind]
+        salt = F.pmod(F.hash(*stable), F.lit(WRITERS_PER_PARTITION))
         spread = placed.withColumn("_salt", salt).hint("rebalance", "part", "_salt").drop("_salt")
         spread.write.partitionBy("part").parquet(target.path)
         kept = {part: folder for part, folder in state["folders"].items() if int(part) not in replaced}

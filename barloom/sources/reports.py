@@ -13,6 +13,7 @@ from barloom.sources.filesystem import Folder
 
 # Symbols are compared as exact text, so padding and quotes must survive a round trip.
 CSV_OPTIONS = {"header": True, "escape": '"', "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
+JSON_OPTIONS = {"ignoreNullFields": False, "timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS"}
 ROWS_PER_CSV_FILE = 2_000_000
 
 
@@ -28,7 +29,7 @@ def read_csv(spark: SparkSession, path: str, schema: str | None = None) -> DataF
 
 def write_json(rows: DataFrame, path: str) -> None:
     """Overwrite a JSON report with one object per line."""
-    rows.write.mode("overwrite").option("ignoreNullFields", False).json(path)
+    rows.write.mode("overwrite").options(**JSON_OPTIONS).json(path)
 
 
 def write_record(spark: SparkSession, record: dict, path: str) -> None:

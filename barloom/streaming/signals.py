@@ -6,6 +6,7 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
 
 from barloom.models.bundle import ModelBundle
 from barloom.operators import bars as bar_ops
@@ -54,11 +55,14 @@ class IndexSignals(LiveTable):
         self._calls = PartitionedTable(spark, f"{out}/calls", _CALL_FIELDS, by_hash(spark, ["symbol"]))
         self._log = PartitionedTable(spark, f"{out}/signals", _SIGNAL_FIELDS, "refresh_no")
 
-    def prepare(self, stream: DataFrame) -> DataFrame:
+    def start(self, stream: DataFrame, every: str | None = None) -> StreamingQuery:
         if not self._log.exists():
             self._tails.replace(self._tail_of(self._history()))
             self._calls.replace(self._calls_of(self._tails.read()))
             self._emit(0)
+        return super().start(stream, every)
+
+    def prepare(self, stream: DataFrame) -> DataFrame:
         return self._delivered.prepare(bar_ops.at_interval(stream, self._interval))
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:

@@ -8,7 +8,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from barloom.functions import actions, kolmogorov, markup, numbers, times
+from barloom.functions import actions, casing, kolmogorov, markup, numbers, times
 from barloom.params import LabelParams, SignalParams
 from barloom.sources.reports import from_records
 
@@ -55,6 +55,10 @@ def test_unknown_actions_score_zero(check):
     check(actions.action_score, "string", {"strong_sell": -2, "sell": -1, "buy": 1, "strong_buy": 2, "BUY": 0, None: 0})
 
 
+def test_upper_case_is_unicode_aware(check):
+    check(casing.upper, "string", {" brk.b-i": " BRK.B-I", "éiß": "ÉISS", "": "", None: None})
+
+
 def test_only_finite_decimals_are_numbers(check):
     unreadable = dict.fromkeys(["", "NaN", "inf", "1e999", "1d", "0x10", " 1", "1\n", "1,5", ".", None])
     check(numbers.parse_number, "string", {"1.5": 1.5, "-.5e1": -5.0, "+3.": 3.0} | unreadable)

@@ -3,14 +3,16 @@
 from datetime import timedelta
 from pathlib import Path
 from types import SimpleNamespace
+from urllib.parse import urlparse
 
 import pytest
 from pyspark.sql import functions as F
 
 from barloom.jobs import ingestion
 from barloom.jobs.bar_store import upsert_feed
+from barloom.session import together
 from barloom.sources.partitioned_table import PartitionedTable
-from barloom.sources.scratch import materialize, scratch_path
+from barloom.sources.scratch import materialize, scratch_path, scratch_scope
 from tests.payloads import frame
 from tests.support import OPENING, bar, bars_table, column, json_report, series, table, weights_table, with_ids
 
@@ -49,6 +51,16 @@ def test_scratch_tables_live_in_the_checkpoint_folder(spark):
     assert shared is None or all(shared in file for file in materialize(spark.range(3)).inputFiles())
 
 
+def test_a_scope_discards_its_own_tables_only(spark):
+    outside = materialize(spark.range(3))
+    with scratch_scope(spark):
+        (inside,) = together(spark, lambda: materialize(spark.range(3)))
+        files = [Path(urlparse(file).path) for file in inside.inputFiles()]
+        assert all(file.exists() for file in files)
+    assert not any(file.exists() for file in files)
+    assert outside.count() == 3
+
+
 def test_a_cluster_must_name_a_shared_folder():
     context = SimpleNamespace(applicationId="made-up", master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
