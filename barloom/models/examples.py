@@ -51,9 +51,7 @@ class Examples:
     @contextmanager
     def cache(cls, encoded: DataFrame, moments: Moments) -> Iterator[Examples]:
         """Deal rows out by a hash of their identity, which spreads hot symbols and is the same after a retry."""
-        n_rows = sum(map(sum, moments.counts))
-        useful = min(task_slots(encoded.sparkSession), math.ceil(n_rows / MIN_ROWS_PER_TASK))
-        tasks = max(2, useful, math.ceil(n_rows / MAX_ROWS_PER_TASK))
+        tasks = _task_count(sum(map(sum, moments.counts)), task_slots(encoded.sparkSession))
         label = (F.array_position(F.lit(moments.classes), F.col("action")) - 1).cast("int")
         draw = F.xxhash64("symbol", "bar_ts", "bar_id")
         rows = encoded.select("fold", "inputs", label.alias("label"), draw.alias("draw"))
@@ -65,6 +63,10 @@ class Examples:
         """The rows of each class, over all folds."""
         return [sum(counts) for counts in zip(*self.moments.counts)]
 
+    def one_share_of(self, fits: int) -> DataFrame:
+        """All rows, in only as many tasks as suit one of several fits that run side by side."""
+        return self.rows.coalesce(_task_count(sum(self.class_counts), math.ceil(task_slots(self.spark) / fits)))
+
     def shared(self, key: Hashable, compute: Callable[[], Shared]) -> Shared:
         """Compute something once for all the learners that ask for it, such as the first trees of a larger forest."""
         with self._locks.setdefault(key, threading.Lock()):
@@ -129,5 +131,9 @@ def as_lists(matrix: np.ndarray) -> pa.ListArray:
     return pa.ListArray.from_arrays(np.arange(len(matrix) + 1, dtype=np.int32) * matrix.shape[1], matrix.ravel())
 
 
+def _task_count(n_rows: int, slots: int) -> int:
+    return max(2, min(slots, math.ceil(n_rows / MIN_ROWS_PER_TASK)), math.ceil(n_rows / MAX_ROWS_PER_TASK))
+
+
 def _as_batch(batch: pa.RecordBatch) -> Batch:
     return Batch(as_matrix(batch["inputs"]), *[batch[name].to_numpy() for name in ("label", "fold", "draw")])
