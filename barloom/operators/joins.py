@@ -18,10 +18,14 @@ def broadcast_if_small(summary: DataFrame) -> DataFrame:
 
     One that turns out larger is written to a table and joined like any other.
     """
-    rows = summary.limit(MAX_BROADCAST_ROWS + 1).toArrow()
-    if rows.num_rows > MAX_BROADCAST_ROWS:
-        return materialize(summary)
-    return F.broadcast(summary.sparkSession.createDataFrame(rows, summary.schema))
+    small = _checked_broadcast(summary)
+    return materialize(summary) if small is None else small
+
+
+def prefiltered(rows: DataFrame, wanted_keys: DataFrame) -> DataFrame:
+    """Drop ahead of time the rows that a later join would drop, if that takes no shuffle. Otherwise keep all."""
+    small = _checked_broadcast(wanted_keys.distinct())
+    return rows if small is None else rows.join(small, wanted_keys.columns, "left_semi")
 
 
 def lookup(rows: DataFrame, summary: DataFrame, on: str | Sequence[str], how: str = "inner") -> DataFrame:
@@ -45,3 +49,10 @@ def salted_join(spread: DataFrame, repeated: DataFrame, on: str) -> DataFrame:
     copies = repeated.withColumn("_salt", F.explode(F.sequence(F.lit(0), F.lit(SALTS - 1))))
     # The planner's size estimate ignores the copies, so it must not choose a broadcast on the strength of it.
     return dealt.join(copies.hint("merge"), [on, "_salt"]).drop("_salt")
+
+
+def _checked_broadcast(summary: DataFrame) -> DataFrame | None:
+    rows = summary.limit(MAX_BROADCAST_ROWS + 1).toArrow()
+    if rows.num_rows > MAX_BROADCAST_ROWS:
+        return None
+    return F.broadcast(summary.sparkSession.createDataFrame(rows, summary.schema))

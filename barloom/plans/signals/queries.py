@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 
 from barloom.jobs import signals as jobs
@@ -91,16 +93,13 @@ def backtest_threshold_sweep(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def forecast_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
     """The historical signals that scoring each newest bar, rather than the last labelled one, would have given."""
-    bars = hourly_bars(spark, data_dir)
-    calls = forecast_calls(bars, stored_model(spark, data_dir))
-    return backtest.replay_signals(backtest.align_calls(calls, bars, index_lines(spark, data_dir)))
+    model = stored_model(spark, data_dir)
+    return backtest.replay_signals(_aligned(spark, data_dir, lambda bars: forecast_calls(bars, model)))
 
 
 def momentum_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
     """The historical signals of the price-change rule, as a baseline for models."""
-    bars = hourly_bars(spark, data_dir)
-    aligned = backtest.align_calls(quotes.momentum_calls(bars), bars, index_lines(spark, data_dir))
-    return backtest.replay_signals(aligned)
+    return backtest.replay_signals(_aligned(spark, data_dir, quotes.momentum_calls))
 
 
 def _predictions(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -108,6 +107,11 @@ def _predictions(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _aligned_model_calls(spark: SparkSession, data_dir: str) -> DataFrame:
-    bars = hourly_bars(spark, data_dir)
-    calls = as_calls(score_history(bars, stored_model(spark, data_dir)))
-    return backtest.align_calls(calls, bars, index_lines(spark, data_dir))
+    model = stored_model(spark, data_dir)
+    return _aligned(spark, data_dir, lambda bars: as_calls(score_history(bars, model)))
+
+
+def _aligned(spark: SparkSession, data_dir: str, calls_of: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    lines = index_lines(spark, data_dir)
+    bars = backtest.listed_bars(all_bars(spark, data_dir), lines)
+    return backtest.align_calls(calls_of(bars), bars, lines)

@@ -1,13 +1,17 @@
 """The sketched queries stay within their stated errors of the exact answers."""
 
 import math
+from datetime import timedelta
 
 import numpy as np
 import pytest
 
+from barloom.operators.datasets import forward_returns, labelled_dataset
+from barloom.operators.splits import sketched_cutoff
+from barloom.operators.thresholds import for_all_intervals, sketched_thresholds
 from barloom.plans.datasets.queries import approx_thresholds, approx_time_split
 from barloom.plans.monitoring.queries import approx_feature_drift
-from tests.support import keyed, stated
+from tests.support import OPENING, bar, bars_table, keyed, series, stated
 
 
 def test_thresholds_are_within_a_thousandth_in_rank(spark, data_dir, duck):
@@ -34,3 +38,15 @@ def test_drift_estimates_are_close(spark, data_dir, duck):
     for exact in stated(duck, "monitor_feature_drift").to_pylist():
         close_enough = pytest.approx(exact["ks_stat"], abs=0.003)
         assert estimates[exact["feature"]][1:] == (exact["n_ref"], exact["n_cur"], close_enough)
+
+
+def test_sketches_on_one_instant_equal_returns_and_unusable_bars(spark):
+    doubling = series(2.0 ** np.arange(40), step=timedelta(0))
+    unusable = [bar(float("nan")), bar(at=None), bar(None, bar_interval="1d")]
+    bars = bars_table(spark, doubling, unusable, series([0, 1, 2], bar_interval="5m"))
+    assert sorted(for_all_intervals(sketched_thresholds(forward_returns(bars)), bars).collect()) == [
+        ("1d", 0, 0.001, 0.003, True),
+        ("1h", 39, 1.0, 2.0, True),
+        ("5m", 1, 0.001, 0.003, True),
+    ]
+    assert sketched_cutoff(labelled_dataset(bars)).collect() == [("1h", 19, OPENING, 19, 0)]

@@ -5,7 +5,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from barloom.operators import ordered
-from barloom.operators.joins import lookup, salted_join
+from barloom.operators.joins import broadcast_if_small, lookup, prefiltered, salted_join
 from barloom.operators.slices import SLICE, Ordering, Slices
 from barloom.sources.reports import from_records
 from barloom.sources.scratch import materialize
@@ -120,3 +120,13 @@ def test_lookup_splits_a_hot_key_when_the_summary_cannot_be_broadcast(spark, row
 def test_salted_join_equals_the_plain_join(rows):
     few = rows.where("id < 20").selectExpr("key", "id AS other")
     assert_same_rows(salted_join(rows, few, "key"), rows.join(few, "key"))
+
+
+@pytest.mark.parametrize(("limit", "is_small"), [(40, True), (39, False)])
+def test_only_a_side_of_checked_size_is_broadcast(spark, rows, monkeypatch, limit, is_small):
+    monkeypatch.setattr("barloom.operators.joins.MAX_BROADCAST_ROWS", limit)
+    cold_keys = rows.select("key").where("key != 'hot'").distinct()
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        joined = rows.join(broadcast_if_small(cold_keys), "key")
+        assert ("Broadcast" in executed_plan(joined), joined.count()) == (is_small, 2000)
+        assert prefiltered(rows, cold_keys).count() == (2000 if is_small else 4000)
