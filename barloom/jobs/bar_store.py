@@ -5,20 +5,20 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from barloom.operators.bars import BAR_KEY, BAR_VERSIONS, complete, session_bars, with_finite_numbers
-from barloom.sources.partitioned_table import PartitionedTable, by_days, by_hash
+from barloom.operators.bars import BAR_KEY, BAR_VERSIONS, all_versions, session_bars, with_finite_numbers
+from barloom.sources.appended import KeyedTable, VersionedTable
 from barloom.sources.tables import BAR_FIELDS, BAR_NUMBERS, SERIES, VERSION_FIELDS
 
 
 class SeriesStore:
-    """Bars partitioned by series. Rows have the columns of ``bars``, their ``origin`` and any ``frame_id``.
+    """Bars sorted by series and time. Rows have the columns of ``bars``, their ``origin`` and any ``frame_id``.
 
     In a downloaded series ``bar_id`` is the bar's position in it, which is all that ordering needs.
     """
 
     def __init__(self, spark: SparkSession, path: str) -> None:
         schema = f"bar_id bigint, {BAR_FIELDS}, origin string, frame_id bigint"
-        self._table = PartitionedTable(spark, path, schema, by_hash(spark, SERIES))
+        self._table = KeyedTable(spark, path, schema, SERIES, ["bar_ts"])
 
     def read(self) -> DataFrame:
         """All bars of the store."""
@@ -30,30 +30,28 @@ class SeriesStore:
             self._table.replace(with_finite_numbers(bars).selectExpr("*", "'stored' AS origin", "NULL AS frame_id"))
 
     def replace_series(self, series: DataFrame, downloaded: DataFrame) -> None:
-        """Make ``downloaded`` the only bars of the listed ``series``, even where it has none."""
+        """Make ``downloaded`` the only bars of the listed ``series``, even where it has none. Only it is written."""
         rows = downloaded.withColumnRenamed("seq", "bar_id").withColumn("origin", F.lit("download"))
-        self._table.upsert(rows, series.select(*SERIES))
+        self._table.upsert(rows, series)
 
 
 def upsert_feed(bars: DataFrame, feed: DataFrame, out: str) -> DataFrame:
     """Keep ``out/merged_bars`` at one bar per series and instant, the newest version winning, and return it.
 
-    The first run merges the stored bars in; later runs rewrite only the weeks that their deliveries touch.
+    The first run merges the stored bars in; later runs write only their deliveries.
     ``change_type`` compares with the stored bars: 'inserted', 'updated' or 'kept'.
     """
-    table = PartitionedTable(bars.sparkSession, f"{out}/merged_bars", VERSION_FIELDS, by_days("bar_ts", 7))
-    deliveries = session_bars(feed)
-
-    def merged(current: DataFrame) -> DataFrame:
-        versions = current.unionByName(deliveries, allowMissingColumns=True)
-        winner = F.max(F.struct(*BAR_VERSIONS.order, *BAR_NUMBERS)).dropFields("bar_id")
-        # The stored id outlives its bar, as the record that the instant was stored.
-        grouped = versions.groupBy(*BAR_KEY).agg(winner.alias("winner"), F.max("bar_id").alias("bar_id"))
-        return grouped.select(*BAR_KEY, "winner.*", "bar_id")
-
+    table = VersionedTable(bars.sparkSession, f"{out}/merged_bars", VERSION_FIELDS, BAR_KEY, _newest_versions)
     if table.exists():
-        table.merge(deliveries, merged)
+        table.add(session_bars(feed).withColumn("bar_id", F.lit(None).cast("long")))
     else:
-        table.replace(merged(complete(bars)))
+        table.replace(_newest_versions(all_versions(bars, session_bars(feed))))
     change = "CASE WHEN delivery_id IS NULL THEN 'kept' WHEN bar_id IS NULL THEN 'inserted' ELSE 'updated' END"
     return table.read().selectExpr(*BAR_KEY, *BAR_NUMBERS, f"{change} AS change_type")
+
+
+def _newest_versions(versions: DataFrame) -> DataFrame:
+    winner = F.max(F.struct(*BAR_VERSIONS.order, *BAR_NUMBERS)).dropFields("bar_id")
+    # The stored id outlives its bar, as the record that the instant was stored.
+    grouped = versions.groupBy(*BAR_KEY).agg(winner.alias("winner"), F.max("bar_id").alias("bar_id"))
+    return grouped.select(*BAR_KEY, "winner.*", "bar_id")

@@ -23,7 +23,7 @@ from barloom.sources.weights_files import read_refreshed_weights, write_refreshe
 
 def refresh_weights(pages: DataFrame, fallback: DataFrame, out: str) -> DataFrame:
     """Overwrite ``out/weights`` from each index's newest page, or the fallback, and return what was written."""
-    write_refreshed_weights(weights.holdings_as_lines(weights.current_holdings(pages, fallback)), f"{out}/weights")
+    write_refreshed_weights(weights.holdings_as_lines(weights.current_holdings(pages), fallback), f"{out}/weights")
     return read_refreshed_weights(pages.sparkSession, f"{out}/weights")
 
 

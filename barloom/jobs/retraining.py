@@ -12,7 +12,7 @@ from pyspark.sql.types import StructType
 from barloom.jobs.ingestion import land_constituents, refresh_weights
 from barloom.jobs.monitoring import monitor_and_gate
 from barloom.jobs.signals import publish_signals
-from barloom.jobs.training import compare_candidates
+from barloom.jobs.training import rank_candidates
 from barloom.models.candidates import CANDIDATES
 from barloom.models.examples import Learner
 from barloom.models.stages import ModelStages
@@ -35,7 +35,7 @@ class Retraining:
 
     indices: DataFrame
     outcome: dict
-    model_version: int
+    champion_folder: str
 
     def report(self) -> DataFrame:
         """One row per index with the outcome repeated on each."""
@@ -43,6 +43,13 @@ class Retraining:
         typed = {field.name: F.lit(self.outcome[field.name]).cast(field.dataType) for field in fields}
         return self.indices.withColumns(typed)
 
+    def release(self, stages: ModelStages) -> int:
+        """Stage the champion, promote it if it passed the gate, and return its version."""
+        version = stages.stage(self.champion_folder)
+        if self.outcome["passed"]:
+            stages.promote(version)
+        return version
+
 
 def gated_retrain(
     pages: DataFrame,
@@ -60,23 +67,37 @@ def gated_retrain(
     Promotion is the last step and is atomic, so a failed gate or a stop leaves the earlier production model in
     place. The gate's rows overlap the training rows, so its F1 is partly in-sample.
     """
-    spark = frames.sparkSession
-    lines = upper_cased(refresh_weights(pages, fallback, out))
-    landed = land_constituents(leading_lines(lines, max_symbols), frames, out, interval, days)
+    run = trial_run(pages, fallback, frames, out, out, interval, days, max_symbols, candidates, limits)
+    run.release(ModelStages(frames.sparkSession, f"{out}/models"))
+    return run
+
+
+def trial_run(
+    pages: DataFrame,
+    fallback: DataFrame,
+    frames: DataFrame,
+    out: str,
+    own: str,
+    interval: str,
+    days: int,
+    max_symbols: int | None,
+    candidates: Mapping[str, Learner],
+    limits: GateParams,
+) -> Retraining:
+    """All of ``gated_retrain`` but the release. Bundles go to ``out/models``, and all else to the run's ``own`` folder."""
+    lines = upper_cased(refresh_weights(pages, fallback, own))
+    landed = land_constituents(leading_lines(lines, max_symbols), frames, own, interval, days)
     bars = landed.store.read()
     data = TrainingSet.from_bars(bars, interval)
-    comparison = compare_candidates(data, out, candidates)
+    comparison = rank_candidates(data, out, own, candidates)
     champion = comparison.champion
 
     signals, gate = together(
-        spark,
-        lambda: publish_signals(bars, lines, champion, out, interval),
-        lambda: monitor_and_gate(split_by_share(data.rows, REFERENCE_SHARE, "is_reference"), champion, out, limits),
+        frames.sparkSession,
+        lambda: publish_signals(bars, lines, champion, own, interval),
+        lambda: monitor_and_gate(split_by_share(data.rows, REFERENCE_SHARE, "is_reference"), champion, own, limits),
     )
     decision = gate.select("drift_features", "macro_f1", "passed").first()
-    if decision.passed:
-        ModelStages(spark, f"{out}/models").promote(champion.version)
-
     indices = download_counts(lines, landed.outcomes).join(signals.select("index_id", "n", "wss", "signal"), "index_id")
     outcome = {
         "dataset_rows": champion.dataset_info["rows"],
@@ -86,4 +107,4 @@ def gated_retrain(
         **decision.asDict(),
         "deployed": decision.passed,
     }
-    return Retraining(indices, outcome, champion.version)
+    return Retraining(indices, outcome, comparison.folder_name)

@@ -8,21 +8,29 @@ from __future__ import annotations
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 from datetime import datetime, timedelta
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from barloom.functions.times import instant
-from barloom.jobs.retraining import OUTCOME_FIELDS, gated_retrain
+from barloom.jobs.retraining import OUTCOME_FIELDS, Retraining, trial_run
 from barloom.models.bundle import PRODUCTION
 from barloom.models.candidates import CANDIDATES
 from barloom.models.encoding import NoTrainingRows
 from barloom.models.examples import Learner
 from barloom.models.stages import ModelStages
-from barloom.params import GateParams
-from barloom.sources.partitioned_table import PartitionedTable, by_days
+from barloom.operators.bars import at_interval
+from barloom.params import HOURLY, GateParams
+from barloom.session import concurrently
+from barloom.sources.appended import BatchLog
+from barloom.sources.holdings_pages import parse_pages
+from barloom.sources.provider_frames import audit_frames
 from barloom.sources.reports import from_records
+from barloom.sources.scratch import materialize, scratch_scope
 
+# Owed runs are worked off in waves of this many, and the history is written after each.
+RUNS_PER_WAVE = 64
 _A_SUNDAY_MIDNIGHT = datetime(1970, 1, 4)
 _HISTORY_FIELDS = (
     "schedule string, run_at timestamp_ntz, days int, max_symbols int, status string, "
@@ -59,36 +67,48 @@ def run_due(
     frames: DataFrame,
     out: str,
     now: datetime = datetime.max,
-    backfill: bool = False,
     schedules: Sequence[Schedule] = SCHEDULES,
     candidates: Mapping[str, Learner] = CANDIDATES,
     limits: GateParams = GateParams(),
 ) -> DataFrame:
-    """Do the runs that are due by ``now``, in order of time, and return the history in ``out/retrain_history``.
+    """Do every run that is due by ``now`` and not yet in ``out/retrain_history``, and return that history.
 
-    A run sees everything that had arrived by its tick, and all runs share one bar store and one production model.
-    Missed ticks of a schedule are made up for by its latest one, or with ``backfill`` one by one.
+    A run sees everything that had arrived by its tick, and writes its weights, bars, signals and reports to a folder
+    of its own under ``out/runs``. Runs therefore work side by side, on arrivals that are parsed once, and reuse each
+    other's bundles where their rows are the same. Their champions are then released in order of time, so a failed
+    gate leaves the model of an earlier run in production.
     """
     spark = frames.sparkSession
-    history = PartitionedTable(spark, f"{out}/retrain_history", _HISTORY_FIELDS, by_days("run_at", 7))
-    last_runs = dict(history.read().groupBy("schedule").agg(F.max("run_at")).collect())
+    history, stages = BatchLog(spark, f"{out}/retrain_history", _HISTORY_FIELDS), ModelStages(spark, f"{out}/models")
+    done = set(history.read().select("run_at", "schedule").collect())
     arrivals = pages.select("fetched_at").unionByName(frames.select("fetched_at"))
-    due = []
-    for schedule in schedules:
-        missed = [tick for tick in schedule.ticks(arrivals) if last_runs.get(schedule.name, datetime.min) < tick <= now]
-        due += [(tick, schedule) for tick in (missed if backfill else missed[-1:])]
-
-    for tick, schedule in sorted(due, key=lambda run: run[0]):
-        scope = {"days": schedule.days, "max_symbols": schedule.max_symbols}
-        arrived = F.col("fetched_at") <= instant(tick)
-        try:
-            inputs = (pages.where(arrived), fallback, frames.where(arrived))
-            run = gated_retrain(*inputs, out, candidates=candidates, limits=limits, **scope)
-            result = run.outcome | {"status": "ok", "staged_version": run.model_version}
-        except NoTrainingRows:
-            result = {"status": "no_training_rows", "deployed": False}
-        serving = ModelStages(spark, f"{out}/models").version(PRODUCTION)
-        record = {"schedule": schedule.name, "run_at": tick, "production_version": serving} | scope | result
-        entry = from_records(spark, [record], _HISTORY_FIELDS)
-        history.upsert(entry, entry.select("schedule", "run_at"))
+    ticks = [(tick, schedule) for schedule in schedules for tick in schedule.ticks(arrivals) if tick <= now]
+    due = sorted((run for run in ticks if (run[0], run[1].name) not in done), key=lambda run: run[0])
+
+    def attempt(run: tuple[datetime, Schedule]) -> Retraining | None:
+        tick, schedule = run
+        arrived, own = F.col("fetched_at") <= instant(tick), f"{out}/runs/{tick:%Y-%m-%dT%H%M%S}-{schedule.name}"
+        inputs = (parsed.where(arrived), fallback, audited.where(arrived))
+        with scratch_scope(spark):
+            try:
+                return trial_run(*inputs, out, own, HOURLY, schedule.days, schedule.max_symbols, candidates, limits)
+            except NoTrainingRows:
+                return None
+
+    def released(run: tuple[datetime, Schedule], trial: Retraining | None) -> dict:
+        tick, schedule = run
+        record = {"schedule": schedule.name, "run_at": tick, "days": schedule.days, "max_symbols": schedule.max_symbols}
+        if trial:
+            record |= trial.outcome | {"status": "ok", "staged_version": trial.release(stages)}
+        else:
+            record |= {"status": "no_training_rows", "deployed": False}
+        return record | {"production_version": stages.version(PRODUCTION)}
+
+    with scratch_scope(spark):
+        if due:
+            parsed, audited = materialize(parse_pages(pages)), materialize(audit_frames(at_interval(frames, HOURLY)))
+        for first in range(0, len(due), RUNS_PER_WAVE):
+            wave = due[first : first + RUNS_PER_WAVE]
+            entries = from_records(spark, list(map(released, wave, concurrently(spark, attempt, wave))), _HISTORY_FIELDS)
+            history.add(len(done) + first, partial(entries.coalesce, 1))
     return history.read()

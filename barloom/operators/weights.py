@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from barloom.functions.casing import upper
 from barloom.functions.numbers import finite
 from barloom.operators.bars import at_interval, with_finite_numbers
-from barloom.operators.joins import lookup
+from barloom.operators.joins import broadcast_if_small, lookup
 from barloom.operators.ordered import last_row
 from barloom.operators.slices import Ordering
 from barloom.params import HOURLY
@@ -18,7 +18,6 @@ from barloom.sources.tables import require_columns
 LINE_COLUMNS = ("index_id", "line_no", "symbol", "weight")
 PAGE_VERSIONS = Ordering(("index_id",), ("fetched_at", "page_id"))
 LEADING_SYMBOLS = 10
-MAX_FALLBACK_LINES = 10_000
 
 
 def load_weights(raw: DataFrame) -> DataFrame:
@@ -82,29 +81,31 @@ def missing_symbols(lines: DataFrame, bars: DataFrame, interval: str = HOURLY) -
     return missing.select("index_id", "symbol", "first_line_no", F.col("total_weight").alias("missing_weight"))
 
 
-def current_holdings(pages: DataFrame, fallback: DataFrame) -> DataFrame:
-    """One row per index: its newest page and that page's ``holdings``, or the fallback's if the page failed.
+def current_holdings(pages: DataFrame) -> DataFrame:
+    """One row per index: its newest page, and as ``source`` whether that 'page' or the 'fallback' applies.
 
-    Older pages never stand in for a bad one. A sound page without data rows leaves the index empty.
+    Older pages never stand in for a bad one. A sound page without data rows leaves the ``holdings`` empty.
     """
-    fixed = fallback.select(F.to_json(F.struct("line_no", "symbol", "weight"))).take(MAX_FALLBACK_LINES + 1)
-    if len(fixed) > MAX_FALLBACK_LINES:
-        raise ValueError(f"The fallback is one short list of holdings, of at most {MAX_FALLBACK_LINES} lines")
-    parsed = parse_pages(last_row(pages, PAGE_VERSIONS))
-    fixed_holdings = F.from_json(F.lit(f"[{','.join(row[0] for row in fixed)}]"), parsed.schema["holdings"].dataType)
     is_sound = F.col("status").isin("ok", "no_rows")
-    return parsed.select(
+    return parse_pages(last_row(pages, PAGE_VERSIONS)).select(
         "index_id",
         "fetched_at",
         "page_id",
         F.when(is_sound, "page").otherwise("fallback").alias("source"),
-        F.when(is_sound, F.col("holdings")).otherwise(F.sort_array(fixed_holdings)).alias("holdings"),
+        F.when(is_sound, F.col("holdings")).alias("holdings"),
     )
 
 
-def holdings_as_lines(holdings: DataFrame) -> DataFrame:
-    """Unfold ``current_holdings`` into lines with normalised weights, ``source`` and ``page_id``."""
-    totalled = holdings.withColumn("_total", F.expr("aggregate(holdings, 0D, (total, line) -> total + line.weight)"))
-    return totalled.select("*", F.inline("holdings")).selectExpr(
+def holdings_as_lines(holdings: DataFrame, fallback: DataFrame) -> DataFrame:
+    """Unfold ``current_holdings`` into lines with normalised weights, ``source`` and ``page_id``.
+
+    The lines of the fallback, however many, are joined to the indices whose page failed.
+    """
+    fixed = fallback.selectExpr("'fallback' AS source", "array(struct(line_no, symbol, weight)) AS fixed")
+    fixed_total = F.lit(fallback.agg(F.sum("weight")).first()[0])
+    own_total = F.expr("aggregate(holdings, 0D, (total, line) -> total + line.weight)")
+    joined = holdings.join(broadcast_if_small(fixed), "source", "left")
+    totalled = joined.withColumn("_total", F.coalesce(own_total, fixed_total))
+    return totalled.select("*", F.inline(F.coalesce("holdings", "fixed"))).selectExpr(
         "index_id", "line_no", "symbol", "if(_total > 0, weight / _total, weight) AS weight", "source", "page_id"
     )

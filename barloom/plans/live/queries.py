@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 
 from barloom.plans.inputs import all_bars, index_lines, stored_model
@@ -53,13 +55,13 @@ def stream_index_weights(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_request_scoring(spark: SparkSession, data_dir: str) -> DataFrame:
     """Hourly counts of the answers given to arriving bar requests."""
-    scoring = RequestScoring(spark, stored_model(spark, data_dir), scratch_path(spark, "live"))
+    scoring = RequestScoring(spark, lambda: stored_model(spark, data_dir), scratch_path(spark, "live"))
     return scoring.catch_up(_replay(spark, data_dir, "bar_requests", "request_id"))
 
 
 def _caught_up_signals(spark: SparkSession, data_dir: str) -> IndexSignals:
-    stored, model = all_bars(spark, data_dir), stored_model(spark, data_dir)
-    signals = IndexSignals(stored, lambda: index_lines(spark, data_dir), model, scratch_path(spark, "live"))
+    lines, model = partial(index_lines, spark, data_dir), partial(stored_model, spark, data_dir)
+    signals = IndexSignals(all_bars(spark, data_dir), lines, model, scratch_path(spark, "live"))
     signals.catch_up(_bar_feed(spark, data_dir))
     return signals
 

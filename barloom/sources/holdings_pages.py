@@ -15,7 +15,10 @@ def parse_pages(pages: DataFrame) -> DataFrame:
 
     The status is 'ok', or else the first of 'fetch_failed', 'no_table', 'bad_header', 'no_rows' and 'bad_weight'
     that applies. A single unreadable row spoils the page, because partial weights would misstate the index.
+    Pages that have been parsed already are returned as they are.
     """
+    if "html" not in pages.columns and "holdings" in pages.columns:
+        return pages
 
     def texts(row: Column, position: Column) -> Column:
         return F.transform(

@@ -19,8 +19,10 @@ def audit_frames(frames: DataFrame) -> DataFrame:
     """Add each frame's header verdict and ``cell_at``, the positions of its five numbers.
 
     The ``status`` is 'empty', 'missing_columns' or 'ok'. The adjusted close stands in only for an absent close
-    column, never for a single missing close.
+    column, never for a single missing close. Frames that have been audited already are returned as they are.
     """
+    if "cell_at" in frames.columns:
+        return frames
 
     def position(name: str | Column) -> Column:
         return F.nullif(F.array_position("_names", F.lit(name)), F.lit(0)).cast("int") - 1

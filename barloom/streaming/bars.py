@@ -2,30 +2,33 @@
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from barloom.functions.times import outside_market_hours
-from barloom.operators.bars import BAR_KEY, DELIVERY_VERSIONS, is_complete, session_bars
+from barloom.operators.bars import BAR_KEY, DELIVERY_VERSIONS, is_complete, last_instants, session_bars
 from barloom.operators.ordered import last_row
 from barloom.operators.quotes import as_quotes, last_two_bars
-from barloom.sources.partitioned_table import PartitionedTable, by_days, by_hash
+from barloom.sources.appended import KeyedTable, VersionedTable
 from barloom.sources.tables import BAR_NUMBERS, SCHEMAS, SERIES
 from barloom.streaming.runner import LiveTable
 
 
 class CleanBars(LiveTable):
-    """The newest complete, in-session version of every delivered bar. A batch rewrites only the days it touches."""
+    """The newest complete, in-session version of every delivered bar. A batch writes only its own bars."""
 
     def __init__(self, spark: SparkSession, out: str) -> None:
         super().__init__(spark, out)
-        self._bars = PartitionedTable(spark, f"{out}/clean_bars", SCHEMAS["bar_feed"], by_days("bar_ts"))
+        newest = partial(last_row, ordering=DELIVERY_VERSIONS)
+        self._bars = VersionedTable(spark, f"{out}/clean_bars", SCHEMAS["bar_feed"], BAR_KEY, newest)
 
     def prepare(self, stream: DataFrame) -> DataFrame:
         return session_bars(stream)
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
-        self._bars.merge(batch, lambda current: last_row(current.unionByName(batch), DELIVERY_VERSIONS))
+        self._bars.add(batch)
 
     def read(self) -> DataFrame:
         return self._bars.read().select(*BAR_KEY, "delivery_id", "sent_at", *BAR_NUMBERS)
@@ -40,21 +43,20 @@ class QuoteBoard(LiveTable):
 
     def __init__(self, spark: SparkSession, out: str) -> None:
         super().__init__(spark, out)
-        schema = f"{SCHEMAS['bar_feed']}, age_rank int, price_change double, change_pct double"
-        self._board = PartitionedTable(spark, f"{out}/quotes", schema, by_hash(spark, SERIES))
+        self._board = VersionedTable(spark, f"{out}/quotes", SCHEMAS["bar_feed"], SERIES, self._newest_two)
 
     def prepare(self, stream: DataFrame) -> DataFrame:
         return session_bars(stream)
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
-        def updated(current: DataFrame) -> DataFrame:
-            winners = last_row(current.select(*batch.columns).unionByName(batch), DELIVERY_VERSIONS)
-            return last_two_bars(winners.withColumn("bar_id", F.col("delivery_id")))
-
-        self._board.merge(batch, updated)
+        self._board.add(batch)
 
     def read(self) -> DataFrame:
-        return as_quotes(self._board.read())
+        return as_quotes(last_two_bars(self._board.read().withColumnRenamed("delivery_id", "bar_id")))
+
+    @staticmethod
+    def _newest_two(versions: DataFrame) -> DataFrame:
+        return last_instants(last_row(versions, DELIVERY_VERSIONS), 2)
 
 
 class FeedQuality(LiveTable):
@@ -70,7 +72,7 @@ class FeedQuality(LiveTable):
             "symbol string, bar_interval string, total_bars bigint, complete_bars bigint, "
             "duplicate_timestamps bigint, outside_market_hours bigint, newest_ts timestamp_ntz"
         )
-        self._report = PartitionedTable(spark, f"{out}/feed_quality", schema, by_hash(spark, SERIES))
+        self._report = KeyedTable(spark, f"{out}/feed_quality", schema, SERIES)
 
     def prepare(self, stream: DataFrame) -> DataFrame:
         deliveries = stream.dropDuplicates(["delivery_id"]).select(
@@ -93,7 +95,7 @@ class FeedQuality(LiveTable):
         )
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
-        self._report.upsert(batch, batch.select(*SERIES))
+        self._report.upsert(batch, batch)
 
     def read(self) -> DataFrame:
         return self._report.read()

@@ -11,7 +11,7 @@ from barloom.operators.datasets import feature_rows
 from barloom.operators.joins import broadcast_if_small
 from barloom.operators.ordered import last_row
 from barloom.params import FEATURES, FeatureParams
-from barloom.sources.partitioned_table import PartitionedTable, by_days, by_hash
+from barloom.sources.appended import KeyedTable, VersionedTable
 from barloom.sources.scratch import materialize
 from barloom.sources.tables import SERIES, VERSION_FIELDS
 from barloom.streaming.runner import LiveTable
@@ -31,10 +31,10 @@ class BarFeatures(LiveTable):
         super().__init__(spark, out)
         self._stored, self._params = stored, params
         schema = f"{_SERIES_FIELDS}, bar_ts timestamp_ntz, " + ", ".join(f"{name} double" for name in FEATURES)
-        self._features = PartitionedTable(spark, f"{out}/features", schema, by_days("bar_ts"))
-        self._working = PartitionedTable(spark, f"{out}/working_bars", VERSION_FIELDS, by_days("bar_ts", 7))
+        self._features = KeyedTable(spark, f"{out}/features", schema, BAR_KEY)
+        self._working = VersionedTable(spark, f"{out}/working_bars", VERSION_FIELDS, BAR_KEY, bar_ops.winning_versions)
         covered = f"{_SERIES_FIELDS}, covered_since timestamp_ntz"
-        self._covered = PartitionedTable(spark, f"{out}/covered", covered, by_hash(spark, SERIES))
+        self._covered = KeyedTable(spark, f"{out}/covered", covered, SERIES)
 
     def prepare(self, stream: DataFrame) -> DataFrame:
         return bar_ops.session_bars(stream)
@@ -46,7 +46,7 @@ class BarFeatures(LiveTable):
         needed = self._needed(self._working.read().join(changed, list(SERIES)))
         revised = feature_rows(materialize(needed), self._params).where("bar_ts >= since").select(*BAR_KEY, *FEATURES)
         revised = materialize(revised)
-        self._features.upsert(revised, revised.select(*BAR_KEY))
+        self._features.upsert(revised, revised)
 
     def read(self) -> DataFrame:
         return self._features.read()
@@ -54,14 +54,11 @@ class BarFeatures(LiveTable):
     def _absorb(self, batch: DataFrame, uncovered: DataFrame) -> None:
         """Merge the batch into the working set, with the stored bars that the ``uncovered`` series newly need."""
         if uncovered.isEmpty():
-            self._merge(batch)
+            self._working.add(batch.withColumn("bar_id", F.lit(None).cast("long")))
             return
         stored = last_row(bar_ops.complete(self._stored).join(uncovered, list(SERIES)), bar_ops.STORED_VERSIONS)
-        self._merge(materialize(bar_ops.all_versions(self._needed(stored).drop("since"), batch)))
-        self._covered.upsert(uncovered.withColumnRenamed("since", "covered_since"), uncovered.select(*SERIES))
-
-    def _merge(self, versions: DataFrame) -> None:
-        self._working.merge(versions, lambda current: bar_ops.winning_versions(bar_ops.all_versions(current, versions)))
+        self._working.add(bar_ops.all_versions(self._needed(stored).drop("since"), batch))
+        self._covered.upsert(uncovered.withColumnRenamed("since", "covered_since"), uncovered)
 
     def _needed(self, winners: DataFrame) -> DataFrame:
         """Each series' bars from ``since`` on, and the lookback before that."""

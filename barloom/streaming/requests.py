@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -9,7 +11,7 @@ from barloom.functions.times import hour_start
 from barloom.models.bundle import ModelBundle
 from barloom.operators.scoring import PROBABILITY_COLUMNS
 from barloom.operators.serving import answer_bar_requests, once_each
-from barloom.sources.partitioned_table import PartitionedTable
+from barloom.sources.appended import BatchLog
 from barloom.streaming.runner import LiveTable
 
 _ANSWER_FIELDS = (
@@ -22,31 +24,37 @@ _TALLY_FIELDS = "batch_id bigint, hour_start timestamp_ntz, outcome string, n_re
 class RequestScoring(LiveTable):
     """One written answer per request, and hourly counts of the outcomes.
 
-    Spark's state store drops repeats however late they come. Each batch writes its own partition of the answers
-    and of the tallies, so a replayed batch replaces itself.
+    Spark's state store drops repeats however late they come. ``current_model`` is called for every batch, so a
+    promotion takes effect at once. A replayed batch leaves the answers that it has already written as they are.
     """
 
     source = "bar_requests"
 
-    def __init__(self, spark: SparkSession, model: ModelBundle, out: str) -> None:
+    def __init__(self, spark: SparkSession, current_model: Callable[[], ModelBundle], out: str) -> None:
         super().__init__(spark, out)
-        self._model = model
-        self._answers = PartitionedTable(spark, f"{out}/answers", _ANSWER_FIELDS, "batch_id")
-        self._tallies = PartitionedTable(spark, f"{out}/hourly_outcomes", _TALLY_FIELDS, "batch_id")
+        self._current_model = current_model
+        self._answers = BatchLog(spark, f"{out}/answers", _ANSWER_FIELDS)
+        self._tallies = BatchLog(spark, f"{out}/hourly_outcomes", _TALLY_FIELDS)
 
     def prepare(self, stream: DataFrame) -> DataFrame:
         return once_each(stream)
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
-        stamp = {"batch_id": F.lit(batch_id), "model_version": F.lit(self._model.version).cast("long")}
-        self._answers.put(batch_id, answer_bar_requests(batch, self._model).withColumns(stamp))
-        tallies = (
-            self._answers.read([batch_id])
-            .withColumns({"hour_start": hour_start("received_at"), "outcome": F.coalesce("action", "status")})
-            .groupBy("batch_id", "hour_start", "outcome")
-            .agg(F.count("*").alias("n_requests"), F.sum("confidence").alias("total_confidence"))
-        )
-        self._tallies.put(batch_id, tallies)
+        def answers() -> DataFrame:
+            model = self._current_model()
+            stamp = {"batch_id": F.lit(batch_id), "model_version": F.lit(model.version)}
+            return answer_bar_requests(batch, model).withColumns(stamp)
+
+        def tallies() -> DataFrame:
+            return (
+                self._answers.read(batch_id)
+                .withColumns({"hour_start": hour_start("received_at"), "outcome": F.coalesce("action", "status")})
+                .groupBy("batch_id", "hour_start", "outcome")
+                .agg(F.count("*").alias("n_requests"), F.sum("confidence").alias("total_confidence"))
+            )
+
+        self._answers.add(batch_id, answers)
+        self._tallies.add(batch_id, tallies)
 
     def answers(self) -> DataFrame:
         """Every answer written so far."""

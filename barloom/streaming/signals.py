@@ -16,7 +16,8 @@ from barloom.operators.scoring import predict_per_symbol
 from barloom.operators.signals import index_signals
 from barloom.params import HOURLY, SignalParams
 from barloom.session import together
-from barloom.sources.partitioned_table import PartitionedTable, by_hash
+from barloom.sources.appended import BatchLog, KeyedTable
+from barloom.sources.scratch import materialize, scratch_scope
 from barloom.sources.tables import VERSION_FIELDS
 from barloom.streaming.bars import CleanBars
 from barloom.streaming.runner import LiveTable
@@ -33,15 +34,16 @@ class IndexSignals(LiveTable):
 
     The merged history is the store with the delivered bars laid over it. Beside it, each symbol's scoring tail and
     current action are kept, so a batch rescores only the symbols it touches and only from their tails.
-    ``current_lines`` is called for every refresh, so new weights take effect at once. Refresh 0 shows the stored
-    bars alone, and refresh n + 1 follows batch n.
+    ``current_lines`` and ``current_model`` are called for every refresh, so new weights and promotions take effect
+    at once. Tails and actions are labelled with the model's version, and another version rebuilds them for all
+    symbols. Refresh 0 shows the stored bars alone, and refresh n + 1 follows batch n.
     """
 
     def __init__(
         self,
         stored: DataFrame,
         current_lines: Callable[[], DataFrame],
-        model: ModelBundle,
+        current_model: Callable[[], ModelBundle],
         out: str,
         interval: str = HOURLY,
         bounds: SignalParams = SignalParams(),
@@ -49,59 +51,73 @@ class IndexSignals(LiveTable):
         spark = stored.sparkSession
         super().__init__(spark, out)
         self._stored = bar_ops.at_interval(stored, interval)
-        self._current_lines, self._model, self._interval, self._bounds = current_lines, model, interval, bounds
+        self._current_lines, self._current_model = current_lines, current_model
+        self._interval, self._bounds = interval, bounds
         self._delivered = CleanBars(spark, out)
-        self._tails = PartitionedTable(spark, f"{out}/tails", VERSION_FIELDS, by_hash(spark, ["symbol"]))
-        self._calls = PartitionedTable(spark, f"{out}/calls", _CALL_FIELDS, by_hash(spark, ["symbol"]))
-        self._log = PartitionedTable(spark, f"{out}/signals", _SIGNAL_FIELDS, "refresh_no")
+        self._tails = KeyedTable(spark, f"{out}/tails", VERSION_FIELDS, ["symbol"])
+        self._calls = KeyedTable(spark, f"{out}/calls", _CALL_FIELDS, ["symbol"])
+        self._log = BatchLog(spark, f"{out}/signals", _SIGNAL_FIELDS)
 
     def start(self, stream: DataFrame, every: str | None = None) -> StreamingQuery:
-        if not self._log.exists():
-            self._tails.replace(self._tail_of(self._history()))
-            self._calls.replace(self._calls_of(self._tails.read()))
-            self._emit(0)
+        if self._log.last_number() is None:
+            model = self._current_model()
+            with scratch_scope(self.spark):
+                self._rescore_all(model)
+                self._log.add(0, lambda: self._signals(0, model))
         return super().start(stream, every)
 
     def prepare(self, stream: DataFrame) -> DataFrame:
         return self._delivered.prepare(bar_ops.at_interval(stream, self._interval))
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
-        together(
-            self.spark,
-            lambda: self._delivered.apply(batch, batch_id),
-            lambda: self._tails.merge(batch, lambda tails: self._tail_of(bar_ops.all_versions(tails, batch))),
-        )
-        touched = batch.select("symbol").distinct()
-        self._calls.upsert(self._calls_of(self._tails.read().join(touched, "symbol", "left_semi")), touched)
-        self._emit(batch_id + 1)
+        model = self._current_model()
+        if self._tails.label() == self._calls.label() == str(model.version):
+            together(self.spark, lambda: self._delivered.apply(batch, batch_id), lambda: self._rescore(batch, model))
+        else:
+            self._delivered.apply(batch, batch_id)
+            self._rescore_all(model)
+        self._log.add(batch_id + 1, lambda: self._signals(batch_id + 1, model))
 
     def read(self) -> DataFrame:
-        return self._log.read(self._log.partitions()[-1:]).select("index_id", "wss", "signal", "n", "data_as_of")
+        return self._log.read(self._log.last_number()).select("index_id", "wss", "signal", "n", "data_as_of")
 
     def history(self) -> DataFrame:
         """One row per refresh and index, with the model that gave the signal and whether it had ``changed``."""
         return self._log.read().withColumn("changed", F.expr("coalesce(signal != previous_signal, false)"))
 
-    def _history(self) -> DataFrame:
-        return bar_ops.all_versions(self._stored, self._delivered.read())
+    def _rescore_all(self, model: ModelBundle) -> None:
+        history = bar_ops.all_versions(self._stored, self._delivered.read())
+        self._tails.replace(_tails_of(history, model), str(model.version))
+        self._calls.replace(_calls_of(self._tails.read(), history, model), str(model.version))
 
-    def _tail_of(self, versions: DataFrame) -> DataFrame:
-        length = scoring_tail_length(self._model.feature_params)
-        return bar_ops.last_instants(bar_ops.winning_versions(versions), length)
-
-    def _calls_of(self, tails: DataFrame) -> DataFrame:
-        predictions = predict_per_symbol(bar_ops.winning_versions(self._history()), self._model, recent=tails)
-        newest = tails.groupBy("symbol").agg(F.max("bar_ts").alias("newest_ts"))
-        return newest.join(predictions.select("symbol", "action"), "symbol", "left")
+    def _rescore(self, batch: DataFrame, model: ModelBundle) -> None:
+        touched = batch.select("symbol").distinct()
+        before = self._tails.read().join(touched, "symbol", "left_semi")
+        tails = materialize(_tails_of(bar_ops.all_versions(before, batch), model))
+        history = bar_ops.all_versions(self._stored, self._delivered.read().unionByName(batch))
+        together(
+            self.spark,
+            lambda: self._tails.upsert(tails, touched),
+            lambda: self._calls.upsert(_calls_of(tails, history, model), touched),
+        )
 
-    def _emit(self, refresh_no: int) -> None:
-        calls, lines = self._calls.read(), self._current_lines()
+    def _signals(self, refresh_no: int, model: ModelBundle) -> DataFrame:
+        calls, lines = materialize(self._calls.read()), self._current_lines()
         ages = lookup(lines, calls, "symbol").groupBy("index_id").agg(F.max("newest_ts").alias("data_as_of"))
-        before = self._log.read([refresh_no - 1]).selectExpr("index_id", "signal AS previous_signal")
-        signals = (
+        before = self._log.read(refresh_no - 1).selectExpr("index_id", "signal AS previous_signal")
+        return (
             index_signals(calls, lines, self._bounds)
             .join(ages, "index_id", "left")
             .join(before, "index_id", "left")
-            .withColumns({"refresh_no": F.lit(refresh_no), "model_version": F.lit(self._model.version)})
+            .withColumns({"refresh_no": F.lit(refresh_no), "model_version": F.lit(model.version)})
         )
-        self._log.put(refresh_no, signals)
+
+
+def _tails_of(versions: DataFrame, model: ModelBundle) -> DataFrame:
+    return bar_ops.last_instants(bar_ops.winning_versions(versions), scoring_tail_length(model.feature_params))
+
+
+def _calls_of(tails: DataFrame, history: DataFrame, model: ModelBundle) -> DataFrame:
+    predictions = predict_per_symbol(bar_ops.winning_versions(history), model, recent=tails)
+    newest = tails.groupBy("symbol").agg(F.max("bar_ts").alias("newest_ts"))
+    return newest.join(predictions.select("symbol", "action"), "symbol", "left")

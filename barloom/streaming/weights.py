@@ -2,11 +2,13 @@
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import DataFrame
 
 from barloom.operators.ordered import last_row
 from barloom.operators.weights import PAGE_VERSIONS, current_holdings, holdings_as_lines
-from barloom.sources.partitioned_table import PartitionedTable, by_hash
+from barloom.sources.appended import VersionedTable
 from barloom.streaming.runner import LiveTable
 
 _HOLDINGS_FIELDS = (
@@ -26,12 +28,11 @@ class IndexWeights(LiveTable):
     def __init__(self, fallback: DataFrame, out: str) -> None:
         super().__init__(fallback.sparkSession, out)
         self._fallback = fallback
-        by_index = by_hash(self.spark, ["index_id"])
-        self._holdings = PartitionedTable(self.spark, f"{out}/holdings", _HOLDINGS_FIELDS, by_index)
+        newest = partial(last_row, ordering=PAGE_VERSIONS)
+        self._holdings = VersionedTable(self.spark, f"{out}/holdings", _HOLDINGS_FIELDS, PAGE_VERSIONS.keys, newest)
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
-        arrived = current_holdings(batch, self._fallback)
-        self._holdings.merge(batch, lambda current: last_row(current.unionByName(arrived), PAGE_VERSIONS))
+        self._holdings.add(current_holdings(batch))
 
     def read(self) -> DataFrame:
-        return holdings_as_lines(self._holdings.read())
+        return holdings_as_lines(self._holdings.read(), self._fallback)

@@ -46,9 +46,9 @@ def test_scheduled_runs_see_only_what_has_arrived_and_run_once(spark, out):
     inputs = arrivals(spark, [page(holdings_html([("A", "1%"), ("B", "1%")]))], downloads)
     settings = {"schedules": SCHEDULES[1:], "candidates": QUICK, "limits": OPEN_GATE}
 
-    assert run_due(*inputs, out, now=datetime(2025, 1, 8, 12), backfill=True, **settings).count() == 2
+    assert run_due(*inputs, out, now=datetime(2025, 1, 8, 12), **settings).count() == 2
     run_due(*inputs, out, **settings)
-    history = run_due(*inputs, out, backfill=True, **settings).orderBy("run_at")
+    history = run_due(*inputs, out, **settings).orderBy("run_at")
     assert history.select("schedule", "run_at", "status", "dataset_rows", "production_version").collect() == [
         ("daily", datetime(2025, 1, 7), "no_training_rows", None, None),
         ("daily", datetime(2025, 1, 8), "ok", 100, 1),
@@ -57,6 +57,23 @@ def test_scheduled_runs_see_only_what_has_arrived_and_run_once(spark, out):
     ]
 
 
+def test_every_due_tick_is_recorded_and_a_failed_gate_keeps_the_earlier_model(spark, out):
+    # A's zigzag is easy to learn. B's later random walk is not, and then makes up the rows that the gate measures.
+    zigzag = [100 + place % 2 + place / 1000 for place in range(100)]
+    times = [OPENING + timedelta(hours=hours) for hours in (7, 8)]
+    downloads = [frame(zigzag, "A", fetched_at=times[0]), frame(random_walk(380, 1), "B", fetched_at=times[1])]
+    inputs = arrivals(spark, [page(holdings_html([("A", "1%"), ("B", "1%")]))], downloads)
+    history = run_due(*inputs, out, candidates=QUICK, limits=GateParams(11, 0.3)).orderBy("run_at")
+    assert history.select("schedule", "passed", "staged_version", "production_version").collect() == [
+        ("hourly", None, None, None),
+        ("hourly", True, 1, 1),
+        ("hourly", False, 2, 1),
+        ("daily", False, 2, 1),
+        ("weekly", False, 2, 1),
+    ]
+    assert len(list(Path(out, "models").glob("logreg-*/model-*"))) == 2
+
+
 def test_a_roll_back_skips_models_that_never_served(spark, out):
     stages = ModelStages(spark, out)
     for step in (stages.load, stages.promote, stages.roll_back):

@@ -55,6 +55,13 @@ def test_only_the_newest_page_counts(spark, out):
     ]
 
 
+def test_the_fallback_may_be_of_any_length(spark):
+    pages, _, _ = arrivals(spark, [page(holdings_html([("A", "1%")])), page(None, 2)])
+    fallback = spark.range(60_000).selectExpr("id + 1 AS line_no", "concat('S', id) AS symbol", "2D AS weight")
+    lines = weights.holdings_as_lines(weights.current_holdings(pages), fallback)
+    assert sorted(lines.groupBy("index_id", "weight").count().collect()) == [(1, 1, 1), (2, 1 / 60_000, 60_000)]
+
+
 def test_frame_headers(spark):
     fields = ["Open", "High", "Low", "Close", "Volume"]
     cases = [
@@ -159,6 +166,7 @@ def test_request_validation(spark):
         return json.dumps({"symbol": " aaa", "bars": bars} | fields)
 
     accepted = [body(), body(extra={"x": []}), body([sound | {"timestamp": None}]), body([sound | {"timestamp": "?"}])]
+    accepted += [body()[:-1] + ', "meta": {"k": 1, "k": 2}, "meta": 3}']
     rejected = [None, "", "[]", f"[{body()}]", body()[:-1], body() + " x", body() + "]", f"{body()},{body()}"]
     rejected += [body(symbol=1), body(symbol=None), body(interval=None)]
     rejected += [body(None), body("[]"), body([None]), body([[1]])]

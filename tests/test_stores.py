@@ -1,6 +1,7 @@
 """Written tables change atomically, in part, and the same way on a rerun."""
 
 from datetime import timedelta
+from functools import partial
 from pathlib import Path
 from types import SimpleNamespace
 from urllib.parse import urlparse
@@ -9,27 +10,35 @@ import pytest
 from pyspark.sql import functions as F
 
 from barloom.jobs import ingestion
-from barloom.jobs.bar_store import upsert_feed
+from barloom.jobs.bar_store import SeriesStore, upsert_feed
 from barloom.session import together
-from barloom.sources.partitioned_table import PartitionedTable
+from barloom.sources.appended import BatchLog, KeyedTable, VersionedTable
 from barloom.sources.scratch import materialize, scratch_path, scratch_scope
+from barloom.streaming.bars import CleanBars
 from tests.payloads import frame
 from tests.support import OPENING, bar, bars_table, column, json_report, series, table, weights_table, with_ids
 
 
+def noted(ids, note):
+    return ids.withColumn("note", F.lit(note))
+
+
+def rows_on_disk(spark, folder):
+    return spark.read.option("recursiveFileLookup", True).parquet(folder).count()
+
+
 @pytest.fixture
 def numbers(spark, out):
-    written = PartitionedTable(spark, out, "id long, note string", "id % 3")
-    written.replace(spark.range(6).withColumn("note", F.lit("old")))
+    written = KeyedTable(spark, out, "id long, note string", ["id"])
+    written.replace(noted(spark.range(6), "old"), label="first")
     return written
 
 
-def test_an_upsert_rewrites_only_touched_partitions_and_can_empty_one(spark, numbers):
+def test_an_upsert_leaves_earlier_files_alone_and_can_empty_a_key(spark, numbers):
     before = numbers.read()
-    numbers.upsert(spark.range(1, 2).withColumn("note", F.lit("new")), spark.range(4).where("id != 2"))
+    numbers.upsert(noted(spark.range(1, 2), "new"), spark.range(4).where("id != 2"))
     assert dict(numbers.read().collect()) == {1: "new", 2: "old", 4: "old", 5: "old"}
-    assert numbers.partitions() == [1, 2]
-    assert set(numbers.read().inputFiles()) & set(before.inputFiles()) == set(numbers.read([2]).inputFiles())
+    assert set(before.inputFiles()) < set(numbers.read().inputFiles())
     assert before.count() == 6
 
 
@@ -39,11 +48,50 @@ def test_a_failed_write_leaves_the_table_as_it_was(spark, numbers):
     assert column(numbers.read(), "note") == ["old"] * 6
 
 
-def test_the_first_write_fixes_the_partitioning(spark, out, numbers):
-    reopened = PartitionedTable(spark, out, "id long, note string", "id % 5")
-    reopened.replace(spark.range(6).withColumn("note", F.lit("new")))
-    assert reopened.partitions() == [0, 1, 2]
-    assert [Path(folder).exists() for folder in reopened.superseded_folders()] == [True]
+@pytest.mark.parametrize(("snapshot_share", "n_superseded"), [(0, 4), (1000, 3)])
+def test_compaction_keeps_the_content_and_deletes_nothing(spark, numbers, monkeypatch, snapshot_share, n_superseded):
+    monkeypatch.setattr("barloom.sources.appended.MAX_CHANGES", 3)
+    monkeypatch.setattr("barloom.sources.appended.SNAPSHOT_SHARE", snapshot_share)
+    for first, note in enumerate("abc"):
+        numbers.upsert(noted(spark.range(first, first + 1), note), spark.range(first, first + 2))
+    assert dict(numbers.read().collect()) == {0: "a", 1: "b", 2: "c", 4: "old", 5: "old"}
+    assert [Path(folder).exists() for folder in numbers.superseded_folders()] == [True] * n_superseded
+    assert numbers.label() == "first"
+
+
+def test_an_old_version_loses_also_against_the_snapshot(spark, out, monkeypatch):
+    monkeypatch.setattr("barloom.sources.appended.MAX_CHANGES", 2)
+    greatest = VersionedTable(
+        spark, out, "id long, note string", ["id"], lambda rows: rows.groupBy("id").agg(F.max("note").alias("note"))
+    )
+    for size, note in ((2, "m"), (1, "z"), (3, "a")):
+        greatest.add(noted(spark.range(size), note))
+    assert column(greatest.read(), "note", "id") == ["z", "m", "a"]
+
+
+def test_a_replayed_batch_stays_as_it_was_first_logged(spark, out):
+    log = BatchLog(spark, out, "id long")
+    assert log.last_number() is None and log.read().isEmpty()
+    for number, size in ((0, 1), (1, 2), (1, 5)):
+        log.add(number, partial(spark.range, size))
+    assert (log.read().count(), log.read(1).count(), log.last_number()) == (3, 2, 1)
+
+
+def test_one_series_or_one_late_bar_writes_only_its_own_rows(spark, out):
+    history = [row for number in range(20) for row in series([1.0] * 50, f"S{number}", sent_at=OPENING)]
+    stored = bars_table(spark, history)
+    ingestion.refresh_store(stored, table(spark, "provider_frames", with_ids([frame([2.0] * 7, "S3")], "frame_id")), out)
+    # Seven bars, and a marker that withdraws the old ones.
+    assert rows_on_disk(spark, f"{out}/bars") == 1000 + 8
+    assert SeriesStore(spark, f"{out}/bars").read().count() == 957
+
+    feed = table(spark, "bar_feed", with_ids([*history, bar(9.0, symbol="S3", sent_at=OPENING)], "delivery_id"))
+    live = CleanBars(spark, out)
+    for number, batch in enumerate((feed.where("delivery_id <= 1000"), feed.where("delivery_id > 1000"))):
+        live.apply(batch, number)
+        merged = upsert_feed(stored, batch, out)
+    assert rows_on_disk(spark, f"{out}/clean_bars") == rows_on_disk(spark, f"{out}/merged_bars") == 1001
+    assert [rows.agg(F.sum("close_px")).first()[0] for rows in (live.read(), merged)] == [1008, 1008]
 
 
 def test_scratch_tables_live_in_the_checkpoint_folder(spark):

@@ -2,6 +2,7 @@
 
 import json
 import random
+from dataclasses import replace
 from datetime import timedelta
 
 import pytest
@@ -11,8 +12,10 @@ from pyspark.sql import functions as F
 from barloom.jobs.bar_store import upsert_feed
 from barloom.operators.bars import BAR_KEY
 from barloom.operators.datasets import feature_rows
+from barloom.operators.scoring import predict_per_symbol
+from barloom.operators.signals import index_signals
 from barloom.operators.weights import load_weights
-from barloom.params import FEATURES
+from barloom.params import FEATURES, FeatureParams
 from barloom.streaming.bars import CleanBars, FeedQuality, QuoteBoard
 from barloom.streaming.features import BarFeatures
 from barloom.streaming.requests import RequestScoring
@@ -119,7 +122,7 @@ def test_every_refresh_is_logged_once(spark, out, consume):
     halted = series([0.0] * 40, start=minute(32), sent_at=OPENING)
     deliveries = with_ids([*falling, *halted, bar(125.0, minute(31), sent_at=minute(99))], "delivery_id")
     batches = [deliveries[:2], deliveries[2:-1], deliveries[-1:]]
-    live = consume(lambda: IndexSignals(stored, lambda: lines, trend_model(), out), batches)
+    live = consume(lambda: IndexSignals(stored, lambda: lines, trend_model, out), batches)
 
     assert sorted(live.read().collect()) == [(1, 1.0, "BUY /NQ", 1, minute(71)), (2, 0.0, "HOLD", 0, None)]
     trail = live.history().where("index_id = 1").select("refresh_no", "signal", "changed", "model_version")
@@ -131,6 +134,39 @@ def test_every_refresh_is_logged_once(spark, out, consume):
     ]
 
 
+def test_every_refresh_follows_the_model_that_it_logs(spark, out, tmp_path):
+    contrarian = replace(trend_model().classifier, classes=["sell", "hold", "buy"])
+    models = {
+        7: trend_model(),
+        8: replace(trend_model(), classifier=contrarian, feature_params=FeatureParams(window_bb=45), version=8),
+    }
+    stored = bars_table(spark, series(range(100, 160), "IDLE"), series(range(100, 130), "YOUNG"))
+    lines = load_weights(weights_table(spark, {1: [("IDLE", 3.0), ("YOUNG", 1.0)]}))
+    feed = table(spark, "bar_feed", with_ids(series([90, 80, 95, 99], "YOUNG", minute(30), sent_at=OPENING), "delivery_id"))
+    landing, in_production = str(tmp_path / "landing"), iter([7, 8, 8, 7, 7])
+    # The model changes between the first two refreshes, and back again across a restart.
+    for delivery_ids in ((1, 2), (3, 4)):
+        for delivery_id in delivery_ids:
+            feed.where(F.col("delivery_id") == delivery_id).coalesce(1).write.mode("append").parquet(landing)
+        live = IndexSignals(stored, lambda: lines, lambda: models[next(in_production)], out)
+        live.catch_up(landing_stream(spark, landing, live.source, files_per_batch=1))
+
+    trail = live.history().orderBy("refresh_no").collect()
+    assert [(row.model_version, row.wss) for row in trail] == [(7, 1), (8, -0.75), (8, -0.75), (7, 0.5), (7, 1)]
+    for row in trail:
+        merged = upsert_feed(stored, feed.where(F.col("delivery_id") <= row.refresh_no), out).withColumn("bar_id", F.lit(0))
+        batch = index_signals(predict_per_symbol(merged, models[row.model_version]), lines).first()
+        assert (row.wss, row.signal, row.n) == (batch.wss, batch.signal, batch.n)
+
+
+def test_each_batch_of_requests_is_answered_by_the_current_model(spark, out):
+    versions = iter([7, 8])
+    live = RequestScoring(spark, lambda: replace(trend_model(), version=next(versions)), out)
+    for number in (0, 1, 1):
+        live.apply(table(spark, "bar_requests", [{"request_id": number, "received_at": OPENING}]), number)
+    assert sorted(live.answers().select("request_id", "model_version").collect()) == [(0, 7), (1, 8)]
+
+
 def test_an_older_page_never_brings_holdings_back(spark, out, consume):
     old, new = holdings_html([("A", "1%"), ("B", "1%")]), holdings_html([("C", "2%")])
     arrivals = [page(old, 1), page(holdings_html([]), 2, fetched_at=minute(5)), page(new, 1, fetched_at=minute(5))]
@@ -146,7 +182,7 @@ def test_each_request_is_answered_exactly_once(spark, out, consume):
     # The last body is made up to be cut off.
     bodies = [json.dumps({"symbol": "a", "bars": given}) for given in (bars, bars, [])] + ['{"symbol": ']
     requests = with_ids([{"body_json": body, "received_at": OPENING} for body in bodies], "request_id")
-    live = consume(lambda: RequestScoring(spark, trend_model(), out), [requests[:1], requests[:3] * 2, requests])
+    live = consume(lambda: RequestScoring(spark, trend_model, out), [requests[:1], requests[:3] * 2, requests])
     assert sorted(live.answers().select("request_id", "model_version").collect()) == [(1, 7), (2, 7), (3, 7), (4, 7)]
     counts = sorted(live.read().select("hour_start", "outcome", "n_requests").collect())
     assert counts == [(minute(-30), "buy", 2), (minute(-30), "invalid", 1), (minute(-30), "too_short", 1)]
