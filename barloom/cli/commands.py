@@ -8,13 +8,12 @@ from datetime import UTC, datetime
 from pyspark.sql import DataFrame
 
 from barloom.cli.options import Invocation
-from barloom.jobs import bar_store, ingestion, monitoring, retraining, schedules, signals, training
+from barloom.jobs import bar_store, deployment, ingestion, monitoring, retraining, schedules, signals, training
 from barloom.jobs.serving import publish_index_answers
 from barloom.models.candidates import GRIDS
 from barloom.models.stages import ModelStages
 from barloom.operators import serving
 from barloom.operators.bars import history_of
-from barloom.operators.splits import TrainingSet
 from barloom.operators.weights import LEADING_SYMBOLS
 from barloom.plans.catalog import named_queries
 from barloom.sources.reports import written_table
@@ -32,6 +31,7 @@ COMMANDS: dict[str, tuple[Command, tuple[str, ...]]] = {}
 _FOLDERS = ("--data", "--out")
 _MODEL = ("--models", "--stage")
 _SIGNAL = (*_FOLDERS, *_MODEL, "--store", "--weights", "--interval", "--buy", "--sell")
+_TRAINING = (*_FOLDERS, "--store", "--interval", "--quantiles", "--test-share")
 _GATE = ("--drift-threshold", "--f1-threshold")
 
 
@@ -129,7 +129,7 @@ def dashboard(run: Invocation) -> DataFrame:
     return signals.dashboard_summary(run.spark, run.args.out, run.bars(), run.args.interval)
 
 
-@command("requests", *_FOLDERS, *_MODEL, "--store", "--weights")
+@command("requests", *_FOLDERS, *_MODEL, "--store", "--weights", "--own-inputs")
 def answer(run: Invocation) -> DataFrame:
     """Write the answers to one kind of logged request as Parquet."""
     model, out = run.model(), run.args.out
@@ -141,7 +141,8 @@ def answer(run: Invocation) -> DataFrame:
         case "bars":
             answers = serving.answer_bar_requests(serving.once_each(run.table("bar_requests")), model)
         case _:
-            answers = serving.answer_vector_requests(serving.once_each(run.table("vector_requests")), model)
+            requests = serving.once_each(run.table("vector_requests"))
+            answers = serving.answer_vector_requests(requests, model, run.vector_names())
     return written_table(answers, f"{out}/{run.args.requests}_answers")
 
 
@@ -166,18 +167,22 @@ def gate(run: Invocation) -> DataFrame:
     return monitoring.decide_gate(run.spark, run.args.out, run.limits())
 
 
-@command(*_FOLDERS, "--store", "--interval", "--candidates")
+@command(*_TRAINING, "--candidates")
 def train(run: Invocation) -> DataFrame:
     """Train and compare the candidates, and stage the champion."""
-    data = TrainingSet.from_bars(run.bars(), run.args.interval)
-    return training.compare_candidates(data, run.args.out, run.candidates()).leaderboard
+    return training.compare_candidates(run.training_set(), run.args.out, run.candidates()).leaderboard
 
 
-@command(*_FOLDERS, "--store", "--interval", "--candidates")
+@command(*_TRAINING, "--candidates")
 def tune(run: Invocation) -> DataFrame:
     """Search the candidates' grids on a validation split."""
-    data = TrainingSet.from_bars(run.bars(), run.args.interval)
-    return training.tune_candidates(data, run.args.out, {name: GRIDS[name] for name in run.candidates()})
+    return training.tune_candidates(run.training_set(), run.args.out, {name: GRIDS[name] for name in run.candidates()})
+
+
+@command(*_TRAINING)
+def publish_bundle(run: Invocation) -> DataFrame:
+    """Fit linear coefficients and write them as a Staging row for the table of model bundles."""
+    return deployment.publish_linear_bundle(run.training_set(), run.table("model_bundles"), run.args.out)
 
 
 @command(*_FOLDERS, *_GATE, "--interval", "--days", "--max-symbols", "--candidates")
@@ -188,11 +193,11 @@ def retrain(run: Invocation) -> DataFrame:
     return retraining.gated_retrain(*run.arrivals(), args.out, *scope, run.candidates(), run.limits()).report()
 
 
-@command(*_FOLDERS, *_GATE, "--backfill", "--candidates")
+@command(*_FOLDERS, *_GATE, "--candidates")
 def retrain_due(run: Invocation) -> DataFrame:
     """Do the hourly, daily and weekly retraining runs that are due."""
     now, settings = datetime.now(UTC).replace(tzinfo=None), {"candidates": run.candidates(), "limits": run.limits()}
-    return schedules.run_due(*run.arrivals(), run.args.out, now, run.args.backfill, **settings)
+    return schedules.run_due(*run.arrivals(), run.args.out, now, **settings)
 
 
 @command("--out", "--version")
@@ -216,9 +221,9 @@ def stream(run: Invocation) -> DataFrame:
         "quotes": lambda: QuoteBoard(run.spark, out),
         "feed-quality": lambda: FeedQuality(run.spark, out),
         "features": lambda: BarFeatures(run.bars(), out),
-        "signals": lambda: IndexSignals(run.bars(), run.lines, run.model(), out, args.interval, run.bounds()),
+        "signals": lambda: IndexSignals(run.bars(), run.lines, run.model, out, args.interval, run.bounds()),
         "weights": lambda: IndexWeights(run.table("fallback_weights"), out),
-        "answers": lambda: RequestScoring(run.spark, run.model(), out),
+        "answers": lambda: RequestScoring(run.spark, run.model, out),
     }[args.table]()
     arriving = landing_stream(run.spark, args.landing, live.source, args.files_per_batch)
     live.start(arriving, args.every).awaitTermination()

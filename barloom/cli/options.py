@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from argparse import Namespace
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -16,8 +17,9 @@ from barloom.models.stages import ModelStages
 from barloom.operators.bars import BAR_COLUMNS
 from barloom.operators.drift import REFERENCE_SHARE
 from barloom.operators.ingest import DEFAULT_DAYS
+from barloom.operators.splits import TrainingSet
 from barloom.operators.weights import load_weights
-from barloom.params import FIVE_MINUTES, HOURLY, MODEL_NAMES, GateParams, SignalParams
+from barloom.params import FIVE_MINUTES, HOURLY, MODEL_NAMES, GateParams, SignalParams, TrainingParams
 from barloom.plans.catalog import named_queries
 from barloom.sources.bar_files import read_bar_folder
 from barloom.sources.tables import read_table
@@ -45,7 +47,9 @@ OPTIONS = {
     "--drift-threshold": {"type": int, "default": GateParams.drift_threshold, "help": "most features that may drift"},
     "--f1-threshold": {"type": float, "default": GateParams.f1_threshold, "help": "lowest macro F1 that passes"},
     "--candidates": {"nargs": "+", "choices": MODEL_NAMES, "default": MODEL_NAMES},
-    "--backfill": {"action": "store_true", "help": "run every missed tick, not only the latest of each schedule"},
+    "--quantiles": {"nargs": 2, "type": float, "default": TrainingParams.quantiles, "help": "of the label thresholds"},
+    "--test-share": {"type": float, "default": TrainingParams.test_share, "help": "share of the latest rows held out"},
+    "--own-inputs": {"action": "store_true", "help": "vectors follow the model's inputs, not the Production row's"},
     "--version": {"type": int, "help": "a model version; by default the staged one"},
     "--landing": {"required": True, "help": "folder in which Parquet files arrive"},
     "--every": {"help": "keep running at this pace, such as '1 hour'; by default stop when caught up"},
@@ -92,6 +96,15 @@ class Invocation:
             return ModelStages(self.spark, self.args.models).load(self.args.stage)
         return staged_bundle(self.table("model_bundles"), self.args.stage)
 
+    def training_set(self) -> TrainingSet:
+        """The bars of ``--interval``, labelled by ``--quantiles`` and split by ``--test-share``."""
+        params = TrainingParams(tuple(self.args.quantiles), self.args.test_share)
+        return TrainingSet.from_bars(self.bars(), self.args.interval, training=params)
+
+    def vector_names(self) -> Sequence[str] | None:
+        """What callers put in a vector: the inputs of the table's Production row, unless ``--own-inputs`` is given."""
+        return None if self.args.own_inputs else staged_bundle(self.table("model_bundles")).classifier.feature_columns
+
     def bounds(self) -> SignalParams:
         """``--buy`` and ``--sell``."""
         return SignalParams(self.args.buy, self.args.sell)

@@ -48,6 +48,12 @@ def sum_sql(terms: Sequence[str]) -> str:
     return f"({' + '.join(terms)})"
 
 
+def dot_sql(weights: str, values: str, scale: float = 1.0) -> str:
+    """SQL for ``scale`` times the dot product of two arrays. Its size does not depend on their length."""
+    products = f"zip_with({weights}, {values}, (weight, value) -> weight * {scale!r}D * value)"
+    return f"aggregate({products}, 0D, (total, product) -> total + product)"
+
+
 def fixed_text(value: Column, decimals: int) -> Column:
     """Locale-free text. Rounding to nine places first keeps float noise from deciding a half."""
     return F.format_string(f"%.{decimals}f", F.round(F.round(value, 9), decimals))

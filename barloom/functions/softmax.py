@@ -8,7 +8,7 @@ import numpy as np
 from pyspark.sql import DataFrame
 
 from barloom.functions.barrier import compiled_apart
-from barloom.functions.numbers import sum_sql
+from barloom.functions.numbers import dot_sql, sum_sql
 
 # Logits are computed this many times smaller and only their differences are scaled back. A power of two changes
 # no digit, but no finite input can overflow any more.
@@ -29,6 +29,11 @@ def with_softmax(rows: DataFrame, terms: Sequence[Sequence[tuple[str, str]]]) ->
     )
 
 
+def dot_term(weights: str, values: str) -> tuple[str, str]:
+    """One pair for ``with_softmax`` that stands for all the products of two arrays."""
+    return f"{_HEADROOM!r}D", dot_sql(weights, values, 1 / _HEADROOM)
+
+
 def log_softmax(logits: np.ndarray) -> np.ndarray:
     """The logarithms of each row's softmax."""
     shifted = logits - logits.max(axis=1, keepdims=True)

@@ -23,6 +23,15 @@ class Classifier(Protocol):
         """Given ``symbol`` and the features, add ``probabilities``: an array in the order of ``classes``."""
 
 
+class VectorClassifier(Classifier, Protocol):
+    """A classifier that callers can also hand ready-made inputs, by default in the order of ``feature_columns``."""
+
+    feature_columns: Sequence[str]
+
+    def on_vectors(self, names: Sequence[str]) -> Classifier:
+        """The same model for rows whose array ``vector`` holds the named values. Inputs not among them are 0."""
+
+
 @dataclass(frozen=True)
 class ModelBundle:
     """A classifier with the parameters that rebuild its inputs and labels exactly as in training."""

@@ -2,7 +2,8 @@
 
 One flag per symbol would make every row and every model as wide as the universe. Instead a symbol is identified
 by its *profile*: how much more or less often than the pool it earned each action in training, shrunk towards
-the pool (Micci-Barreca, 2001). Profiles are a table that is joined, and an unseen symbol gets all zeros.
+the pool (Micci-Barreca, 2001). Profiles are a table that is joined, and an unseen symbol gets all zeros. A
+training row sees a profile that was made without it, or the profile of a short series would give its label away.
 
 Rows may carry an integer ``fold``, counted from 0. Each fold then has its own encoding, which lets many models
 be fitted in the same passes.
@@ -10,19 +11,25 @@ be fitted in the same passes.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from barloom.functions.actions import ACTIONS
 from barloom.functions.barrier import compiled_apart
-from barloom.functions.numbers import constant_array
-from barloom.params import FEATURES
+from barloom.functions.numbers import constant_array, dot_sql
+from barloom.params import FEATURES, SYMBOL_FLAG
+from barloom.sources.reports import from_records
 from barloom.sources.scratch import materialize
 
 # A symbol's profile is pulled towards the pool as if it had this many more rows that follow the pool.
 SHRINKAGE_ROWS = 20
+# Training rows fall into this many parts, each of which is given the profile of the others.
+PROFILE_PARTS = 10
+# Larger values in ready-made vectors are taken as this, so that no learner overflows.
+_HUGE = 1e100
 
 
 class NoTrainingRows(ValueError):
@@ -90,18 +97,24 @@ class InputEncoder:
         if not moments.classes:
             raise NoTrainingRows("There are no training rows")
         shares = [[count / max(1, sum(fold)) for count in fold] for fold in moments.counts]
-        log_ratios = [
-            f"zeroifnull(ln((try_divide(count_if(action = '{action}'), pool[{number}]) + {SHRINKAGE_ROWS})"
-            f" / (count(*) + {SHRINKAGE_ROWS})))"
-            for number, action in enumerate(moments.classes)
-        ]
+        tallies = ", ".join(f"count_if(action = '{action}')" for action in moments.classes)
+        no_rows = f"array_repeat(0L, {len(moments.classes)})"
+        # Part number PROFILE_PARTS is empty, so leaving it out gives the profile of all rows.
+        without = f"""transform(sequence(0, {PROFILE_PARTS}), left_out -> aggregate(
+            filter(parts, part -> part.number != left_out), {no_rows},
+            (sums, part) -> zip_with(sums, part.counts, (a, b) -> a + b)))"""
+        log_ratios = f"""transform({without}, counts -> zip_with(counts, pool, (count, share) -> zeroifnull(ln(
+            (try_divide(count, share) + {SHRINKAGE_ROWS}) / aggregate(counts, {SHRINKAGE_ROWS}L, (a, b) -> a + b)))))"""
         profiles = (
             with_fold(rows)
+            .groupBy("fold", "symbol", _profile_part().alias("number"))
+            .agg(F.expr(f"array({tallies}) AS counts"))
+            .groupBy("fold", "symbol")
+            .agg(F.expr("collect_list(struct(number, counts)) AS parts"))
             .withColumn("pool", F.get(constant_array(shares), "fold"))
-            .groupBy("fold", "symbol", "pool")
-            .agg(F.expr(f"array({', '.join(log_ratios)}) AS profile"))
+            .selectExpr("fold", "symbol", f"{log_ratios} AS without_part")
         )
-        return cls(moments, materialize(profiles.drop("pool")))
+        return cls(moments, materialize(profiles.selectExpr("*", f"without_part[{PROFILE_PARTS}] AS profile")))
 
     @property
     def input_names(self) -> list[str]:
@@ -110,6 +123,35 @@ class InputEncoder:
 
     def encode(self, rows: DataFrame) -> DataFrame:
         """Add ``inputs`` to rows that have a ``symbol`` and the features."""
-        profile = F.coalesce("profile", constant_array([0.0] * len(self.moments.classes)))
-        joined = with_fold(rows).join(self.profiles, ["fold", "symbol"], "left")
-        return self.moments.standardise(joined).withColumn("inputs", F.concat("inputs", profile)).drop("profile")
+        joined = with_fold(rows).join(self.profiles.drop("without_part"), ["fold", "symbol"], "left")
+        return self._with_inputs(joined, F.coalesce("profile", constant_array([0.0] * len(self.moments.classes))))
+
+    def encode_training(self, rows: DataFrame) -> DataFrame:
+        """Add ``inputs`` to the rows that the encoding was fitted on."""
+        joined = with_fold(rows).join(self.profiles, ["fold", "symbol"])
+        return self._with_inputs(joined, F.get("without_part", _profile_part())).drop("without_part")
+
+    def encode_vectors(self, rows: DataFrame, names: Sequence[str]) -> DataFrame:
+        """Add ``inputs`` to rows whose ``vector`` holds the named values. Missing ones are 0 and unknown ones ignored.
+
+        A symbol's flag adds its profile, so a bar's features with its flag set are encoded as that bar is.
+        """
+        flags = [{"symbol": name.removeprefix(SYMBOL_FLAG)} for name in names if name.startswith(SYMBOL_FLAG)]
+        flagged = self.profiles.where("fold = 0").join(from_records(rows.sparkSession, flags, "symbol string"), "symbol")
+        profiles = {SYMBOL_FLAG + symbol: profile for symbol, profile in flagged.select("symbol", "profile").collect()}
+        weights = [
+            [profiles[name][number] if name in profiles else float(name == own) for name in names]
+            for number, own in enumerate(self.input_names[len(FEATURES) :])
+        ]
+        features = {name: F.expr(f"vector[{names.index(name)}]" if name in names else "0D") for name in FEATURES}
+        tamed = F.expr(f"transform(vector, value -> greatest(least(value, {_HUGE}D), -{_HUGE}D))")
+        unpacked = rows.withColumns({"vector": tamed, "_weights": constant_array(weights)}).withColumns(features)
+        profile = F.expr(f"transform(_weights, own -> {dot_sql('own', 'vector')})")
+        return self._with_inputs(unpacked, profile).drop("_weights")
+
+    def _with_inputs(self, rows: DataFrame, profile: Column) -> DataFrame:
+        return self.moments.standardise(rows).withColumn("inputs", F.concat("inputs", profile)).drop("profile")
+
+
+def _profile_part() -> Column:
+    return F.expr(f"pmod(hash(bar_ts, bar_id), {PROFILE_PARTS})")

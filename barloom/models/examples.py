@@ -5,26 +5,26 @@ from __future__ import annotations
 import math
 import threading
 from collections import defaultdict
-from collections.abc import Callable, Hashable, Iterable, Iterator, Mapping, Sequence
+from collections.abc import Callable, Hashable, Iterable, Iterator, Mapping
 from contextlib import contextmanager
-from dataclasses import dataclass, field
+from dataclasses import dataclass
 from typing import NamedTuple, Protocol, TypeVar
 
 import numpy as np
 import pyarrow as pa
-from pyspark.ml import Transformer
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from barloom.models.encoding import Moments
-from barloom.session import task_slots
 from barloom.sources.scratch import cached
 
 Shared = TypeVar("Shared")
 
 # Learners make many short passes, so tasks should be neither tiny nor too large to cache.
-MIN_ROWS_PER_TASK = 6_000
+MIN_ROWS_PER_TASK = 4_000
 MAX_ROWS_PER_TASK = 2_000_000
+# The sums of up to this many tasks are added up by the application, which spares every pass a shuffle.
+MAX_COLLECTED_SUMS = 32
 
 
 class Batch(NamedTuple):
@@ -49,24 +49,22 @@ class Examples:
 
     @classmethod
     @contextmanager
-    def cache(cls, encoded: DataFrame, moments: Moments) -> Iterator[Examples]:
-        """Deal rows out by a hash of their identity, which spreads hot symbols and is the same after a retry."""
-        tasks = _task_count(sum(map(sum, moments.counts)), task_slots(encoded.sparkSession))
+    def cache(cls, encoded: DataFrame, moments: Moments, n_inputs: int) -> Iterator[Examples]:
+        """Deal rows out by a hash of their identity, which spreads hot symbols and is the same after a retry.
+
+        The number of tasks follows from the rows alone, so a model does not depend on the cluster that fitted it.
+        """
         label = (F.array_position(F.lit(moments.classes), F.col("action")) - 1).cast("int")
         draw = F.xxhash64("symbol", "bar_ts", "bar_id")
         rows = encoded.select("fold", "inputs", label.alias("label"), draw.alias("draw"))
-        with cached(rows.repartition(tasks, "draw").sortWithinPartitions("fold", "draw")) as dealt:
-            yield cls(dealt, moments, n_inputs=dealt.agg(F.max(F.size("inputs"))).first()[0])
+        with cached(rows.repartition(_task_count(moments), "draw").sortWithinPartitions("fold", "draw")) as dealt:
+            yield cls(dealt, moments, n_inputs)
 
     @property
     def class_counts(self) -> list[int]:
         """The rows of each class, over all folds."""
         return [sum(counts) for counts in zip(*self.moments.counts)]
 
-    def one_share_of(self, fits: int) -> DataFrame:
-        """All rows, in only as many tasks as suit one of several fits that run side by side."""
-        return self.rows.coalesce(_task_count(sum(self.class_counts), math.ceil(task_slots(self.spark) / fits)))
-
     def shared(self, key: Hashable, compute: Callable[[], Shared]) -> Shared:
         """Compute something once for all the learners that ask for it, such as the first trees of a larger forest."""
         with self._locks.setdefault(key, threading.Lock()):
@@ -89,17 +87,17 @@ class Examples:
                 yield pa.record_batch({"key": np.full(len(vector), key), "at": np.arange(len(vector)), "value": vector})
 
         partials = self.mapped(partial_sums, "key long, at long, value double")
-        table = partials.groupBy("key", "at").agg(F.expr("sum(value) AS value")).toArrow().sort_by("at")
-        keys, values = table["key"].to_numpy(), table["value"].to_numpy()
-        return {int(key): values[keys == key] for key in np.unique(keys)}
+        if _task_count(self.moments) > MAX_COLLECTED_SUMS:
+            partials = partials.groupBy("key", "at").agg(F.expr("sum(value) AS value"))
+        keys, places, values = (column.to_numpy() for column in partials.toArrow().columns)
+        return {int(key): np.bincount(places[keys == key], values[keys == key]) for key in np.unique(keys)}
 
 
 @dataclass(frozen=True)
 class Fit:
-    """What a learner has learned: named arrays of bounded size, and fitted MLlib models."""
+    """What a learner has learned, as named arrays of bounded size."""
 
-    arrays: Mapping[str, np.ndarray] = field(default_factory=dict)
-    models: Sequence[Transformer] = ()
+    arrays: Mapping[str, np.ndarray]
 
 
 class Learner(Protocol):
@@ -131,8 +129,10 @@ def as_lists(matrix: np.ndarray) -> pa.ListArray:
     return pa.ListArray.from_arrays(np.arange(len(matrix) + 1, dtype=np.int32) * matrix.shape[1], matrix.ravel())
 
 
-def _task_count(n_rows: int, slots: int) -> int:
-    return max(2, min(slots, math.ceil(n_rows / MIN_ROWS_PER_TASK)), math.ceil(n_rows / MAX_ROWS_PER_TASK))
+def _task_count(moments: Moments) -> int:
+    """Tasks and their rows both grow with the square root of all rows, until the tasks are full."""
+    n_rows = sum(map(sum, moments.counts))
+    return max(2, math.ceil(math.sqrt(n_rows / MIN_ROWS_PER_TASK)), math.ceil(n_rows / MAX_ROWS_PER_TASK))
 
 
 def _as_batch(batch: pa.RecordBatch) -> Batch:

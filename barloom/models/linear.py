@@ -3,18 +3,20 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
-from dataclasses import dataclass, replace
+from dataclasses import asdict, dataclass
+from datetime import datetime
 
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
-from barloom.functions.softmax import with_softmax
+from barloom.functions.numbers import constant_array
+from barloom.functions.softmax import dot_term, with_softmax
 from barloom.models.bundle import PRODUCTION, ModelBundle
 from barloom.operators.joins import MAX_BROADCAST_ROWS
-from barloom.params import FeatureParams, LabelParams
-
-SYMBOL_FLAG = "sym_"
+from barloom.params import SYMBOL_FLAG, FeatureParams, LabelParams
+from barloom.sources.reports import from_records
+from barloom.sources.tables import LINEAR_MODEL_FIELDS
 
 
 @dataclass(frozen=True)
@@ -43,10 +45,11 @@ class LinearClassifier:
         shifted = [[*pairs, (f"zeroifnull(_offsets[{number}])", "1")] for number, pairs in enumerate(terms)]
         return with_softmax(rows.join(known, F.expr("symbol = _known"), "left"), shifted).drop(*known.columns)
 
-    def on_vectors(self, column: str) -> LinearClassifier:
-        """The same model for rows whose array ``column`` already holds the inputs in their order."""
-        inputs = [f"{column}[{position}]" for position in range(len(self.feature_columns))]
-        return replace(self, feature_columns=inputs)
+    def on_vectors(self, names: Sequence[str]) -> _VectorSoftmax:
+        """The same model for rows whose array ``vector`` holds the named values."""
+        by_name = [dict(zip(self.feature_columns, own)) for own in self.coefficients]
+        weights = [[float(own.get(name, 0)) for name in names] for own in by_name]
+        return _VectorSoftmax(self.classes, self.intercepts, weights)
 
     def aligned_inputs(self, rows: DataFrame) -> DataFrame:
         """One row per scored row and input, in training order. An unknown symbol has all flags 0."""
@@ -64,14 +67,43 @@ class LinearClassifier:
         return [name for name in self.feature_columns if not name.startswith(SYMBOL_FLAG)]
 
 
+@dataclass(frozen=True)
+class _VectorSoftmax:
+    """The weights are one literal, so the plan is the same size for thousands of inputs as for ten."""
+
+    classes: Sequence[str]
+    intercepts: Sequence[float]
+    weights: list[list[float]]
+
+    def with_probabilities(self, rows: DataFrame) -> DataFrame:
+        terms = [
+            [(f"{float(intercept)!r}D", "1"), dot_term(f"_weights[{number}]", "vector")]
+            for number, intercept in enumerate(self.intercepts)
+        ]
+        return with_softmax(rows.withColumn("_weights", constant_array(self.weights)), terms).drop("_weights")
+
+
 def staged_bundle(model_bundles: DataFrame, stage: str = PRODUCTION) -> ModelBundle:
     """The newest bundle of a stage in the ``model_bundles`` table."""
     row = model_bundles.where(F.col("stage") == stage).orderBy(F.desc("model_version")).first()
     if row is None:
         raise LookupError(f"There is no {stage} model")
+    return bundle_of(row)
+
+
+def bundle_of(row: Row) -> ModelBundle:
+    """The model in a row of ``model_bundles`` or ``model_releases``."""
     return ModelBundle(
         LinearClassifier(row.feature_columns, row.classes, row.intercepts, row.coefficients),
         FeatureParams(**row.feature_params.asDict()),
         LabelParams(**row.label_params.asDict()),
         row.model_version,
     )
+
+
+def as_bundle_row(spark: SparkSession, bundle: ModelBundle, stage: str, trained_at: datetime) -> DataFrame:
+    """A linear bundle as one row with the columns of ``model_bundles``."""
+    record = {"model_version": bundle.version, "stage": stage, "trained_at": trained_at, **asdict(bundle.classifier)}
+    record |= {"feature_params": asdict(bundle.feature_params), "label_params": asdict(bundle.label_params)}
+    schema = f"model_version bigint, stage string, trained_at timestamp_ntz, {LINEAR_MODEL_FIELDS}"
+    return from_records(spark, [record], schema)

@@ -13,6 +13,7 @@ from barloom.functions.numbers import constant_array
 from barloom.functions.softmax import log_softmax, with_softmax
 from barloom.models.encoding import Moments
 from barloom.models.examples import Batch, Examples, Fit
+from barloom.models.linear import LinearClassifier
 from barloom.models.newton import Search, minimise, packed
 from barloom.params import FEATURES
 from barloom.sources.reports import from_records
@@ -51,11 +52,7 @@ class Logistic:
 
 def softmax_coefficients(train: DataFrame, learner: Logistic = Logistic()) -> DataFrame:
     """Portable coefficients on the standardised features alone, one row per ``action`` and ``term``."""
-    moments = Moments.of(train)
-    if len(moments.classes) < 2:
-        raise ValueError("Fitting needs training rows of at least two actions")
-    with Examples.cache(moments.standardise(train), moments) as examples:
-        fit = learner.fit(examples)
+    moments, fit = _fit_on_features(train, learner)
     terms = [*zip(FEATURES, moments.means[0], moments.deviations[0]), ("intercept", None, None)]
     records = [
         {"action": action, "term": term, "coefficient": weight, "feature_mean": mean, "feature_sd": deviation}
@@ -67,6 +64,23 @@ def softmax_coefficients(train: DataFrame, learner: Logistic = Logistic()) -> Da
     return from_records(train.sparkSession, records, schema).withColumn("objective", F.lit(objective))
 
 
+def unscaled_classifier(train: DataFrame, learner: Logistic = Logistic()) -> LinearClassifier:
+    """The model of ``softmax_coefficients`` with the standardisation folded in, so that it takes raw features."""
+    moments, fit = _fit_on_features(train, learner)
+    weights, deviations = fit.arrays["weights"][0], np.array(moments.deviations[0])
+    coefficients = weights[:, :-1] / np.where(deviations > 0, deviations, np.inf)
+    intercepts = weights[:, -1] - coefficients @ moments.means[0]
+    return LinearClassifier(list(FEATURES), moments.classes, intercepts.tolist(), coefficients.tolist())
+
+
+def _fit_on_features(train: DataFrame, learner: Logistic) -> tuple[Moments, Fit]:
+    moments = Moments.of(train)
+    if len(moments.classes) < 2:
+        raise ValueError("Fitting needs training rows of at least two actions")
+    with Examples.cache(moments.standardise(train), moments, len(FEATURES)) as examples:
+        return moments, learner.fit(examples)
+
+
 def _class_shares(counts: np.ndarray, n_inputs: int) -> np.ndarray:
     """The weights that predict just the shares of the classes, with intercepts that sum to 0."""
     weights, seen = np.zeros((len(counts), n_inputs + 1)), counts > 0

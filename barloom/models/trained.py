@@ -4,12 +4,11 @@ from __future__ import annotations
 
 import io
 import uuid
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterator, Sequence
 from contextlib import contextmanager
-from dataclasses import asdict, dataclass
+from dataclasses import asdict, dataclass, replace
 
 import numpy as np
-from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 
 from barloom.models.bundle import ModelBundle
@@ -28,27 +27,39 @@ _FAMILIES = {type(learner).__name__: type(learner) for learner in CANDIDATES.val
 
 @dataclass(frozen=True)
 class TrainedClassifier:
-    """A ``Classifier`` that encodes rows as its training rows were, and hands them to its learner."""
+    """A ``VectorClassifier`` that encodes rows as its training rows were, and hands them to its learner."""
 
     learner: Learner
     encoder: InputEncoder
     fit: Fit
+    vector_names: Sequence[str] | None = None
 
     @property
     def classes(self) -> list[str]:
         """The actions seen in training, alphabetically."""
         return self.encoder.moments.classes
 
+    @property
+    def feature_columns(self) -> list[str]:
+        """The inputs in their stored order."""
+        return self.encoder.input_names
+
+    def on_vectors(self, names: Sequence[str]) -> TrainedClassifier:
+        """The same model for ready-made vectors, which may give a symbol by its flag or by its profile."""
+        return replace(self, vector_names=list(names))
+
     def with_probabilities(self, rows: DataFrame) -> DataFrame:
         """Add ``probabilities`` in the order of ``classes``."""
-        return self.learner.with_probabilities(self.fit, self.encoder.encode(rows))
+        names = self.vector_names
+        encoded = self.encoder.encode(rows) if names is None else self.encoder.encode_vectors(rows, names)
+        return self.learner.with_probabilities(self.fit, encoded)
 
 
 @contextmanager
 def trainer(train: DataFrame, n_folds: int = 1) -> Iterator[Callable[[Learner], TrainedClassifier]]:
     """Encode and cache labelled rows once, and give a function that fits any learner on them."""
     encoder = InputEncoder.fit(train, n_folds)
-    with Examples.cache(encoder.encode(train), encoder.moments) as examples:
+    with Examples.cache(encoder.encode_training(train), encoder.moments, len(encoder.input_names)) as examples:
 
         def fit(learner: Learner) -> TrainedClassifier:
             # With a single action there is nothing to learn, and a softmax over one class says so.
@@ -62,16 +73,14 @@ def save_bundle(bundle: ModelBundle, path: str) -> None:
     """Store a trained bundle. The manifest is written last and names the model's files, so a stop leaves no half."""
     trained, files = bundle.classifier, f"model-{uuid.uuid4().hex[:12]}"
     spark = trained.encoder.profiles.sparkSession
-    trained.encoder.profiles.write.parquet(f"{path}/{files}/profiles")
+    trained.encoder.profiles.drop("without_part").write.parquet(f"{path}/{files}/profiles")
     arrays = io.BytesIO()
     np.savez_compressed(arrays, **trained.fit.arrays)
     Folder(spark, f"{path}/{files}").publish(_ARRAYS, arrays.getvalue())
-    if trained.fit.models:
-        PipelineModel(list(trained.fit.models)).write().session(spark).save(f"{path}/{files}/mllib")
     manifest = {
         "family": type(trained.learner).__name__,
         "settings": asdict(trained.learner),
-        "feature_columns": trained.encoder.input_names,
+        "feature_columns": trained.feature_columns,
         "classes": trained.classes,
         "feature_params": asdict(bundle.feature_params),
         "label_params": asdict(bundle.label_params),
@@ -95,11 +104,10 @@ def load_bundle(spark: SparkSession, path: str, version: int | None = None) -> M
     files = Folder(spark, f"{path}/{manifest['model_files']}")
     if not files.exists(_ARRAYS):
         raise FileNotFoundError(f"The bundle in {path} has no model")
-    models = PipelineModel.read().session(spark).load(f"{files.path}/mllib").stages if files.exists("mllib") else ()
     classifier = TrainedClassifier(
         _FAMILIES[manifest["family"]](**manifest["settings"]),
         InputEncoder(Moments(**manifest["moments"]), spark.read.parquet(f"{files.path}/profiles")),
-        Fit(dict(np.load(io.BytesIO(files.read(_ARRAYS)))), models),
+        Fit(dict(np.load(io.BytesIO(files.read(_ARRAYS))))),
     )
     feature_params, label_params = FeatureParams(**manifest["feature_params"]), LabelParams(**manifest["label_params"])
     return ModelBundle(classifier, feature_params, label_params, version, manifest["dataset_info"])

@@ -7,9 +7,11 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from barloom.session import shuffle_width
 from barloom.sources.scratch import materialize
 
-SALTS = 32
+# An expanding join spreads a key over further tasks for every so many rows that it gives.
+ROWS_PER_SALT = 250_000
 MAX_BROADCAST_ROWS = 50_000
 
 
@@ -43,11 +45,18 @@ def lookup(rows: DataFrame, summary: DataFrame, on: str | Sequence[str], how: st
 def salted_join(spread: DataFrame, repeated: DataFrame, on: str) -> DataFrame:
     """An inner join whose output is much larger than its inputs, so that their sizes do not reveal a hot key.
 
-    Each key's rows of ``spread`` are dealt over ``SALTS`` tasks, and those of ``repeated`` go to all of them.
+    Both sides are counted first, so pass tables. Only a key with a large output has its rows of ``spread`` dealt
+    over several tasks, and its rows of ``repeated`` copied to each of them.
     """
-    dealt = spread.withColumn("_salt", F.pmod(F.hash(*spread.columns), F.lit(SALTS)))
-    copies = repeated.withColumn("_salt", F.explode(F.sequence(F.lit(0), F.lit(SALTS - 1))))
-    # The planner's size estimate ignores the copies, so it must not choose a broadcast on the strength of it.
+    sizes = spread.groupBy(on).count().toDF(on, "_dealt").join(repeated.groupBy(on).count(), on)
+    salts = sizes.selectExpr(on, f"int(least(ceil(_dealt / {ROWS_PER_SALT} * count), _dealt)) AS _salts")
+    hot = broadcast_if_small(salts.where("_salts > 1"))
+    n_salts = F.coalesce("_salts", F.lit(1))
+    dealt = spread.join(hot, on, "left").withColumn("_salt", F.pmod(F.hash(*spread.columns), n_salts))
+    copies = repeated.join(hot, on, "left").withColumn("_salt", F.explode(F.sequence(F.lit(0), n_salts - 1)))
+    # By the sizes of the inputs Spark would merge the tasks or broadcast a side, so both are fixed here.
+    width = shuffle_width(spread.sparkSession)
+    dealt, copies = (side.drop("_salts").repartition(width, on, "_salt") for side in (dealt, copies))
     return dealt.join(copies.hint("merge"), [on, "_salt"]).drop("_salt")
 
 

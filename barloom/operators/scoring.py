@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Mapping
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -84,23 +86,29 @@ def forecast_newest_bar(bars: DataFrame, model: ModelBundle) -> DataFrame:
     return scored.select(*SERIES, "bar_id", "bar_ts", *PREDICTION_COLUMNS, due.alias("timestamp_next"))
 
 
-def shadow_comparison(bars: DataFrame, production: ModelBundle, staging: ModelBundle) -> DataFrame:
-    """How often each pair of actions occurs on the bars that both models score.
+def actions_side_by_side(bars: DataFrame, models: Mapping[str, ModelBundle]) -> DataFrame:
+    """The bars that all models score, with ``r_next`` and each model's action under its name.
 
     Each model builds its own features, but on the same sorted rows, so there is one shuffle and no join.
     """
-    models = {"production_action": production, "staging_action": staging}
 
-    def with_both_actions(rows: DataFrame, series: str) -> DataFrame:
+    def with_actions(rows: DataFrame, series: str) -> DataFrame:
+        kept = rows.columns
         for name, model in models.items():
-            scored = score_labelled(features_over(rows, series, model.feature_params), model.classifier)
-            rows = scored.select(*rows.columns, computed_once(F.col("action")).alias(name))
+            scored = score_labelled(features_over(rows.select(kept), series, model.feature_params), model.classifier)
+            rows = scored.select(*kept, computed_once(F.col("action")).alias(name), "r_next")
+            kept = [*kept, name]
         return rows
 
     lookback = max(model.feature_params.lookback for model in models.values())
+    return rolling(complete(bars), CHRONOLOGICAL, with_actions, before=lookback, after=1).dropna(subset=list(models))
+
+
+def shadow_comparison(bars: DataFrame, production: ModelBundle, staging: ModelBundle) -> DataFrame:
+    """How often each pair of actions occurs on the bars that both models score."""
+    models = {"production_action": production, "staging_action": staging}
     pairs = (
-        rolling(complete(bars), CHRONOLOGICAL, with_both_actions, before=lookback, after=1)
-        .dropna(subset=list(models))
+        actions_side_by_side(bars, models)
         .groupBy(*models)
         .agg(F.count("*").alias("n_bars"), F.count_distinct("symbol").alias("n_symbols"))
     )

@@ -14,12 +14,12 @@ from barloom.operators.joins import broadcast_if_small
 from barloom.operators.ordered import numbered, rows_at
 from barloom.operators.slices import Ordering
 from barloom.operators.thresholds import SKETCH_ACCURACY, exact_thresholds
-from barloom.params import HOURLY, FeatureParams, LabelParams
+from barloom.params import HOURLY, FeatureParams, LabelParams, TrainingParams
 from barloom.session import together
 from barloom.sources.scratch import materialize
 
 POOLED = Ordering(("bar_interval",), ("bar_ts", "symbol", "bar_id"))
-TRAIN_SHARE = 0.8
+TRAIN_SHARE = 1 - TrainingParams.test_share
 
 
 def split_by_share(rows: DataFrame, share: float, flag: str, ordering: Ordering = POOLED) -> DataFrame:
@@ -64,15 +64,21 @@ class TrainingSet:
     label_params: LabelParams
 
     @classmethod
-    def from_bars(cls, bars: DataFrame, interval: str = HOURLY, params: FeatureParams = FeatureParams()) -> TrainingSet:
-        """Label with thresholds from all returns, warm-up and test rows included, and hold out the latest fifth."""
+    def from_bars(
+        cls,
+        bars: DataFrame,
+        interval: str = HOURLY,
+        params: FeatureParams = FeatureParams(),
+        training: TrainingParams = TrainingParams(),
+    ) -> TrainingSet:
+        """Label with thresholds from all returns, warm-up and test rows included, and hold out the latest rows."""
         features = feature_rows(at_interval(bars, interval), params)
         features = materialize(features.select(*ROW_COLUMNS, "r_next", "scorable"))
         dataset = features.where(is_labelled()).drop("scorable")
         found, rows = together(
             bars.sparkSession,
-            lambda: exact_thresholds(features).collect(),
-            lambda: split_by_share(dataset, TRAIN_SHARE, "is_train"),
+            lambda: exact_thresholds(features, training.quantiles).collect(),
+            lambda: split_by_share(dataset, 1 - training.test_share, "is_train"),
         )
         labels = LabelParams(found[0].t1, found[0].t2) if found else LabelParams()
         return cls(with_labels(rows, labels), interval, params, labels)

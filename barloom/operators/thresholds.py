@@ -7,15 +7,15 @@ from pyspark.sql import functions as F
 
 from barloom.operators.ordered import rows_at
 from barloom.operators.slices import Ordering
-from barloom.params import LabelParams
+from barloom.params import LabelParams, TrainingParams
 
-# The quantiles of the absolute next-bar return that become t1 and t2, and the fewest returns that are trusted.
-QUANTILES = {"t1": 0.40, "t2": 0.80}
+# The fewest returns that are trusted.
 MIN_RETURNS = 10
 SKETCH_ACCURACY = 10_000
+_NAMES = ("t1", "t2")
 
 
-def exact_thresholds(returns: DataFrame) -> DataFrame:
+def exact_thresholds(returns: DataFrame, quantiles: tuple[float, float] = TrainingParams.quantiles) -> DataFrame:
     """Per interval with any return: ``n_returns`` and the linearly interpolated quantiles ``t1`` and ``t2``.
 
     Spark's ``percentile`` would gather every distinct value in one task; this selects the four values it needs.
@@ -34,16 +34,16 @@ def exact_thresholds(returns: DataFrame) -> DataFrame:
     picked = rows_at(
         moves,
         Ordering(("bar_interval",), ("move", "bar_id")),
-        lambda size: [rank for quantile in QUANTILES.values() for rank in neighbours(size, quantile)],
+        lambda size: [rank for quantile in quantiles for rank in neighbours(size, quantile)],
     ).withColumnRenamed("group_size", "n_returns")
-    quantiles = [interpolated(quantile).alias(name) for name, quantile in QUANTILES.items()]
-    return _with_fallbacks(picked.groupBy("bar_interval", "n_returns").agg(*quantiles))
+    thresholds = [interpolated(quantile).alias(name) for name, quantile in zip(_NAMES, quantiles)]
+    return _with_fallbacks(picked.groupBy("bar_interval", "n_returns").agg(*thresholds))
 
 
-def sketched_thresholds(returns: DataFrame) -> DataFrame:
+def sketched_thresholds(returns: DataFrame, quantiles: tuple[float, float] = TrainingParams.quantiles) -> DataFrame:
     """As ``exact_thresholds``, in a single pass and within a rank error of about 1 in 10,000."""
-    sketch = F.percentile_approx(F.abs("r_next"), list(QUANTILES.values()), SKETCH_ACCURACY)
-    estimates = [sketch[position].alias(name) for position, name in enumerate(QUANTILES)]
+    sketch = F.percentile_approx(F.abs("r_next"), list(quantiles), SKETCH_ACCURACY)
+    estimates = [sketch[position].alias(name) for position, name in enumerate(_NAMES)]
     return _with_fallbacks(returns.groupBy("bar_interval").agg(F.count("r_next").alias("n_returns"), *estimates))
 
 

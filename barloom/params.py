@@ -21,6 +21,8 @@ FEATURES = (
     "bb_width",
     "volume",
 )
+# An input named like this, followed by a symbol, is 1 for that symbol's bars and otherwise 0.
+SYMBOL_FLAG = "sym_"
 
 # The classifier families, in the order that breaks ties between them.
 MODEL_NAMES = ("logreg", "rf", "et", "gb", "hgbt", "mlp", "svc")
@@ -65,6 +67,18 @@ class LabelParams:
             raise ValueError(f"Label thresholds must satisfy 0 < t1 < t2: {self}")
 
 
+@dataclass(frozen=True)
+class TrainingParams:
+    """The quantiles of the absolute next-bar return that become the label thresholds, and the share held out."""
+
+    quantiles: tuple[float, float] = (0.40, 0.80)
+    test_share: float = 0.2
+
+    def __post_init__(self) -> None:
+        if not (0 <= self.quantiles[0] <= self.quantiles[1] <= 1 and 0 <= self.test_share < 1):
+            raise ValueError(f"Quantiles must rise within [0, 1], and the test share must lie in [0, 1): {self}")
+
+
 @dataclass(frozen=True)
 class SignalParams:
     """Inclusive bounds on an index's weighted sentiment score."""

@@ -15,7 +15,7 @@ means AS (
            4 * stddev_pop(c) OVER (series ROWS window_bb - 1 PRECEDING)
                / nullif(avg(c) OVER (series ROWS window_bb - 1 PRECEDING), 0) AS bb_width
     FROM steps
-    WINDOW series AS (PARTITION BY symbol ORDER BY seq)
+    WINDOW series AS (PARTITION BY model_version, symbol ORDER BY seq)
 )
 SELECT bar_id, model_version, symbol, bar_ts, log_return, range_rel, body_rel, ma_s, ma_l,
        (ma_s - ma_l) / nullif(ma_l, 0) AS ma_cross, volatility,

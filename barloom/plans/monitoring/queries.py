@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from barloom.jobs import monitoring
-from barloom.operators import calibration, drift, evaluation, gate
+from barloom.operators import calibration, drift, evaluation, gate, releases
 from barloom.operators.datasets import labelled_dataset
 from barloom.plans.inputs import all_bars, hourly_bars, stored_model
 from barloom.sources.scratch import scratch_path
@@ -51,6 +51,12 @@ def weekly_gate_history(spark: SparkSession, data_dir: str) -> DataFrame:
     return gate.weekly_gate_history(hourly_bars(spark, data_dir), stored_model(spark, data_dir))
 
 
+def live_release_review(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every promotion and rollback against the model it replaced, on the bars of its live period."""
+    inputs = read_tables(spark, data_dir, "model_releases", "bars", "bar_feed")
+    return releases.review_releases(*inputs, stored_model(spark, data_dir))
+
+
 def prediction_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
     """The logged calls of outside models, with the action that the market then earned."""
     return evaluation.prediction_outcomes(*read_tables(spark, data_dir, "prediction_log", "bars"))

@@ -7,7 +7,7 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 
 from barloom.jobs import signals as jobs
-from barloom.operators import backtest, quotes, signals
+from barloom.operators import backtest, performance, quotes, signals
 from barloom.operators.scoring import as_calls, forecast_calls, predict_per_symbol, score_history
 from barloom.plans.inputs import all_bars, hourly_bars, index_lines, listed_lines, stored_model
 from barloom.sources.scratch import materialize, scratch_path
@@ -91,6 +91,13 @@ def backtest_threshold_sweep(spark: SparkSession, data_dir: str) -> DataFrame:
     return backtest.threshold_sweep(backtest.replay_signals(_aligned_model_calls(spark, data_dir)))
 
 
+def index_signal_performance(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How each index's constituents moved after its historical buy, sell and hold signals."""
+    lines, model = index_lines(spark, data_dir), stored_model(spark, data_dir)
+    bars = backtest.listed_bars(all_bars(spark, data_dir), lines)
+    return performance.signal_performance(performance.period_returns(as_calls(score_history(bars, model)), bars, lines))
+
+
 def forecast_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
     """The historical signals that scoring each newest bar, rather than the last labelled one, would have given."""
     model = stored_model(spark, data_dir)

@@ -4,15 +4,15 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from barloom.jobs import retraining, schedules, training
+from barloom.jobs import deployment, retraining, schedules, training
 from barloom.models.logistic import softmax_coefficients
 from barloom.models.walk_forward import walk_forward_calls
 from barloom.operators import backtest
 from barloom.operators.datasets import labelled_dataset
 from barloom.operators.splits import TrainingSet
-from barloom.plans.inputs import all_bars, hourly_bars, index_lines
+from barloom.plans.inputs import all_bars, hourly_bars, index_lines, stored_model
 from barloom.sources.scratch import scratch_path
-from barloom.sources.tables import read_tables
+from barloom.sources.tables import read_table, read_tables
 
 _ARRIVING_TABLES = ("holdings_pages", "fallback_weights", "provider_frames")
 
@@ -38,7 +38,7 @@ def train_gradient_boosting(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def train_histogram_boosting(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Held-out predictions of boosted trees of up to 32 leaves on 255 bins."""
+    """Held-out predictions of boosted trees of up to 31 leaves on 255 bins."""
     return _held_out_predictions(spark, data_dir, "hgbt")
 
 
@@ -74,6 +74,19 @@ def fit_softmax_coefficients(spark: SparkSession, data_dir: str) -> DataFrame:
     return softmax_coefficients(TrainingSet.from_bars(all_bars(spark, data_dir)).train)
 
 
+def publish_fitted_bundle(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The held-out rows scored from a written linear bundle alone, into which the fitted coefficients were turned."""
+    bars, bundles = read_tables(spark, data_dir, "bars", "model_bundles")
+    return deployment.publish_linear_bundle(TrainingSet.from_bars(bars), bundles, scratch_path(spark, "bundle"))
+
+
+def deploy_trained_champion(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The logged input vectors answered by a newly trained and promoted champion, of whichever family."""
+    data, requests = TrainingSet.from_bars(all_bars(spark, data_dir)), read_table(spark, data_dir, "vector_requests")
+    names = stored_model(spark, data_dir).classifier.feature_columns
+    return deployment.deploy_champion(data, requests, names, scratch_path(spark, "deployment"))
+
+
 def walk_forward_signal(spark: SparkSession, data_dir: str) -> DataFrame:
     """Historical index signals out of sample, from a logistic regression that is refitted every week."""
     bars = hourly_bars(spark, data_dir)
@@ -88,7 +101,7 @@ def gated_retrain(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def scheduled_retrain_history(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Champion, gate result and promotion of the hourly, daily and weekly runs that take in all arrivals."""
+    """Champion, gate result and promotion of every hourly, daily and weekly run that an arrival made due."""
     return schedules.run_due(*read_tables(spark, data_dir, *_ARRIVING_TABLES), scratch_path(spark, "retraining"))
 
 

@@ -48,12 +48,6 @@ def materialize(rows: DataFrame, reader: SparkSession | None = None) -> DataFram
     return (reader or rows.sparkSession).read.schema(rows.schema).parquet(path)
 
 
-def enable_checkpoints(spark: SparkSession) -> None:
-    """Let MLlib cut its own lineage in the shared folder, unless the context has been given one already."""
-    if spark.sparkContext.getCheckpointDir() is None:
-        spark.sparkContext.setCheckpointDir(f"{_application_root(spark)}/checkpoints")
-
-
 def pinned(summary: DataFrame) -> DataFrame:
     """Evaluate a frame once and embed it in later plans. Only for frames whose size is bounded by construction."""
     return summary.sparkSession.createDataFrame(summary.toArrow(), summary.schema)

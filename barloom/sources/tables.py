@@ -19,6 +19,13 @@ BAR_FIELDS = "symbol string, bar_interval string, bar_ts timestamp_ntz, " + ", "
 )
 # A bar that may have been stored or delivered.
 VERSION_FIELDS = f"{BAR_FIELDS}, bar_id bigint, sent_at timestamp_ntz, delivery_id bigint"
+LINEAR_MODEL_FIELDS = (
+    "feature_columns array<string>, classes array<string>, "
+    "intercepts array<double>, coefficients array<array<double>>, "
+    "feature_params struct<window_small_ma: int, window_large_ma: int, window_volatility: int, "
+    "window_rsi: int, window_atr: int, window_bb: int, rsi_eps: double>, "
+    "label_params struct<threshold_t1: double, threshold_t2: double>"
+)
 _REQUEST_FIELDS = "request_id bigint, received_at timestamp_ntz"
 
 SCHEMAS = {
@@ -39,13 +46,8 @@ SCHEMAS = {
         "prediction_id bigint, logged_at timestamp_ntz, model_name string, symbol string, bar_ts timestamp_ntz, "
         "predicted_action string, confidence double"
     ),
-    "model_bundles": (
-        "model_version bigint, stage string, feature_columns array<string>, classes array<string>, "
-        "intercepts array<double>, coefficients array<array<double>>, "
-        "feature_params struct<window_small_ma: int, window_large_ma: int, window_volatility: int, "
-        "window_rsi: int, window_atr: int, window_bb: int, rsi_eps: double>, "
-        "label_params struct<threshold_t1: double, threshold_t2: double>"
-    ),
+    "model_bundles": f"model_version bigint, stage string, {LINEAR_MODEL_FIELDS}",
+    "model_releases": f"release_id bigint, released_at timestamp_ntz, model_version bigint, {LINEAR_MODEL_FIELDS}",
 }
 # Tables whose rows are whole documents: few bytes on disk, much work to parse. They are spread over the cluster
 # when they are too small to have a Parquet row group for every task slot.

@@ -41,6 +41,7 @@ def test_from_downloads_to_a_signal_with_an_own_model(run, out, tmp_path):
     run("gate", "--drift-threshold", "11", "--f1-threshold", "0.01")
     assert json_report(f"{out}/gate")[0]["passed"]
     assert "version 1" in run("promote")
+    assert "|ok " in run("answer", "vectors", *own[2:])
 
     (tmp_path / "5.csv").write_text("symbol,weight\nnobody,1\n")
     run("signal", *own, "--weights", str(tmp_path / "5.csv"), "--buy", "0")

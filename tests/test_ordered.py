@@ -117,7 +117,9 @@ def test_lookup_splits_a_hot_key_when_the_summary_cannot_be_broadcast(spark, row
         assert "skew=true" in executed_plan(lookup(rows, rows.groupBy("key").count(), "key"))
 
 
-def test_salted_join_equals_the_plain_join(rows):
+@pytest.mark.parametrize("rows_per_salt", [100, 10**6])
+def test_salted_join_equals_the_plain_join(rows, monkeypatch, rows_per_salt):
+    monkeypatch.setattr("barloom.operators.joins.ROWS_PER_SALT", rows_per_salt)
     few = rows.where("id < 20").selectExpr("key", "id AS other")
     assert_same_rows(salted_join(rows, few, "key"), rows.join(few, "key"))
 

@@ -1,6 +1,7 @@
 """Scoring, index signals, their reports and their history."""
 
 import json
+import math
 from datetime import timedelta
 from pathlib import Path
 
@@ -11,7 +12,8 @@ from barloom.functions.times import instant
 from barloom.jobs import signals as jobs
 from barloom.models.bundle import ModelBundle
 from barloom.models.linear import LinearClassifier, staged_bundle
-from barloom.operators import quotes, scoring, serving, signals
+from barloom.operators import backtest, quotes, scoring, serving, signals
+from barloom.operators.datasets import scoring_rows
 from barloom.operators.weights import load_weights
 from barloom.params import SignalParams
 from barloom.sources.reports import from_records
@@ -81,6 +83,27 @@ def test_vectors_are_scored_by_the_models_own_classes_and_never_overflow(spark):
     assert shown.collect() == [(0, "x", "sell", 1.0, 3), (1, None, "buy", 0.5, 3), *[(-1, None, None, None, None)] * 6]
 
 
+def test_the_plan_for_vectors_does_not_grow_with_the_inputs(spark):
+    def plan_size(width):
+        linear = LinearClassifier([f"sym_{at}" for at in range(width)], ["buy", "sell"], [0, 0], [[0] * width, [1] * width])
+        requests = table(spark, "vector_requests", [{"request_id": 1, "features_list": [[1 / width] * width]}])
+        answers = serving.answer_vector_requests(requests, ModelBundle(linear))
+        assert answers.first().p_sell == pytest.approx(1 / (1 + math.exp(-1)))
+        return answers._jdf.queryExecution().analyzed().toJSON().count('"class"')
+
+    assert plan_size(3000) == plan_size(3)
+
+
+def test_inputs_are_aligned_in_training_order_with_flags(spark):
+    linear = LinearClassifier(["sym_B", "volume", "sym_A"], ["hold"], [0], [[0, 0, 0]])
+    aligned = linear.aligned_inputs(scoring_rows(bars_table(spark, series(RISING, "A"), series(RISING, "UNSEEN"))))
+    assert [row[2:] for row in sorted(aligned.collect())] == [
+        (bar_id, name, value)
+        for bar_id, values in ((24, (0, 1000, 1)), (49, (0, 1000, 0)))
+        for name, value in zip(linear.feature_columns, values)
+    ]
+
+
 def test_a_missing_production_model_is_a_clear_error(spark):
     with pytest.raises(LookupError, match="no Production model"):
         staged_bundle(table(spark, "model_bundles", []))
@@ -126,6 +149,16 @@ def test_the_backtest_equals_scoring_each_prefix(spark, out):
     assert len(json_report(f"{out}/backtest_series")) == len(details) == len(history)
 
 
+def test_a_symbol_that_leads_many_indices_is_spread_over_tasks(spark, monkeypatch):
+    monkeypatch.setattr("barloom.operators.joins.ROWS_PER_SALT", 500)
+    lines = load_weights(weights_table(spark, {index: [("HOT", 1.0), (f"S{index}", 1.0)] for index in range(100)}))
+    probes = backtest.tick_probes(bars_table(spark, series([1.0] * 300, "HOT") * 2), lines)
+    per_task = [row[1] for row in probes.groupBy(F.input_file_name()).count().collect()]
+    # The lead's own probe is shared by all its indices, in two parts.
+    assert sum(per_task) == 300 * 102 and max(per_task) < sum(per_task) / 2
+    assert probes.select("symbol", "signal_ts", F.inline("holders")).distinct().count() == 300 * 200
+
+
 def test_reports_are_overwritten_split_into_parts_and_read_back(spark, out, monkeypatch):
     monkeypatch.setattr(jobs, "ENTRIES_PER_PART", 2)
     bars = bars_table(spark, series(RISING, "UP"), series(FALLING, "DOWN"))
