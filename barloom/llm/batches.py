@@ -41,6 +41,11 @@ def chunks(sizes: np.ndarray) -> list[slice]:
     return [slice(first, end) for first, end in pairwise([*firsts, len(sizes)])]
 
 
+def chunked(batches: Iterable[pa.RecordBatch], column: str) -> Iterator[pa.RecordBatch]:
+    """Batches cut into ``chunks`` by the bytes of a non-null column."""
+    return (batch[rows] for batch in batches for rows in chunks(pc.binary_length(batch[column]).to_numpy()))
+
+
 def offsets_of(lengths: np.ndarray) -> np.ndarray:
     """Where each of consecutive pieces starts, and at last where all end."""
     return np.concatenate([[0], np.cumsum(lengths, dtype=np.int64)])

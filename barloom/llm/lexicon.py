@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import re
 import string
+from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -11,7 +12,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from barloom.llm.batches import split_words, text_udf
+from barloom.llm.batches import chunked, split_words
 from barloom.llm.labelled import fold
 from barloom.operators.ordered import newest
 from barloom.operators.slices import Ordering
@@ -64,36 +65,42 @@ def learn_lexicons(sample: DataFrame, folds: int, max_terms: int) -> list[dict[s
     lexicon that has not seen it shows a model how far the terms can be trusted on new text.
     """
 
-    def tallies(label: int) -> Column:
-        counts = [F.count_if((F.col("label") == label) & (F.col("fold") != unseen)) for unseen in range(folds + 1)]
-        return F.array(*counts).alias("toxic" if label else "clean")
+    def tallies(label: int, amount: str) -> Column:
+        seen = [f"sum(if(label = {label} AND fold != {unseen}, {amount}, 0))" for unseen in range(folds + 1)]
+        return F.array(*[F.zeroifnull(F.expr(total)) for total in seen])
 
     documents = sample.select("text", "label", fold(folds).alias("fold"))
-    totals = documents.agg(tallies(1), tallies(0)).first()
+    totals = documents.agg(tallies(1, "1"), tallies(0, "1")).first()
     shares = F.lit([(toxic + 1) / (toxic + clean + 2) for toxic, clean in zip(*totals)])
-    occurrences = documents.select("label", "fold", F.explode(text_udf(_terms, "array<string>")("text")).alias("term"))
-    counted = occurrences.groupBy("term").agg(tallies(1), tallies(0)).where(F.col("toxic")[folds] > 1)
-    per_lexicon = counted.select("term", F.posexplode(F.arrays_zip("toxic", "clean")).alias("lexicon", "counts"))
+    counted = (
+        documents.mapInArrow(_count_terms, "term string, fold int, label double, uses bigint, texts bigint")
+        .groupBy("term")
+        .agg(tallies(1, "uses").alias("toxic"), tallies(0, "uses").alias("clean"), tallies(1, "texts").alias("texts"))
+    )
+    counts = F.posexplode(F.arrays_zip("toxic", "clean", "texts")).alias("lexicon", "counts")
+    per_lexicon = counted.select("term", counts).where("counts.texts > 1")
 
     toxic, clean, expected = F.col("counts.toxic"), F.col("counts.clean"), shares[F.col("lexicon")]
     observed = F.try_divide(toxic, toxic + clean)
     against = F.coalesce(clean * F.log((1 - observed) / (1 - expected)), F.lit(0.0))
     weighed = per_lexicon.withColumn("evidence", toxic * F.log(observed / expected) + against)
-    telling = weighed.where((toxic > 1) & (observed >= (1 + expected) / 2) & (F.col("evidence") >= LIKELY))
+    telling = weighed.where((observed >= (1 + expected) / 2) & (F.col("evidence") >= LIKELY))
     strongest = newest(telling, Ordering(("lexicon",), ("evidence", "term")), max_terms).collect()
     return [{row.term: row.evidence for row in strongest if row.lexicon == number} for number in range(folds + 1)]
 
 
-def _terms(texts: pa.Array) -> pa.Array:
-    """The distinct plain words and stems of each text."""
-    vocabulary, indices, offsets = split_words(texts)
-    plain, _ = plain_words(vocabulary)
-    terms = pa.concat_arrays([plain, stems(plain)]).dictionary_encode()
-    owners = np.repeat(np.arange(len(texts)), np.diff(offsets))
-    pairs = np.sort((owners << 32 | terms.indices.to_numpy().reshape(2, len(plain))[:, indices]).ravel())
-    pairs = pairs[np.diff(pairs, prepend=-1) > 0]
-    firsts = np.searchsorted(pairs >> 32, np.arange(len(texts) + 1)).astype(np.int32)
-    return pa.ListArray.from_arrays(firsts, terms.dictionary.take(pairs & 0xFFFFFFFF))
+def _count_terms(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Each term's uses and texts by fold and label. A text uses a word once, and a stem once per word that has it."""
+    for chunk in chunked(batches, "text"):
+        vocabulary, indices, offsets = split_words(chunk["text"])
+        plain = plain_words(vocabulary)[0].dictionary_encode()
+        words = pa.table({"text": np.repeat(np.arange(len(chunk)), np.diff(offsets)), "word": plain.indices.take(indices)})
+        texts, words = words.group_by(["text", "word"], use_threads=False).aggregate([]).columns
+        marks = {"fold": chunk["fold"].take(texts), "label": chunk["label"].take(texts), "text": texts}
+        for terms in (plain.dictionary, stems(plain.dictionary)):
+            grouped = pa.table({"term": terms.take(words), **marks}).group_by(["term", "fold", "label"], use_threads=False)
+            counts = grouped.aggregate([("text", "count"), ("text", "count_distinct")])
+            yield from counts.rename_columns({"text_count": "uses", "text_count_distinct": "texts"}).to_batches()
 
 
 def _restored(word: str) -> str:

@@ -11,11 +11,10 @@ from collections import defaultdict
 from collections.abc import Iterator
 
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from barloom.llm.batches import chunks, text_udf, whole_text
+from barloom.llm.batches import chunked, text_udf, whole_text
 from barloom.llm.dom import parse_page
 from barloom.llm.page_layout import declared_furniture, node_paths, text_id
 from barloom.operators.joins import lookup
@@ -115,7 +114,7 @@ def extract_main_text(pages: DataFrame, tree: DataFrame | None = None, threshold
 def _count_features(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Per node, its styles and blocks, each with its pages and its characters in all and outside links."""
     names = [declaration.split()[0] for declaration in _COUNT_FIELDS.split(", ")]
-    for chunk in (batch[rows] for batch in batches for rows in chunks(pc.binary_length(batch["html"]).to_numpy())):
+    for chunk in chunked(batches, "html"):
         totals = defaultdict(lambda: (0, 0, 0))
         for host, html in zip(chunk["host"].to_pylist(), chunk["html"].to_pylist()):
             for feature, (chars, plain) in _page_features(html).items():

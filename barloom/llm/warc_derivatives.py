@@ -7,13 +7,12 @@ import re
 from collections.abc import Iterator
 
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from barloom.llm.batches import chunks
+from barloom.llm.batches import chunked
 from barloom.llm.dom import parse_page
 from barloom.llm.messages import by_name, content_length, decoded_text, digest_matches, split_message
 from barloom.llm.warc import labelled_digest, record_id, warc_record
@@ -47,10 +46,8 @@ def build_derivatives(records: DataFrame) -> DataFrame:
     schema = to_arrow_schema(StructType.fromDDL(fields))
 
     def describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for rows in chunks(pc.binary_length(batch["record"]).to_numpy()):
-                described = filter(None, map(_describe, batch["record"][rows].to_pylist()))
-                yield pa.RecordBatch.from_pylist(list(described), schema)
+        for chunk in chunked(batches, "record"):
+            yield pa.RecordBatch.from_pylist(list(filter(None, map(_describe, chunk["record"].to_pylist()))), schema)
 
     responses = records.select(F.coalesce("record", F.lit(b"")).alias("record")).mapInArrow(describe, fields)
     metadata = F.to_json(F.struct(*StructType.fromDDL(METADATA_FIELDS).names))
