@@ -6,6 +6,7 @@ dictionary stops mattering, so whole-text sizes would say more about length than
 
 from __future__ import annotations
 
+from collections import Counter
 from dataclasses import dataclass
 
 import pyarrow as pa
@@ -60,7 +61,9 @@ def fit_quality(
     same score: about the share of good labels, or 0.5 without any.
     """
     sample = labelled_sample(documents, labels, max_rows)
-    bad, good = (_windows(sample.where((fold(2) == 0) & (F.col("label") == label)), max_windows) for label in (0, 1))
+    bad, good = _without_boilerplate(
+        [_windows(sample.where((fold(2) == 0) & (F.col("label") == label)), max_windows) for label in (0, 1)]
+    )
     # From equally many windows, so that neither dictionary wins by having seen more.
     count = min(len(good), len(bad))
     good, bad = (_dictionary(windows[:count], dictionary_bytes) for windows in (good, bad))
@@ -98,6 +101,16 @@ def _windows(sample: DataFrame, count: int) -> list[bytes]:
     return windows.orderBy("start", "draw").limit(count).toArrow()["window"].to_pylist()
 
 
+def _without_boilerplate(samples: list[list[bytes]]) -> list[list[bytes]]:
+    """Drop the lines that several windows share. In just one dictionary, they would sway every text that has them."""
+    seen = Counter(line for windows in samples for window in windows for line in set(window.split(b"\n")))
+
+    def own_lines(window: bytes) -> bytes:
+        return b"\n".join(line for line in window.split(b"\n") if seen[line] == 1)
+
+    return [list(filter(None, map(own_lines, windows))) for windows in samples]
+
+
 def _dictionary(windows: list[bytes], size: int) -> bytes:
     content = b"".join(windows)
     if len(content) < _LEAST_TRAINING_RATIO * size:
