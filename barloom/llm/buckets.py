@@ -20,6 +20,7 @@ from barloom.sources.scratch import materialize
 
 # Keeps a bound that is a whole number in exact arithmetic from being rounded to the wrong side.
 _SLACK = 1e-6
+_TILE_NUMBERS = ("block", "partner", "set_id", "component", "n_shingles", "rarer")
 
 
 def shared_buckets(members: DataFrame) -> DataFrame:
@@ -87,9 +88,9 @@ def stray_pairs(unsettled: DataFrame, sets: DataFrame, threshold: float, block_r
     last_partner = stray_blocks + F.when(is_stray, core_blocks).otherwise(0) - 1
     tile = F.concat_ws(":", "bucket", F.least("block", "partner"), F.greatest("block", "partner"))
     tiled = (
-        unsettled.join(sets.select("set_id", "n_shingles", "sketch"), "set_id")
+        unsettled.join(sets.select("set_id", "n_shingles", "sketch", "parity"), "set_id")
         .withColumns({"block": block, "partner": F.explode(F.sequence(F.lit(0), last_partner))})
-        .select(tile.alias("tile"), "block", "partner", "set_id", "component", "n_shingles", "rarer", "sketch")
+        .select(tile.alias("tile"), *_TILE_NUMBERS, "sketch", "parity")
     )
     max_distance = max_sketch_distance(threshold)
 
@@ -104,13 +105,19 @@ def stray_pairs(unsettled: DataFrame, sets: DataFrame, threshold: float, block_r
 
 
 def _close_pairs(tile: pa.RecordBatch, threshold: float, max_distance: int) -> np.ndarray:
-    block, partner, ids, component, size, rarer = (tile[name].to_numpy() for name in tile.column_names[1:-1])
+    block, partner, ids, component, size, rarer = (tile[name].to_numpy() for name in _TILE_NUMBERS)
     within_block = (block == partner)[:, None] & (ids[:, None] < ids)
-    left, right = np.nonzero((within_block | (block[:, None] < block)) & (component[:, None] != component))
+    pairs = np.array(np.nonzero((within_block | (block[:, None] < block)) & (component[:, None] != component)))
+
+    def differing_bits(name: str) -> np.ndarray:
+        left, right = as_matrix(tile[name]).view(np.uint64)[pairs]
+        return np.bitwise_count(left ^ right).sum(axis=1, dtype=np.int64)
+
+    def suffices(shared: np.ndarray) -> np.ndarray:
+        return shared + _SLACK >= threshold * (size[pairs].sum(axis=0) - shared)
+
     # In the first bucket that two sets have in common, none of their rarer shingles is shared.
-    most_shared = np.minimum((size - rarer)[left], (size - rarer)[right])
-    possible = most_shared + _SLACK >= threshold * (size[left] + size[right] - most_shared)
-    left, right = left[possible], right[possible]
-    sketches = as_matrix(tile["sketch"]).view(np.uint64)
-    close = np.bitwise_count(sketches[left] ^ sketches[right]).sum(axis=1) <= max_distance
-    return np.stack([ids[left[close]], ids[right[close]]])
+    pairs = pairs[:, suffices((size - rarer)[pairs].min(axis=0))]
+    pairs = pairs[:, differing_bits("sketch") <= max_distance]
+    pairs = pairs[:, suffices((size[pairs].sum(axis=0) - differing_bits("parity")) / 2)]
+    return ids[pairs]

@@ -3,11 +3,15 @@
 An odd sketch flips one bit of a bitmap per MinHash sample. Samples that two documents share cancel in the XOR of
 their bitmaps, so its population count reflects only the few that differ. That makes 128 bytes nearly as precise on
 similar documents as the 1,024 bytes of the samples themselves.
+
+The same fold over all shingles, the *parity*, gives a certain bound: two sets differ in at least as many shingles as
+their parities do in bits. It settles the pairs just below the threshold that the samples must let through.
 """
 
 from __future__ import annotations
 
 import math
+from collections.abc import Sequence
 from itertools import pairwise
 
 import numpy as np
@@ -21,6 +25,7 @@ from barloom.llm.batches import as_lists, offsets_of, ranges, split_words, text_
 
 SAMPLES = 256
 SKETCH_BITS = 1024
+PARITY_BITS = 2048
 # Of pairs exactly at the threshold, banding may miss this share; more similar pairs are missed far less often.
 BANDING_MISS_RATE = 1e-5
 # The sketches of a pair may differ by this many deviations more than is usual at the threshold.
@@ -35,7 +40,7 @@ def band_rows(threshold: float) -> int:
 
 
 def signature(text: Column | str, shingle_words: int, rows_per_band: int) -> Column:
-    """``n_shingles``, a 128-bit ``digest`` of the set, its odd ``sketch``, and one bucket per band in ``bands``."""
+    """``n_shingles``, a 128-bit ``digest`` of the set, its ``sketch`` and ``parity``, and its buckets in ``bands``."""
 
     def sign(texts: pa.Array) -> pa.Array:
         sets = shingle_sets(texts, shingle_words)
@@ -44,12 +49,13 @@ def signature(text: Column | str, shingle_words: int, rows_per_band: int) -> Col
         fields = {
             "n_shingles": pa.array([len(members) for members in sets], pa.int64()),
             "digest": pa.array([xxhash.xxh3_128_digest(members) for members in sets], pa.binary()),
-            "sketch": as_lists(_odd_sketches(samples)),
+            "sketch": as_lists(_odd_sketches(samples, SKETCH_BITS)),
+            "parity": as_lists(_odd_sketches(sets, PARITY_BITS)),
             "bands": as_lists(banded.sum(axis=2).view(np.int64)),
         }
         return pa.StructArray.from_arrays(list(fields.values()), list(fields))
 
-    fields = "n_shingles bigint, digest binary, sketch array<bigint>, bands array<bigint>"
+    fields = "n_shingles bigint, digest binary, sketch array<bigint>, parity array<bigint>, bands array<bigint>"
     return text_udf(sign, fields)(whole_text(text))
 
 
@@ -136,10 +142,11 @@ def _min_hashes(sets: list[np.ndarray], count: int) -> np.ndarray:
     return _scrambled(least | numbers << np.uint64(32))
 
 
-def _odd_sketches(samples: np.ndarray) -> np.ndarray:
-    bits = (samples % SKETCH_BITS).astype(np.int64) + np.arange(len(samples))[:, None] * SKETCH_BITS
-    parities = np.bincount(bits.ravel(), minlength=len(samples) * SKETCH_BITS) & 1
-    return np.packbits(parities.astype(np.uint8)).view(np.int64).reshape(len(samples), -1)
+def _odd_sketches(sets: Sequence[np.ndarray], n_bits: int) -> np.ndarray:
+    owners = np.repeat(np.arange(len(sets)), [len(members) for members in sets])
+    bits = (_scrambled(np.concatenate(sets)) % n_bits).astype(np.int64) + owners * n_bits
+    parities = np.bincount(bits, minlength=len(sets) * n_bits) & 1
+    return np.packbits(parities.astype(np.uint8)).view(np.int64).reshape(len(sets), -1)
 
 
 def _scrambled(values: np.ndarray) -> np.ndarray:

@@ -35,7 +35,7 @@ def near_duplicates(
     texts = documents.select(F.col("doc_id").cast("long"), "text").where("doc_id IS NOT NULL")
     signed = texts.select("doc_id", signature("text", shingle_words, band_rows(threshold)).alias("signature"))
     signed = materialize(signed.select("doc_id", "signature.*"))
-    summaries = [F.first(name).alias(name) for name in ("n_shingles", "sketch", "bands")]
+    summaries = [F.first(name).alias(name) for name in ("n_shingles", "sketch", "parity", "bands")]
     sets = signed.where("n_shingles > 0").groupBy("digest").agg(F.min("doc_id").alias("set_id"), *summaries)
     sets = materialize(sets)
 
