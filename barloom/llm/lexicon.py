@@ -48,7 +48,7 @@ def plain_words(words: pa.Array) -> tuple[pa.Array, np.ndarray]:
     spellings = [word.replace("'", "").replace("’", "") for word in trimmed.filter(irregular).to_pylist()]
     restored = [_restored(word) for word in spellings]
     disguised = np.zeros(len(words), bool)
-    disguised[irregular.to_numpy(zero_copy_only=False)] = [now not in ("", was) for was, now in zip(spellings, restored)]
+    disguised[np.asarray(irregular)] = [now not in ("", was) for was, now in zip(spellings, restored)]
     return pc.replace_with_mask(trimmed, irregular, pa.array(restored, trimmed.type)), disguised
 
 
@@ -94,11 +94,13 @@ def _count_terms(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for chunk in chunked(batches, "text"):
         vocabulary, indices, offsets = split_words(chunk["text"])
         plain = plain_words(vocabulary)[0].dictionary_encode()
-        words = pa.table({"text": np.repeat(np.arange(len(chunk)), np.diff(offsets)), "word": plain.indices.take(indices)})
+        owners = np.repeat(np.arange(len(chunk)), np.diff(offsets))
+        words = pa.table({"text": owners, "word": plain.indices.take(indices)})
         texts, words = words.group_by(["text", "word"], use_threads=False).aggregate([]).columns
         marks = {"fold": chunk["fold"].take(texts), "label": chunk["label"].take(texts), "text": texts}
         for terms in (plain.dictionary, stems(plain.dictionary)):
-            grouped = pa.table({"term": terms.take(words), **marks}).group_by(["term", "fold", "label"], use_threads=False)
+            uses = pa.table({"term": terms.take(words), **marks})
+            grouped = uses.group_by(["term", "fold", "label"], use_threads=False)
             counts = grouped.aggregate([("text", "count"), ("text", "count_distinct")])
             yield from counts.rename_columns({"text_count": "uses", "text_count_distinct": "texts"}).to_batches()
 

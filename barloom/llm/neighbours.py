@@ -143,7 +143,8 @@ class _Shelf:
     def answer(self, visits: pa.RecordBatch, k: int) -> pa.RecordBatch:
         """For each visit, the ``k`` nearest entries of the buckets it probes."""
         found = {"query_id": [], "vec_id": [], "distance": []}
-        for query_id, query, probes in zip(visits["vec_id"].to_numpy(), as_matrix(visits["embedding"]), visits["probes"]):
+        queries = as_matrix(visits["embedding"])
+        for query_id, query, probes in zip(visits["vec_id"].to_numpy(), queries, visits["probes"]):
             places = self._places(probes.values.to_numpy()) if probes.is_valid else np.arange(len(self._ids))
             places = places[self._ids[places] != query_id]
             gaps = self._vectors[places] - query
@@ -158,7 +159,9 @@ class _Shelf:
         return ranges(firsts, buckets.searchsorted(probes, "right") - firsts)
 
 
-def _fit_tables(queries: DataFrame, rows: DataFrame, n_rows: int, k: int, settings: SearchSettings) -> HashTables | None:
+def _fit_tables(
+    queries: DataFrame, rows: DataFrame, n_rows: int, k: int, settings: SearchSettings
+) -> HashTables | None:
     """Tune the tables on the true neighbours of sample queries; None if there are no neighbours to find."""
     spark = rows.sparkSession
     sample, background = (

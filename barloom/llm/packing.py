@@ -56,7 +56,8 @@ def pack_documents(
         ordered = group.sort_by([(name, "ascending") for name in ("doc_id", "copy", "text")])
         pieces = _pieces(ordered, encoder.value, capacity, end_id)
         bins, offsets = first_fit_decreasing(pieces["length"].to_numpy(), capacity)
-        return pieces.append_column("sequence_id", [bins * n_groups + key[0].as_py()]).append_column("offset", [offsets])
+        sequence_ids = bins * n_groups + key[0].as_py()
+        return pieces.append_column("sequence_id", [sequence_ids]).append_column("offset", [offsets])
 
     dealt = texts.withColumn("group", F.pmod(F.xxhash64(F.lit(seed), "doc_id", "copy", "text"), F.lit(n_groups)))
     return dealt.groupBy("group").applyInArrow(pack, _PIECE_FIELDS)

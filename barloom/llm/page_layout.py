@@ -87,7 +87,8 @@ def _is_marked(element: Element) -> bool:
     if element.tag in FURNITURE_TAGS or not attributes:
         return element.tag in FURNITURE_TAGS
     is_hidden = "hidden" in attributes or _INVISIBLE.search(attributes.get("style", "")) is not None
-    return is_hidden or attributes.get("role") in FURNITURE_ROLES or not FURNITURE_WORDS.isdisjoint(_name_words(element))
+    is_named = not FURNITURE_WORDS.isdisjoint(_name_words(element))
+    return is_hidden or is_named or attributes.get("role") in FURNITURE_ROLES
 
 
 def _name_words(element: Element) -> list[str]:

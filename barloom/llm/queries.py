@@ -70,7 +70,8 @@ def production_mix(documents: DataFrame) -> DataFrame:
 def packing_manifest(documents: DataFrame, *extra_columns: str) -> DataFrame:
     """Pack any documents with the production tokenizer, giving each piece's ids as a checksum."""
     pieces = pack_documents(documents, tokenizer_file()).withColumn("ids_crc32", F.crc32("token_ids"))
-    return pieces.select("doc_id", "start", "length", "ids_crc32", "doc_tokens", "sequence_id", "offset", *extra_columns)
+    listed = ("doc_id", "start", "length", "ids_crc32", "doc_tokens", "sequence_id", "offset")
+    return pieces.select(*listed, *extra_columns)
 
 
 def toxicity_model(spark: SparkSession, data_dir: str) -> ToxicityModel:

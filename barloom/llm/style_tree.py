@@ -140,6 +140,7 @@ def _main_texts(htmls: pa.Array, templates: pa.Array) -> pa.Array:
     texts = []
     for html, template in zip(htmls.to_pylist(), templates.to_pylist()):
         page, template = parse_page(html), set(template or ())
-        removed = [out or not template.isdisjoint(path) for out, path in zip(declared_furniture(page), node_paths(page))]
+        judged = zip(declared_furniture(page), node_paths(page))
+        removed = [is_furniture or not template.isdisjoint(path) for is_furniture, path in judged]
         texts.append("\n".join(block.text for block in page.blocks if not removed[block.element]))
     return pa.array(texts, pa.string())

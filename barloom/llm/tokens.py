@@ -36,7 +36,7 @@ def tokenizer_file(folder: str | None = None, name: str = DEFAULT_TOKENIZER) ->
 
 
 class Encoder:
-    """Encodes whole texts without adding special tokens. It can be broadcast, so only the application needs the file."""
+    """Encodes whole texts without adding special tokens. Once broadcast, it needs no file on the executors."""
 
     def __init__(self, path: str) -> None:
         self._tokenizer = Tokenizer.from_file(path)

@@ -62,7 +62,8 @@ def fit_toxicity(
     vectors = {"features": array_to_vector(F.col("features"))}
     # Boosting is many short jobs, which on a bounded sample of narrow rows are quickest with one task each.
     boosting = GBTClassifier(maxIter=n_trees, maxDepth=3, stepSize=0.2, maxBins=128, minInstancesPerNode=5, seed=0)
-    trees = boosting.setCheckpointInterval(-1).fit(growing.coalesce(1).sortWithinPartitions("draw").withColumns(vectors))
+    examples = growing.coalesce(1).sortWithinPartitions("draw").withColumns(vectors)
+    trees = boosting.setCheckpointInterval(-1).fit(examples)
     held_back = _with_raw_score(described.where(fold(FOLDS) == 0).withColumns(vectors), trees)
     return ToxicityModel(lexicon, trees, fit_calibration(held_back))
 

@@ -110,7 +110,8 @@ def _describe(record: bytes) -> dict | None:
     status_line, http_headers, payload = split_message(block)
     if not (status := _STATUS_LINE.match(status_line)):
         return facts | {"problem": "not an HTTP response"}
-    checks = digest_matches(facts["source_block_digest"], block), digest_matches(facts["source_payload_digest"], payload)
+    digested = {"warc-block-digest": block, "warc-payload-digest": payload}
+    checks = tuple(digest_matches(named.get(header), content) for header, content in digested.items())
     facts |= {
         "digests_match": None if checks == (None, None) else False not in checks,
         "payload_length": len(payload),

@@ -39,7 +39,7 @@ def scores(spark, model, texts):
     return np.array(column(model.score(documents(spark, texts)), "score", "doc_id"))
 
 
-@pytest.fixture(scope="module", params=[(fit_quality, junk, 0), (fit_toxicity, abusive, 1)], ids=["quality", "toxicity"])
+@pytest.fixture(scope="module", params=[(fit_quality, junk, 0), (fit_toxicity, abusive, 1)], ids=["quality", "toxic"])
 def task(request):
     return request.param
 
@@ -92,12 +92,13 @@ def test_the_sample_is_bounded_and_counts_copies_once(spark):
 
 def test_toxicity_features_by_hand():
     texts = ["YOU are an 1d!ot! why? stuuupid", "moron", "you", "", "moron " + "a " * 100 + "Grozkel, you"]
-    rude, alone, polite, empty, sparse = (dict(zip(FEATURES, row)) for row in feature_matrix(pa.array(texts), {"grozk-": 20}))
+    matrix = feature_matrix(pa.array(texts), {"grozk-": 20})
+    rude, alone, polite, empty, sparse = (dict(zip(FEATURES, row)) for row in matrix)
     counted = {kind: rude[f"{kind}_count"] for kind in ("insult", "aimed", "capitals", "exclaimed", "questioned")}
     assert counted == {"insult": 2, "aimed": 1, "capitals": 1, "exclaimed": 1, "questioned": 1}
     assert (rude["disguised_abuse_rate"], rude["outburst"]) == (2 / 6, 2)
     assert (alone["aimed_count"], polite["second_person_rate"], set(empty.values())) == (0, 1, {0})
-    assert (sparse["sure_stem_count"], sparse["abusive_count"], sparse["aimed_count"], sparse["outburst"]) == (1, 2, 1, 1)
+    assert [sparse[name] for name in ("sure_stem_count", "abusive_count", "aimed_count", "outburst")] == [1, 2, 1, 1]
 
 
 def test_held_out_labels_do_not_reach_the_production_scores(spark, data_dir, tmp_path):

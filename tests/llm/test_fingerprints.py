@@ -53,7 +53,8 @@ def test_comparisons_of_odd_texts(spark):
         (f"a{long_text}", f"b{long_text}"): (0, len(long_text), len(long_text) / (len(long_text) + 1)),
     }
     pairs = cluttered(rows(spark, "one string, other string", [*cases] * 2))
-    for one, other, compared, alone in pairs.select("one", "other", compare("one", "other"), fingerprint("other")).collect():
+    answers = pairs.select("one", "other", compare("one", "other"), fingerprint("other")).collect()
+    for one, other, compared, alone in answers:
         assert compared[2:] == cases[one, other]
         assert compared.other_fingerprint == alone
         assert (compared.fingerprint == alone) == ((one or "") == other)

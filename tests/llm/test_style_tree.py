@@ -28,7 +28,7 @@ def unmarked_page(blocks, seed):
     body = f"<h2>{blocks[0]}</h2>" + "".join(f"<p>{block}" for block in blocks[1:])
     teasers = "".join(f"<li><a href='/{number}'>{prose(6, seed * number + 7)}</a>" for number in range(3))
     return (
-        f"<div><div>Welcome to our site, where all is as it ever was.</div><div>{body}</div><div><ul>{teasers}</ul></div>"
+        f"<div><div>Welcome to our site, where all is as ever.</div><div>{body}</div><div><ul>{teasers}</ul></div>"
         f"<div><p>{prose(200, 0)}</p><span>You are visitor {seed * 977}.</span><div>{prose(2, seed)}</div></div></div>"
     )
 
@@ -55,10 +55,12 @@ def test_declared_furniture_goes_even_from_a_lone_page(spark):
     html = f"""<html><head><title>T</title><style>p {{}}</style><script>let a = "</p>";</script></head>
         <body><form><div class="has-sidebar"><header>Site</header><div id=cookieNotice>Accept</div><div>Unmarked</div>
         <article><header><h1>Fish &amp;  chips</h1></header><p>One<b> two<br>three<p>{prose(60, 1)}</p>
-        <div class="ad-slot">Buy</div><p hidden>Secret</p><p>Caf&eacute; <button>Share</button>&#8364;5<!-- <p>no --></p>
+        <div class="ad-slot">Buy</div><p hidden>Secret</p>
+        <p>Caf&eacute; <button>Share</button>&#8364;5<!-- <p>no --></p>
         <section class=comments><article>First!</article></section></article>
         <aside>More</aside><footer>&copy;</footer></div></form>"""
-    assert extracted(pages(spark, ("http://a.example", html))) == [f"Fish & chips\nOne two three\n{prose(60, 1)}\nCafé €5"]
+    (text,) = extracted(pages(spark, ("http://a.example", html)))
+    assert text == f"Fish & chips\nOne two three\n{prose(60, 1)}\nCafé €5"
 
 
 def test_odd_rows(spark):

@@ -58,7 +58,7 @@ def test_a_response_gives_two_linked_records(spark):
     facts = json.loads(block_of(metadata))
     assert [tuple(header.values()) for header in facts["warc_headers"]] == split_message(source).headers
     assert [header["value"] for header in facts["http_headers"]] == ["text/html", "a", "b c"]
-    assert (facts["title"], facts["links"], facts["http_status"], facts["digests_match"]) == ("T", ["/a?b&c"], 200, True)
+    assert (facts["title"], facts["links"], facts["http_status"]) == ("T", ["/a?b&c"], 200) and facts["digests_match"]
     assert facts["source_payload_digest"] == conversion.source_payload_digest
     assert "Exchange" not in executed_plan(derived)
 
@@ -67,7 +67,8 @@ def test_odd_records(spark):
     long_text = prose(400_000, 1)
     listed = [None, b"junk", response(b"cut off here")[:-9], record(b"dns data"), record(b"GET /", "request")]
     listed += [response(b"\x89PNG", "image/png", digested=b"other"), response(b""), response(b"")]
-    derived = build_derivatives(cluttered(records(spark, [*listed, response(long_text.encode(), "text/plain")]))).collect()
+    listed += [response(long_text.encode(), "text/plain")]
+    derived = build_derivatives(cluttered(records(spark, listed))).collect()
     facts = [json.loads(block_of(row)) for row in derived if row.record_type == "metadata"]
     problems = ["malformed record", "malformed record", "truncated record", "not an HTTP response"]
     assert [own.get("problem") for own in facts] == problems + [None] * 4
