@@ -84,7 +84,7 @@ def trial_run(
     candidates: Mapping[str, Learner],
     limits: GateParams,
 ) -> Retraining:
-    """All of ``gated_retrain`` but the release. Bundles go to ``out/models``, and all else to the run's ``own`` folder."""
+    """All of ``gated_retrain`` but the release. Bundles go to ``out/models``, all else to the folder ``own``."""
     lines = upper_cased(refresh_weights(pages, fallback, own))
     landed = land_constituents(leading_lines(lines, max_symbols), frames, own, interval, days)
     bars = landed.store.read()

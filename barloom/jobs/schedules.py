@@ -109,6 +109,6 @@ def run_due(
             parsed, audited = materialize(parse_pages(pages)), materialize(audit_frames(at_interval(frames, HOURLY)))
         for first in range(0, len(due), RUNS_PER_WAVE):
             wave = due[first : first + RUNS_PER_WAVE]
-            entries = from_records(spark, list(map(released, wave, concurrently(spark, attempt, wave))), _HISTORY_FIELDS)
-            history.add(len(done) + first, partial(entries.coalesce, 1))
+            records = list(map(released, wave, concurrently(spark, attempt, wave)))
+            history.add(len(done) + first, partial(from_records, spark, records, _HISTORY_FIELDS))
     return history.read()

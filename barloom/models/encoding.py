@@ -137,7 +137,8 @@ class InputEncoder:
         A symbol's flag adds its profile, so a bar's features with its flag set are encoded as that bar is.
         """
         flags = [{"symbol": name.removeprefix(SYMBOL_FLAG)} for name in names if name.startswith(SYMBOL_FLAG)]
-        flagged = self.profiles.where("fold = 0").join(from_records(rows.sparkSession, flags, "symbol string"), "symbol")
+        symbols = from_records(rows.sparkSession, flags, "symbol string")
+        flagged = self.profiles.where("fold = 0").join(symbols, "symbol")
         profiles = {SYMBOL_FLAG + symbol: profile for symbol, profile in flagged.select("symbol", "profile").collect()}
         weights = [
             [profiles[name][number] if name in profiles else float(name == own) for name in names]

@@ -43,6 +43,7 @@ class Examples:
         self.rows = rows
         self.moments = moments
         self.n_inputs = n_inputs
+        self.n_tasks = _task_count(moments)
         self.spark = rows.sparkSession
         self._shared: dict[Hashable, object] = {}
         self._locks: dict[Hashable, threading.Lock] = {}
@@ -87,7 +88,7 @@ class Examples:
                 yield pa.record_batch({"key": np.full(len(vector), key), "at": np.arange(len(vector)), "value": vector})
 
         partials = self.mapped(partial_sums, "key long, at long, value double")
-        if _task_count(self.moments) > MAX_COLLECTED_SUMS:
+        if self.n_tasks > MAX_COLLECTED_SUMS:
             partials = partials.groupBy("key", "at").agg(F.expr("sum(value) AS value"))
         keys, places, values = (column.to_numpy() for column in partials.toArrow().columns)
         return {int(key): np.bincount(places[keys == key], values[keys == key]) for key in np.unique(keys)}

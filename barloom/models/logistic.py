@@ -39,6 +39,8 @@ class Logistic:
         ]
         minimise(examples, searches, _derivatives, self.max_iterations, self.tolerance)
         weights = np.array([search.best for search in searches]).reshape(*counts.shape, -1)
+        for own, seen in zip(weights, counts > 0):
+            own[seen, -1] -= own[seen, -1].sum() / max(1, seen.sum())
         return Fit({"weights": weights, "objective": np.array([search.objective for search in searches])})
 
     def with_probabilities(self, fit: Fit, encoded: DataFrame) -> DataFrame:

@@ -16,6 +16,7 @@ from barloom.models.examples import Batch, Examples
 
 # From each problem's trial point and a task's batches: per problem, its summed loss, gradient and Hessian.
 Derivatives = Callable[[Mapping[int, np.ndarray], Iterator[Batch]], Iterator[tuple[int, np.ndarray]]]
+_DAMPING = 1e-11
 
 
 @dataclass
@@ -43,8 +44,9 @@ class Search:
             return
         gradient = gradient + self.penalty * point
         hessian = hessian.reshape(len(point), -1) + np.diag(self.penalty)
-        # Least squares leaves alone the directions in which the loss is flat, such as shifting all intercepts.
-        self.best, self.objective, self.step = point, objective, -np.linalg.lstsq(hessian, gradient, rcond=1e-12)[0]
+        # A trace of damping bounds the step where the loss is flat, such as along a shift of all intercepts.
+        hessian += _DAMPING * hessian.diagonal().max() * np.eye(len(point))
+        self.best, self.objective, self.step = point, objective, -np.linalg.solve(hessian, gradient)
         self.done = -gradient @ self.step < tolerance * objective
 
 
