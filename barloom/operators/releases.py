@@ -48,7 +48,8 @@ def review_releases(
     def review(place: int) -> dict:
         previous, model = models[place : place + 2]
         named = {"release_id": log[place].release_id, "model_version": model.version}
-        return named | {"previous_version": previous.version} | _compared(recent, *times[place : place + 2], model, previous)
+        measured = _compared(recent, times[place], times[place + 1], model, previous)
+        return named | {"previous_version": previous.version} | measured
 
     reviews = from_records(bars.sparkSession, concurrently(bars.sparkSession, review, range(len(log))), _REVIEW_FIELDS)
     return reviews.withColumn("alert", F.coalesce(F.col("macro_f1") < limits.f1_threshold, F.lit(False)))
@@ -60,7 +61,8 @@ def _compared(bars: DataFrame, start: datetime, end: datetime, model: ModelBundl
     both = actions_side_by_side(materialize(_with_context(bars, start, end, lookback)), models)
     live = both.where((F.col("bar_ts") >= instant(start)) & (F.col("bar_ts") < instant(end)))
     live = materialize(live.select("r_next", *models))
-    outcomes = [F.struct(F.lit(name), label_action(live.r_next, own.label_params), name) for name, own in models.items()]
+    truths = {name: label_action(live.r_next, own.label_params) for name, own in models.items()}
+    outcomes = [F.struct(F.lit(name), truth, name) for name, truth in truths.items()]
     shape = "struct<measure: string, actual_action: string, predicted_action: string>"
     metrics = model_metrics(live.select(F.inline(F.array(*[own.cast(shape) for own in outcomes]))), ["measure"])
     counts = live.selectExpr("count(*) AS n_bars", f"count_if({' != '.join(models)}) AS n_changed").first()
@@ -71,7 +73,8 @@ def _with_context(versions: DataFrame, start: datetime, end: datetime, lookback:
     """The bars of a period, with each symbol's ``lookback`` instants before it and the one that labels its last bar."""
 
     def nearest(outside: DataFrame, direction: str, count: int) -> DataFrame:
-        ranked = outside.selectExpr("*", f"dense_rank() OVER (PARTITION BY symbol ORDER BY bar_ts {direction}) AS _rank")
+        rank = F.expr(f"dense_rank() OVER (PARTITION BY symbol ORDER BY bar_ts {direction})")
+        ranked = outside.withColumn("_rank", rank)
         return ranked.where(f"_rank <= {count}").drop("_rank")
 
     is_early, is_late = F.col("bar_ts") < instant(start), F.col("bar_ts") >= instant(end)

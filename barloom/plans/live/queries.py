@@ -13,7 +13,7 @@ from barloom.streaming.bars import CleanBars, FeedQuality, QuoteBoard
 from barloom.streaming.features import BarFeatures
 from barloom.streaming.requests import RequestScoring
 from barloom.streaming.runner import replayed
-from barloom.streaming.signals import IndexSignals
+from barloom.streaming.signals import IndexSignals, ReleasedSignals
 from barloom.streaming.weights import IndexWeights
 
 
@@ -47,6 +47,15 @@ def stream_signal_history(spark: SparkSession, data_dir: str) -> DataFrame:
     return _caught_up_signals(spark, data_dir).history()
 
 
+def stream_released_signals(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The audit trail of live refreshes under the logged promotions and rollbacks."""
+    lines, releases = partial(index_lines, spark, data_dir), read_table(spark, data_dir, "model_releases")
+    stored, first_model = all_bars(spark, data_dir), stored_model(spark, data_dir)
+    signals = ReleasedSignals(stored, lines, first_model, releases, scratch_path(spark, "live"))
+    signals.catch_up(_bar_feed(spark, data_dir))
+    return signals.history()
+
+
 def stream_index_weights(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each index's weights after the last holdings page."""
     weights = IndexWeights(read_table(spark, data_dir, "fallback_weights"), scratch_path(spark, "live"))

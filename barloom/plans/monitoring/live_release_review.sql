@@ -26,7 +26,9 @@ inputs AS (
 ),
 terms AS (
     SELECT model_version, class, intercept, unnest(feature_columns) AS input_name, unnest(weights) AS weight
-    FROM (SELECT *, unnest(classes) AS class, unnest(intercepts) AS intercept, unnest(coefficients) AS weights FROM models)
+    FROM (
+        SELECT *, unnest(classes) AS class, unnest(intercepts) AS intercept, unnest(coefficients) AS weights FROM models
+    )
 ),
 logits AS (
     SELECT model_version, bar_id, class, intercept + sum(weight * input_value) AS logit

@@ -173,7 +173,12 @@ class VersionedTable(_ChangingTable):
     """Versions compete, whenever they arrive: ``resolve`` reduces any versions of each key to those that count."""
 
     def __init__(
-        self, spark: SparkSession, path: str, schema: str, keys: Sequence[str], resolve: Callable[[DataFrame], DataFrame]
+        self,
+        spark: SparkSession,
+        path: str,
+        schema: str,
+        keys: Sequence[str],
+        resolve: Callable[[DataFrame], DataFrame],
     ) -> None:
         super().__init__(spark, path, schema, keys)
         self._resolve = resolve

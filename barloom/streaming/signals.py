@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from barloom.models.bundle import ModelBundle
+from barloom.models.linear import bundle_of
 from barloom.operators import bars as bar_ops
 from barloom.operators.datasets import scoring_tail_length
 from barloom.operators.joins import lookup
@@ -70,7 +71,7 @@ class IndexSignals(LiveTable):
         return self._delivered.prepare(bar_ops.at_interval(stream, self._interval))
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
-        model = self._current_model()
+        model = self._model_for(batch_id)
         if self._tails.label() == self._calls.label() == str(model.version):
             together(self.spark, lambda: self._delivered.apply(batch, batch_id), lambda: self._rescore(batch, model))
         else:
@@ -85,6 +86,9 @@ class IndexSignals(LiveTable):
         """One row per refresh and index, with the model that gave the signal and whether it had ``changed``."""
         return self._log.read().withColumn("changed", F.expr("coalesce(signal != previous_signal, false)"))
 
+    def _model_for(self, batch_id: int) -> ModelBundle:
+        return self._current_model()
+
     def _rescore_all(self, model: ModelBundle) -> None:
         history = bar_ops.all_versions(self._stored, self._delivered.read())
         self._tails.replace(_tails_of(history, model), str(model.version))
@@ -113,6 +117,36 @@ class IndexSignals(LiveTable):
         )
 
 
+class ReleasedSignals(IndexSignals):
+    """The same for a feed that is replayed: a refresh uses the model that was live when its newest bar was sent.
+
+    ``releases`` is the log of promotions and rollbacks, before which ``first_model`` was live.
+    """
+
+    def __init__(
+        self,
+        stored: DataFrame,
+        current_lines: Callable[[], DataFrame],
+        first_model: ModelBundle,
+        releases: DataFrame,
+        out: str,
+    ) -> None:
+        super().__init__(stored, current_lines, lambda: first_model, out)
+        self._releases = releases
+        self._clock = BatchLog(self.spark, f"{out}/clock", "sent_at timestamp_ntz")
+
+    def apply(self, batch: DataFrame, batch_id: int) -> None:
+        sent = batch.select("sent_at").union(self._clock.read(batch_id - 1))
+        self._clock.add(batch_id, lambda: sent.selectExpr("max(sent_at) AS sent_at"))
+        super().apply(batch, batch_id)
+
+    def _model_for(self, batch_id: int) -> ModelBundle:
+        now = bar_ops.found_instant(self._clock.read(batch_id), F.max("sent_at"))
+        released = self._releases.where(F.col("released_at") <= now)
+        live = released.orderBy(F.desc("released_at"), F.desc("release_id")).first()
+        return bundle_of(live) if live else super()._model_for(batch_id)
+
+
 def _tails_of(versions: DataFrame, model: ModelBundle) -> DataFrame:
     return bar_ops.last_instants(bar_ops.winning_versions(versions), scoring_tail_length(model.feature_params))
 

@@ -85,7 +85,8 @@ def test_vectors_are_scored_by_the_models_own_classes_and_never_overflow(spark):
 
 def test_the_plan_for_vectors_does_not_grow_with_the_inputs(spark):
     def plan_size(width):
-        linear = LinearClassifier([f"sym_{at}" for at in range(width)], ["buy", "sell"], [0, 0], [[0] * width, [1] * width])
+        flags = [f"sym_{at}" for at in range(width)]
+        linear = LinearClassifier(flags, ["buy", "sell"], [0, 0], [[0] * width, [1] * width])
         requests = table(spark, "vector_requests", [{"request_id": 1, "features_list": [[1 / width] * width]}])
         answers = serving.answer_vector_requests(requests, ModelBundle(linear))
         assert answers.first().p_sell == pytest.approx(1 / (1 + math.exp(-1)))

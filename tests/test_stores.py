@@ -80,7 +80,8 @@ def test_a_replayed_batch_stays_as_it_was_first_logged(spark, out):
 def test_one_series_or_one_late_bar_writes_only_its_own_rows(spark, out):
     history = [row for number in range(20) for row in series([1.0] * 50, f"S{number}", sent_at=OPENING)]
     stored = bars_table(spark, history)
-    ingestion.refresh_store(stored, table(spark, "provider_frames", with_ids([frame([2.0] * 7, "S3")], "frame_id")), out)
+    download = table(spark, "provider_frames", with_ids([frame([2.0] * 7, "S3")], "frame_id"))
+    ingestion.refresh_store(stored, download, out)
     # Seven bars, and a marker that withdraws the old ones.
     assert rows_on_disk(spark, f"{out}/bars") == 1000 + 8
     assert SeriesStore(spark, f"{out}/bars").read().count() == 957

@@ -10,6 +10,8 @@ from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
 
 from barloom.jobs.bar_store import upsert_feed
+from barloom.models.bundle import STAGING
+from barloom.models.linear import as_bundle_row
 from barloom.operators.bars import BAR_KEY
 from barloom.operators.datasets import feature_rows
 from barloom.operators.scoring import predict_per_symbol
@@ -20,7 +22,7 @@ from barloom.streaming.bars import CleanBars, FeedQuality, QuoteBoard
 from barloom.streaming.features import BarFeatures
 from barloom.streaming.requests import RequestScoring
 from barloom.streaming.runner import landing_stream
-from barloom.streaming.signals import IndexSignals
+from barloom.streaming.signals import IndexSignals, ReleasedSignals
 from barloom.streaming.weights import IndexWeights
 from tests.payloads import FALLBACK, holdings_html, page
 from tests.support import (
@@ -142,7 +144,8 @@ def test_every_refresh_follows_the_model_that_it_logs(spark, out, tmp_path):
     }
     stored = bars_table(spark, series(range(100, 160), "IDLE"), series(range(100, 130), "YOUNG"))
     lines = load_weights(weights_table(spark, {1: [("IDLE", 3.0), ("YOUNG", 1.0)]}))
-    feed = table(spark, "bar_feed", with_ids(series([90, 80, 95, 99], "YOUNG", minute(30), sent_at=OPENING), "delivery_id"))
+    deliveries = series([90, 80, 95, 99], "YOUNG", minute(30), sent_at=OPENING)
+    feed = table(spark, "bar_feed", with_ids(deliveries, "delivery_id"))
     landing, in_production = str(tmp_path / "landing"), iter([7, 8, 8, 7, 7])
     # The model changes between the first two refreshes, and back again across a restart.
     for delivery_ids in ((1, 2), (3, 4)):
@@ -154,11 +157,23 @@ def test_every_refresh_follows_the_model_that_it_logs(spark, out, tmp_path):
     trail = live.history().orderBy("refresh_no").collect()
     assert [(row.model_version, row.wss) for row in trail] == [(7, 1), (8, -0.75), (8, -0.75), (7, 0.5), (7, 1)]
     for row in trail:
-        merged = upsert_feed(stored, feed.where(F.col("delivery_id") <= row.refresh_no), out).withColumn("bar_id", F.lit(0))
+        delivered = feed.where(F.col("delivery_id") <= row.refresh_no)
+        merged = upsert_feed(stored, delivered, out).withColumn("bar_id", F.lit(0))
         batch = index_signals(predict_per_symbol(merged, models[row.model_version]), lines).first()
         assert (row.wss, row.signal, row.n) == (batch.wss, batch.signal, batch.n)
 
 
+def test_a_replay_uses_the_release_of_its_time_and_a_late_bar_does_not_turn_the_clock_back(spark, out):
+    contrarian = replace(trend_model().classifier, classes=["sell", "hold", "buy"])
+    row = as_bundle_row(spark, replace(trend_model(), classifier=contrarian, version=8), STAGING, minute(5))
+    releases = row.selectExpr("1L AS release_id", "trained_at AS released_at", "*")
+    stored, lines = bars_table(spark, series(range(100, 130))), load_weights(weights_table(spark, {1: [("AAA", 1.0)]}))
+    live = ReleasedSignals(stored, lambda: lines, trend_model(), releases, out)
+    for number, sent in enumerate((4, 5, 1)):
+        live.apply(table(spark, "bar_feed", [bar(symbol="OTHER", sent_at=minute(sent), delivery_id=number)]), number)
+    assert live.history().orderBy("refresh_no").select("model_version", "wss").collect() == [(7, 1), (8, -1), (8, -1)]
+
+
 def test_each_batch_of_requests_is_answered_by_the_current_model(spark, out):
     versions = iter([7, 8])
     live = RequestScoring(spark, lambda: replace(trend_model(), version=next(versions)), out)

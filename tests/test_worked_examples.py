@@ -69,7 +69,8 @@ def test_change_histogram(run):
     bins = run("change_histogram", bars=moves(A=-50, B=-25, C=25, D=50), indices=indices)
     assert len(bins) == 20
     filled = [row for row in bins if row[-1]]
-    assert filled == [(1, 1, -50, -40, 1), (1, 3, -30, -20, 1), (1, 8, 20, 30, 1), (1, 10, 40, 50, 1), (2, 1, -25, -25, 1)]
+    assert filled[:4] == [(1, 1, -50, -40, 1), (1, 3, -30, -20, 1), (1, 8, 20, 30, 1), (1, 10, 40, 50, 1)]
+    assert filled[4:] == [(2, 1, -25, -25, 1)]
 
 
 def test_risk_metrics_have_strict_bounds_and_skip_unpriced_symbols(run):
@@ -84,7 +85,8 @@ def test_risk_metrics_have_strict_bounds_and_skip_unpriced_symbols(run):
 
 def test_action_distribution_counts_each_scored_symbol_once(run):
     bars = [*series(RISING, "A"), *series(RISING, "B"), *series(RISING, "C"), *series(FALLING, "D"), bar(symbol="E")]
-    assert run("action_distribution", bars=bars, indices={1: evenly("AaBCDE")}) == [(1, "buy", 3, 0.75), (1, "sell", 1, 0.25)]
+    shares = run("action_distribution", bars=bars, indices={1: evenly("AaBCDE")})
+    assert shares == [(1, "buy", 3, 0.75), (1, "sell", 1, 0.25)]
 
 
 def test_prediction_cards(run):
@@ -96,7 +98,8 @@ def test_prediction_cards(run):
 
 
 def test_logged_signals_take_the_last_call_whatever_its_action(run):
-    log = [call("sell", 1, "A", logged_at=minute(9)), call("strong_buy", 2, "A"), call("buy", 1, "B"), call(None, 1, "B")]
+    log = [call("sell", 1, "A", logged_at=minute(9)), call("strong_buy", 2, "A")]
+    log += [call("buy", 1, "B"), call(None, 1, "B")]
     log += [call("BUY", 1, "C"), call("sell", 1, "d"), call("sell", 1, "A", model_name="n")]
     signals = run("logged_index_signals", prediction_log=log, indices={1: evenly("aBCd")})
     assert signals == [("m", 1, 3, 2, 0.5, "BUY /NQ"), ("n", 1, 1, 0, -0.25, "HOLD")]
@@ -107,7 +110,9 @@ def test_threshold_sweep_bounds_are_inclusive(run):
     assert swept == [(1, 25, 2, 1, 1, 3), (1, 50, 2, 1, 1, 3), (1, 75, 0, 0, 4, 0), (1, 100, 0, 0, 4, 0)]
 
 
-@pytest.mark.parametrize(("name", "scores"), [("momentum_backtest", (2, -2, 0, 1, 0)), ("forecast_backtest", (1, -1, 0, 1, 0))])
+@pytest.mark.parametrize(
+    ("name", "scores"), [("momentum_backtest", (2, -2, 0, 1, 0)), ("forecast_backtest", (1, -1, 0, 1, 0))]
+)
 def test_calls_that_wait_for_no_label(run, name, scores):
     history = run(name, "signal_ts", "wss", bars=series(SWINGS, "A"), indices={1: evenly("A"), 2: evenly("ZA")})
     assert history == [(minute(at), score) for at, score in enumerate(scores, start=20)]
@@ -116,7 +121,8 @@ def test_calls_that_wait_for_no_label(run, name, scores):
 def test_signal_performance(run):
     bars = series(SWINGS, "A") + [bar(0.0, symbol="B"), bar(10.0, minute(22), "B"), bar(8.0, minute(23), "B")]
     # Signals at minutes 21 to 23 open periods. B has no positive price at first, then falls a fifth, then stands still.
-    assert run("index_signal_performance", bars=bars, indices={1: [("A", 1.0), ("B", 2.0), ("a", 1.0), ("A", None)]}) == [
+    lines = [("A", 1.0), ("B", 2.0), ("a", 1.0), ("A", None)]
+    assert run("index_signal_performance", bars=bars, indices={1: lines}) == [
         (1, "BUY /NQ", 1, 0, 0, 0, 0),
         (1, "HOLD", 1, 0, 0, 0, None),
         (1, "SELL /NQ", 1, 0, 1, round(0.5 / 99 - 0.1, 9), 1),
@@ -132,7 +138,7 @@ def test_predictions_as_of_see_no_later_bar(run):
 def test_index_requests_and_their_symbols(run):
     listed = [(None, None), (9, "1h"), (1, "1H"), (1, None), (1, "5m")]
     tables = {
-        "lookup_requests": [{"route": "index", "index_id": index, "bar_interval": interval} for index, interval in listed],
+        "lookup_requests": [{"route": "index", "index_id": index, "bar_interval": asked} for index, asked in listed],
         "bars": [*series(RISING, "A"), bar(None, minute(30), "A"), *series(FALLING, "B")]
         + series(RISING, "B", bar_interval="5m"),
         "indices": {1: [("Z", 1.0), ("a", 1.0), ("B", 7.0), ("A", 1.0)]},
@@ -243,7 +249,8 @@ def test_freshness_counts_incomplete_bars_and_rounds_down(run):
 def test_the_universe_ends_after_ten_lines_however_they_are_used(run):
     bars = [bar(math.nan, symbol="A"), bar(symbol="A", bar_interval="5m"), bar(symbol="B"), bar(symbol="C")]
     indices = {1: evenly([None, *"a" * 8, "B"]) + [("C", 99.0)], 2: evenly("A")}
-    assert run("universe_bars", "bar_id", "close_px", "n_indices", bars=bars, indices=indices) == [(1, None, 2), (3, 100, 1)]
+    universe = run("universe_bars", "bar_id", "close_px", "n_indices", bars=bars, indices=indices)
+    assert universe == [(1, None, 2), (3, 100, 1)]
 
 
 def test_missing_symbols(run):
