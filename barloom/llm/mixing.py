@@ -95,21 +95,28 @@ def take_copies(documents: DataFrame, mix: DataFrame) -> DataFrame:
 
 
 def pivotal_round(fractions: np.ndarray, sizes: np.ndarray, random: np.random.Generator) -> np.ndarray:
-    """Round all fractions but one to 0 or 1, keeping each one's expectation and their exact sum by size."""
-    fractions = fractions.copy()
-    undecided = np.arange(len(fractions))
-    while True:
-        whole = np.abs(fractions[undecided] - 0.5) > 0.5 - _FLOAT_NOISE
-        fractions[undecided[whole]] = np.round(fractions[undecided[whole]])
-        undecided = undecided[~whole]
-        if len(undecided) < 2:
-            return fractions
-        left, right = undecided[:-1:2], undecided[1::2]
-        gain = np.minimum((1 - fractions[left]) * sizes[left], fractions[right] * sizes[right])
-        loss = np.minimum(fractions[left] * sizes[left], (1 - fractions[right]) * sizes[right])
-        moved = np.where(random.random(len(left)) * (gain + loss) < loss, gain, -loss)
-        fractions[left] += moved / sizes[left]
-        fractions[right] -= moved / sizes[right]
+    """Round all fractions but one to 0 or 1, keeping each one's expectation and their exact sum by size.
+
+    The largest documents trade first, so that the one left over, which makes the source's error, tends to be small.
+    """
+    order = np.argsort(-sizes, kind="stable")
+    order = order[fractions[order] > 0].tolist()
+    shares, words, pivot = fractions.tolist(), sizes.tolist(), None
+    for other, chance in zip(order, random.random(len(order)).tolist()):
+        if pivot is None:
+            pivot = other
+            continue
+        gain = min((1 - shares[pivot]) * words[pivot], shares[other] * words[other])
+        loss = min(shares[pivot] * words[pivot], (1 - shares[other]) * words[other])
+        moved = gain if chance * (gain + loss) < loss else -loss
+        trades, pivot = ((pivot, moved), (other, -moved)), None
+        for trader, received in trades:
+            shares[trader] += received / words[trader]
+            if _FLOAT_NOISE < shares[trader] < 1 - _FLOAT_NOISE:
+                pivot = trader
+            else:
+                shares[trader] = round(shares[trader])
+    return np.array(shares, float)
 
 
 def _round_nodes(pending: DataFrame, level: int) -> DataFrame:

@@ -28,6 +28,12 @@ def test_rounding_keeps_the_total_and_every_expectation():
     assert outcomes.mean(axis=0) == pytest.approx(fractions, abs=0.03)
 
 
+def test_the_document_left_over_is_mostly_a_small_one():
+    sizes = np.random.default_rng(0).lognormal(5.5, 1, 200).astype(int) + 1
+    outcomes = [pivotal_round(np.full(200, 0.3), sizes, np.random.default_rng(seed)) for seed in range(100)]
+    assert np.median([sizes[outcome % 1 > 0].sum() for outcome in outcomes]) < np.quantile(sizes, 0.25)
+
+
 def test_excess_is_shared_out_until_no_target_is_too_high(spark):
     corpus = sized(spark, {"a": [10], "b": [100], "c": [445], "d": [445], "unweighted": [0]})
     mix = mix_sources(corpus, weights(spark, a=10.0, b=4.0, c=1.0, d=1.0))
