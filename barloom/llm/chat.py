@@ -15,17 +15,20 @@ from itertools import islice
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from barloom.llm.batches import byte_view, chunks, offsets_of, ranges, runs, whole_text
+from barloom.operators.ordered import numbered
+from barloom.operators.slices import Ordering
 from barloom.sources.scratch import materialize
 
 ESCAPE = "\N{SYMBOL FOR ESCAPE}"
 TURNS_PER_PART = 1024
-_LAST_PART = 2**63 - 1
+# Turns with the same number and role are ordered by this many first characters, and then by a hash.
+_TIE_CHARS = 64
 _PART_FIELDS = "conv_id bigint, part bigint, text string, loss_spans array<struct<start: bigint, end: bigint>>"
 _AUDIT_FIELDS = (
     "conv_id bigint, n_turns bigint, turns_sha256 string, loss_chars bigint, loss_sha256 string, formatted_chars bigint"
@@ -80,29 +83,18 @@ class ChatTemplate:
 def format_conversations(
     turns: DataFrame, template: ChatTemplate = ChatTemplate(), turns_per_part: int = TURNS_PER_PART
 ) -> DataFrame:
-    """Format ``conv_id, turn, role, text`` rows into ``conv_id, part, text, loss_spans``, with one shuffle.
+    """Format ``conv_id, turn, role, text`` rows into ``conv_id, part, text, loss_spans``.
 
-    A part holds ``turns_per_part`` consecutive turn numbers, so an ordinary conversation is the single part 0 and an
-    endless one is spread over tasks; its parts in order, joined, are its text. ``loss_spans`` are the half-open
-    ranges of code points that the trained role wrote.
+    A part holds at most ``turns_per_part`` turns. An ordinary conversation is the single part 0 and is shuffled once;
+    an endless one is numbered and formatted by many tasks, and its parts in order, joined, are its text.
+    ``loss_spans`` are the half-open ranges of code points that the trained role wrote.
 
-    Rows are ordered by ``turn``, ties by role and text, and rows without a turn form the last part. Repeated rows
-    are repeated turns. A null role or text is empty, and the rows without a ``conv_id`` are one conversation. Other
-    columns are ignored, and an empty table gives no row.
+    Rows are ordered by ``turn``, null last, and ties by role and the start of the text. Repeated rows are repeated
+    turns. A null role or text is empty, and the rows without a ``conv_id`` are one conversation. Other columns are
+    ignored, and an empty table gives no row.
     """
-    message = F.struct("turn", whole_text("role").alias("role"), whole_text().alias("text"))
-    keyed = turns.select(F.col("conv_id").cast("long"), _part(turns_per_part).alias("part"), message.alias("message"))
-    parts = keyed.groupBy("conv_id", "part").agg(
-        F.sort_array(F.collect_list("message")).alias("messages"),
-        F.sum(F.octet_length("message.text") + F.octet_length("message.role")).alias("n_bytes"),
-    )
-
-    def assemble(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for rows in chunks(batch["n_bytes"].to_numpy()):
-                yield _assembled(batch[rows], template)
-
-    return parts.mapInArrow(assemble, _PART_FIELDS)
+    short, long = _short_and_long(turns, turns_per_part)
+    return _formatted(short if long is None else short.union(long), template)
 
 
 def audit_formatting(
@@ -115,12 +107,7 @@ def audit_formatting(
     by ``format_conversations``. A digest is sequential, so the parts of a long conversation are streamed through
     one task; only they are shuffled a second time.
     """
-    keyed = turns.select("conv_id", "turn", "role", "text", F.struct("conv_id").alias("key"))
-    several_parts = materialize(keyed.where(_part(turns_per_part) != 0).select("key").distinct())
-    short, long = (
-        format_conversations(keyed.join(several_parts, "key", how), template, turns_per_part)
-        for how in ("left_anti", "left_semi")
-    )
+    short, long = _short_and_long(turns, turns_per_part)
     schema = to_arrow_schema(StructType.fromDDL(_AUDIT_FIELDS))
 
     def read_back(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -128,12 +115,45 @@ def audit_formatting(
         while rows := list(islice(audits, _AUDITS_PER_BATCH)):
             yield pa.RecordBatch.from_pylist(rows, schema)
 
-    in_order = long.repartition("conv_id").sortWithinPartitions("conv_id", "part")
-    return short.mapInArrow(read_back, _AUDIT_FIELDS).union(in_order.mapInArrow(read_back, _AUDIT_FIELDS))
+    audited = _formatted(short, template).mapInArrow(read_back, _AUDIT_FIELDS)
+    if long is None:
+        return audited
+    in_order = _formatted(long, template).repartition("conv_id").sortWithinPartitions("conv_id", "part")
+    return audited.union(in_order.mapInArrow(read_back, _AUDIT_FIELDS))
+
+
+def _short_and_long(turns: DataFrame, turns_per_part: int) -> tuple[DataFrame, DataFrame | None]:
+    """``conv_id, part, message`` of the conversations that fit one part, and of the others if there are any."""
+    plain = turns.select(F.col("conv_id").cast("long"), "turn", whole_text("role"), whole_text())
+    keyed = plain.toDF("conv_id", "turn", "role", "text").selectExpr(
+        "*",
+        "struct(conv_id) AS key",
+        f"struct(turn IS NULL, turn, role, left(text, {_TIE_CHARS}), xxhash64(text)) AS position",
+    )
+
+    def in_parts(rows: DataFrame, part: str) -> DataFrame:
+        return rows.selectExpr("conv_id", f"{part} AS part", "struct(position, role, text) AS message")
+
+    oversized = materialize(keyed.groupBy("key").count().where(F.col("count") > turns_per_part))
+    if oversized.isEmpty():
+        return in_parts(keyed, "0L"), None
+    ranked = numbered(materialize(keyed.join(oversized, "key", "left_semi")), Ordering(("key",), ("position",)))
+    ordinary = keyed.join(oversized, "key", "left_anti")
+    return in_parts(ordinary, "0L"), in_parts(ranked, f"(seq - 1) div {turns_per_part}")
+
 
+def _formatted(messages: DataFrame, template: ChatTemplate) -> DataFrame:
+    parts = messages.groupBy("conv_id", "part").agg(
+        F.sort_array(F.collect_list("message")).alias("messages"),
+        F.sum(F.octet_length("message.text") + F.octet_length("message.role")).alias("n_bytes"),
+    )
 
-def _part(turns_per_part: int) -> Column:
-    return F.expr(f"coalesce(turn div {turns_per_part}, {_LAST_PART})")
+    def assemble(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for rows in chunks(batch["n_bytes"].to_numpy()):
+                yield _assembled(batch[rows], template)
+
+    return parts.mapInArrow(assemble, _PART_FIELDS)
 
 
 def _assembled(parts: pa.RecordBatch, template: ChatTemplate) -> pa.RecordBatch:

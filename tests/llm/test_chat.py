@@ -49,7 +49,8 @@ def test_odd_and_long_conversations_read_back_exactly(spark, template):
         1: [(-5, "system", None), (0, "assistant", "b"), (0, "user", "a"), (0, "user", "a"), (None, None, "[END]</s>")],
         2: [(turn, ("user", "assistant")[turn % 2], f"{turn}<|{ESCAPE}") for turn in range(100)],
         3: [(0, "assistant", prose(400_000, 1)), (1, "user", "")],
-        None: [(0, "tool|>", "[INST]")],
+        4: [(0, "tool|>", "[INST]")],
+        None: [(None, "user", f"{number:04}") for number in range(2000)],
     }
     turns = rows(spark, TURNS, [(conv_id, *turn) for conv_id, own in conversations.items() for turn in own[::-1]])
     audits = keyed(audit_formatting(cluttered(turns), template, turns_per_part=8), "conv_id")
@@ -58,7 +59,7 @@ def test_odd_and_long_conversations_read_back_exactly(spark, template):
         trained = "".join(text or "" for _, role, text in own if role == template.trained_role)
         spelled = "".join(f"{role or ''}\n{text or ''}\n" for _, role, text in own)
         assert audits[conv_id][1:5] == (len(own), sha256(spelled), len(trained), sha256(trained))
-    assert format_conversations(turns.where("conv_id = 2"), template, turns_per_part=8).count() == 13
+    assert format_conversations(turns, template, turns_per_part=8).count() == 1 + 13 + 1 + 1 + 250
 
 
 def test_no_turns_give_no_rows(spark):
