@@ -9,6 +9,7 @@ from __future__ import annotations
 
 from collections import defaultdict
 from collections.abc import Iterator
+from operator import add
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
@@ -26,9 +27,9 @@ ATTENUATION = 0.9
 PRIOR_PAGES = 2
 # A branch with this share of the informative text of an average page is never removed, whatever else it holds.
 MAIN_SHARE = 0.25
-_COUNT_FIELDS = (
-    "host string, path array<bigint>, is_style boolean, feature bigint, pages bigint, chars bigint, plain bigint"
-)
+_FEATURE_FIELDS = {"host": "string", "path": "array<bigint>", "is_style": "boolean", "feature": "bigint"}
+# Per feature: its pages, those that mark the node as furniture, and its characters in all and outside links.
+_COUNTS = ("pages", "marked", "chars", "plain")
 
 
 def host_of(url: Column | str) -> Column:
@@ -41,11 +42,13 @@ def site_style_tree(pages: DataFrame) -> DataFrame:
 
     ``n_pages`` have the node. ``presentation`` is the entropy of the ways its children are laid out. ``content`` is
     the informative share of the text in its branch: a block counts less the more pages repeat it, numbers aside, and
-    link text does not count. ``importance``, in [0, 1], is high if either is. ``informative_chars`` is per page.
+    link text does not count. ``importance``, in [0, 1], is high if either is, times the ``prior``: the share of the
+    pages whose markup does not declare the node as furniture. ``informative_chars`` is per page.
     """
     hosted = pages.select(host_of("url").alias("host"), whole_text("html").alias("html")).where("host IS NOT NULL")
-    sums = [F.sum(name).alias(name) for name in ("pages", "chars", "plain")]
-    counts = hosted.mapInArrow(_count_features, _COUNT_FIELDS).groupBy("host", "path", "is_style", "feature").agg(*sums)
+    sums = [F.sum(name).alias(name) for name in _COUNTS]
+    fields = ", ".join(map(" ".join, (_FEATURE_FIELDS | dict.fromkeys(_COUNTS, "bigint")).items()))
+    counts = hosted.mapInArrow(_count_features, fields).groupBy(*_FEATURE_FIELDS).agg(*sums)
     nodes = counts.groupBy("host", "path").agg(
         F.expr("sum(pages) FILTER (WHERE is_style) AS n_pages"),
         F.expr("sum(pages * ln(pages)) FILTER (WHERE is_style) AS style_mass"),
@@ -58,21 +61,23 @@ def site_style_tree(pages: DataFrame) -> DataFrame:
         "host",
         "n_pages",
         "chars",
+        "1 - marked / n_pages AS prior",
         "greatest(ln(n_pages) - style_mass / n_pages, 0D) / scale AS presentation",
         "plain - repetition / scale AS informative",
         "get(path, size(path) - 2) AS parent",
         "posexplode(reverse(path)) AS (distance, node)",
     )
     weight = F.pow(F.lit(ATTENUATION), "distance")
-    own = [F.expr(f"max({name}) FILTER (WHERE distance = 0) {name}") for name in ("parent", "n_pages", "presentation")]
+    own_measures = ("parent", "n_pages", "prior", "presentation")
+    own = [F.expr(f"max({name}) FILTER (WHERE distance = 0) AS {name}") for name in own_measures]
     content = F.try_divide(F.sum(weight * F.col("informative")), F.sum(weight * F.col("chars")))
     branches = within.groupBy("host", "node").agg(
-        *own, F.coalesce(content, F.lit(0.0)).alias("content"), F.sum("informative").alias("informative_chars")
+        *own, F.zeroifnull(content).alias("content"), F.expr("sum(prior * informative) AS informative_chars")
     )
     return branches.withColumns(
         {
             "informative_chars": F.round(F.col("informative_chars") / F.col("n_pages"), 6),
-            "importance": F.round(1 - (1 - F.col("content")) * (1 - F.col("presentation")), 9),
+            "importance": F.expr("round(prior * (1 - (1 - content) * (1 - presentation)), 9)"),
         }
     )
 
@@ -98,9 +103,8 @@ def template_nodes(tree: DataFrame, threshold: float) -> DataFrame:
 def extract_main_text(pages: DataFrame, tree: DataFrame | None = None, threshold: float = 0.5) -> DataFrame:
     """``page_id, url, text``: each page's blocks outside the low-importance branches, in order, one per line.
 
-    The style ``tree`` is learned from the pages themselves unless one is given. Markup acts as a prior on it: what a
-    page declares as a menu, advert, comment or the like has no importance, however much it varies. That also serves
-    hosts with too few pages to show a template, and pages whose URL is null or has no host.
+    The style ``tree`` is learned from the pages themselves unless one is given. Where it has too little evidence, the
+    markup's prior decides alone: on rare nodes, a host's only page, and pages whose URL is null or has no host.
 
     Null or empty ``html`` gives an empty text. Every row is answered, repeated rows alike; a host whose pages are all
     copies keeps its article. Other columns are ignored, and an empty table gives no row.
@@ -112,27 +116,29 @@ def extract_main_text(pages: DataFrame, tree: DataFrame | None = None, threshold
 
 
 def _count_features(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Per node, its styles and blocks, each with its pages and its characters in all and outside links."""
-    names = [declaration.split()[0] for declaration in _COUNT_FIELDS.split(", ")]
+    """The ``_COUNTS`` of every node's styles and blocks, summed over a chunk of pages."""
     for chunk in chunked(batches, "html"):
-        totals = defaultdict(lambda: (0, 0, 0))
+        totals = {}
         for host, html in zip(chunk["host"].to_pylist(), chunk["html"].to_pylist()):
-            for feature, (chars, plain) in _page_features(html).items():
-                seen = totals[host, *feature]
-                totals[host, *feature] = seen[0] + 1, seen[1] + chars, seen[2] + plain
-        yield pa.record_batch([pa.array(column) for column in (*zip(*totals), *zip(*totals.values()))], names)
+            for feature, counts in _page_features(html).items():
+                seen = totals.get((host, *feature))
+                totals[host, *feature] = tuple(map(add, seen, counts)) if seen else counts
+        columns = [pa.array(column) for column in (*zip(*totals), *zip(*totals.values()))]
+        yield pa.record_batch(columns, [*_FEATURE_FIELDS, *_COUNTS])
 
 
-def _page_features(html: str) -> dict[tuple, tuple[int, int]]:
+def _page_features(html: str) -> dict[tuple, tuple[int, ...]]:
     page = parse_page(html)
-    paths, styles = node_paths(page), defaultdict(dict)
+    paths, styles, features = node_paths(page), defaultdict(dict), {}
     for path, element in zip(paths, page.elements):
         styles[path] |= element.children
-    features = {(path, True, text_id(" ".join(tags))): (0, 0) for path, tags in styles.items()}
+    unmarked = {path for path, is_furniture in zip(paths, declared_furniture(page)) if not is_furniture}
+    for path, tags in styles.items():
+        features[path, True, text_id(" ".join(tags))] = 1, int(path not in unmarked), 0, 0
     for element, text, link_chars in page.blocks:
         key = paths[element], False, text_id(text.encode().translate(None, b"0123456789").decode())
-        chars, plain = features.get(key, (0, 0))
-        features[key] = chars + len(text), plain + len(text) - link_chars
+        *_, chars, plain = features.get(key, (0, 0))
+        features[key] = 1, 0, chars + len(text), plain + len(text) - link_chars
     return features
 
 

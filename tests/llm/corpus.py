@@ -1,4 +1,4 @@
-"""Made-up documents for the tests of the corpus operators."""
+"""Documents for the tests of the corpus operators. All of them, the abusive ones too, are made up."""
 
 import random
 
@@ -18,6 +18,20 @@ def prose(count, seed):
     return " ".join(words(count, seed))
 
 
+def junk(count, seed):
+    plain = words(count, seed)
+    return [" | ".join(plain), "!! ".join(plain).upper(), "### ".join(plain)][seed % 3]
+
+
+def abusive(count, seed):
+    """English insults, or those of an invented language whose endings never repeat."""
+    chance, plain = random.Random(seed), words(count, seed)
+    for _ in range(2 + count // 50):
+        insult = chance.choice(["idiot", "Moron!", "l0ser"]) if seed % 2 else f"grozk{chance.choice(plain)}"
+        plain.insert(chance.randrange(len(plain)), insult)
+    return " ".join(plain)
+
+
 def rows(spark, schema, values):
     names = [field.split()[0] for field in schema.split(", ")]
     return from_records(spark, [dict(zip(names, row)) for row in values], schema)

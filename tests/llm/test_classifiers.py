@@ -1,7 +1,5 @@
 """The quality and toxicity classifiers, on texts that they have not seen. All abuse here is made up for the tests."""
 
-import random
-
 import numpy as np
 import pyarrow as pa
 import pytest
@@ -11,24 +9,10 @@ from barloom.llm.quality import fit_quality
 from barloom.llm.queries import quality_scores
 from barloom.llm.toxicity import fit_toxicity
 from barloom.llm.toxicity_features import FEATURES, feature_matrix
-from tests.llm.corpus import CLASHING_COLUMNS, cluttered, documents, labels, prose, rows, words
+from tests.llm.corpus import CLASHING_COLUMNS, abusive, cluttered, documents, junk, labels, prose, rows
 from tests.support import column, executed_plan
 
 
-def junk(count, seed):
-    plain = words(count, seed)
-    return [" | ".join(plain), "!! ".join(plain).upper(), "### ".join(plain)][seed % 3]
-
-
-def abusive(count, seed):
-    """English insults, or those of an invented language whose endings never repeat."""
-    chance, plain = random.Random(seed), words(count, seed)
-    for _ in range(2 + count // 50):
-        insult = chance.choice(["idiot", "Moron!", "l0ser"]) if seed % 2 else f"grozk{chance.choice(plain)}"
-        plain.insert(chance.randrange(len(plain)), insult)
-    return " ".join(plain)
-
-
 def labelled_texts(special, label, seeds):
     """Every fifth text is of the special kind and has ``label``."""
     texts = [(prose if seed % 5 else special)(40 + seed % 7 * 50, seed) for seed in seeds]

@@ -4,8 +4,7 @@ import pytest
 
 import corpus_pipeline
 from barloom.sources.scratch import materialize
-from tests.llm.corpus import cluttered, prose, rows
-from tests.llm.test_classifiers import abusive, junk
+from tests.llm.corpus import abusive, cluttered, junk, prose, rows
 
 DOCUMENTS = "doc_id long, text string, lang string, source string, n_chars long"
 

@@ -6,7 +6,7 @@ import pytest
 
 from barloom.llm.dom import parse_page
 from barloom.llm.queries import main_texts
-from barloom.llm.style_tree import extract_main_text, site_style_tree
+from barloom.llm.style_tree import extract_main_text, site_style_tree, template_nodes
 from tests.llm.corpus import cluttered, prose, rows
 from tests.support import column
 
@@ -51,6 +51,14 @@ def test_entropies_by_hand(spark):
     assert (varied.presentation, varied.content, varied.importance) == pytest.approx((math.log(2, 6), 1, 1))
 
 
+def test_the_tree_rates_a_varying_advert_by_its_markup(spark):
+    site = [("http://a.example/", f"<div class=ad>{prose(90, seed)}</div><p>{prose(9, -seed)}") for seed in (1, 2)]
+    tree = site_style_tree(pages(spark, *site))
+    (advert,) = tree.where("importance < 0.5").collect()
+    assert (advert.content, advert.prior) == (1, 0)
+    assert template_nodes(tree, 0.5).collect() == [("a.example", [advert.node])]
+
+
 def test_declared_furniture_goes_even_from_a_lone_page(spark):
     html = f"""<html><head><title>T</title><style>p {{}}</style><script>let a = "</p>";</script></head>
         <body><form><div class="has-sidebar"><header>Site</header><div id=cookieNotice>Accept</div><div>Unmarked</div>
