@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from barloom.functions.casing import upper
 from barloom.functions.numbers import finite
 from barloom.operators.bars import at_interval, with_finite_numbers
-from barloom.operators.joins import broadcast_if_small, lookup
+from barloom.operators.joins import lookup
 from barloom.operators.ordered import last_row
 from barloom.operators.slices import Ordering
 from barloom.params import HOURLY
@@ -102,9 +102,9 @@ def holdings_as_lines(holdings: DataFrame, fallback: DataFrame) -> DataFrame:
     The lines of the fallback, however many, are joined to the indices whose page failed.
     """
     fixed = fallback.selectExpr("'fallback' AS source", "array(struct(line_no, symbol, weight)) AS fixed")
-    fixed_total = F.lit(fallback.agg(F.sum("weight")).first()[0])
+    fixed_total = fallback.agg(F.sum("weight")).scalar()
     own_total = F.expr("aggregate(holdings, 0D, (total, line) -> total + line.weight)")
-    joined = holdings.join(broadcast_if_small(fixed), "source", "left")
+    joined = holdings.join(fixed, "source", "left")
     totalled = joined.withColumn("_total", F.coalesce(own_total, fixed_total))
     return totalled.select("*", F.inline(F.coalesce("holdings", "fixed"))).selectExpr(
         "index_id", "line_no", "symbol", "if(_total > 0, weight / _total, weight) AS weight", "source", "page_id"
