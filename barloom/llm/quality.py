@@ -7,6 +7,7 @@ dictionary stops mattering, so whole-text sizes would say more about length than
 from __future__ import annotations
 
 from collections import Counter
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 import pyarrow as pa
@@ -17,14 +18,19 @@ from pyspark.sql import functions as F
 
 from barloom.llm.batches import text_udf, whole_text
 from barloom.llm.labelled import MAX_LABELLED_ROWS, fit_calibration, fold, labelled_sample, with_calibrated_score
+from barloom.session import concurrently
 from barloom.sources.scratch import materialize
 
+FOLDS = 4
 WINDOW_BYTES = 1024
 LEVEL = 3
 # A few bytes say little, so every text is scored as if this many bytes of typical text came with it.
 PRIOR_BYTES = 64
 # Below this many times its own size in samples, a dictionary is simply the samples.
 _LEAST_TRAINING_RATIO = 2
+# When one label is scarce, both dictionaries shrink to this share of its text, so that every fold can still train it.
+_SCARCE_SHARE = 1 / 3
+_LEAST_DICTIONARY_BYTES = 16 * 1024
 
 
 @dataclass(frozen=True)
@@ -42,7 +48,8 @@ class QualityModel:
         Null and empty texts get the score of a typical text. Equal texts get equal scores, and all rows and other
         columns are kept as they are.
         """
-        sizes = documents.select(F.struct("*").alias("document"), _savings(self.good, self.bad).alias("sizes"))
+        savings = _savings([(self.good, self.bad)], F.lit(0))
+        sizes = documents.select(F.struct("*").alias("document"), savings.alias("sizes"))
         return with_calibrated_score(sizes.withColumn("raw", _raw(self.typical_saving)), self.calibration, name)
 
 
@@ -55,36 +62,38 @@ def fit_quality(
 ) -> QualityModel:
     """Learn from ``labels`` (``doc_id, label``, 1 for good) and the ``text`` of the documents they name.
 
-    At most ``max_rows`` labelled documents are used. From one half of them, at most ``max_windows`` windows per
-    label reach the application to build the dictionaries; the other half calibrates the score. Null labels and
+    At most ``max_rows`` labelled documents are used, of which at most ``max_windows`` windows per label reach the
+    application to build the dictionaries. The score is calibrated on the same documents, each compressed with
+    dictionaries built without its fold, so the few labels of a rare kind of junk serve both ends. Null labels and
     labels without a document are ignored. Without both labels the dictionaries are empty, and all texts get the
     same score: about the share of good labels, or 0.5 without any.
     """
     sample = labelled_sample(documents, labels, max_rows)
-    bad, good = _without_boilerplate(
-        [_windows(sample.where((fold(2) == 0) & (F.col("label") == label)), max_windows) for label in (0, 1)]
+    windows = concurrently(
+        documents.sparkSession, lambda label: _windows(sample.where(F.col("label") == label), max_windows), (1, 0)
     )
-    # From equally many windows, so that neither dictionary wins by having seen more.
-    count = min(len(good), len(bad))
-    good, bad = (_dictionary(windows[:count], dictionary_bytes) for windows in (good, bad))
-    held_back = materialize(sample.where(fold(2) == 1).select("label", _savings(good, bad).alias("sizes")))
+    scarcer = min(sum(len(window) for _, window in own) for own in windows)
+    size = min(dictionary_bytes, max(int(scarcer * _SCARCE_SHARE), _LEAST_DICTIONARY_BYTES))
+    *unseen, (good, bad) = (_dictionaries(windows, left_out, size) for left_out in range(FOLDS + 1))
+    held_back = materialize(sample.select("label", _savings(unseen, fold(FOLDS)).alias("sizes")))
     typical = held_back.agg(F.median(F.try_divide("sizes.saved", "sizes.total"))).first()[0] or 0.0
     return QualityModel(good, bad, typical, fit_calibration(held_back.withColumn("raw", _raw(typical))))
 
 
-def _savings(good: bytes, bad: bytes) -> Column:
-    """The bytes that the good dictionary ``saved`` over the bad one, and the text's ``total`` bytes."""
+def _savings(dictionaries: Sequence[Sequence[bytes]], choice: Column) -> Column:
+    """The bytes that the good dictionary of pair ``choice`` ``saved`` over the bad one, and the text's ``total``."""
 
-    def measure(texts: pa.Array) -> pa.Array:
-        with_good, with_bad = _compressor(good).compress, _compressor(bad).compress
+    def measure(texts: pa.Array, choices: pa.Array) -> pa.Array:
+        compressors = [[_compressor(dictionary).compress for dictionary in pair] for pair in dictionaries]
         saved, total = [], []
-        for text in texts.cast(pa.large_binary()).to_pylist():
+        for text, number in zip(texts.cast(pa.large_binary()).to_pylist(), choices.to_pylist()):
+            with_good, with_bad = compressors[number]
             windows = (text[start : start + WINDOW_BYTES] for start in range(0, len(text), WINDOW_BYTES))
             saved.append(sum(len(with_bad(window)) - len(with_good(window)) for window in windows))
             total.append(len(text))
         return pa.StructArray.from_arrays([pa.array(saved), pa.array(total)], ["saved", "total"])
 
-    return text_udf(measure, "saved bigint, total bigint")(whole_text())
+    return text_udf(measure, "saved bigint, total bigint")(whole_text(), choice)
 
 
 def _raw(typical_saving: float) -> Column:
@@ -93,12 +102,19 @@ def _raw(typical_saving: float) -> Column:
     return F.greatest(F.least((per_byte + 1) / 2, F.lit(1.0)), F.lit(0.0))
 
 
-def _windows(sample: DataFrame, count: int) -> list[bytes]:
-    """Up to ``count`` windows: every document's first before any second, so that long texts do not dominate."""
+def _windows(sample: DataFrame, count: int) -> list[tuple[int, bytes]]:
+    """Up to ``count`` windows with their folds: every document's first before any second, lest long texts dominate."""
     encoded = sample.where("text != ''").selectExpr("draw", "CAST(text AS binary) AS content")
     starts = encoded.selectExpr("*", f"explode(sequence(1, length(content), {WINDOW_BYTES})) AS start")
     windows = starts.selectExpr("start", "draw", f"substring(content, start, {WINDOW_BYTES}) AS window")
-    return windows.orderBy("start", "draw").limit(count).toArrow()["window"].to_pylist()
+    chosen = windows.withColumn("fold", fold(FOLDS)).orderBy("start", "draw").limit(count).toArrow()
+    return list(zip(chosen["fold"].to_pylist(), chosen["window"].to_pylist()))
+
+
+def _dictionaries(samples: list[list[tuple[int, bytes]]], left_out: int, size: int) -> list[bytes]:
+    """One dictionary per sample of windows, without the fold ``left_out``. All are empty if one would be."""
+    seen = _without_boilerplate([[window for number, window in windows if number != left_out] for windows in samples])
+    return [_dictionary(windows if all(seen) else [], size) for windows in seen]
 
 
 def _without_boilerplate(samples: list[list[bytes]]) -> list[list[bytes]]:

@@ -67,6 +67,13 @@ def test_without_labels_nothing_is_rejected(spark, task):
     assert score == pytest.approx(0.5 if label == 0 else 0, abs=0.05)
 
 
+def test_a_few_bad_labels_are_enough_for_every_kind_of_junk(spark):
+    texts, marks = labelled_texts(junk, 0, range(75))
+    model = fit_quality(documents(spark, texts), labels(spark, marks))
+    texts, marks = labelled_texts(junk, 0, range(5000, 5400))
+    assert ((scores(spark, model, texts) >= 0.3) == marks).mean() > 0.97
+
+
 def test_the_sample_is_bounded_and_counts_copies_once(spark):
     texts = [prose(200, seed) for seed in range(50)] + [f"{prose(200, 0)} copy{number}" for number in range(50)]
     corpus, marks = documents(spark, texts), labels(spark, [1] * 100)
