@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from dataclasses import dataclass
+from functools import partial, reduce
 
 from pyspark.ml.classification import GBTClassificationModel, GBTClassifier
 from pyspark.ml.functions import array_to_vector, vector_to_array
@@ -13,6 +14,7 @@ from pyspark.sql import functions as F
 from barloom.llm.labelled import MAX_LABELLED_ROWS, fit_calibration, fold, labelled_sample, with_calibrated_score
 from barloom.llm.lexicon import learn_lexicons
 from barloom.llm.toxicity_features import FEATURES, toxicity_features
+from barloom.session import concurrently
 from barloom.sources.reports import from_records
 from barloom.sources.scratch import materialize
 
@@ -33,7 +35,7 @@ class ToxicityModel:
         Null and empty texts have no sign of abuse and are scored as such. Equal texts get equal scores, and all
         rows and other columns are kept as they are.
         """
-        features = array_to_vector(toxicity_features([self.lexicon], F.lit(0)))
+        features = toxicity_features([self.lexicon], F.lit(0))
         described = documents.select(F.struct("*").alias("document"), features.alias("features"))
         return with_calibrated_score(_with_raw_score(described, self.trees), self.calibration, name)
 
@@ -48,25 +50,32 @@ def fit_toxicity(
     """Learn from ``labels`` (``doc_id, label``, 1 for toxic) and the ``text`` of the documents they name.
 
     At most ``max_rows`` labelled documents are used. They extend the built-in word lists by at most ``max_terms``
-    words and stems of any language; four fifths of them then grow the trees, and the rest calibrate the score. Null
-    labels and labels without a document are ignored. Without a toxic label, every text scores near 0.
+    words and stems of any language, and grow the trees. The score is calibrated on the same documents, each judged by
+    trees grown without its fold. Null labels and labels without a document are ignored. Without a toxic label, every
+    text scores near 0.
     """
     sample = labelled_sample(documents, labels, max_rows)
     *unseen, lexicon = learn_lexicons(sample, FOLDS, max_terms)
     described = materialize(sample.select("draw", "label", toxicity_features(unseen, fold(FOLDS)).alias("features")))
+    *judges, trees = concurrently(documents.sparkSession, partial(_grown_trees, described, n_trees), range(FOLDS + 1))
+    held_back = [_with_raw_score(described.where(fold(FOLDS) == number), judge) for number, judge in enumerate(judges)]
+    return ToxicityModel(lexicon, trees, fit_calibration(reduce(DataFrame.union, held_back)))
+
+
+def _grown_trees(described: DataFrame, n_trees: int, left_out: int) -> GBTClassificationModel:
     # An empty text is clean. Saying so also leaves the trees a row to grow on when there are no labels.
     empty_text = {"draw": 0, "label": 0.0, "features": [0.0] * len(FEATURES)}
-    growing = described.where(fold(FOLDS) > 0).union(
-        from_records(documents.sparkSession, [empty_text], "draw bigint, label double, features array<double>")
+    growing = described.where(fold(FOLDS) != left_out).union(
+        from_records(described.sparkSession, [empty_text], "draw bigint, label double, features array<double>")
     )
-    vectors = {"features": array_to_vector(F.col("features"))}
     # Boosting is many short jobs, which on a bounded sample of narrow rows are quickest with one task each.
     boosting = GBTClassifier(maxIter=n_trees, maxDepth=3, stepSize=0.2, maxBins=128, minInstancesPerNode=5, seed=0)
-    examples = growing.coalesce(1).sortWithinPartitions("draw").withColumns(vectors)
-    trees = boosting.setCheckpointInterval(-1).fit(examples)
-    held_back = _with_raw_score(described.where(fold(FOLDS) == 0).withColumns(vectors), trees)
-    return ToxicityModel(lexicon, trees, fit_calibration(held_back))
+    return boosting.setCheckpointInterval(-1).fit(_as_vectors(growing.coalesce(1).sortWithinPartitions("draw")))
+
+
+def _as_vectors(described: DataFrame) -> DataFrame:
+    return described.withColumn("features", array_to_vector(F.col("features")))
 
 
 def _with_raw_score(described: DataFrame, trees: GBTClassificationModel) -> DataFrame:
-    return trees.transform(described).withColumn("raw", vector_to_array(F.col("probability"))[1])
+    return trees.transform(_as_vectors(described)).withColumn("raw", vector_to_array(F.col("probability"))[1])
