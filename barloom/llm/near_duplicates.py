@@ -6,18 +6,21 @@ sketches, and neither copies nor buckets are ever expanded into all their pairs.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from barloom.llm.buckets import pivot_pairs, rare_shingle_buckets, shared_buckets, stray_pairs, unsettled_buckets
 from barloom.llm.components import connected_components
 from barloom.llm.minhash import band_rows, jaccard, signature
 from barloom.llm.tables import by_ids
+from barloom.operators.joins import lookup
 from barloom.sources.scratch import materialize
 
+BLOCK_ROWS = 256
+
 
 def near_duplicates(
-    documents: DataFrame, shingle_words: int = 5, threshold: float = 0.8, block_rows: int = 256
+    documents: DataFrame, shingle_words: int = 5, threshold: float = 0.8, block_rows: int = BLOCK_ROWS
 ) -> DataFrame:
     """Group documents into components of near copies: ``doc_id, n_shingles, component_id, kept``.
 
@@ -27,12 +30,53 @@ def near_duplicates(
     ``block_rows`` bounds what a task compares at once and only shapes the plan.
 
     A text with fewer than ``shingle_words`` words has one shingle. Null and wordless texts have none, are linked
-    with nothing and are kept. Every row is answered, also one that repeats a ``doc_id``; rows without a ``doc_id``
-    cannot be named and are left out. Other columns are ignored, and an empty table gives no row.
+    with nothing and are kept. Every row is answered and judged by its own text, also under a null or repeated
+    ``doc_id``; a null id counts as the greatest. Other columns are ignored, and an empty table gives no row.
     """
+    texts = documents.select(F.col("doc_id").cast("long"), "text")
+    if _has_unique_ids(texts):
+        judged = _components(texts, shingle_words, threshold, block_rows)
+    else:
+        rows = _renumbered(texts)
+        members = _components(rows.select("doc_id", "document.text"), shingle_words, threshold, block_rows)
+        members = materialize(members.join(rows.selectExpr("doc_id", "document.doc_id AS given_id"), "doc_id"))
+        names = members.groupBy("component_id").agg(F.min("given_id").alias("least_id"))
+        named = lookup(members, names, "component_id")
+        judged = named.selectExpr("given_id AS doc_id", "n_shingles", "least_id AS component_id")
+    return judged.withColumn("kept", F.expr("doc_id <=> component_id"))
+
+
+def drop_near_duplicates(documents: DataFrame, shingle_words: int = 5, threshold: float = 0.8) -> DataFrame:
+    """Exactly one row of every component of ``near_duplicates``, with all its columns: that with the smallest id.
+
+    Between rows under the same id, or without one, a hash of their columns decides.
+    """
+    if _has_unique_ids(documents):
+        texts = documents.select(F.col("doc_id").cast("long"), "text")
+        copies = _components(texts, shingle_words, threshold, BLOCK_ROWS).where("doc_id != component_id")
+        rows = documents.select("doc_id", F.struct("*").alias("document"))
+        return by_ids(rows, copies.select("doc_id"), "left_anti").select("document.*")
+    rows = _renumbered(documents)
+    members = _components(rows.select("doc_id", "document.text"), shingle_words, threshold, BLOCK_ROWS)
+    precedence = "struct(document.doc_id IS NULL, document.doc_id AS given_id, xxhash64(string(document)), doc_id)"
+    ranked = members.join(rows.selectExpr("doc_id", f"{precedence} AS precedence"), "doc_id")
+    firsts = ranked.groupBy("component_id").agg(F.min_by("doc_id", "precedence").alias("doc_id"))
+    return by_ids(rows, firsts.select("doc_id")).select("document.*")
+
+
+def _has_unique_ids(documents: DataFrame) -> bool:
+    return documents.groupBy("doc_id").count().where("count > 1 OR doc_id IS NULL").isEmpty()
+
+
+def _renumbered(documents: DataFrame) -> DataFrame:
+    """Each row as ``document``, under a ``doc_id`` of its own. They are written, so that no retry changes an id."""
+    return materialize(documents.select(F.monotonically_increasing_id().alias("doc_id"), F.expr("struct(*) document")))
+
+
+def _components(texts: DataFrame, shingle_words: int, threshold: float, block_rows: int) -> DataFrame:
+    """``doc_id, n_shingles, component_id`` of texts whose ids are unique."""
     if shingle_words < 1 or not 0 < threshold <= 1:
         raise ValueError("Shingles need at least one word, and the threshold must be above 0 and at most 1")
-    texts = documents.select(F.col("doc_id").cast("long"), "text").where("doc_id IS NOT NULL")
     signed = texts.select("doc_id", signature("text", shingle_words, band_rows(threshold)).alias("signature"))
     signed = materialize(signed.select("doc_id", "signature.*"))
     summaries = [F.first(name).alias(name) for name in ("n_shingles", "sketch", "parity", "bands")]
@@ -41,25 +85,8 @@ def near_duplicates(
 
     components = _set_components(sets, texts, shingle_words, threshold, block_rows).toDF("set_id", "component")
     classes = sets.select("digest", "set_id").join(components, "set_id", "left")
-    component = F.coalesce("component", "set_id", "doc_id")
-    return signed.join(classes, "digest", "left").select(
-        "doc_id", "n_shingles", component.alias("component_id"), (component == F.col("doc_id")).alias("kept")
-    )
-
-
-def drop_near_duplicates(documents: DataFrame, shingle_words: int = 5, threshold: float = 0.8) -> DataFrame:
-    """The document with the smallest id of every component of ``near_duplicates``, with all its columns.
-
-    Rows without a ``doc_id`` go. Of several rows under a kept id, the one whose text sorts first stays.
-    """
-    judged = near_duplicates(documents, shingle_words, threshold).groupBy("doc_id")
-    verdicts = judged.agg(F.bool_or("kept").alias("kept"), F.count("*").alias("n_rows"))
-    affected = materialize(verdicts.where("NOT kept OR n_rows > 1"))
-    rows = documents.where("doc_id IS NOT NULL").select("doc_id", F.struct("*").alias("document"))
-    by_text = Window.partitionBy("doc_id").orderBy(F.asc_nulls_last("document.text"))
-    repeated = by_ids(rows, affected.where("kept").select("doc_id")).withColumn("place", F.row_number().over(by_text))
-    untouched = by_ids(rows, affected.select("doc_id"), "left_anti")
-    return untouched.unionByName(repeated.where("place = 1").drop("place")).select("document.*")
+    component = F.coalesce("component", "set_id", "doc_id").alias("component_id")
+    return signed.join(classes, "digest", "left").select("doc_id", "n_shingles", component)
 
 
 def _set_components(

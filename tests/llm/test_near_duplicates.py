@@ -84,7 +84,24 @@ def test_dropping_keeps_one_row_of_each_group_with_its_columns(spark, monkeypatc
     corpus = cluttered(rows(spark, "doc_id long, text string", listed))
     kept = drop_near_duplicates(corpus)
     assert kept.columns == corpus.columns
-    assert sorted(row[:2] for row in kept.where("kept = 'extra'").collect()) == [(3, "same"), (7, None), (8, "other")]
+    survivors = [row[:2] for row in kept.where("kept = 'extra'").orderBy("doc_id").collect()]
+    assert survivors == [(None, "unnamed"), (3, "same"), (7, None), (8, "other")]
+
+
+def test_rows_that_share_an_id_are_judged_by_their_own_texts(spark):
+    first, second, third = sorted(prose(100, seed) for seed in range(3))
+    listed = [(3, first), (5, first), (5, second), (9, f"{second} too"), (None, second), (None, third)]
+    corpus = rows(spark, "doc_id long, text string", listed + listed[3:4] * 500)
+    verdicts = near_duplicates(corpus).groupBy("doc_id", "component_id", "kept").count()
+    assert verdicts.orderBy("doc_id", "component_id").collect() == [
+        (None, None, True, 1),
+        (None, 5, False, 1),
+        (3, 3, True, 1),
+        (5, 3, False, 1),
+        (5, 5, True, 1),
+        (9, 5, False, 501),
+    ]
+    assert drop_near_duplicates(corpus).orderBy("doc_id").collect() == [(None, third), (3, first), (5, second)]
 
 
 def test_no_documents_give_no_rows(spark):

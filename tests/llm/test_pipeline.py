@@ -36,9 +36,9 @@ def test_each_stage_acts_on_what_the_one_before_kept(spark, folder):
     assert survivors == {
         "quality": [0, 1, 1, 3, 4, 5, 6],
         "toxicity": [0, 1, 1, 4, 5, 6],
-        "near_duplicates": [1, 5, 6],
-        "mixing": [1, 1, 1, 6],
-        "packing": [1, 1, 1, 6],
+        "near_duplicates": [0, 1, 5, 6],
+        "mixing": [0, 0, 0, 1, 1, 1, 6],
+        "packing": [0, 0, 0, 1, 1, 1, 6],
     }
 
 
