@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from barloom.llm.batches import offsets_of, ranges, whole_text
+from barloom.llm.tables import expand_repeats
 from barloom.llm.tokens import Encoder
 
 ID_BYTES = 4
@@ -45,8 +46,7 @@ def pack_documents(
     per_id = texts.groupBy("doc_id").agg(F.count("*").alias("n_rows"), F.sum(F.octet_length("text")).alias("n_bytes"))
     most_rows, total = per_id.agg(F.max("n_rows"), F.sum(F.col("n_bytes") + F.col("n_rows") * 16 * ID_BYTES)).first()
     if (most_rows or 0) > 1:
-        counted = texts.groupBy("doc_id", "text").count()
-        texts = counted.selectExpr("doc_id", "text", "explode(sequence(0L, count - 1)) AS copy")
+        texts = expand_repeats(texts.groupBy("doc_id", "text").count(), most_rows).drop("count")
     else:
         texts = texts.withColumn("copy", F.lit(0).cast("long"))
     n_groups = (total or 0) // group_bytes + 1

@@ -1,11 +1,11 @@
-"""The corpus tables, and selecting documents by id."""
+"""The corpus tables, selecting documents by id, and restoring repeated rows from their counts."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from barloom.session import estimated_bytes, task_slots
+from barloom.session import estimated_bytes, shuffle_width, task_slots
 from barloom.sources.scratch import materialize
 from barloom.sources.tables import require_columns
 
@@ -17,6 +17,7 @@ COLUMNS = {
     "conversations": ("conv_id", "turn", "role", "text"),
 }
 MAX_BROADCAST_IDS = 1_000_000
+REPEATS_PER_BLOCK = 4096
 _TEXT_TABLES = ("documents", "pages")
 # A single file of this size is worth several tasks, yet has one row group and so would be read by one.
 _WORTH_SPREADING = range(4 * 2**20, 128 * 2**20)
@@ -38,3 +39,15 @@ def by_ids(documents: DataFrame, ids: DataFrame, how: str = "left_semi") -> Data
     """
     ids = materialize(ids.toDF("doc_id").distinct().hint("rebalance"))
     return documents.join(F.broadcast(ids) if ids.count() <= MAX_BROADCAST_IDS else ids, "doc_id", how)
+
+
+def expand_repeats(counted: DataFrame, greatest_count: int) -> DataFrame:
+    """Every document ``count`` times, told apart by ``copy``, from 0.
+
+    If one has more than ``REPEATS_PER_BLOCK``, they are first dealt out in blocks, so that no task makes them all.
+    """
+    blocks = counted.selectExpr("*", f"explode(sequence(0L, count - 1, {REPEATS_PER_BLOCK}L)) AS first_copy")
+    if greatest_count > REPEATS_PER_BLOCK:
+        blocks = blocks.repartition(shuffle_width(counted.sparkSession), "doc_id", "first_copy")
+    copies = f"sequence(first_copy, least(first_copy + {REPEATS_PER_BLOCK}, count) - 1)"
+    return blocks.selectExpr("*", f"explode({copies}) AS copy").drop("first_copy")

@@ -11,6 +11,7 @@ from tokenizers import Tokenizer
 
 from barloom.llm.packing import first_fit_decreasing, pack_documents, padded_sequences
 from barloom.llm.queries import packed_pieces
+from barloom.llm.tables import expand_repeats
 from barloom.llm.tokens import Encoder, tokenizer_file
 from tests.llm.corpus import cluttered, documents, prose, rows
 from tests.support import assert_same_rows, executed_plan
@@ -78,6 +79,14 @@ def test_one_shuffle_and_the_same_result_for_any_partitioning(spark):
     assert pack_documents(corpus.limit(0), tokenizer_file()).isEmpty()
 
 
+def test_the_repeats_of_one_row_are_made_by_many_tasks(spark):
+    copies = expand_repeats(rows(spark, "doc_id long, count long", [(1, 200_000), (2, 1)]), 200_000)
+    numbers = copies.selectExpr("count(*)", "count(DISTINCT doc_id, copy)", "min(copy)", "max(copy)").first()
+    assert numbers == (200_001, 200_001, 0, 199_999)
+    per_task = copies.selectExpr("spark_partition_id() AS task").groupBy("task").count()
+    assert per_task.where("count > 100000").isEmpty()
+
+
 def test_the_production_query_pads_little(spark, data_dir, tokenizer):
     texts = dict(spark.read.parquet(f"{data_dir}/documents.parquet").select("doc_id", "text").collect())
     ids = {doc_id: np.array([*ids_of(tokenizer, text), 0], "<u4") for doc_id, text in texts.items()}
