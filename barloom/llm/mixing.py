@@ -16,7 +16,8 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from barloom.operators.joins import lookup
+from barloom.llm.tables import expand_repeats
+from barloom.operators.joins import lookup, salted_join
 from barloom.operators.ordered import numbered
 from barloom.operators.slices import Ordering
 from barloom.sources.scratch import materialize
@@ -47,7 +48,7 @@ def mix_sources(
     seed: int = 0,
     fan_in: int = 1024,
 ) -> DataFrame:
-    """Decide how often the mix takes each document: ``doc_id, size, source_size, target, taken, source, copies``.
+    """How often the mix takes each row: ``doc_id, size, source_size, target, taken, source, copies, text_hash``.
 
     Sizes are in words. The sources share ``budget`` times the size of the corpus by their ``weight``; a target
     stops at ``max_copies`` times its source's size, and the excess is shared out again. Every document gets its
@@ -56,14 +57,16 @@ def mix_sources(
     ``fan_in`` documents at a time, however large their source is.
 
     A null source is a source like any other, and one that ``weights`` lacks has the target 0. Documents without
-    words, null texts included, get no copy. Rows that agree in ``doc_id`` (null too) and ``source`` count as one
-    document of their total size. Other columns are ignored, and an empty table gives no row.
+    words, null texts included, get no copy. Every row is answered, also under a null or repeated ``doc_id``. Rows
+    that agree in id, source and text enter the tree as one and share its copies evenly. Other columns are ignored,
+    and an empty table gives no row.
     """
-    sizes = materialize(documents.groupBy("doc_id", "source").agg(F.sum(word_count()).alias("size")))
+    measured = documents.select("doc_id", "source", _text_hash(), word_count().alias("size"))
+    sizes = materialize(measured.groupBy(measured.columns).count())
     sources = _source_targets(sizes, weights, budget, max_copies)
     leaves = F.ceil(F.col("n_documents") / fan_in)
-    draw = F.xxhash64(F.lit(seed), "doc_id", "source")
-    expected = F.when(F.col("size") > 0, F.col("target") / F.col("source_size")).otherwise(0.0)
+    draw = F.xxhash64(F.lit(seed), "doc_id", "source", "text_hash")
+    expected = F.when(F.col("size") > 0, F.col("target") / F.col("source_size") * F.col("count")).otherwise(0.0)
     pending = lookup(_keyed(sizes), sources, "source_key").select(
         *sizes.columns,
         "source_size",
@@ -74,23 +77,32 @@ def mix_sources(
     )
 
     settled, is_whole = [], F.col("copies") == F.floor("copies")
-    widest = sources.agg(F.max(leaves)).first()[0] or 1
+    widest, most_repeats = (value or 1 for value in sources.agg(F.max(leaves), F.max("most_repeats")).first())
     while widest > 1:
         level = materialize(_round_nodes(pending, len(settled)))
         settled.append(level.where(is_whole))
         pending = level.where(~is_whole).withColumn("node", F.expr(f"node div {fan_in}"))
         widest = -(-widest // fan_in)
     rounded = reduce(DataFrame.unionByName, settled, _round_nodes(pending, len(settled)))
-    copies = F.round("copies").cast("long")
+    copies = F.expr("(bigint(round(copies)) + copy) div count")
     taken = (copies * F.col("size")).alias("taken")
-    return rounded.select("doc_id", "size", "source_size", "target", taken, "source", copies.alias("copies"))
+    return expand_repeats(rounded, most_repeats).select(
+        "doc_id", "size", "source_size", "target", taken, "source", copies.alias("copies"), "text_hash"
+    )
 
 
 def take_copies(documents: DataFrame, mix: DataFrame) -> DataFrame:
-    """The mixed corpus: every row of ``documents``, with all its columns, as often as ``mix`` takes it."""
-    key = F.struct("doc_id", "source").alias("key")
-    taken = materialize(mix.where("copies > 0").select(key, "copies"))
-    rows = documents.select(key, F.struct("*").alias("document")).join(taken, "key")
+    """The mixed corpus: every row of ``documents``, with all its columns, as often as ``mix`` takes it.
+
+    Of rows that agree in id, source and text, one stands for all; a hash of their columns decides which.
+    """
+    taken = materialize(mix.select(F.struct("doc_id", "source", "text_hash").alias("key"), "copies"))
+    rows = documents.select(F.struct("doc_id", "source", _text_hash()).alias("key"), F.struct("*").alias("document"))
+    if taken.groupBy("key").count().where("count > 1").isEmpty():
+        rows = rows.join(taken.where("copies > 0"), "key")
+    else:
+        distinct = rows.groupBy("key").agg(F.expr("min_by(document, xxhash64(string(document))) AS document"))
+        rows = salted_join(taken.where("copies > 0"), materialize(distinct), "key")
     return rows.select("document", F.explode(F.sequence(F.lit(1), "copies"))).select("document.*")
 
 
@@ -132,7 +144,8 @@ def _round_nodes(pending: DataFrame, level: int) -> DataFrame:
 
 def _source_targets(sizes: DataFrame, weights: DataFrame, budget: float, max_copies: int) -> DataFrame:
     """Raise the words per unit of weight until no further source is full. Only sums reach the application."""
-    totals = _keyed(sizes).groupBy("source_key").agg(F.sum("size").alias("source_size"), F.expr("count(*) n_documents"))
+    measures = ("sum(size * count) AS source_size", "count(*) AS n_documents", "max(count) AS most_repeats")
+    totals = _keyed(sizes).groupBy("source_key").agg(*map(F.expr, measures))
     given = _keyed(weights).groupBy("source_key").agg(F.max("weight").alias("weight"))
     # Decimals add up to the same value in any order, which keeps reruns identical.
     weight = F.greatest(F.col("weight").try_cast("decimal(28, 12)"), F.lit(0))
@@ -150,6 +163,10 @@ def _source_targets(sizes: DataFrame, weights: DataFrame, budget: float, max_cop
         per_weight = raised
 
 
+def _text_hash() -> Column:
+    return F.xxhash64("text").alias("text_hash")
+
+
 def _keyed(rows: DataFrame) -> DataFrame:
     """Inside a struct, a null source joins like any other."""
     return rows.withColumn("source_key", F.struct("source"))

@@ -60,13 +60,26 @@ def test_odd_rows(spark):
     shares = cycled_weights(corpus, (5, 2, 1))
     assert dict(shares.collect()) == {"Z": 5, "a": 2, "b": 1, "é": 5, None: 2}
     mix = mix_sources(corpus, shares)
-    decided = {row.doc_id: (row.size, row.copies) for row in mix.collect()}
-    assert decided == {1: (0, 0), 2: (0, 0), 3: (2, 3), 4: (4, 3), None: (200_000, 1)}
+    decided = mix.select("doc_id", "size", "copies").orderBy("doc_id").collect()
+    assert decided == [(None, 200_000, 1), (1, 0, 0), (2, 0, 0), (3, 2, 3), (4, 2, 3), (4, 2, 3)]
     mixed = take_copies(corpus, mix)
     assert mixed.columns == corpus.columns
     assert dict(mixed.groupBy("doc_id").count().collect()) == {3: 3, 4: 6, None: 1}
 
 
+def test_sources_of_unnamed_or_identical_rows_still_reach_their_targets(spark):
+    listed = [(None, f"text {number}", "unnamed") for number in range(5000)] + [(1, "same text", "identical")] * 5000
+    corpus = rows(spark, DOCUMENTS, listed)
+    mix = mix_sources(corpus, weights(spark, unnamed=3.0, identical=7.0))
+    assert sorted(mix.groupBy("source", "size", "copies").count().collect()) == [
+        ("identical", 2, 1, 3000),
+        ("identical", 2, 2, 2000),
+        ("unnamed", 2, 0, 2000),
+        ("unnamed", 2, 1, 3000),
+    ]
+    assert dict(take_copies(corpus, mix).groupBy("source").count().collect()) == {"unnamed": 3000, "identical": 7000}
+
+
 def test_no_documents_give_no_rows(spark):
     nothing = rows(spark, DOCUMENTS, [])
     assert mix_sources(nothing, cycled_weights(nothing, (1,))).isEmpty()
