@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import re
 from collections import Counter
+from collections.abc import Container
 
 import xxhash
 
@@ -44,11 +45,12 @@ def node_paths(page: Page) -> list[tuple[int, ...]]:
     return paths
 
 
-def declared_furniture(page: Page) -> list[bool]:
+def declared_furniture(page: Page, known_wrappers: Container[int] = ()) -> list[bool]:
     """For every element, whether the markup places it outside the article.
 
-    A mark is disbelieved on an element that wraps the headline or article together with most of the page's text.
-    Where declared articles hold most of the remaining text, everything else but a headline is furniture as well.
+    A mark is disbelieved on an element that wraps the headline or article together with most of the page's text, and
+    on those at the places ``known_wrappers``. Where declared articles hold most of the remaining text, everything else
+    but a headline is furniture as well.
     """
     elements = page.elements
     own_chars = [0] * len(elements)
@@ -63,7 +65,7 @@ def declared_furniture(page: Page) -> list[bool]:
 
     marked, inside = [False], [False]
     for place, element in enumerate(elements[1:], start=1):
-        is_wrapper = holds_lead[place] and 2 * chars[place] > chars[0]
+        is_wrapper = place in known_wrappers or (holds_lead[place] and 2 * chars[place] > chars[0])
         is_title = element.tag == "header" and inside[element.parent]
         marked.append(marked[element.parent] or (_is_marked(element) and not is_wrapper and not is_title))
         inside.append(inside[element.parent] or holds_main[place])

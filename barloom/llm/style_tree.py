@@ -83,9 +83,9 @@ def site_style_tree(pages: DataFrame) -> DataFrame:
 
 
 def template_nodes(tree: DataFrame, threshold: float) -> DataFrame:
-    """``host, template``: the branches whose importance is below ``threshold`` times that of the host's main text.
+    """``host, template, main``: the branches of a host's main text, and those below ``threshold`` of its importance.
 
-    A template is on at least two pages, and on at least the square root of the host's pages. A host's list is thus
+    Both kinds are on at least two pages, and on at least the square root of the host's pages. A host's lists are thus
     no longer than the nodes of an average page times that root.
     """
     tree = materialize(tree)
@@ -95,23 +95,26 @@ def template_nodes(tree: DataFrame, threshold: float) -> DataFrame:
     hosts = common.groupBy("host").agg(
         F.max(F.when(is_main, F.col("content"))).alias("best"),
         F.collect_list(F.when(~is_main, F.struct("node", "importance"))).alias("others"),
+        F.collect_list(F.when(is_main & (F.col("prior") > 0.5), F.col("node"))).alias("main"),
     )
     unimportant = F.filter("others", lambda branch: branch["importance"] < threshold * F.col("best"))
-    return hosts.select("host", unimportant["node"].alias("template"))
+    return hosts.select("host", unimportant["node"].alias("template"), "main")
 
 
 def extract_main_text(pages: DataFrame, tree: DataFrame | None = None, threshold: float = 0.5) -> DataFrame:
     """``page_id, url, text``: each page's blocks outside the low-importance branches, in order, one per line.
 
-    The style ``tree`` is learned from the pages themselves unless one is given. Where it has too little evidence, the
-    markup's prior decides alone: on rare nodes, a host's only page, and pages whose URL is null or has no host.
+    The style ``tree`` is learned from the pages themselves unless one is given. It overrules a single page both ways:
+    a template branch goes though nothing marks it, and a main branch stays though the page makes it look like
+    furniture. Where the tree has too little evidence, the markup's prior decides alone: on rare nodes, a host's only
+    page, and pages whose URL is null or has no host.
 
     Null or empty ``html`` gives an empty text. Every row is answered, repeated rows alike; a host whose pages are all
     copies keeps its article. Other columns are ignored, and an empty table gives no row.
     """
     templates = materialize(template_nodes(site_style_tree(pages) if tree is None else tree, threshold))
     hosted = pages.select("page_id", "url", "html", host_of("url").alias("host")).join(templates, "host", "left")
-    text = text_udf(_main_texts, "string")(whole_text("html"), "template")
+    text = text_udf(_main_texts, "string")(whole_text("html"), "template", "main")
     return hosted.select("page_id", "url", text.alias("text"))
 
 
@@ -142,11 +145,13 @@ def _page_features(html: str) -> dict[tuple, tuple[int, ...]]:
     return features
 
 
-def _main_texts(htmls: pa.Array, templates: pa.Array) -> pa.Array:
+def _main_texts(htmls: pa.Array, templates: pa.Array, mains: pa.Array) -> pa.Array:
     texts = []
-    for html, template in zip(htmls.to_pylist(), templates.to_pylist()):
-        page, template = parse_page(html), set(template or ())
-        judged = zip(declared_furniture(page), node_paths(page))
+    for html, template, main in zip(htmls.to_pylist(), templates.to_pylist(), mains.to_pylist()):
+        page, template, main = parse_page(html), set(template or ()), set(main or ())
+        paths = node_paths(page)
+        own_nodes = (place for place, element in enumerate(page.elements) if paths[place] != paths[element.parent])
+        judged = zip(declared_furniture(page, {place for place in own_nodes if paths[place][-1] in main}), paths)
         removed = [is_furniture or not template.isdisjoint(path) for is_furniture, path in judged]
         texts.append("\n".join(block.text for block in page.blocks if not removed[block.element]))
     return pa.array(texts, pa.string())

@@ -56,7 +56,17 @@ def test_the_tree_rates_a_varying_advert_by_its_markup(spark):
     tree = site_style_tree(pages(spark, *site))
     (advert,) = tree.where("importance < 0.5").collect()
     assert (advert.content, advert.prior) == (1, 0)
-    assert template_nodes(tree, 0.5).collect() == [("a.example", [advert.node])]
+    assert template_nodes(tree, 0.5).select("host", "template").collect() == [("a.example", [advert.node])]
+    assert advert.node not in template_nodes(tree, 0.5).first().main
+
+
+def test_the_tree_saves_a_short_article_whose_wrapper_is_named_like_furniture(spark):
+    def wrapped(headline, body):
+        return f"<div class=with-sidebar><h1>{headline}</h1><p>{body}</p></div><footer>{prose(40, 0)}</footer>"
+
+    stories = [("Brief", "Two words"), *[(prose(5, seed), prose(150, 50 + seed)) for seed in range(1, 9)]]
+    site = [("http://a.example/", wrapped(*blocks)) for blocks in stories]
+    assert extracted(pages(spark, *site)) == ["\n".join(blocks) for blocks in stories]
 
 
 def test_declared_furniture_goes_even_from_a_lone_page(spark):
