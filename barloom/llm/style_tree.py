@@ -12,20 +12,21 @@ from collections.abc import Iterator
 from operator import add
 
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from barloom.llm.batches import chunked, text_udf, whole_text
 from barloom.llm.dom import parse_page
 from barloom.llm.page_layout import declared_furniture, node_paths, text_id
-from barloom.operators.joins import lookup
 from barloom.sources.scratch import materialize
 
 # How much a node counts for the branch one level above it.
 ATTENUATION = 0.9
-# Entropies are scaled as if the host had this many more pages, so that two or three alike prove little.
+# Entropies are scaled as if a node were on this many more pages, so that two or three alike prove little.
 PRIOR_PAGES = 2
-# A branch with this share of the informative text of an average page is never removed, whatever else it holds.
+# The tree judges every node that is on this many pages, however large its host.
+EVIDENCE_PAGES = 2
+# A branch with this share of the informative text of a page's nodes is never removed, whatever else it holds.
 MAIN_SHARE = 0.25
 _FEATURE_FIELDS = {"host": "string", "path": "array<bigint>", "is_style": "boolean", "feature": "bigint"}
 # Per feature: its pages, those that mark the node as furniture, and its characters in all and outside links.
@@ -43,7 +44,9 @@ def site_style_tree(pages: DataFrame) -> DataFrame:
     ``n_pages`` have the node. ``presentation`` is the entropy of the ways its children are laid out. ``content`` is
     the informative share of the text in its branch: a block counts less the more pages repeat it, numbers aside, and
     link text does not count. ``importance``, in [0, 1], is high if either is, times the ``prior``: the share of the
-    pages whose markup does not declare the node as furniture. ``informative_chars`` is per page.
+    pages whose markup does not declare the node as furniture. ``own_chars`` and ``own_informative`` measure the text
+    of the node without its children, per page. Entropies are relative to the pages that have the node, so a section
+    is rated the same in a host of any size.
     """
     hosted = pages.select(host_of("url").alias("host"), whole_text("html").alias("html")).where("host IS NOT NULL")
     sums = [F.sum(name).alias(name) for name in _COUNTS]
@@ -55,50 +58,45 @@ def site_style_tree(pages: DataFrame) -> DataFrame:
         F.expr("sum(plain * ln(pages)) AS repetition"),
         *sums[1:],
     )
-    nodes = materialize(nodes)
-    scales = nodes.where("size(path) = 1").select("host", F.log(F.col("n_pages") + PRIOR_PAGES).alias("scale"))
-    within = lookup(nodes, scales, "host").selectExpr(
+    scale = f"ln(n_pages + {PRIOR_PAGES})"
+    within = nodes.selectExpr(
         "host",
+        "path",
         "n_pages",
         "chars",
         "1 - marked / n_pages AS prior",
-        "greatest(ln(n_pages) - style_mass / n_pages, 0D) / scale AS presentation",
-        "plain - repetition / scale AS informative",
+        f"greatest(ln(n_pages) - style_mass / n_pages, 0D) / {scale} AS presentation",
+        f"plain - repetition / {scale} AS informative",
         "get(path, size(path) - 2) AS parent",
         "posexplode(reverse(path)) AS (distance, node)",
-    )
-    weight = F.pow(F.lit(ATTENUATION), "distance")
-    own_measures = ("parent", "n_pages", "prior", "presentation")
-    own = [F.expr(f"max({name}) FILTER (WHERE distance = 0) AS {name}") for name in own_measures]
-    content = F.try_divide(F.sum(weight * F.col("informative")), F.sum(weight * F.col("chars")))
-    branches = within.groupBy("host", "node").agg(
-        *own, F.zeroifnull(content).alias("content"), F.expr("sum(prior * informative) AS informative_chars")
-    )
-    return branches.withColumns(
-        {
-            "informative_chars": F.round(F.col("informative_chars") / F.col("n_pages"), 6),
-            "importance": F.expr("round(prior * (1 - (1 - content) * (1 - presentation)), 9)"),
-        }
-    )
+    ).selectExpr("*", "chars / n_pages AS own_chars", "round(informative / n_pages, 6) AS own_informative")
+    own = _own("parent", "path", "n_pages", "prior", "presentation", "own_chars", "own_informative")
+    branches = within.groupBy("host", "node").agg(*own, _content("informative", "chars"))
+    return branches.withColumn("importance", F.expr("round(prior * (1 - (1 - content) * (1 - presentation)), 9)"))
 
 
-def template_nodes(tree: DataFrame, threshold: float) -> DataFrame:
-    """``host, template, main``: the branches of a host's main text, and those below ``threshold`` of its importance.
+def template_nodes(tree: DataFrame, threshold: float, by: str = "host") -> DataFrame:
+    """``by, template, main``: the branches of the main text, and those below ``threshold`` of its importance.
 
-    Both kinds are on at least two pages, and on at least the square root of the host's pages. A host's lists are thus
-    no longer than the nodes of an average page times that root.
+    The rows of ``tree`` that agree in ``by`` are weighed against each other as the nodes of one page, so the long
+    articles of one section set no standard for another. Listed nodes are on at least ``EVIDENCE_PAGES`` pages.
     """
-    tree = materialize(tree)
-    roots = tree.where("parent IS NULL").selectExpr("host", "n_pages AS host_pages", "informative_chars AS page_chars")
-    common = lookup(tree, roots, "host").where("n_pages >= greatest(2, sqrt(host_pages))")
-    is_main = F.col("informative_chars") >= MAIN_SHARE * F.col("page_chars")
-    hosts = common.groupBy("host").agg(
-        F.max(F.when(is_main, F.col("content"))).alias("best"),
-        F.collect_list(F.when(~is_main, F.struct("node", "importance"))).alias("others"),
-        F.collect_list(F.when(is_main & (F.col("prior") > 0.5), F.col("node"))).alias("main"),
+    within = tree.drop("node").repartition(by).selectExpr("*", "posexplode(reverse(path)) AS (distance, node)")
+    branches = within.groupBy(by, "node").agg(
+        *_own("n_pages", "prior", "importance"),
+        _content("own_informative", "own_chars"),
+        F.expr("round(sum(prior * own_informative), 6) AS informative"),
     )
-    unimportant = F.filter("others", lambda branch: branch["importance"] < threshold * F.col("best"))
-    return hosts.select("host", unimportant["node"].alias("template"), "main")
+    page, is_main = Window.partitionBy(by), F.col("is_main")
+    weighed = branches.withColumn("is_main", F.col("informative") >= MAIN_SHARE * F.max("informative").over(page))
+    best = F.max(F.when(is_main, F.col("content"))).over(page)
+    judged = weighed.withColumn("is_low", F.col("importance") < F.round(threshold * best, 6))
+    kinds = {
+        "template": ~is_main & F.col("is_low"),
+        "main": is_main & (F.col("prior") > 0.5),
+    }
+    node = F.when(F.col("n_pages") >= EVIDENCE_PAGES, F.col("node"))
+    return judged.groupBy(by).agg(*[F.collect_list(F.when(test, node)).alias(kind) for kind, test in kinds.items()])
 
 
 def extract_main_text(pages: DataFrame, tree: DataFrame | None = None, threshold: float = 0.5) -> DataFrame:
@@ -106,16 +104,34 @@ def extract_main_text(pages: DataFrame, tree: DataFrame | None = None, threshold
 
     The style ``tree`` is learned from the pages themselves unless one is given. It overrules a single page both ways:
     a template branch goes though nothing marks it, and a main branch stays though the page makes it look like
-    furniture. Where the tree has too little evidence, the markup's prior decides alone: on rare nodes, a host's only
-    page, and pages whose URL is null or has no host.
+    furniture. Where the tree has too little evidence, the markup's prior decides alone: on nodes that only one page
+    has, and pages whose URL is null or has no host.
+
+    Pages of a host that have the same nodes share a layout, which is joined to the tree node by node and judged once.
+    A page thus meets only the verdicts on its own nodes, however many its host has.
 
     Null or empty ``html`` gives an empty text. Every row is answered, repeated rows alike; a host whose pages are all
     copies keeps its article. Other columns are ignored, and an empty table gives no row.
     """
-    templates = materialize(template_nodes(site_style_tree(pages) if tree is None else tree, threshold))
-    hosted = pages.select("page_id", "url", "html", host_of("url").alias("host")).join(templates, "host", "left")
-    text = text_udf(_main_texts, "string")(whole_text("html"), "template", "main")
-    return hosted.select("page_id", "url", text.alias("text"))
+    tree = materialize(site_style_tree(pages) if tree is None else tree)
+    hosted = pages.select("page_id", "url", host_of("url").alias("host"), whole_text("html").alias("html"))
+    hosted = hosted.withColumn("nodes", text_udf(_page_nodes, "array<bigint>")("html"))
+    hosted = materialize(hosted.withColumn("layout", F.md5(F.to_json(F.struct("host", "nodes")))))
+    layouts = hosted.select("layout", "host", F.explode("nodes").alias("node")).distinct()
+    verdicts = materialize(template_nodes(layouts.join(tree, ["host", "node"]), threshold, by="layout"))
+    text = text_udf(_main_texts, "string")("html", "template", "main")
+    return hosted.join(verdicts, "layout", "left").select("page_id", "url", text.alias("text"))
+
+
+def _own(*measures: str) -> list[Column]:
+    """Among the nodes of a branch, the measures of its top one."""
+    return [F.expr(f"max({name}) FILTER (WHERE distance = 0) AS {name}") for name in measures]
+
+
+def _content(informative: str, chars: str) -> Column:
+    """The informative share of a branch's text, in which a node counts less the deeper it lies."""
+    weight = F.pow(F.lit(ATTENUATION), "distance")
+    return F.zeroifnull(F.try_divide(F.sum(weight * F.col(informative)), F.sum(weight * F.col(chars)))).alias("content")
 
 
 def _count_features(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -145,6 +161,11 @@ def _page_features(html: str) -> dict[tuple, tuple[int, ...]]:
     return features
 
 
+def _page_nodes(htmls: pa.Array) -> pa.Array:
+    nodes = [sorted({path[-1] for path in node_paths(parse_page(html))}) for html in htmls.to_pylist()]
+    return pa.array(nodes, pa.list_(pa.int64()))
+
+
 def _main_texts(htmls: pa.Array, templates: pa.Array, mains: pa.Array) -> pa.Array:
     texts = []
     for html, template, main in zip(htmls.to_pylist(), templates.to_pylist(), mains.to_pylist()):

@@ -43,6 +43,22 @@ def test_entropy_alone_removes_the_template_of_its_own_host_only(spark):
     assert extracted(fresh, tree=site_style_tree(pages(spark, *site))) == ["\n".join(story(50))]
 
 
+@pytest.mark.parametrize(("n_others", "n_words"), [(133, 5), (1000, 1000)])
+def test_a_small_section_of_a_large_host_loses_its_template_and_keeps_its_articles(spark, n_others, n_words):
+    section = [unmarked_page(story(seed), seed) for seed in range(1, 13)]
+    others = [prose(n_words, 5000 + seed) for seed in range(n_others)]
+    site = [("http://a.example/", html) for html in (*section, *[f"<section><p>{text}" for text in others])]
+    texts = extracted(pages(spark, *site))
+    assert texts[:12] == ["\n".join(story(seed)) for seed in range(1, 13)]
+    assert texts[12:] == others
+
+
+def test_copies_with_a_layout_of_their_own_keep_their_article_in_a_large_host(spark):
+    htmls = [unmarked_page(story(4), 4)] * 9 + [f"<section><p>{prose(1000, seed)}" for seed in range(100)]
+    texts = extracted(pages(spark, *[("http://a.example/", html) for html in htmls]))
+    assert all("\n".join(story(4)) in text for text in texts[:9])
+
+
 def test_entropies_by_hand(spark):
     bodies = [f"<p>same</p><div><{tag}>{word}</{tag}></div>" for tag, word in zip("bbii", ("one", "two", "six", "ten"))]
     tree = site_style_tree(pages(spark, *[("http://a.example/", body) for body in bodies]))
