@@ -45,12 +45,12 @@ def node_paths(page: Page) -> list[tuple[int, ...]]:
     return paths
 
 
-def declared_furniture(page: Page, known_wrappers: Container[int] = ()) -> list[bool]:
+def declared_furniture(page: Page, known_content: Container[int] = ()) -> list[bool]:
     """For every element, whether the markup places it outside the article.
 
-    A mark is disbelieved on an element that wraps the headline or article together with most of the page's text, and
-    on those at the places ``known_wrappers``. Where declared articles hold most of the remaining text, everything else
-    but a headline is furniture as well.
+    A mark is disbelieved on an element that wraps the headline or article together with most of the page's text.
+    Where declared articles hold most of the remaining text, everything else but a headline is furniture as well.
+    Neither rule applies to the elements at the places ``known_content``.
     """
     elements = page.elements
     own_chars = [0] * len(elements)
@@ -65,14 +65,21 @@ def declared_furniture(page: Page, known_wrappers: Container[int] = ()) -> list[
 
     marked, inside = [False], [False]
     for place, element in enumerate(elements[1:], start=1):
-        is_wrapper = place in known_wrappers or (holds_lead[place] and 2 * chars[place] > chars[0])
+        is_wrapper = holds_lead[place] and 2 * chars[place] > chars[0]
         is_title = element.tag == "header" and inside[element.parent]
-        marked.append(marked[element.parent] or (_is_marked(element) and not is_wrapper and not is_title))
+        is_out = marked[element.parent] or (_is_marked(element) and not is_wrapper and not is_title)
+        marked.append(is_out and place not in known_content)
         inside.append(inside[element.parent] or holds_main[place])
     balance = sum(size if within else -size for size, within, out in zip(own_chars, inside, marked) if not out)
     if balance <= 0:
         return marked
-    return [out or not (within or element.tag == "h1") for element, within, out in zip(elements, inside, marked)]
+    exempt = (element.tag == "h1" or place in known_content for place, element in enumerate(elements))
+    return [out or not (within or is_exempt) for is_exempt, within, out in zip(exempt, inside, marked)]
+
+
+def is_hidden(element: Element) -> bool:
+    """Whether the element's own attributes keep it from being shown."""
+    return "hidden" in element.attributes or _INVISIBLE.search(element.attributes.get("style", "")) is not None
 
 
 def text_id(text: str) -> int:
@@ -88,9 +95,8 @@ def _is_marked(element: Element) -> bool:
     attributes = element.attributes
     if element.tag in FURNITURE_TAGS or not attributes:
         return element.tag in FURNITURE_TAGS
-    is_hidden = "hidden" in attributes or _INVISIBLE.search(attributes.get("style", "")) is not None
     is_named = not FURNITURE_WORDS.isdisjoint(_name_words(element))
-    return is_hidden or is_named or attributes.get("role") in FURNITURE_ROLES
+    return is_hidden(element) or is_named or attributes.get("role") in FURNITURE_ROLES
 
 
 def _name_words(element: Element) -> list[str]:

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from barloom.llm.batches import chunked, text_udf, whole_text
 from barloom.llm.dom import parse_page
-from barloom.llm.page_layout import declared_furniture, node_paths, text_id
+from barloom.llm.page_layout import declared_furniture, is_hidden, node_paths, text_id
 from barloom.sources.scratch import materialize
 
 # How much a node counts for the branch one level above it.
@@ -76,7 +76,10 @@ def site_style_tree(pages: DataFrame) -> DataFrame:
 
 
 def template_nodes(tree: DataFrame, threshold: float, by: str = "host") -> DataFrame:
-    """``by, template, main``: the branches of the main text, and those below ``threshold`` of its importance.
+    """``by, template, main, important``: the nodes of each verdict.
+
+    ``main`` branches hold the main text. The others are ``template`` below ``threshold`` of its importance, and
+    ``important`` from there on. A branch that holds the main text but is itself mostly marked gets no verdict.
 
     The rows of ``tree`` that agree in ``by`` are weighed against each other as the nodes of one page, so the long
     articles of one section set no standard for another. Listed nodes are on at least ``EVIDENCE_PAGES`` pages.
@@ -94,6 +97,7 @@ def template_nodes(tree: DataFrame, threshold: float, by: str = "host") -> DataF
     kinds = {
         "template": ~is_main & F.col("is_low"),
         "main": is_main & (F.col("prior") > 0.5),
+        "important": ~is_main & ~F.col("is_low"),
     }
     node = F.when(F.col("n_pages") >= EVIDENCE_PAGES, F.col("node"))
     return judged.groupBy(by).agg(*[F.collect_list(F.when(test, node)).alias(kind) for kind, test in kinds.items()])
@@ -103,9 +107,10 @@ def extract_main_text(pages: DataFrame, tree: DataFrame | None = None, threshold
     """``page_id, url, text``: each page's blocks outside the low-importance branches, in order, one per line.
 
     The style ``tree`` is learned from the pages themselves unless one is given. It overrules a single page both ways:
-    a template branch goes though nothing marks it, and a main branch stays though the page makes it look like
-    furniture. Where the tree has too little evidence, the markup's prior decides alone: on nodes that only one page
-    has, and pages whose URL is null or has no host.
+    a template branch goes though nothing marks it, and a main or important one stays though the page makes it look
+    like furniture or leaves it outside the article. The page's markup decides only what the tree has no verdict on:
+    nodes that only one page has, loose text in a marked wrapper of the main text, hidden elements other than main
+    branches, and pages whose URL is null or has no host.
 
     Pages of a host that have the same nodes share a layout, which is joined to the tree node by node and judged once.
     A page thus meets only the verdicts on its own nodes, however many its host has.
@@ -119,7 +124,7 @@ def extract_main_text(pages: DataFrame, tree: DataFrame | None = None, threshold
     hosted = materialize(hosted.withColumn("layout", F.md5(F.to_json(F.struct("host", "nodes")))))
     layouts = hosted.select("layout", "host", F.explode("nodes").alias("node")).distinct()
     verdicts = materialize(template_nodes(layouts.join(tree, ["host", "node"]), threshold, by="layout"))
-    text = text_udf(_main_texts, "string")("html", "template", "main")
+    text = text_udf(_main_texts, "string")("html", "template", "main", "important")
     return hosted.join(verdicts, "layout", "left").select("page_id", "url", text.alias("text"))
 
 
@@ -166,13 +171,19 @@ def _page_nodes(htmls: pa.Array) -> pa.Array:
     return pa.array(nodes, pa.list_(pa.int64()))
 
 
-def _main_texts(htmls: pa.Array, templates: pa.Array, mains: pa.Array) -> pa.Array:
+def _main_texts(*columns: pa.Array) -> pa.Array:
     texts = []
-    for html, template, main in zip(htmls.to_pylist(), templates.to_pylist(), mains.to_pylist()):
-        page, template, main = parse_page(html), set(template or ()), set(main or ())
+    for html, *verdicts in zip(*[column.to_pylist() for column in columns]):
+        template, main, important = (set(nodes or ()) for nodes in verdicts)
+        page = parse_page(html)
         paths = node_paths(page)
-        own_nodes = (place for place, element in enumerate(page.elements) if paths[place] != paths[element.parent])
-        judged = zip(declared_furniture(page, {place for place in own_nodes if paths[place][-1] in main}), paths)
+        known_content = {
+            place
+            for place, (element, path) in enumerate(zip(page.elements, paths))
+            if place == 0 or path != paths[element.parent]
+            if path[-1] in main or (path[-1] in important and not is_hidden(element))
+        }
+        judged = zip(declared_furniture(page, known_content), paths)
         removed = [is_furniture or not template.isdisjoint(path) for is_furniture, path in judged]
         texts.append("\n".join(block.text for block in page.blocks if not removed[block.element]))
     return pa.array(texts, pa.string())

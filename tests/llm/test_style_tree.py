@@ -85,6 +85,17 @@ def test_the_tree_saves_a_short_article_whose_wrapper_is_named_like_furniture(sp
     assert extracted(pages(spark, *site)) == ["\n".join(blocks) for blocks in stories]
 
 
+def test_the_tree_keeps_an_important_branch_that_single_pages_would_drop(spark):
+    def page(seed, lead="", body="div", extra=""):
+        text = f"<div class=lead {lead}>{prose(12, seed)}</div><{body}>{prose(150, 50 + seed)}</{body}>{extra}"
+        return "http://a.example/", text
+
+    odd = [page(0, "hidden"), page(1, "role=banner"), page(2, body="article"), page(3, extra="<aside>Once</aside>")]
+    hidden, *texts = extracted(pages(spark, *odd, *map(page, range(4, 12))))
+    assert texts == [f"{prose(12, seed)}\n{prose(150, 50 + seed)}" for seed in range(1, 12)]
+    assert hidden == prose(150, 50)
+
+
 def test_declared_furniture_goes_even_from_a_lone_page(spark):
     html = f"""<html><head><title>T</title><style>p {{}}</style><script>let a = "</p>";</script></head>
         <body><form><div class="has-sidebar"><header>Site</header><div id=cookieNotice>Accept</div><div>Unmarked</div>
