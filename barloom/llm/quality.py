@@ -103,11 +103,17 @@ def _raw(typical_saving: float) -> Column:
 
 
 def _windows(sample: DataFrame, count: int) -> list[tuple[int, bytes]]:
-    """Up to ``count`` windows with their folds: every document's first before any second, lest long texts dominate."""
+    """Up to ``count`` windows with their folds: one of every document before any second, lest long texts dominate.
+
+    A document gives its windows in the order of a hash, so that its end is as likely to be taken as its opening.
+    The order is weighted by length, or short last windows would take more of the budget than they have of the text.
+    """
     encoded = sample.where("text != ''").selectExpr("draw", "CAST(text AS binary) AS content")
-    starts = encoded.selectExpr("*", f"explode(sequence(1, length(content), {WINDOW_BYTES})) AS start")
-    windows = starts.selectExpr("start", "draw", f"substring(content, start, {WINDOW_BYTES}) AS window")
-    chosen = windows.withColumn("fold", fold(FOLDS)).orderBy("start", "draw").limit(count).toArrow()
+    key = f"-ln(0.5D + xxhash64(draw, at) / pow(2, 64)) / least({WINDOW_BYTES}, length(content) - at + 1)"
+    hashed = f"transform(sequence(1, length(content), {WINDOW_BYTES}), at -> struct({key} AS key, at AS start))"
+    starts = encoded.selectExpr("*", f"posexplode(sort_array({hashed}).start) AS (turn, start)")
+    windows = starts.selectExpr("turn", "draw", f"substring(content, start, {WINDOW_BYTES}) AS window")
+    chosen = windows.withColumn("fold", fold(FOLDS)).orderBy("turn", "draw").limit(count).toArrow()
     return list(zip(chosen["fold"].to_pylist(), chosen["window"].to_pylist()))
 
 
@@ -118,11 +124,17 @@ def _dictionaries(samples: list[list[tuple[int, bytes]]], left_out: int, size: i
 
 
 def _without_boilerplate(samples: list[list[bytes]]) -> list[list[bytes]]:
-    """Drop the lines that several windows share. In just one dictionary, they would sway every text that has them."""
+    """Drop the lines that several windows share. In just one dictionary, they would sway every text that has them.
+
+    So would the piece of such a line that a window begins or ends with, though no other window has that very piece.
+    """
     seen = Counter(line for windows in samples for window in windows for line in set(window.split(b"\n")))
+    shared = b"".join(b"\n" + line + b"\n" for line, count in seen.items() if count > 1)
 
     def own_lines(window: bytes) -> bytes:
-        return b"\n".join(line for line in window.split(b"\n") if seen[line] == 1)
+        lines = window.split(b"\n")
+        first, end = int(lines[0] + b"\n" in shared), len(lines) - (b"\n" + lines[-1] in shared)
+        return b"\n".join(line for line in lines[first:end] if seen[line] == 1)
 
     return [list(filter(None, map(own_lines, windows))) for windows in samples]
 

@@ -5,7 +5,7 @@ import pyarrow as pa
 import pytest
 
 from barloom.llm.labelled import labelled_sample
-from barloom.llm.quality import fit_quality
+from barloom.llm.quality import WINDOW_BYTES, fit_quality
 from barloom.llm.queries import quality_scores
 from barloom.llm.toxicity import fit_toxicity
 from barloom.llm.toxicity_features import FEATURES, feature_matrix
@@ -74,6 +74,24 @@ def test_a_few_bad_labels_are_enough_for_every_kind_of_junk(spark):
     assert ((scores(spark, model, texts) >= 0.3) == marks).mean() > 0.97
 
 
+def test_junk_after_a_clean_opening_reaches_the_dictionary_when_documents_fill_the_window_budget(spark):
+    def text(seed):
+        return f"{prose(250, seed)} {prose(250, 9000 + seed) if seed % 2 else junk(250, 3 * seed + 2)}"
+
+    marks = [seed % 2 for seed in range(200)]
+    model = fit_quality(documents(spark, map(text, range(200))), labels(spark, marks), max_windows=100)
+    assert b"###" in model.bad and b"###" not in model.good
+    assert ((scores(spark, model, map(text, range(5000, 5200))) >= 0.3) == marks).mean() > 0.97
+
+
+def test_boilerplate_cut_by_a_window_stays_out_of_the_dictionaries(spark):
+    notice = "ALL RIGHTS ARE RESERVED BY THE PUBLISHER"
+    cut = f"{junk(300, 2)[: WINDOW_BYTES - len(notice) // 2]}\n{notice}\n{junk(30, 5)}"
+    texts = [cut, *[f"{prose(90, seed)}\n{notice}" for seed in range(3)]]
+    model = fit_quality(documents(spark, texts), labels(spark, [0, 1, 1, 1]))
+    assert b"###" in model.bad and b"RIGHTS" not in model.bad and b"PUBLISHER" not in model.bad
+
+
 def test_the_sample_is_bounded_and_counts_copies_once(spark):
     texts = [prose(200, seed) for seed in range(50)] + [f"{prose(200, 0)} copy{number}" for number in range(50)]
     corpus, marks = documents(spark, texts), labels(spark, [1] * 100)
