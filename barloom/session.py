@@ -2,12 +2,13 @@
 
 from __future__ import annotations
 
+import pickle
 from collections.abc import Callable, Iterable
 from concurrent.futures import ThreadPoolExecutor
 from contextvars import copy_context
 from typing import Any, TypeVar
 
-from pyspark import inheritable_thread_target
+from pyspark import Broadcast, cloudpickle, inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
 Item = TypeVar("Item")
@@ -50,6 +51,11 @@ def estimated_bytes(rows: DataFrame) -> int:
     return int(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
 
 
+def broadcast_value(spark: SparkSession, value: Item) -> Broadcast[Item]:
+    """Send a value of bounded size to each executor once. As in a task, this package's classes travel with it."""
+    return spark.sparkContext.broadcast(_Shipment(cloudpickle.dumps(value)))
+
+
 def concurrently(
     spark: SparkSession, work: Callable[[Item], Result], items: Iterable[Item], threads: int = 8
 ) -> list[Result]:
@@ -62,3 +68,13 @@ def concurrently(
 def together(spark: SparkSession, *steps: Callable[[], Any]) -> list[Any]:
     """Run independent steps of a job side by side, so that one fills the task slots another leaves idle."""
     return concurrently(spark, lambda step: step(), steps, len(steps))
+
+
+class _Shipment:
+    """Turns into its content when a task unpickles it."""
+
+    def __init__(self, content: bytes) -> None:
+        self._content = content
+
+    def __reduce__(self) -> tuple:
+        return pickle.loads, (self._content,)
