@@ -65,6 +65,11 @@ def byte_view(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return np.frombuffer(content or b"", np.uint8)[offsets[0] : offsets[-1]], offsets - offsets[0]
 
 
+def as_texts(content: np.ndarray, offsets: np.ndarray) -> pa.LargeStringArray:
+    """The inverse of ``byte_view``: the stretches of UTF-8 between 64-bit offsets, without a copy."""
+    return pa.LargeStringArray.from_buffers(len(offsets) - 1, pa.py_buffer(offsets), pa.py_buffer(content))
+
+
 def split_words(texts: pa.Array) -> tuple[pa.Array, np.ndarray, np.ndarray]:
     """Split at ASCII white space: the distinct words, every word's index among them, and the texts' offsets."""
     pieces = pc.ascii_split_whitespace(texts)

@@ -2,14 +2,19 @@
 
 from __future__ import annotations
 
+from importlib.resources import files
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from barloom.llm.alignment import align_tokenizers
 from barloom.llm.mixing import cycled_weights, mix_sources
 from barloom.llm.near_duplicates import near_duplicates
 from barloom.llm.neighbours import nearest_neighbours
 from barloom.llm.packing import pack_documents
 from barloom.llm.quality import QualityModel, fit_quality
+from barloom.llm.search import search
+from barloom.llm.simhash import simhash_duplicates
 from barloom.llm.style_tree import extract_main_text
 from barloom.llm.tables import read_corpus_table
 from barloom.llm.tokens import tokenizer_file
@@ -22,6 +27,9 @@ DECISION_SCORE = 0.3
 HELD_OUT = {"quality": (5, 0), "toxic": (4, 2)}
 # Every row whose id is divisible by this is searched for.
 QUERY_STRIDE = 100
+# The tokenizer whose tokens are aligned with those of the production tokenizer.
+PIECE_MODEL = "piece_bpe_32k.model"
+BENCHMARK_MATCHES_SQL = files(__package__).joinpath("benchmark_matches.sql").read_text("utf-8")
 
 
 def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -62,6 +70,29 @@ def packed_pieces(spark: SparkSession, data_dir: str) -> DataFrame:
     return packing_manifest(read_corpus_table(spark, data_dir, "documents"))
 
 
+def benchmark_matches(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The twenty documents that share the most telling terms with each benchmark item."""
+    items = read_corpus_table(spark, data_dir, "benchmark").withColumnRenamed("item_id", "query_id")
+    return search(read_corpus_table(spark, data_dir, "documents"), items, k=20).withColumnRenamed("query_id", "item_id")
+
+
+def token_alignments(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How every document's tokens under two tokenizers line up, and how usual their links are in the corpus."""
+
+    def digest(groups: Column) -> Column:
+        return F.when(groups == "", "").otherwise(F.sha2(groups, 256))
+
+    documents = read_corpus_table(spark, data_dir, "documents")
+    aligned = align_tokenizers(documents, tokenizer_file(), tokenizer_file(name=PIECE_MODEL), keep=digest)
+    return aligned.documents.withColumnRenamed("groups", "groups_sha256")
+
+
+def simhash_components(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's SimHash of its three-word shingles, and its group of fingerprints at most two bits apart."""
+    judged = simhash_duplicates(read_corpus_table(spark, data_dir, "documents"), shingle_words=3, max_distance=2)
+    return judged.withColumn("fingerprint", F.lpad(F.lower(F.hex("fingerprint")), 16, "0"))
+
+
 def production_mix(documents: DataFrame) -> DataFrame:
     """The mix of any documents by ``SOURCE_WEIGHTS``."""
     return mix_sources(documents, cycled_weights(documents, SOURCE_WEIGHTS))

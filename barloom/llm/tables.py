@@ -15,6 +15,7 @@ COLUMNS = {
     "pages": ("page_id", "url", "html"),
     "embeddings": ("vec_id", "embedding"),
     "conversations": ("conv_id", "turn", "role", "text"),
+    "benchmark": ("item_id", "text"),
 }
 MAX_BROADCAST_IDS = 1_000_000
 REPEATS_PER_BLOCK = 4096

@@ -36,13 +36,19 @@ def tokenizer_file(folder: str | None = None, name: str = DEFAULT_TOKENIZER) ->
 
 
 class Encoder:
-    """Encodes whole texts without adding special tokens. Once broadcast, it needs no file on the executors."""
+    """Encodes whole texts without adding special tokens. Once broadcast, it needs no file on the executors.
 
-    def __init__(self, path: str) -> None:
+    With ``specials_as_text``, the spelling of a special token within a text is encoded like any other text.
+    """
+
+    def __init__(self, path: str, specials_as_text: bool = False) -> None:
         self._tokenizer = Tokenizer.from_file(path)
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
         definition = json.loads(self._tokenizer.to_str())
+        if specials_as_text:
+            definition["added_tokens"] = [token for token in definition["added_tokens"] if not token["special"]]
+            self._tokenizer = Tokenizer.from_str(json.dumps(definition))
         self._added = [token["content"] for token in definition["added_tokens"]]
         self._merger = None
         if _is_plain_byte_bpe(definition):
@@ -51,13 +57,23 @@ class Encoder:
             self._token_bytes = np.zeros(max(ranks.values()) + 1, np.int64)
             self._token_bytes[list(ranks.values())] = list(map(len, ranks))
 
+    @property
+    def splits_at_words(self) -> bool:
+        """Whether no token can span one of the ``word_cuts``."""
+        return self._merger is not None
+
+    def spellings(self) -> list[bytes]:
+        """The bytes that each id of a byte-level vocabulary stands for."""
+        to_bytes, ids = _byte_alphabet(), range(self._tokenizer.get_vocab_size())
+        return [self._tokenizer.id_to_token(own).translate(to_bytes).encode("latin-1", "replace") for own in ids]
+
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of non-null texts end to end, and the offsets of the texts in them."""
         if self._merger is None:
             ids, counts = self._encode_each(texts)
             return ids, offsets_of(counts)
         content, text_offsets = byte_view(texts)
-        cuts = _word_cuts(content, text_offsets)
+        cuts = word_cuts(content, text_offsets)
         words = pa.LargeStringArray.from_buffers(len(cuts) - 1, pa.py_buffer(cuts), pa.py_buffer(content))
         words = words.dictionary_encode()
         ids, starts, counts = self._encode_words(words.dictionary)
@@ -91,7 +107,7 @@ class Encoder:
         return np.concatenate(ids), np.array(counts, np.int64)
 
 
-def _word_cuts(content: np.ndarray, text_offsets: np.ndarray) -> np.ndarray:
+def word_cuts(content: np.ndarray, text_offsets: np.ndarray) -> np.ndarray:
     """The ends of the texts, and every space that is surely followed by something other than white space."""
     spaces = np.flatnonzero(content[:-1] == ord(" "))
     following = content[spaces + 1]
@@ -114,10 +130,13 @@ def _is_plain_byte_bpe(definition: dict) -> bool:
     return merged == sorted(set(merged))
 
 
+def _byte_alphabet() -> dict[int, int]:
+    """A vocabulary file spells printable bytes as themselves, and the others from U+0100 on."""
+    return dict(enumerate([byte for byte in range(256) if byte == ord(" ") or not chr(byte).isprintable()], start=256))
+
+
 def _byte_ranks(definition: dict) -> dict[bytes, int]:
-    """The vocabulary by bytes. Its file spells printable bytes as themselves, and the others from U+0100 on."""
-    unprintable = [byte for byte in range(256) if byte == ord(" ") or not chr(byte).isprintable()]
-    to_bytes = dict(enumerate(unprintable, start=256))
-    model = definition["model"]
+    """The vocabulary by bytes."""
+    to_bytes, model = _byte_alphabet(), definition["model"]
     tokens = [token for token in model["vocab"] if len(token) == 1] + [left + right for left, right in model["merges"]]
     return {token.translate(to_bytes).encode("latin-1"): model["vocab"][token] for token in tokens}
