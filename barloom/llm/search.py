@@ -20,7 +20,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from barloom.llm.batches import as_texts, byte_view, chunked, offsets_of, whole_text
+from barloom.llm.batches import as_texts, byte_view, chunked, whole_text
 from barloom.llm.best_position import ImpactLists, Leaders
 from barloom.operators.ordered import accumulate, running_sum
 from barloom.operators.slices import Ordering
