@@ -69,6 +69,10 @@ class Moments:
         counts = [[fold[number] for number in present] for fold in counts]
         return cls([actions[number] for number in present], counts, means, deviations)
 
+    def of_fold(self, fold: int) -> Moments:
+        """One fold's moments, as those of fold 0."""
+        return Moments(self.classes, [self.counts[fold]], [self.means[fold]], [self.deviations[fold]])
+
     def standardise(self, rows: DataFrame) -> DataFrame:
         """Add ``inputs``: the features in deviations from their mean, 0 for a feature that never varied."""
         scaled = [

@@ -1,13 +1,18 @@
-"""Encoded training rows, and the interface of the learners that read them."""
+"""Encoded training rows, and the interface of the learners that read them.
+
+Rows belong to *folds*, and every learner fits one model per fold in the same Spark jobs. A fold's model depends on
+its own rows alone: not on the other folds, the tasks that held it, or the cluster.
+"""
 
 from __future__ import annotations
 
 import math
 import threading
 from collections import defaultdict
-from collections.abc import Callable, Hashable, Iterable, Iterator, Mapping
+from collections.abc import Callable, Hashable, Iterable, Iterator, Mapping, Sequence
 from contextlib import contextmanager
-from dataclasses import dataclass
+from dataclasses import dataclass, field
+from itertools import accumulate, groupby, pairwise
 from typing import NamedTuple, Protocol, TypeVar
 
 import numpy as np
@@ -15,35 +20,45 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from barloom.functions.numbers import constant_array
 from barloom.models.encoding import Moments
+from barloom.session import broadcast_value, task_slots
 from barloom.sources.scratch import cached
 
 Shared = TypeVar("Shared")
+Model = TypeVar("Model")
 
 # Learners make many short passes, so tasks should be neither tiny nor too large to cache.
 MIN_ROWS_PER_TASK = 4_000
 MAX_ROWS_PER_TASK = 2_000_000
 # The sums of up to this many tasks are added up by the application, which spares every pass a shuffle.
 MAX_COLLECTED_SUMS = 32
+# The score of a class that a fold has never seen: its probability is exactly 0.
+NEVER = -1e6
 
 
 class Batch(NamedTuple):
-    """Consecutive examples of one partition."""
+    """Consecutive examples of one task, in the order of their shards and draws."""
 
     inputs: np.ndarray
     labels: np.ndarray
-    folds: np.ndarray
+    shards: np.ndarray
     draws: np.ndarray
 
 
 class Examples:
-    """Cached rows of ``fold``, ``inputs``, ``label`` (an index into ``classes``) and a random ``draw``."""
+    """Cached rows of ``fold``, ``inputs``, ``label`` (an index into ``classes``), a random ``draw`` and its ``shard``.
+
+    A task holds whole shards of one fold. ``spans`` says over how many tasks each fold is spread: a lone fold over
+    several, and each of many small ones over one.
+    """
 
     def __init__(self, rows: DataFrame, moments: Moments, n_inputs: int) -> None:
         self.rows = rows
         self.moments = moments
         self.n_inputs = n_inputs
-        self.n_tasks = _task_count(moments)
+        self.counts = np.array(moments.counts)
+        self.spans = _spans(moments)
         self.spark = rows.sparkSession
         self._shared: dict[Hashable, object] = {}
         self._locks: dict[Hashable, threading.Lock] = {}
@@ -51,21 +66,19 @@ class Examples:
     @classmethod
     @contextmanager
     def cache(cls, encoded: DataFrame, moments: Moments, n_inputs: int) -> Iterator[Examples]:
-        """Deal rows out by a hash of their identity, which spreads hot symbols and is the same after a retry.
+        """Deal rows out by a hash of their identity, which spreads hot symbols and is the same after a retry."""
+
+        def own(per_fold: Iterable[int]) -> Column:
+            return F.get(constant_array(list(per_fold)), "fold").cast("int")
 
-        The number of tasks follows from the rows alone, so a model does not depend on the cluster that fitted it.
-        """
         label = (F.array_position(F.lit(moments.classes), F.col("action")) - 1).cast("int")
-        draw = F.xxhash64("symbol", "bar_ts", "bar_id")
-        rows = encoded.select("fold", "inputs", label.alias("label"), draw.alias("draw"))
-        with cached(rows.repartition(_task_count(moments), "draw").sortWithinPartitions("fold", "draw")) as dealt:
+        draw, spans = F.xxhash64("symbol", "bar_ts", "bar_id"), _spans(moments)
+        shard = F.pmod(F.hash(draw), own(task_count(sum(counts)) for counts in moments.counts))
+        rows = encoded.select("fold", "inputs", label.alias("label"), shard.alias("shard"), draw.alias("draw"))
+        rows = rows.withColumn("task", own(accumulate(spans, initial=0)) + F.col("shard") % own(spans))
+        with cached(rows.repartitionById(sum(spans), "task").sortWithinPartitions("shard", "draw")) as dealt:
             yield cls(dealt, moments, n_inputs)
 
-    @property
-    def class_counts(self) -> list[int]:
-        """The rows of each class, over all folds."""
-        return [sum(counts) for counts in zip(*self.moments.counts)]
-
     def shared(self, key: Hashable, compute: Callable[[], Shared]) -> Shared:
         """Compute something once for all the learners that ask for it, such as the first trees of a larger forest."""
         with self._locks.setdefault(key, threading.Lock()):
@@ -73,32 +86,56 @@ class Examples:
                 self._shared[key] = compute()
             return self._shared[key]
 
-    def mapped(self, work: Callable[[Iterator[Batch]], Iterator[pa.RecordBatch]], schema: str) -> DataFrame:
-        """Let each task turn its examples into rows of its own."""
-        return self.rows.mapInArrow(lambda batches: work(map(_as_batch, batches)), schema)
+    def mapped(
+        self,
+        work: Callable[[int, Iterator[Batch]], Iterable[pa.RecordBatch]],
+        schema: str,
+        folds: Iterable[int],
+        is_brief: bool = False,
+    ) -> DataFrame:
+        """Let each task of the given folds turn its fold's number and its examples into rows of its own.
+
+        Work that ``is_brief`` would be outweighed by starting a task per small fold, so such folds take turns in one.
+        """
 
-    def summed(self, terms: Callable[[Iterator[Batch]], Iterable[tuple[int, np.ndarray]]]) -> dict[int, np.ndarray]:
-        """One pass: each task turns its examples into keyed vectors, and Spark adds them up element by element."""
+        def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for (fold, _), own in groupby(_by_task(batches), lambda batch: (batch["fold"][0], batch["task"][0])):
+                yield from work(fold.as_py(), map(_as_batch, own))
 
-        def partial_sums(batches: Iterator[Batch]) -> Iterator[pa.RecordBatch]:
-            sums = defaultdict(float)
-            for key, vector in terms(batches):
-                sums[key] = sums[key] + vector
-            for key, vector in sums.items():
-                yield pa.record_batch({"key": np.full(len(vector), key), "at": np.arange(len(vector)), "value": vector})
+        rows = self.rows.where(f"fold IN ({', '.join(map(str, folds))})")
+        if is_brief:
+            rows = rows.coalesce(max(task_slots(self.spark), task_count(self.counts.sum())))
+        return rows.mapInArrow(run, schema)
 
-        partials = self.mapped(partial_sums, "key long, at long, value double")
-        if self.n_tasks > MAX_COLLECTED_SUMS:
-            partials = partials.groupBy("key", "at").agg(F.expr("sum(value) AS value"))
-        keys, places, values = (column.to_numpy() for column in partials.toArrow().columns)
-        return {int(key): np.bincount(places[keys == key], values[keys == key]) for key in np.unique(keys)}
+    def summed(
+        self, terms: Callable[[int, Iterator[Batch]], Iterable[tuple[int, np.ndarray]]], folds: Iterable[int]
+    ) -> dict[tuple[int, int], np.ndarray]:
+        """One pass: each task turns its examples into keyed vectors, which are added up by fold and key."""
+
+        def partial_sums(fold: int, batches: Iterator[Batch]) -> Iterator[pa.RecordBatch]:
+            return _as_rows(_added(((fold, key), vector) for key, vector in terms(fold, batches)))
+
+        def merged(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            return _as_rows(_added(_as_vectors(batches)))
+
+        folds, schema = list(folds), "fold long, key long, vector binary"
+        partials = self.mapped(partial_sums, schema, folds, is_brief=True)
+        if sum(self.spans[fold] for fold in folds) > max(MAX_COLLECTED_SUMS, len(folds)):
+            dealt = partials.withColumn("way", F.spark_partition_id() % math.ceil(MAX_COLLECTED_SUMS / len(folds)))
+            partials = dealt.groupBy("fold", "key", "way").applyInArrow(merged, schema)
+        return _added(_as_vectors(partials.toArrow().to_batches()))
 
 
 @dataclass(frozen=True)
 class Fit:
-    """What a learner has learned, as named arrays of bounded size."""
+    """What a learner has learned: ``arrays`` of bounded size by fold, and ``tables`` with a ``fold`` column."""
 
     arrays: Mapping[str, np.ndarray]
+    tables: Mapping[str, DataFrame] = field(default_factory=dict)
+
+    def by_fold(self) -> list[dict[str, np.ndarray]]:
+        """Each fold's own part of the arrays."""
+        return [dict(zip(self.arrays, own)) for own in zip(*self.arrays.values())]
 
 
 class Learner(Protocol):
@@ -111,13 +148,22 @@ class Learner(Protocol):
         """Add ``probabilities``, by label, to rows that have ``fold`` and ``inputs``."""
 
 
-def mapped_inputs(function: Callable[[np.ndarray], np.ndarray]) -> Column:
-    """An array column computed from the matrix of a batch's ``inputs``, for dense algebra that SQL would unroll."""
+def mapped_inputs(
+    rows: DataFrame,
+    models: Sequence[Model],
+    function: Callable[[Model, np.ndarray], np.ndarray],
+    element_type: str = "double",
+) -> Column:
+    """An array column computed from the matrix of a fold's ``inputs`` and its model, which is broadcast."""
+    sent = broadcast_value(rows.sparkSession, models)
 
-    def apply(inputs: pa.Array) -> pa.Array:
-        return as_lists(function(as_matrix(inputs)))
+    def apply(folds: pa.Array, inputs: pa.Array) -> pa.Array:
+        order = np.argsort(folds.to_numpy(), kind="stable")
+        present, firsts = np.unique(folds.to_numpy()[order], return_index=True)
+        parts = zip(present, np.split(as_matrix(inputs)[order], firsts[1:]))
+        return as_lists(np.concatenate([function(sent.value[fold], own) for fold, own in parts])[order.argsort()])
 
-    return F.arrow_udf(apply, "array<double>")("inputs")
+    return F.arrow_udf(apply, f"array<{element_type}>")("fold", "inputs")
 
 
 def as_matrix(lists: pa.ListArray) -> np.ndarray:
@@ -130,11 +176,48 @@ def as_lists(matrix: np.ndarray) -> pa.ListArray:
     return pa.ListArray.from_arrays(np.arange(len(matrix) + 1, dtype=np.int32) * matrix.shape[1], matrix.ravel())
 
 
-def _task_count(moments: Moments) -> int:
+def one_row(**fields: int | np.ndarray) -> pa.RecordBatch:
+    """A row of bigints and arrays. The arrays travel as bytes, which Spark copies without looking at each element."""
+    cells = [own.tobytes() if isinstance(own, np.ndarray) else int(own) for own in fields.values()]
+    return pa.record_batch([[cell] for cell in cells], list(fields))
+
+
+def each_row(batches: Iterable[pa.RecordBatch]) -> Iterator[dict]:
+    """The rows of batches as dicts, one at a time. Only for rows that each hold much."""
+    return (batch.slice(place, 1).to_pylist()[0] for batch in batches for place in range(len(batch)))
+
+
+def task_count(n_rows: int) -> int:
     """Tasks and their rows both grow with the square root of all rows, until the tasks are full."""
-    n_rows = sum(map(sum, moments.counts))
     return max(2, math.ceil(math.sqrt(n_rows / MIN_ROWS_PER_TASK)), math.ceil(n_rows / MAX_ROWS_PER_TASK))
 
 
+def _spans(moments: Moments) -> list[int]:
+    sizes = list(map(sum, moments.counts))
+    per_task = sum(sizes) / task_count(sum(sizes))
+    return [min(max(1, round(size / per_task)), task_count(size)) if size else 0 for size in sizes]
+
+
+def _by_task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        bounds = np.flatnonzero(np.diff(batch["task"], prepend=-1, append=-1))
+        yield from (batch[first:end] for first, end in pairwise(bounds))
+
+
 def _as_batch(batch: pa.RecordBatch) -> Batch:
-    return Batch(as_matrix(batch["inputs"]), *[batch[name].to_numpy() for name in ("label", "fold", "draw")])
+    return Batch(as_matrix(batch["inputs"]), *[batch[name].to_numpy() for name in ("label", "shard", "draw")])
+
+
+def _added(vectors: Iterable[tuple[tuple[int, int], np.ndarray]]) -> dict[tuple[int, int], np.ndarray]:
+    sums = defaultdict(float)
+    for key, vector in vectors:
+        sums[key] = sums[key] + vector
+    return dict(sums)
+
+
+def _as_rows(sums: Mapping[tuple[int, int], np.ndarray]) -> Iterator[pa.RecordBatch]:
+    return (one_row(fold=fold, key=key, vector=vector) for (fold, key), vector in sums.items())
+
+
+def _as_vectors(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple[tuple[int, int], np.ndarray]]:
+    return (((row["fold"], row["key"]), np.frombuffer(row["vector"])) for row in each_row(batches))

@@ -12,15 +12,12 @@ from pyspark.sql import functions as F
 from barloom.functions.numbers import constant_array
 from barloom.functions.softmax import log_softmax, with_softmax
 from barloom.models.encoding import Moments
-from barloom.models.examples import Batch, Examples, Fit
+from barloom.models.examples import NEVER, Batch, Examples, Fit
 from barloom.models.linear import LinearClassifier
 from barloom.models.newton import Search, minimise, packed
 from barloom.params import FEATURES
 from barloom.sources.reports import from_records
 
-# The intercept of a class that a fold has never seen: its probability is exactly 0.
-_NEVER = -1e6
-
 
 @dataclass(frozen=True)
 class Logistic:
@@ -32,12 +29,13 @@ class Logistic:
 
     def fit(self, examples: Examples) -> Fit:
         """Per fold: ``weights``, one row per class with the intercept last, and the summed ``objective``."""
-        counts = np.array(examples.moments.counts)
+        counts = examples.counts
         penalty = np.tile([*[1 / self.c] * examples.n_inputs, 0.0], counts.shape[1])
         searches = [
-            Search(_class_shares(own, examples.n_inputs), penalty, done=np.count_nonzero(own) < 2) for own in counts
+            Search(class_share_weights(own, examples.n_inputs), penalty, done=np.count_nonzero(own) < 2)
+            for own in counts
         ]
-        minimise(examples, searches, _derivatives, self.max_iterations, self.tolerance)
+        minimise(examples, [[search] for search in searches], _derivatives, self.max_iterations, self.tolerance)
         weights = np.array([search.best for search in searches]).reshape(*counts.shape, -1)
         for own, seen in zip(weights, counts > 0):
             own[seen, -1] -= own[seen, -1].sum() / max(1, seen.sum())
@@ -69,39 +67,47 @@ def softmax_coefficients(train: DataFrame, learner: Logistic = Logistic()) -> Da
 def unscaled_classifier(train: DataFrame, learner: Logistic = Logistic()) -> LinearClassifier:
     """The model of ``softmax_coefficients`` with the standardisation folded in, so that it takes raw features."""
     moments, fit = _fit_on_features(train, learner)
-    weights, deviations = fit.arrays["weights"][0], np.array(moments.deviations[0])
+    return on_raw_features(fit.arrays["weights"][0], moments)
+
+
+def on_raw_features(weights: np.ndarray, moments: Moments) -> LinearClassifier:
+    """Weights on the standardised features, by class and with the intercept last, as a classifier of raw ones."""
+    deviations = np.array(moments.deviations[0])
     coefficients = weights[:, :-1] / np.where(deviations > 0, deviations, np.inf)
     intercepts = weights[:, -1] - coefficients @ moments.means[0]
     return LinearClassifier(list(FEATURES), moments.classes, intercepts.tolist(), coefficients.tolist())
 
 
-def _fit_on_features(train: DataFrame, learner: Logistic) -> tuple[Moments, Fit]:
+def contrasting_moments(train: DataFrame) -> Moments:
+    """The moments of training rows that have something to tell apart."""
     moments = Moments.of(train)
     if len(moments.classes) < 2:
         raise ValueError("Fitting needs training rows of at least two actions")
-    with Examples.cache(moments.standardise(train), moments, len(FEATURES)) as examples:
-        return moments, learner.fit(examples)
+    return moments
 
 
-def _class_shares(counts: np.ndarray, n_inputs: int) -> np.ndarray:
+def class_share_weights(counts: np.ndarray, n_inputs: int) -> np.ndarray:
     """The weights that predict just the shares of the classes, with intercepts that sum to 0."""
     weights, seen = np.zeros((len(counts), n_inputs + 1)), counts > 0
     log_counts = np.log(counts[seen])
-    weights[seen, -1], weights[~seen, -1] = log_counts - log_counts.sum() / max(1, len(log_counts)), _NEVER
+    weights[seen, -1], weights[~seen, -1] = log_counts - log_counts.sum() / max(1, len(log_counts)), NEVER
     return weights.ravel()
 
 
-def _derivatives(trials: Mapping[int, np.ndarray], batches: Iterator[Batch]) -> Iterator[tuple[int, np.ndarray]]:
-    """The log loss, its gradient and its Hessian at each fold's trial weights."""
-    for batch in batches:
-        for fold in trials.keys() & set(np.unique(batch.folds).tolist()):
-            own = batch.folds == fold
-            inputs = np.column_stack([batch.inputs[own], np.ones(own.sum())])
-            weights = trials[fold].reshape(-1, inputs.shape[1])
-            truth = np.eye(len(weights))[batch.labels[own]]
-            log_chances = log_softmax(inputs @ weights.T)
-            chances = np.exp(log_chances)
-            spread = (chances[:, :, None] * inputs[:, None, :]).reshape(len(inputs), -1)
-            same_class = np.kron(np.eye(len(weights)), np.ones((inputs.shape[1],) * 2))
-            hessian = np.tile(spread.T @ inputs, len(weights)) * same_class - spread.T @ spread
-            yield fold, packed(-(truth * log_chances).sum(), (chances - truth).T @ inputs, hessian)
+def _fit_on_features(train: DataFrame, learner: Logistic) -> tuple[Moments, Fit]:
+    moments = contrasting_moments(train)
+    with Examples.cache(moments.standardise(train), moments, len(FEATURES)) as examples:
+        return moments, learner.fit(examples)
+
+
+def _derivatives(trials: Mapping[int, np.ndarray], batch: Batch) -> Iterator[tuple[int, np.ndarray]]:
+    """The log loss, its gradient and its Hessian at the trial weights."""
+    inputs = np.column_stack([batch.inputs, np.ones(len(batch.inputs))])
+    weights = trials[0].reshape(-1, inputs.shape[1])
+    truth = np.eye(len(weights))[batch.labels]
+    log_chances = log_softmax(inputs @ weights.T)
+    chances = np.exp(log_chances)
+    spread = (chances[:, :, None] * inputs[:, None, :]).reshape(len(inputs), -1)
+    same_class = np.kron(np.eye(len(weights)), np.ones((inputs.shape[1],) * 2))
+    hessian = np.tile(spread.T @ inputs, len(weights)) * same_class - spread.T @ spread
+    yield 0, packed(-(truth * log_chances).sum(), (chances - truth).T @ inputs, hessian)

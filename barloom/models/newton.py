@@ -8,14 +8,15 @@ from __future__ import annotations
 
 from collections.abc import Callable, Iterator, Mapping
 from dataclasses import dataclass
-from functools import partial
 
 import numpy as np
 
 from barloom.models.examples import Batch, Examples
 
-# From each problem's trial point and a task's batches: per problem, its summed loss, gradient and Hessian.
-Derivatives = Callable[[Mapping[int, np.ndarray], Iterator[Batch]], Iterator[tuple[int, np.ndarray]]]
+# From the trial points of a fold's problems and a batch: per problem, its summed loss, gradient and Hessian.
+Derivatives = Callable[[Mapping[int, np.ndarray], Batch], Iterator[tuple[int, np.ndarray]]]
+# A step that overshoots is divided by this.
+BACKTRACKING = 3
 _DAMPING = 1e-11
 
 
@@ -34,20 +35,21 @@ class Search:
         """The point to evaluate next."""
         return self.best + self.step
 
-    def advance(self, sums: np.ndarray, tolerance: float) -> None:
-        """Move on from the trial point, or shorten the step if it overshot."""
+    def advance(self, sums: np.ndarray, tolerance: float) -> bool:
+        """Move on from the trial point, or shorten the step if it overshot. Returns whether the point was taken."""
         point = self.trial
         loss, gradient, hessian = np.split(sums, [1, 1 + len(point)])
         objective = float(loss[0] + self.penalty @ point**2 / 2)
         if not objective <= self.objective * (1 + 1e-13):
-            self.step = self.step / 3
-            return
+            self.step = self.step / BACKTRACKING
+            return False
         gradient = gradient + self.penalty * point
         hessian = hessian.reshape(len(point), -1) + np.diag(self.penalty)
         # A trace of damping bounds the step where the loss is flat, such as along a shift of all intercepts.
         hessian += _DAMPING * hessian.diagonal().max() * np.eye(len(point))
         self.best, self.objective, self.step = point, objective, -np.linalg.solve(hessian, gradient)
         self.done = -gradient @ self.step < tolerance * objective
+        return True
 
 
 def packed(loss: float, gradient: np.ndarray, hessian: np.ndarray) -> np.ndarray:
@@ -56,12 +58,16 @@ def packed(loss: float, gradient: np.ndarray, hessian: np.ndarray) -> np.ndarray
 
 
 def minimise(
-    examples: Examples, searches: list[Search], derivatives: Derivatives, max_iterations: int, tolerance: float
+    examples: Examples, searches: list[list[Search]], derivatives: Derivatives, max_iterations: int, tolerance: float
 ) -> None:
-    """Advance all searches, keyed by position, until none expects to gain more than ``tolerance`` of its objective."""
+    """Advance the searches of every fold until none expects to gain more than ``tolerance`` of its objective."""
+
+    def terms(fold: int, batches: Iterator[Batch]) -> Iterator[tuple[int, np.ndarray]]:
+        return (term for batch in batches for term in derivatives(trials[fold], batch))
+
     for _ in range(max_iterations):
-        trials = {key: search.trial for key, search in enumerate(searches) if not search.done}
-        if not trials:
+        trials = [{key: search.trial for key, search in enumerate(own) if not search.done} for own in searches]
+        if not any(trials):
             return
-        for key, sums in examples.summed(partial(derivatives, trials)).items():
-            searches[key].advance(sums, tolerance)
+        for (fold, key), sums in examples.summed(terms, [fold for fold, own in enumerate(trials) if own]).items():
+            searches[fold][key].advance(sums, tolerance)

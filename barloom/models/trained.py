@@ -4,24 +4,27 @@ from __future__ import annotations
 
 import io
 import uuid
-from collections.abc import Callable, Iterator, Sequence
+from collections.abc import Callable, Iterator, Mapping, Sequence
 from contextlib import contextmanager
 from dataclasses import asdict, dataclass, replace
 
 import numpy as np
+from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from barloom.models.bundle import ModelBundle
 from barloom.models.candidates import CANDIDATES
-from barloom.models.encoding import InputEncoder, Moments
+from barloom.models.encoding import InputEncoder, Moments, with_fold
 from barloom.models.examples import Examples, Fit, Learner
 from barloom.models.logistic import Logistic
+from barloom.models.pipelines import PipelineClassifier
 from barloom.params import FeatureParams, LabelParams
-from barloom.sources.filesystem import Folder
+from barloom.sources.filesystem import Folder, TemporaryFolder
 
 MANIFEST = "manifest.json"
 
-_ARRAYS = "arrays.npz"
+_ARRAYS, _PIPELINE = "arrays.npz", "pipeline"
 _FAMILIES = {type(learner).__name__: type(learner) for learner in CANDIDATES.values()}
 
 
@@ -70,25 +73,39 @@ def trainer(train: DataFrame, n_folds: int = 1) -> Iterator[Callable[[Learner],
 
 
 def save_bundle(bundle: ModelBundle, path: str) -> None:
-    """Store a trained bundle. The manifest is written last and names the model's files, so a stop leaves no half."""
-    trained, files = bundle.classifier, f"model-{uuid.uuid4().hex[:12]}"
-    spark = trained.encoder.profiles.sparkSession
-    trained.encoder.profiles.drop("without_part").write.parquet(f"{path}/{files}/profiles")
-    arrays = io.BytesIO()
-    np.savez_compressed(arrays, **trained.fit.arrays)
-    Folder(spark, f"{path}/{files}").publish(_ARRAYS, arrays.getvalue())
-    manifest = {
-        "family": type(trained.learner).__name__,
-        "settings": asdict(trained.learner),
-        "feature_columns": trained.feature_columns,
-        "classes": trained.classes,
-        "feature_params": asdict(bundle.feature_params),
-        "label_params": asdict(bundle.label_params),
-        "dataset_info": dict(bundle.dataset_info),
-        "moments": asdict(trained.encoder.moments),
-        "model_files": files,
-    }
-    Folder(spark, path).publish_json(MANIFEST, manifest)
+    """Store a trained or adopted bundle. Its manifest is written last and names its files, so a stop leaves no half."""
+    if isinstance(bundle.classifier, PipelineClassifier):
+        files = _new_files(SparkSession.active(), path)
+        bundle.classifier.model.save(f"{files.path}/{_PIPELINE}")
+        _publish_manifest(bundle, files, {"family": PipelineModel.__name__})
+    else:
+        save_fold_bundles({0: (bundle, path)})
+
+
+def save_fold_bundles(bundles: Mapping[int, tuple[ModelBundle, str]]) -> None:
+    """Store folds of one trained classifier, each as a bundle of its own at its path. One job writes each table."""
+    first, first_path = next(iter(bundles.values()))
+    trained, moments = first.classifier, first.classifier.encoder.moments
+    tables = {"profiles": trained.encoder.profiles.drop("without_part"), **trained.fit.tables}
+    spark, schemas = tables["profiles"].sparkSession, {}
+    drafts = TemporaryFolder(spark, first_path)
+    for name, table in tables.items():
+        table.where(F.col("fold").isin(*bundles)).write.partitionBy("fold").parquet(f"{drafts.path}/{name}")
+        schemas[name] = table.drop("fold").schema.toDDL()
+    for fold, (bundle, path) in bundles.items():
+        files, arrays = _new_files(spark, path), io.BytesIO()
+        for name in tables:
+            drafts.hand_over(f"{name}/fold={fold}", files, name)
+        np.savez_compressed(arrays, **{name: array[[fold]] for name, array in trained.fit.arrays.items()})
+        files.publish(_ARRAYS, arrays.getvalue())
+        details = {
+            "family": type(trained.learner).__name__,
+            "settings": asdict(trained.learner),
+            "moments": asdict(moments.of_fold(fold)),
+            "tables": schemas,
+        }
+        _publish_manifest(bundle, files, details)
+    drafts.discard()
 
 
 def has_bundle(spark: SparkSession, path: str) -> bool:
@@ -102,12 +119,39 @@ def load_bundle(spark: SparkSession, path: str, version: int | None = None) -> M
         raise FileNotFoundError(f"The bundle in {path} has no {MANIFEST}")
     manifest = Folder(spark, path).read_json(MANIFEST)
     files = Folder(spark, f"{path}/{manifest['model_files']}")
-    if not files.exists(_ARRAYS):
+    if files.exists(_PIPELINE):
+        model = PipelineModel.load(f"{files.path}/{_PIPELINE}")
+        classifier = PipelineClassifier(model, manifest["feature_columns"], manifest["classes"])
+    elif files.exists(_ARRAYS):
+        classifier = _stored_classifier(files, manifest)
+    else:
         raise FileNotFoundError(f"The bundle in {path} has no model")
-    classifier = TrainedClassifier(
-        _FAMILIES[manifest["family"]](**manifest["settings"]),
-        InputEncoder(Moments(**manifest["moments"]), spark.read.parquet(f"{files.path}/profiles")),
-        Fit(dict(np.load(io.BytesIO(files.read(_ARRAYS))))),
-    )
     feature_params, label_params = FeatureParams(**manifest["feature_params"]), LabelParams(**manifest["label_params"])
     return ModelBundle(classifier, feature_params, label_params, version, manifest["dataset_info"])
+
+
+def _stored_classifier(files: Folder, manifest: dict) -> TrainedClassifier:
+    tables = {
+        name: with_fold(files.spark.read.schema(schema).parquet(f"{files.path}/{name}"))
+        for name, schema in manifest["tables"].items()
+    }
+    encoder = InputEncoder(Moments(**manifest["moments"]), tables.pop("profiles"))
+    fit = Fit(dict(np.load(io.BytesIO(files.read(_ARRAYS)))), tables)
+    return TrainedClassifier(_FAMILIES[manifest["family"]](**manifest["settings"]), encoder, fit)
+
+
+def _new_files(spark: SparkSession, path: str) -> Folder:
+    return Folder(spark, f"{path}/model-{uuid.uuid4().hex[:12]}")
+
+
+def _publish_manifest(bundle: ModelBundle, files: Folder, details: dict) -> None:
+    path, _, name = files.path.rpartition("/")
+    manifest = details | {
+        "feature_columns": list(bundle.classifier.feature_columns),
+        "classes": list(bundle.classifier.classes),
+        "feature_params": asdict(bundle.feature_params),
+        "label_params": asdict(bundle.label_params),
+        "dataset_info": dict(bundle.dataset_info),
+        "model_files": name,
+    }
+    Folder(files.spark, path).publish_json(MANIFEST, manifest)

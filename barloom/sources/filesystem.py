@@ -68,6 +68,13 @@ class TemporaryFolder(Folder):
         self._files.mkdirs(self._entry())
         self._files.deleteOnExit(self._entry())
 
+    def hand_over(self, name: str, target: Folder, new_name: str) -> None:
+        """Move a subfolder that was written here to where it is to stay. One that was not written arrives empty."""
+        self._files.mkdirs(self._entry(name))
+        self._files.mkdirs(target._entry())
+        if not self._files.rename(self._entry(name), target._entry(new_name)):
+            raise OSError(f"{self.path}/{name} could not be moved to {target.path}/{new_name}")
+
     def discard(self) -> None:
         """Remove the folder that this object made."""
         self._files.delete(self._entry(), True)

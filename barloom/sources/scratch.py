@@ -6,7 +6,7 @@ import tempfile
 import threading
 import uuid
 from collections.abc import Iterator
-from contextlib import contextmanager
+from contextlib import AbstractContextManager, ExitStack, contextmanager
 from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
@@ -63,6 +63,28 @@ def cached(rows: DataFrame) -> Iterator[DataFrame]:
         rows.unpersist()
 
 
+class RewrittenTable(AbstractContextManager):
+    """The state of an iterative job, as ``rows``: written, so that its lineage stays short, and cached for its passes.
+
+    Each version is discarded once the next has been written, and the last on leaving.
+    """
+
+    def __init__(self, rows: DataFrame) -> None:
+        self._held = ExitStack()
+        self.replace(rows)
+
+    def replace(self, rows: DataFrame) -> None:
+        """Write a new version, which may be computed from the current one."""
+        folder, spark = TemporaryFolder(rows.sparkSession, _application_root(rows.sparkSession)), rows.sparkSession
+        rows.write.option("parquet.enable.dictionary", False).parquet(f"{folder.path}/rows")
+        self._held.close()
+        self._held.callback(folder.discard)
+        self.rows = self._held.enter_context(cached(spark.read.schema(rows.schema).parquet(f"{folder.path}/rows")))
+
+    def __exit__(self, *failure: object) -> None:
+        self._held.close()
+
+
 def _application_root(spark: SparkSession) -> str:
     shared = _shared_folder(spark)
     key = (spark.sparkContext.applicationId, shared)

@@ -1,6 +1,7 @@
 """Building small inputs and comparing results."""
 
 import json
+import uuid
 from contextlib import contextmanager
 from datetime import datetime, timedelta
 from pathlib import Path
@@ -11,8 +12,11 @@ import pyarrow as pa
 
 from barloom.models.bundle import ModelBundle
 from barloom.models.linear import LinearClassifier
+from barloom.operators.scoring import score
+from barloom.params import FEATURES
 from barloom.plans.statements import statement
 from barloom.sources.reports import from_records
+from barloom.sources.scratch import materialize
 from barloom.sources.tables import SCHEMAS
 
 # A Monday at 09:30 in New York.
@@ -82,6 +86,40 @@ def weights_table(spark, indices):
     return table(spark, "index_weights", records)
 
 
+def planted(spark, size, seed, symbols=("CALM", "A", "B")):
+    """Labelled rows. CALM always holds, which only its identity tells. The others follow the sign of one feature."""
+    random = np.random.default_rng(seed)
+    records = []
+    for number in range(size):
+        symbol, features = symbols[number % len(symbols)], dict(zip(FEATURES, random.normal(size=len(FEATURES))))
+        action = "hold" if symbol == "CALM" else "buy" if features["rsi"] > 0 else "sell"
+        row = {"bar_id": number, "symbol": symbol, "bar_ts": OPENING + timedelta(minutes=number), "action": action}
+        records.append(row | features | {"volume": 5.0})
+    fields = ["bar_id long, symbol string, bar_ts timestamp_ntz, action string", *[f"{own} double" for own in FEATURES]]
+    return materialize(from_records(spark, records, ", ".join(fields)))
+
+
+def noise(spark, size):
+    """Labelled rows of one symbol whose features say nothing about their actions."""
+    return spark.range(size).selectExpr(
+        "id AS bar_id",
+        "'A' AS symbol",
+        "CAST(NULL AS timestamp_ntz) AS bar_ts",
+        "array('buy', 'hold', 'sell')[pmod(hash(id), 3)] AS action",
+        *[f"double(hash(id, '{name}')) AS {name}" for name in FEATURES],
+    )
+
+
+def log_loss(model, rows):
+    own = "CASE actual_action WHEN 'buy' THEN p_buy WHEN 'sell' THEN p_sell ELSE p_hold END"
+    return score(rows.where("symbol != 'UNSEEN'"), model).selectExpr(f"-avg(ln({own}))").first()[0]
+
+
+def macro_f1(actual, predicted):
+    sides = [(actual == label, predicted == label) for label in {*actual, *predicted}]
+    return np.mean([2 * (true & called).sum() / (true.sum() + called.sum()) for true, called in sides])
+
+
 def trend_model():
     """Buys after a rise, sells after a fall and holds on a flat bar."""
     classifier = LinearClassifier(["log_return"], ["buy", "hold", "sell"], [0.0, 0.01, 0.0], [[1e3], [0.0], [-1e3]])
@@ -106,6 +144,16 @@ def executed_plan(rows):
     return rows._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
 
 
+def counting_jobs(spark, work):
+    """What ``work`` returns, and how many Spark jobs it started."""
+    context, group = spark.sparkContext, uuid.uuid4().hex
+    context.setLocalProperty("spark.jobGroup.id", group)
+    try:
+        return work(), len(context.statusTracker().getJobIdsForGroup(group))
+    finally:
+        context.setLocalProperty("spark.jobGroup.id", None)
+
+
 @contextmanager
 def settings(spark, values):
     before = {key: spark.conf.get(key, None) for key in values}
