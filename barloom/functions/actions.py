@@ -14,8 +14,11 @@ ACTIONS = tuple(ACTION_SCORES)
 MOMENTUM_BOUNDS = (0.5, 2.0)
 
 
-def label_action(r_next: Column, labels: LabelParams) -> Column:
-    """The action that a next-bar return earns. Bins are closed on the right; null has no action."""
+def label_action(r_next: Column, labels: LabelParams | Column) -> Column:
+    """The action that a next-bar return earns. Bins are closed on the right; null has no action.
+
+    Thresholds that differ from row to row are given as a struct with the fields of ``LabelParams``.
+    """
     return (
         F.when(r_next <= -labels.threshold_t2, "strong_sell")
         .when(r_next <= -labels.threshold_t1, "sell")

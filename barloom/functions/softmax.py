@@ -12,14 +12,14 @@ from barloom.functions.numbers import dot_sql, sum_sql
 
 # Logits are computed this many times smaller and only their differences are scaled back. A power of two changes
 # no digit, but no finite input can overflow any more.
-_HEADROOM = 2.0**64
+HEADROOM = 2.0**64
 
 
 def with_softmax(rows: DataFrame, terms: Sequence[Sequence[tuple[str, str]]]) -> DataFrame:
     """Add ``probabilities``, the softmax of one logit per class. A logit sums (weight, input) pairs given as SQL."""
-    sums = [sum_sql([f"{weight} * {1 / _HEADROOM!r}D * {value}" for weight, value in pairs]) for pairs in terms]
+    sums = [sum_sql([f"{weight} * {1 / HEADROOM!r}D * {value}" for weight, value in pairs]) for pairs in terms]
     logits = [f"_logit_{number}" for number in range(len(terms))]
-    odds = [f"exp(({logit} - greatest({', '.join(logits)}, NULL)) * {_HEADROOM!r}D) AS {logit}" for logit in logits]
+    odds = [f"exp(({logit} - greatest({', '.join(logits)}, NULL)) * {HEADROOM!r}D) AS {logit}" for logit in logits]
     shares = ", ".join(f"{logit} / {sum_sql(logits)}" for logit in logits)
     others = f"* EXCEPT ({', '.join(logits)})"
     return (
@@ -31,7 +31,7 @@ def with_softmax(rows: DataFrame, terms: Sequence[Sequence[tuple[str, str]]]) ->
 
 def dot_term(weights: str, values: str) -> tuple[str, str]:
     """One pair for ``with_softmax`` that stands for all the products of two arrays."""
-    return f"{_HEADROOM!r}D", dot_sql(weights, values, 1 / _HEADROOM)
+    return f"{HEADROOM!r}D", dot_sql(weights, values, 1 / HEADROOM)
 
 
 def log_softmax(logits: np.ndarray) -> np.ndarray:

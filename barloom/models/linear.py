@@ -83,9 +83,14 @@ class _VectorSoftmax:
         return with_softmax(rows.withColumn("_weights", constant_array(self.weights)), terms).drop("_weights")
 
 
+def staged_row(model_bundles: DataFrame, stage: str = PRODUCTION) -> DataFrame:
+    """The newest row of a stage in the ``model_bundles`` table."""
+    return model_bundles.where(F.col("stage") == stage).orderBy(F.desc("model_version")).limit(1)
+
+
 def staged_bundle(model_bundles: DataFrame, stage: str = PRODUCTION) -> ModelBundle:
-    """The newest bundle of a stage in the ``model_bundles`` table."""
-    row = model_bundles.where(F.col("stage") == stage).orderBy(F.desc("model_version")).first()
+    """The model in the ``staged_row``."""
+    row = staged_row(model_bundles, stage).first()
     if row is None:
         raise LookupError(f"There is no {stage} model")
     return bundle_of(row)

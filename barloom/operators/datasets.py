@@ -30,7 +30,7 @@ SCORING_CANDIDATES = 8
 
 def forward_returns(bars: DataFrame) -> DataFrame:
     """The complete bars with the return to, and the time of, the next one: ``r_next`` and ``next_ts``."""
-    return rolling(complete(bars), CHRONOLOGICAL, _with_next_bar, after=1)
+    return rolling(complete(bars), CHRONOLOGICAL, with_next_bar, after=1)
 
 
 def with_labels(rows: DataFrame, labels: LabelParams = LabelParams(), name: str = "action") -> DataFrame:
@@ -49,7 +49,7 @@ def features_over(bars: DataFrame, series: str, params: FeatureParams) -> DataFr
     """Add the indicators, ``r_next``, ``next_ts`` and whether the row is ``scorable``, over a given SQL window."""
     warm = f"row_number() OVER ({series}) > {params.warmup} AS _warm"
     scorable = F.expr(" AND ".join(["_warm", *[f"{name} IS NOT NULL" for name in FEATURES]]))
-    rows = with_indicators(_with_next_bar(bars, series, warm), series, params)
+    rows = with_indicators(with_next_bar(bars, series, warm), series, params)
     return rows.withColumn("scorable", computed_once(scorable)).drop("_warm")
 
 
@@ -106,7 +106,8 @@ def scoring_rows(
     return found.unionByName(materialize(last_row(history.where(eligible), CHRONOLOGICAL).select(*ROW_COLUMNS)))
 
 
-def _with_next_bar(bars: DataFrame, series: str, *further: str) -> DataFrame:
+def with_next_bar(bars: DataFrame, series: str, *further: str) -> DataFrame:
+    """Add ``r_next``, ``next_ts`` and any ``further`` SQL columns, over a given SQL window."""
     return bars.selectExpr(
         "*",
         f"try_divide(lead(close_px) OVER ({series}) - close_px, close_px) AS r_next",

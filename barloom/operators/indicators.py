@@ -4,6 +4,8 @@ One window fetches the earlier prices of each bar as lag columns, and every indi
 them. That runs in generated code and takes half the time of sliding aggregates, which Spark recomputes row by
 row. It also gives the wanted null rule for free: a rolling value is null until its frame is full and while the
 frame holds a null. Catalyst drops the lags of indicators that a caller does not select.
+
+Where the window sizes differ from row to row, the same formulas run over an array of the earlier prices instead.
 """
 
 from __future__ import annotations
@@ -21,8 +23,14 @@ from barloom.params import FeatureParams
 
 BAND_DEVIATIONS = 2
 
-# SQL for a quantity at the bar that lies a given number of rows back.
-Quantity = Callable[[int], str]
+# Quantities of a bar, as SQL on its {close}, {high} and {low} and on the {previous} close.
+_GAIN = "if({close} < {previous}, 0, {close} - {previous})"
+_LOSS = "if({close} > {previous}, 0, {previous} - {close})"
+# ``greatest`` skips nulls, so a series' first bar has its plain range.
+_TRUE_RANGE = "greatest(abs({high} - {low}), abs({high} - {previous}), abs({low} - {previous}))"
+
+# From a quantity and the name of a window: SQL for its mean over that many of the latest bars.
+Mean = Callable[[str, str], str]
 
 
 def with_indicators(bars: DataFrame, series: str, params: FeatureParams) -> DataFrame:
@@ -31,79 +39,89 @@ def with_indicators(bars: DataFrame, series: str, params: FeatureParams) -> Data
     ``volatility`` is the population deviation of the close price, not of returns, and ``rsi`` and ``atr`` use
     simple means rather than smoothing.
     """
+
+    def prices(rows: int) -> dict[str, str]:
+        own = {name: _back(f"{name}_px", rows) for name in ("close", "high", "low")}
+        return own | {"previous": _back("close_px", rows + 1)}
+
+    def mean(quantity: str, window: str) -> str:
+        size = getattr(params, window)
+        return f"({sum_sql([quantity.format(**prices(rows)) for rows in reversed(range(size))])} / {size})"
+
     depths = {"close_px": params.lookback, "high_px": params.window_atr - 1, "low_px": params.window_atr - 1}
     lags = {
         _back(name, rows): f"lag({name}, {rows}) OVER ({series})"
         for name, depth in depths.items()
         for rows in range(1, depth + 1)
     }
-    statistics = {
-        "log_return": compiled_apart(f"ln(close_px) - ln({_close(1)})"),
-        "range_rel": "try_divide(high_px - low_px, close_px)",
-        "body_rel": "try_divide(close_px - open_px, close_px)",
-        "ma_s": _mean(_close, params.window_small_ma),
-        "ma_l": _mean(_close, params.window_large_ma),
-        "volatility": _close_deviation(params.window_volatility),
-        "band_mid": _mean(_close, params.window_bb),
-        "_band_reach": f"{BAND_DEVIATIONS} * {_close_deviation(params.window_bb)}",
-        "avg_gain": _mean(_gain, params.window_rsi),
-        "avg_loss": _mean(_loss, params.window_rsi),
-        "true_range": _true_range(0),
-        "atr": _mean(_true_range, params.window_atr),
-    }
-    ratios = {
-        "ma_cross": "try_divide(ma_s - ma_l, ma_l)",
-        "band_upper": "band_mid + _band_reach",
-        "band_lower": "band_mid - _band_reach",
-        "bb_width": "try_divide(2 * _band_reach, band_mid)",
-        "rsi": f"100 - 100 / (1 + (avg_gain + {params.rsi_eps}D) / (avg_loss + {params.rsi_eps}D))",
-        "atr_rel": "try_divide(atr, close_px)",
-    }
-    return (
-        bars.selectExpr("*", *_named(lags))
-        .selectExpr(f"* EXCEPT ({', '.join(lags)})", *_named(statistics))
-        .selectExpr("* EXCEPT (_band_reach)", *_named(ratios))
-    )
-
+    statistics = _statistics(mean, _back("close_px", 1))
+    rows = bars.selectExpr("*", *_named(lags)).selectExpr(f"* EXCEPT ({', '.join(lags)})", *statistics)
+    return _with_ratios(rows, f"{params.rsi_eps}D")
 
-def indicators_of_raw_bars(bars: DataFrame, params: FeatureParams = FeatureParams()) -> DataFrame:
-    """Indicators for every bar that has a time, without cleaning: a bad number blanks the windows it falls in."""
-    dated = with_finite_numbers(bars).where(F.col("bar_ts").isNotNull())
-    return rolling(dated, CHRONOLOGICAL, lambda rows, series: with_indicators(rows, series, params), params.lookback)
 
+def with_past(bars: DataFrame, series: str, lookback: int) -> DataFrame:
+    """Add ``past``: the prices of a bar and of up to ``lookback`` bars before it, newest first."""
+    frame = f"{series} ROWS {lookback} PRECEDING"
+    return bars.selectExpr("*", f"reverse(collect_list(struct(close_px, high_px, low_px)) OVER ({frame})) AS past")
 
-def _named(formulas: dict[str, str]) -> list[str]:
-    return [f"{formula} AS {name}" for name, formula in formulas.items()]
 
+def with_own_indicators(rows: DataFrame) -> DataFrame:
+    """``with_indicators`` for rows that bring ``open_px``, their ``past`` and ``feature_params`` of their own."""
+    prices = {name: f"get(past, back).{name}_px" for name in ("close", "high", "low")}
 
-def _back(column: str, rows: int) -> str:
-    return f"_{column}_{rows}" if rows else column
+    def mean(quantity: str, window: str) -> str:
+        size, term = f"feature_params.{window}", quantity.format(**prices, previous="get(past, back + 1).close_px")
+        return f"(aggregate(sequence({size} - 1, 0), 0D, (total, back) -> total + {term}) / {size})"
 
+    statistics = _statistics(mean, "get(past, 1).close_px")
+    latest = rows.selectExpr("*", *[f"past[0].{name}_px AS {name}_px" for name in prices])
+    return _with_ratios(latest.selectExpr("*", *statistics), "feature_params.rsi_eps")
 
-def _close(rows: int) -> str:
-    return _back("close_px", rows)
 
+def indicators_of_raw_bars(bars: DataFrame, params: FeatureParams = FeatureParams()) -> DataFrame:
+    """Indicators for every bar that has a time, without cleaning: a bad number blanks the windows it falls in."""
+    dated = with_finite_numbers(bars).where(F.col("bar_ts").isNotNull())
+    return rolling(dated, CHRONOLOGICAL, lambda rows, series: with_indicators(rows, series, params), params.lookback)
 
-def _gain(rows: int) -> str:
-    return f"if({_close(rows)} < {_close(rows + 1)}, 0, {_close(rows)} - {_close(rows + 1)})"
 
+def _statistics(mean: Mean, previous_close: str) -> list[str]:
+    def deviation(window: str) -> str:
+        """Moments are taken around the current close: nothing cancels, and a flat window gives exactly zero."""
+        offset = "({close} - close_px)"
+        return f"sqrt({mean(f'{offset} * {offset}', window)} - power({mean(offset, window)}, 2))"
 
-def _loss(rows: int) -> str:
-    return f"if({_close(rows)} > {_close(rows + 1)}, 0, {_close(rows + 1)} - {_close(rows)})"
+    formulas = {
+        "log_return": compiled_apart(f"ln(close_px) - ln({previous_close})"),
+        "range_rel": "try_divide(high_px - low_px, close_px)",
+        "body_rel": "try_divide(close_px - open_px, close_px)",
+        "ma_s": mean("{close}", "window_small_ma"),
+        "ma_l": mean("{close}", "window_large_ma"),
+        "volatility": deviation("window_volatility"),
+        "band_mid": mean("{close}", "window_bb"),
+        "_band_reach": f"{BAND_DEVIATIONS} * {deviation('window_bb')}",
+        "avg_gain": mean(_GAIN, "window_rsi"),
+        "avg_loss": mean(_LOSS, "window_rsi"),
+        "true_range": _TRUE_RANGE.format(high="high_px", low="low_px", previous=previous_close),
+        "atr": mean(_TRUE_RANGE, "window_atr"),
+    }
+    return _named(formulas)
 
 
-def _true_range(rows: int) -> str:
-    """``greatest`` skips nulls, so a series' first bar has its plain range."""
-    high, low, previous = _back("high_px", rows), _back("low_px", rows), _close(rows + 1)
-    return f"greatest(abs({high} - {low}), abs({high} - {previous}), abs({low} - {previous}))"
+def _with_ratios(statistics: DataFrame, rsi_eps: str) -> DataFrame:
+    formulas = {
+        "ma_cross": "try_divide(ma_s - ma_l, ma_l)",
+        "band_upper": "band_mid + _band_reach",
+        "band_lower": "band_mid - _band_reach",
+        "bb_width": "try_divide(2 * _band_reach, band_mid)",
+        "rsi": f"100 - 100 / (1 + (avg_gain + {rsi_eps}) / (avg_loss + {rsi_eps}))",
+        "atr_rel": "try_divide(atr, close_px)",
+    }
+    return statistics.selectExpr("* EXCEPT (_band_reach)", *_named(formulas))
 
 
-def _mean(quantity: Quantity, size: int) -> str:
-    return f"({sum_sql([quantity(rows) for rows in reversed(range(size))])} / {size})"
+def _named(formulas: dict[str, str]) -> list[str]:
+    return [f"{formula} AS {name}" for name, formula in formulas.items()]
 
 
-def _close_deviation(size: int) -> str:
-    """Moments are taken around the current close: nothing cancels, and a flat window gives exactly zero."""
-    mean = _mean(lambda rows: f"({_close(rows)} - close_px)", size)
-    mean_square = _mean(lambda rows: f"({_close(rows)} - close_px) * ({_close(rows)} - close_px)", size)
-    return f"sqrt({mean_square} - power({mean}, 2))"
+def _back(column: str, rows: int) -> str:
+    return f"_{column}_{rows}" if rows else column

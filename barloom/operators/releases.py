@@ -2,81 +2,80 @@
 
 from __future__ import annotations
 
-from datetime import datetime
-
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from barloom.functions.actions import label_action
-from barloom.functions.times import instant
-from barloom.models.bundle import ModelBundle
-from barloom.models.linear import bundle_of
-from barloom.operators.bars import all_versions, at_interval, session_bars, winning_versions
+from barloom.models.linear_rows import ModelRows
+from barloom.operators.bars import (
+    CHRONOLOGICAL,
+    all_versions,
+    at_interval,
+    found_instant,
+    session_bars,
+    winning_versions,
+)
+from barloom.operators.datasets import with_next_bar
 from barloom.operators.evaluation import model_metrics
-from barloom.operators.scoring import actions_side_by_side
+from barloom.operators.indicators import with_past
+from barloom.operators.joins import lookup
+from barloom.operators.ordered import as_of, numbered, rolling
+from barloom.operators.slices import Ordering
 from barloom.params import HOURLY, GateParams
-from barloom.session import concurrently
-from barloom.sources.reports import from_records
 from barloom.sources.scratch import materialize
 
-_REVIEW_FIELDS = (
-    "release_id bigint, model_version bigint, previous_version bigint, n_bars bigint, n_changed bigint, "
-    "macro_f1 double, previous_f1 double"
-)
+_LOG = Ordering(("log",), ("released_at", "release_id"))
 
 
 def review_releases(
     releases: DataFrame,
     bars: DataFrame,
     feed: DataFrame,
-    first_model: ModelBundle,
+    first_model: DataFrame,
     interval: str = HOURLY,
     limits: GateParams = GateParams(),
 ) -> DataFrame:
     """Per release: its macro F1 beside that of the model it replaced, and an ``alert`` below the gate's floor.
 
-    A release is live until the next one, and the first replaced ``first_model``. Both models score the stored bars
-    with the feed laid over them, each with its own windows and label thresholds, and only bars that both score count.
-    The long history before the first release is trimmed to one lookback on the map side.
+    A release is live until the next one, and the first replaced the one row of ``first_model``. Both models score the
+    stored bars with the feed laid over them, each with its own windows and label thresholds, and only bars that both
+    score count. Bars find their release by an as-of join and their two models by equi-joins, so each is scored twice
+    and the jobs are the same for any number of releases, whatever their windows.
     """
-    log = releases.orderBy("released_at", "release_id").collect()
-    models, times = [first_model, *map(bundle_of, log)], [*[row.released_at for row in log], datetime.max]
-    lookback = max(model.feature_params.lookback for model in models)
+    log = materialize(numbered(releases.selectExpr("0 AS log", *_LOG.order, "model_version"), _LOG, "place"))
+    placed = releases.join(log.selectExpr("release_id", "place AS model_no"), "release_id")
+    placed = placed.unionByName(first_model.selectExpr("*", "0L AS model_no"), allowMissingColumns=True)
+    models = ModelRows.of(placed)
     versions = all_versions(at_interval(bars, interval), session_bars(at_interval(feed, interval)))
-    recent = materialize(winning_versions(_with_context(versions, times[0], datetime.max, lookback)))
-
-    def review(place: int) -> dict:
-        previous, model = models[place : place + 2]
-        named = {"release_id": log[place].release_id, "model_version": model.version}
-        measured = _compared(recent, times[place], times[place + 1], model, previous)
-        return named | {"previous_version": previous.version} | measured
-
-    reviews = from_records(bars.sparkSession, concurrently(bars.sparkSession, review, range(len(log))), _REVIEW_FIELDS)
-    return reviews.withColumn("alert", F.coalesce(F.col("macro_f1") < limits.f1_threshold, F.lit(False)))
-
-
-def _compared(bars: DataFrame, start: datetime, end: datetime, model: ModelBundle, previous: ModelBundle) -> dict:
-    models = {"macro_f1": model, "previous_f1": previous}
-    lookback = max(own.feature_params.lookback for own in models.values())
-    both = actions_side_by_side(materialize(_with_context(bars, start, end, lookback)), models)
-    live = both.where((F.col("bar_ts") >= instant(start)) & (F.col("bar_ts") < instant(end)))
-    live = materialize(live.select("r_next", *models))
-    truths = {name: label_action(live.r_next, own.label_params) for name, own in models.items()}
-    outcomes = [F.struct(F.lit(name), truth, name) for name, truth in truths.items()]
-    shape = "struct<measure: string, actual_action: string, predicted_action: string>"
-    metrics = model_metrics(live.select(F.inline(F.array(*[own.cast(shape) for own in outcomes]))), ["measure"])
-    counts = live.selectExpr("count(*) AS n_bars", f"count_if({' != '.join(models)}) AS n_changed").first()
-    return counts.asDict() | dict(metrics.select("measure", "f1_macro").collect())
-
-
-def _with_context(versions: DataFrame, start: datetime, end: datetime, lookback: int) -> DataFrame:
-    """The bars of a period, with each symbol's ``lookback`` instants before it and the one that labels its last bar."""
-
-    def nearest(outside: DataFrame, direction: str, count: int) -> DataFrame:
-        rank = F.expr(f"dense_rank() OVER (PARTITION BY symbol ORDER BY bar_ts {direction})")
-        ranked = outside.withColumn("_rank", rank)
-        return ranked.where(f"_rank <= {count}").drop("_rank")
-
-    is_early, is_late = F.col("bar_ts") < instant(start), F.col("bar_ts") >= instant(end)
-    context = nearest(versions.where(is_early), "DESC", lookback).union(nearest(versions.where(is_late), "ASC", 1))
-    return context.union(versions.where(~is_early & ~is_late))
+    live = _live_bars(versions, log, models.lookback())
+    called = models.with_call(models.with_call(live, "place", "released"), "place - 1", "replaced")
+    called = materialize(called.select("place", "released", "replaced").dropna())
+
+    changed = F.count_if(F.col("released.predicted_action") != F.col("replaced.predicted_action"))
+    review = called.groupBy("place").agg(F.count("*").alias("n_bars"), changed.alias("n_changed"))
+    for role, name in {"released": "macro_f1", "replaced": "previous_f1"}.items():
+        metrics = model_metrics(called.select("place", f"{role}.*"), ["place"])
+        review = review.join(metrics.selectExpr("place", f"f1_macro AS {name}"), "place")
+    previous = placed.selectExpr("model_no + 1 AS place", "model_version AS previous_version")
+    reviews = log.drop("log", "released_at").join(previous, "place").join(review, "place", "left").drop("place")
+    alert = F.coalesce(F.col("macro_f1") < limits.f1_threshold, F.lit(False))
+    return reviews.fillna(0, ["n_bars", "n_changed"]).withColumn("alert", alert)
+
+
+def _live_bars(versions: DataFrame, log: DataFrame, lookback: int) -> DataFrame:
+    """The bars with a next bar since the first release, each with its ``past`` and the ``place`` of its release."""
+
+    def with_neighbours(rows: DataFrame, series: str) -> DataFrame:
+        return with_past(with_next_bar(rows, series), series, lookback)
+
+    recent = materialize(winning_versions(_since(versions, found_instant(log, F.min("released_at")), lookback)))
+    instants = materialize(recent.selectExpr("0 AS log", "bar_ts").distinct())
+    periods = materialize(as_of(instants, log.select("log", "released_at", "place"), ["log"], "bar_ts", "released_at"))
+    rows = rolling(materialize(lookup(recent, periods, "bar_ts")), CHRONOLOGICAL, with_neighbours, lookback, after=1)
+    return rows.select("place", "symbol", "r_next", "open_px", "volume", "past").dropna()
+
+
+def _since(versions: DataFrame, start: Column, lookback: int) -> DataFrame:
+    """The bars from ``start`` on. History is trimmed to ``lookback`` instants per symbol on the map side."""
+    rank = F.expr("dense_rank() OVER (PARTITION BY symbol ORDER BY bar_ts DESC)")
+    context = versions.where(F.col("bar_ts") < start).withColumn("_rank", rank).where(f"_rank <= {lookback}")
+    return context.drop("_rank").union(versions.where(F.col("bar_ts") >= start))

@@ -23,6 +23,8 @@ FEATURES = (
 )
 # An input named like this, followed by a symbol, is 1 for that symbol's bars and otherwise 0.
 SYMBOL_FLAG = "sym_"
+# The windows of which the longest is a series' warm-up.
+WARMUP_WINDOWS = ("window_large_ma", "window_volatility", "window_rsi", "window_atr", "window_bb")
 
 # The classifier families, in the order that breaks ties between them.
 MODEL_NAMES = ("logreg", "rf", "et", "gb", "hgbt", "mlp", "svc")
@@ -47,7 +49,7 @@ class FeatureParams:
     @property
     def warmup(self) -> int:
         """Rows at the start of a series that never enter a dataset."""
-        return max(self.window_large_ma, self.window_volatility, self.window_rsi, self.window_atr, self.window_bb)
+        return max(getattr(self, name) for name in WARMUP_WINDOWS)
 
     @property
     def lookback(self) -> int:

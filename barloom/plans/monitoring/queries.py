@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from barloom.jobs import monitoring
+from barloom.models.linear import staged_row
 from barloom.operators import calibration, drift, evaluation, gate, releases
 from barloom.operators.datasets import labelled_dataset
 from barloom.plans.inputs import all_bars, hourly_bars, stored_model
@@ -53,8 +54,8 @@ def weekly_gate_history(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def live_release_review(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every promotion and rollback against the model it replaced, on the bars of its live period."""
-    inputs = read_tables(spark, data_dir, "model_releases", "bars", "bar_feed")
-    return releases.review_releases(*inputs, stored_model(spark, data_dir))
+    *inputs, bundles = read_tables(spark, data_dir, "model_releases", "bars", "bar_feed", "model_bundles")
+    return releases.review_releases(*inputs, staged_row(bundles))
 
 
 def prediction_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
