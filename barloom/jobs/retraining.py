@@ -35,7 +35,6 @@ class Retraining:
 
     indices: DataFrame
     outcome: dict
-    champion_folder: str
 
     def report(self) -> DataFrame:
         """One row per index with the outcome repeated on each."""
@@ -43,13 +42,6 @@ class Retraining:
         typed = {field.name: F.lit(self.outcome[field.name]).cast(field.dataType) for field in fields}
         return self.indices.withColumns(typed)
 
-    def release(self, stages: ModelStages) -> int:
-        """Stage the champion, promote it if it passed the gate, and return its version."""
-        version = stages.stage(self.champion_folder)
-        if self.outcome["passed"]:
-            stages.promote(version)
-        return version
-
 
 def gated_retrain(
     pages: DataFrame,
@@ -67,35 +59,17 @@ def gated_retrain(
     Promotion is the last step and is atomic, so a failed gate or a stop leaves the earlier production model in
     place. The gate's rows overlap the training rows, so its F1 is partly in-sample.
     """
-    run = trial_run(pages, fallback, frames, out, out, interval, days, max_symbols, candidates, limits)
-    run.release(ModelStages(frames.sparkSession, f"{out}/models"))
-    return run
-
-
-def trial_run(
-    pages: DataFrame,
-    fallback: DataFrame,
-    frames: DataFrame,
-    out: str,
-    own: str,
-    interval: str,
-    days: int,
-    max_symbols: int | None,
-    candidates: Mapping[str, Learner],
-    limits: GateParams,
-) -> Retraining:
-    """All of ``gated_retrain`` but the release. Bundles go to ``out/models``, all else to the folder ``own``."""
-    lines = upper_cased(refresh_weights(pages, fallback, own))
-    landed = land_constituents(leading_lines(lines, max_symbols), frames, own, interval, days)
+    lines = upper_cased(refresh_weights(pages, fallback, out))
+    landed = land_constituents(leading_lines(lines, max_symbols), frames, out, interval, days)
     bars = landed.store.read()
     data = TrainingSet.from_bars(bars, interval)
-    comparison = rank_candidates(data, out, own, candidates)
+    comparison = rank_candidates(data, out, candidates)
     champion = comparison.champion
 
     signals, gate = together(
         frames.sparkSession,
-        lambda: publish_signals(bars, lines, champion, own, interval),
-        lambda: monitor_and_gate(split_by_share(data.rows, REFERENCE_SHARE, "is_reference"), champion, own, limits),
+        lambda: publish_signals(bars, lines, champion, out, interval),
+        lambda: monitor_and_gate(split_by_share(data.rows, REFERENCE_SHARE, "is_reference"), champion, out, limits),
     )
     decision = gate.select("drift_features", "macro_f1", "passed").first()
     indices = download_counts(lines, landed.outcomes).join(signals.select("index_id", "n", "wss", "signal"), "index_id")
@@ -107,4 +81,5 @@ def trial_run(
         **decision.asDict(),
         "deployed": decision.passed,
     }
-    return Retraining(indices, outcome, comparison.folder_name)
+    ModelStages(frames.sparkSession, f"{out}/models").release(comparison.folder_name, decision.passed)
+    return Retraining(indices, outcome)

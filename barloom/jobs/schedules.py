@@ -6,31 +6,27 @@ Any scheduler may call ``run_due`` as often as it likes: the history says which
 from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
-from dataclasses import dataclass
+from dataclasses import asdict, dataclass
 from datetime import datetime, timedelta
 from functools import partial
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from barloom.functions.times import instant
-from barloom.jobs.retraining import OUTCOME_FIELDS, Retraining, trial_run
+from barloom.jobs.backfill import Backfill, Run
+from barloom.jobs.retraining import OUTCOME_FIELDS
 from barloom.models.bundle import PRODUCTION
 from barloom.models.candidates import CANDIDATES
-from barloom.models.encoding import NoTrainingRows
 from barloom.models.examples import Learner
 from barloom.models.stages import ModelStages
-from barloom.operators.bars import at_interval
-from barloom.params import HOURLY, GateParams
-from barloom.session import concurrently
+from barloom.params import GateParams
 from barloom.sources.appended import BatchLog
-from barloom.sources.holdings_pages import parse_pages
-from barloom.sources.provider_frames import audit_frames
 from barloom.sources.reports import from_records
-from barloom.sources.scratch import materialize, scratch_scope
+from barloom.sources.scratch import scratch_scope
 
-# Owed runs are worked off in waves of this many, and the history is written after each.
-RUNS_PER_WAVE = 64
+# Owed runs share their jobs in waves of this many, which bounds the models that the application holds at once.
+RUNS_PER_WAVE = 256
 _A_SUNDAY_MIDNIGHT = datetime(1970, 1, 4)
 _HISTORY_FIELDS = (
     "schedule string, run_at timestamp_ntz, days int, max_symbols int, status string, "
@@ -47,11 +43,10 @@ class Schedule:
     days: int
     max_symbols: int | None
 
-    def ticks(self, arrivals: DataFrame) -> list[datetime]:
-        """The ticks, in order, at which something new had arrived. A run at any other would only repeat the last."""
-        elapsed = (F.col("fetched_at") - instant(_A_SUNDAY_MIDNIGHT)).cast("decimal(20,6)")
-        periods = arrivals.select(F.ceil(elapsed / self.period.total_seconds())).distinct().collect()
-        return sorted(_A_SUNDAY_MIDNIGHT + row[0] * self.period for row in periods)
+    def next_tick(self, moment: Column) -> Column:
+        """The first tick at or after a moment."""
+        origin, seconds = instant(_A_SUNDAY_MIDNIGHT), int(self.period.total_seconds())
+        return origin + F.make_dt_interval(secs=F.ceil((moment - origin).cast("decimal(20,6)") / seconds) * seconds)
 
 
 SCHEDULES = (
@@ -73,42 +68,41 @@ def run_due(
 ) -> DataFrame:
     """Do every run that is due by ``now`` and not yet in ``out/retrain_history``, and return that history.
 
-    A run sees everything that had arrived by its tick, and writes its weights, bars, signals and reports to a folder
-    of its own under ``out/runs``. Runs therefore work side by side, on arrivals that are parsed once, and reuse each
-    other's bundles where their rows are the same. Their champions are then released in order of time, so a failed
-    gate leaves the model of an earlier run in production.
+    A run is due at each tick by which something new has arrived; at any other it would only repeat the last. The owed
+    runs are computed together by ``Backfill``. Their champions are then released in order of time, so a failed gate
+    leaves the model of an earlier run in production.
     """
     spark = frames.sparkSession
     history, stages = BatchLog(spark, f"{out}/retrain_history", _HISTORY_FIELDS), ModelStages(spark, f"{out}/models")
-    done = set(history.read().select("run_at", "schedule").collect())
     arrivals = pages.select("fetched_at").unionByName(frames.select("fetched_at"))
-    ticks = [(tick, schedule) for schedule in schedules for tick in schedule.ticks(arrivals) if tick <= now]
-    due = sorted((run for run in ticks if (run[0], run[1].name) not in done), key=lambda run: run[0])
 
-    def attempt(run: tuple[datetime, Schedule]) -> Retraining | None:
-        tick, schedule = run
-        arrived, own = F.col("fetched_at") <= instant(tick), f"{out}/runs/{tick:%Y-%m-%dT%H%M%S}-{schedule.name}"
-        inputs = (parsed.where(arrived), fallback, audited.where(arrived))
+    def released(run: Run, outcome: dict) -> dict:
+        staged = stages.release(outcome["bundle"], outcome["passed"]) if outcome["status"] == "ok" else None
+        return asdict(run) | outcome | {"staged_version": staged, "production_version": stages.version(PRODUCTION)}
+
+    while wave := _owed(arrivals, history.read(), schedules, now):
+        number = (history.last_number() or 0) + 1
         with scratch_scope(spark):
-            try:
-                return trial_run(*inputs, out, own, HOURLY, schedule.days, schedule.max_symbols, candidates, limits)
-            except NoTrainingRows:
-                return None
-
-    def released(run: tuple[datetime, Schedule], trial: Retraining | None) -> dict:
-        tick, schedule = run
-        record = {"schedule": schedule.name, "run_at": tick, "days": schedule.days, "max_symbols": schedule.max_symbols}
-        if trial:
-            record |= trial.outcome | {"status": "ok", "staged_version": trial.release(stages)}
-        else:
-            record |= {"status": "no_training_rows", "deployed": False}
-        return record | {"production_version": stages.version(PRODUCTION)}
-
-    with scratch_scope(spark):
-        if due:
-            parsed, audited = materialize(parse_pages(pages)), materialize(audit_frames(at_interval(frames, HOURLY)))
-        for first in range(0, len(due), RUNS_PER_WAVE):
-            wave = due[first : first + RUNS_PER_WAVE]
-            records = list(map(released, wave, concurrently(spark, attempt, wave)))
-            history.add(len(done) + first, partial(from_records, spark, records, _HISTORY_FIELDS))
+            backfill = Backfill(spark, wave, stages.folder, f"{out}/runs/{number:010d}", candidates, limits)
+            records = list(map(released, wave, backfill.outcomes(pages, fallback, frames)))
+        history.add(number, partial(from_records, spark, records, _HISTORY_FIELDS))
     return history.read()
+
+
+def run_reports(spark: SparkSession, out: str, name: str) -> DataFrame:
+    """One report of all runs so far, by ``schedule`` and ``run_at``.
+
+    There are ``weights``, ``downloads``, ``failed_symbols``, ``leaderboard``, ``predictions``, ``index_signals``,
+    ``drift`` and ``class_report``. The ``bars`` are shared, and found by the ``frame_id`` and ``days`` of a download.
+    """
+    return spark.read.parquet(f"{out}/runs/*/{name}")
+
+
+def _owed(arrivals: DataFrame, history: DataFrame, schedules: Sequence[Schedule], now: datetime) -> list[Run]:
+    """The earliest wave of runs that the history lacks. At one tick, the schedules run in their given order."""
+    ticks = F.posexplode(F.array(*[schedule.next_tick(F.col("fetched_at")) for schedule in schedules]))
+    due = arrivals.select(ticks.alias("place", "run_at")).where(F.col("run_at") <= instant(now)).distinct()
+    named = due.withColumn("schedule", F.get(F.lit([schedule.name for schedule in schedules]), "place"))
+    owed = named.join(history, ["schedule", "run_at"], "left_anti").orderBy("run_at", "place").limit(RUNS_PER_WAVE)
+    runs = [(row.run_at, schedules[row.place]) for row in owed.collect()]
+    return [Run(schedule.name, tick, schedule.days, schedule.max_symbols) for tick, schedule in runs]

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from barloom.operators.bars import at_interval, retained_tail, session_bars, with_local_time, within_lookback
@@ -17,7 +17,7 @@ DEFAULT_DAYS = 30
 FRAME_VERSIONS = Ordering(SERIES, ("fetched_at", "frame_id"))
 
 # A series comes out of one frame here, so it is no larger than one row was.
-_WITHIN_FRAME = Ordering(SERIES, ("bar_ts", "row_no"), bounded=True)
+_WITHIN_FRAME = Ordering((*SERIES, "frame_id"), ("bar_ts", "row_no"), bounded=True)
 
 
 def normalize_frames(frames: DataFrame) -> DataFrame:
@@ -40,18 +40,22 @@ def downloaded_series(newest: DataFrame, days: int = DEFAULT_DAYS, retain: bool
     return numbered(kept, _WITHIN_FRAME).select(*SERIES, "seq", "frame_id", "bar_ts", *BAR_NUMBERS)
 
 
+def complaint() -> Column:
+    """An audited frame's status, with the columns that it lacks."""
+    return F.concat_ws(": ", "status", F.when(F.col("status") == "missing_columns", F.col("missing_columns")))
+
+
 def download_outcomes(lines: DataFrame, frames: DataFrame, interval: str) -> DataFrame:
     """One row per constituent: whether it is ``saved``, and if not the ``reason`` that its newest download gives.
 
     A usable frame counts as saved even when none of its bars survives cleaning.
     """
-    complaint = F.concat_ws(": ", "status", F.when(F.col("status") == "missing_columns", F.col("missing_columns")))
     attempts = (
         audit_frames(at_interval(frames, interval))
         .groupBy("symbol")
         .agg(
             F.bool_or(F.col("status") == "ok").alias("saved"),
-            F.max_by(complaint, F.struct(*FRAME_VERSIONS.order)).alias("reason"),
+            F.max_by(complaint(), F.struct(*FRAME_VERSIONS.order)).alias("reason"),
         )
     )
     return lookup(constituents(lines), attempts, "symbol", "left").selectExpr(

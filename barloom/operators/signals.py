@@ -6,6 +6,8 @@ reported but never weighs in.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -35,15 +37,20 @@ def with_signal(scores: DataFrame, bounds: SignalParams = SignalParams()) -> Dat
     return scores.withColumn("signal", actions.trading_signal(F.col("wss"), bounds))
 
 
-def index_signals(predictions: DataFrame, lines: DataFrame, bounds: SignalParams = SignalParams()) -> DataFrame:
-    """One row per index: ``wss``, ``signal``, its ``n`` scored lines and its ``num_symbols``, scored or not."""
-    called = with_contribution(lookup(lines, predictions.select("symbol", "action"), "symbol", "left"))
-    scores = called.groupBy("index_id").agg(
+def index_signals(
+    predictions: DataFrame, lines: DataFrame, bounds: SignalParams = SignalParams(), by: Sequence[str] = ()
+) -> DataFrame:
+    """One row per index: ``wss``, ``signal``, its ``n`` scored lines and its ``num_symbols``, scored or not.
+
+    Columns ``by`` keep several sets of predictions and lines apart.
+    """
+    called = with_contribution(lookup(lines, predictions.select(*by, "symbol", "action"), [*by, "symbol"], "left"))
+    scores = called.groupBy(*by, "index_id").agg(
         actions.weighted_sentiment("contrib").alias("wss"),
         F.count("action").alias("n"),
         F.count_distinct("symbol").alias("num_symbols"),
     )
-    return with_signal(scores, bounds).select("index_id", "wss", "signal", "n", "num_symbols")
+    return with_signal(scores, bounds).select(*by, "index_id", "wss", "signal", "n", "num_symbols")
 
 
 def ranked_by_weight(contributed: DataFrame, keys: tuple[str, ...] = ("index_id",)) -> DataFrame:

@@ -44,10 +44,15 @@ class Ordering:
     order: tuple[str, ...]
     bounded: bool = False
 
+    @property
+    def columns(self) -> tuple[str, ...]:
+        """The keys, followed by the order."""
+        return (*self.keys, *self.order)
+
     @property
     def position(self) -> Column:
         """A row's place among all rows, as one comparable value."""
-        return F.struct(*self.keys, *self.order)
+        return F.struct(*self.columns)
 
 
 @dataclass(frozen=True)

@@ -15,8 +15,10 @@ SKETCH_ACCURACY = 10_000
 _NAMES = ("t1", "t2")
 
 
-def exact_thresholds(returns: DataFrame, quantiles: tuple[float, float] = TrainingParams.quantiles) -> DataFrame:
-    """Per interval with any return: ``n_returns`` and the linearly interpolated quantiles ``t1`` and ``t2``.
+def exact_thresholds(
+    returns: DataFrame, quantiles: tuple[float, float] = TrainingParams.quantiles, by: str = "bar_interval"
+) -> DataFrame:
+    """Per group with any return: ``n_returns`` and the linearly interpolated quantiles ``t1`` and ``t2``.
 
     Spark's ``percentile`` would gather every distinct value in one task; this selects the four values it needs.
     """
@@ -30,14 +32,14 @@ def exact_thresholds(returns: DataFrame, quantiles: tuple[float, float] = Traini
         return low + ((count - 1) * quantile % 1) * (high - low)
 
     count = F.col("n_returns")
-    moves = returns.where(F.col("r_next").isNotNull()).select("bar_interval", F.abs("r_next").alias("move"), "bar_id")
+    moves = returns.where(F.col("r_next").isNotNull()).select(by, F.abs("r_next").alias("move"), "bar_id")
     picked = rows_at(
         moves,
-        Ordering(("bar_interval",), ("move", "bar_id")),
+        Ordering((by,), ("move", "bar_id")),
         lambda size: [rank for quantile in quantiles for rank in neighbours(size, quantile)],
     ).withColumnRenamed("group_size", "n_returns")
     thresholds = [interpolated(quantile).alias(name) for name, quantile in zip(_NAMES, quantiles)]
-    return _with_fallbacks(picked.groupBy("bar_interval", "n_returns").agg(*thresholds))
+    return _with_fallbacks(picked.groupBy(by, "n_returns").agg(*thresholds), by)
 
 
 def sketched_thresholds(returns: DataFrame, quantiles: tuple[float, float] = TrainingParams.quantiles) -> DataFrame:
@@ -54,11 +56,11 @@ def for_all_intervals(thresholds: DataFrame, bars: DataFrame) -> DataFrame:
     return filled.withColumn("usable", F.expr("0 < t1 AND t1 < t2"))
 
 
-def _with_fallbacks(quantiles: DataFrame) -> DataFrame:
+def _with_fallbacks(quantiles: DataFrame, by: str = "bar_interval") -> DataFrame:
     """Too few returns give the default thresholds, and t2 is kept above t1."""
     t1, t2, too_few, default = F.col("t1"), F.col("t2"), F.col("n_returns") < MIN_RETURNS, LabelParams()
     return quantiles.select(
-        "bar_interval",
+        by,
         "n_returns",
         F.when(too_few, default.threshold_t1).otherwise(t1).alias("t1"),
         F.when(too_few, default.threshold_t2).when(t2 <= t1, 2 * t1).otherwise(t2).alias("t2"),

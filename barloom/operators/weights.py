@@ -18,6 +18,7 @@ from barloom.sources.tables import require_columns
 LINE_COLUMNS = ("index_id", "line_no", "symbol", "weight")
 PAGE_VERSIONS = Ordering(("index_id",), ("fetched_at", "page_id"))
 LEADING_SYMBOLS = 10
+FALLBACK_SALTS = 128
 
 
 def load_weights(raw: DataFrame) -> DataFrame:
@@ -31,10 +32,10 @@ def load_weights(raw: DataFrame) -> DataFrame:
     return lookup(lines, totals, "index_id").withColumn("weight", normalised).select(*LINE_COLUMNS)
 
 
-def upper_cased(raw: DataFrame) -> DataFrame:
+def upper_cased(raw: DataFrame, *further: str) -> DataFrame:
     """The lines with their symbols spelled as the bar store spells them. Padding is kept."""
     require_columns(raw, LINE_COLUMNS, "index weights")
-    return raw.select(*LINE_COLUMNS).withColumn("symbol", upper("symbol"))
+    return raw.select(*LINE_COLUMNS, *further).withColumn("symbol", upper("symbol"))
 
 
 def constituents(lines: DataFrame) -> DataFrame:
@@ -82,12 +83,17 @@ def missing_symbols(lines: DataFrame, bars: DataFrame, interval: str = HOURLY) -
 
 
 def current_holdings(pages: DataFrame) -> DataFrame:
-    """One row per index: its newest page, and as ``source`` whether that 'page' or the 'fallback' applies.
+    """The ``page_holdings`` of each index's newest page. Older pages never stand in for a bad one."""
+    return page_holdings(last_row(pages, PAGE_VERSIONS))
 
-    Older pages never stand in for a bad one. A sound page without data rows leaves the ``holdings`` empty.
+
+def page_holdings(pages: DataFrame) -> DataFrame:
+    """Each page's ``holdings``, and as ``source`` whether that 'page' or the 'fallback' applies.
+
+    A sound page without data rows leaves the holdings empty.
     """
     is_sound = F.col("status").isin("ok", "no_rows")
-    return parse_pages(last_row(pages, PAGE_VERSIONS)).select(
+    return parse_pages(pages).select(
         "index_id",
         "fetched_at",
         "page_id",
@@ -99,12 +105,15 @@ def current_holdings(pages: DataFrame) -> DataFrame:
 def holdings_as_lines(holdings: DataFrame, fallback: DataFrame) -> DataFrame:
     """Unfold ``current_holdings`` into lines with normalised weights, ``source`` and ``page_id``.
 
-    The lines of the fallback, however many, are joined to the indices whose page failed.
+    The lines of the fallback, however many, are joined to the indices whose page failed. The source has only two
+    values, so the join is salted by index.
     """
     fixed = fallback.selectExpr("'fallback' AS source", "array(struct(line_no, symbol, weight)) AS fixed")
     fixed_total = fallback.agg(F.sum("weight")).scalar()
     own_total = F.expr("aggregate(holdings, 0D, (total, line) -> total + line.weight)")
-    joined = holdings.join(fixed, "source", "left")
+    copies = fixed.withColumn("_salt", F.expr(f"explode(sequence(0, {FALLBACK_SALTS - 1}))"))
+    salt = F.expr(f"if(source = 'page', hash(index_id), pmod(hash(index_id), {FALLBACK_SALTS}))")
+    joined = holdings.withColumn("_salt", salt).join(copies, ["source", "_salt"], "left")
     totalled = joined.withColumn("_total", F.coalesce(own_total, fixed_total))
     return totalled.select("*", F.inline(F.coalesce("holdings", "fixed"))).selectExpr(
         "index_id", "line_no", "symbol", "if(_total > 0, weight / _total, weight) AS weight", "source", "page_id"

@@ -1,24 +1,39 @@
 """The gated run, its schedules, and the stages of models."""
 
+from dataclasses import replace
 from datetime import datetime, timedelta
 from pathlib import Path
 
 import pytest
+from pyspark.sql import functions as F
 
+from barloom.functions.times import instant
 from barloom.jobs.retraining import gated_retrain
-from barloom.jobs.schedules import SCHEDULES, run_due
+from barloom.jobs.schedules import SCHEDULES, run_due, run_reports
 from barloom.models.bundle import PRODUCTION, STAGING
+from barloom.models.candidates import CANDIDATES
 from barloom.models.logistic import Logistic
 from barloom.models.stages import ModelStages
+from barloom.operators.slices import Ordering
+from barloom.operators.validity import in_force
 from barloom.params import GateParams
+from barloom.sources.reports import from_records
 from barloom.sources.tables import read_tables
 from tests.payloads import arrivals, frame, holdings_html, page
-from tests.support import OPENING, assert_same_rows, json_report, random_walk, stated
+from tests.support import OPENING, assert_same_rows, counting_jobs, json_report, random_walk, stated
 
 pytestmark = pytest.mark.usefixtures("standard_slices")
 
 QUICK = {"logreg": Logistic()}
 OPEN_GATE, SHUT_GATE = GateParams(11, 0.0), GateParams(11, 1.1)
+VERSIONS = Ordering(("key",), ("at", "id"))
+# Reports of scheduled runs, each with the report of a single run that says the same and the columns to compare.
+SHARED_REPORTS = {
+    "leaderboard": ("leaderboard", "model_name", "bundle", "is_champion", "accuracy"),
+    "predictions": ("predictions", "symbol", "action"),
+    "index_signals": ("index_summaries", "index_id", "wss", "signal", "n"),
+    "failed_symbols": ("failed_symbols", "symbol", "reason"),
+}
 
 
 def test_only_a_passed_gate_promotes_and_a_restart_adds_nothing(spark, data_dir, duck, out):
@@ -74,6 +89,60 @@ def test_every_due_tick_is_recorded_and_a_failed_gate_keeps_the_earlier_model(sp
     assert len(list(Path(out, "models").glob("logreg-*/model-*"))) == 2
 
 
+def test_each_tick_sees_the_last_version_at_or_before_it(spark):
+    ticks = [OPENING + timedelta(hours=hours) for hours in (0, 3, 3, 4, 9)]
+    versions = [{"key": own % 3, "at": OPENING + timedelta(hours=own**2 % 11), "id": own} for own in range(20)]
+    found = in_force(from_records(spark, versions, "key int, at timestamp_ntz, id int"), VERSIONS, ticks)
+    ordered = sorted(versions, key=lambda own: own["at"])
+    expected = {(own["key"], run): own["id"] for run, tick in enumerate(ticks) for own in ordered if own["at"] <= tick}
+    assert sorted(((row.key, row.run), row.id) for row in found.collect()) == sorted(expected.items())
+
+
+def hourly_arrivals(spark, n_hours):
+    """Every hour brings a new download of one of three symbols. A later page drops B, and a later download fails."""
+    hours = [OPENING + timedelta(days=1, hours=hour) for hour in range(n_hours)]
+    downloads = [frame(random_walk(120, hour), "ABC"[hour % 3], fetched_at=at) for hour, at in enumerate(hours)]
+    pages = [
+        page(holdings_html([("A", "1%"), ("B", "2%"), ("C", "3%"), ("GONE", "1%")]), fetched_at=hours[0]),
+        page(holdings_html([("c", "5%"), ("A", "1%"), ("GONE", "1%")]), fetched_at=hours[-1]),
+    ]
+    return arrivals(spark, pages, [*downloads, frame([], "A", fetched_at=hours[-1])])
+
+
+def test_a_scheduled_run_among_others_equals_that_run_on_its_own(spark, out):
+    inputs = hourly_arrivals(spark, 5)
+    candidates = {"et": replace(CANDIDATES["et"], trees=5, max_depth=3), "gb": replace(CANDIDATES["gb"], stages=2)}
+    history = run_due(*inputs, out, schedules=SCHEDULES[:1], candidates=candidates).orderBy("run_at").collect()
+    for run in history[3:]:
+        pages, frames = (table.where(F.col("fetched_at") <= instant(run.run_at)) for table in inputs[::2])
+        own = f"{out}-{run.run_at.hour}"
+        alone = gated_retrain(pages, inputs[1], frames, own, "1h", run.days, run.max_symbols, candidates)
+        assert {name: run[name] for name in alone.outcome} == pytest.approx(alone.outcome)
+        for report, (written, *names) in SHARED_REPORTS.items():
+            rows = run_reports(spark, out, report).where(F.col("run_at") == instant(run.run_at)).select(names).collect()
+            assert sorted(rows) == sorted(tuple(map(entry.get, names)) for entry in json_report(f"{own}/{written}"))
+
+
+def test_the_number_of_jobs_does_not_follow_the_ticks(spark, out):
+    def backfill(n_hours):
+        inputs, fixed = hourly_arrivals(spark, n_hours), {"logreg": Logistic(max_iterations=2)}
+        return counting_jobs(spark, lambda: run_due(*inputs, f"{out}{n_hours}", datetime.max, SCHEDULES[:1], fixed))
+
+    (_, few_jobs), (history, many_jobs) = backfill(3), backfill(30)
+    assert history.where("status = 'ok'").select("staged_version").distinct().count() == 30
+    # Adaptive plans differ by a few jobs from run to run.
+    assert many_jobs <= few_jobs + 10
+
+
+def test_a_run_without_usable_thresholds_is_recorded_and_blocks_no_later_wave(spark, out, monkeypatch):
+    monkeypatch.setattr("barloom.jobs.schedules.RUNS_PER_WAVE", 2)
+    downloads = [frame([100.0] * 60, "A"), frame(random_walk(60, 1), "A", fetched_at=OPENING + timedelta(days=2))]
+    inputs = arrivals(spark, [page(holdings_html([("A", "1%")]))], downloads)
+    history = run_due(*inputs, out, schedules=SCHEDULES[1:2], candidates=QUICK, limits=OPEN_GATE).orderBy("run_at")
+    expected = [("no_training_rows", None), ("unusable_thresholds", None), ("ok", 1)]
+    assert history.select("status", "production_version").collect() == expected
+
+
 def test_a_roll_back_skips_models_that_never_served(spark, out):
     stages = ModelStages(spark, out)
     for step in (stages.load, stages.promote, stages.roll_back):
