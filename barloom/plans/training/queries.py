@@ -2,10 +2,14 @@
 
 from __future__ import annotations
 
+from dataclasses import replace
+
 from pyspark.sql import DataFrame, SparkSession
 
-from barloom.jobs import deployment, retraining, schedules, training
+from barloom.jobs import adoption, deployment, retraining, schedules, training
+from barloom.models.candidates import CANDIDATES
 from barloom.models.logistic import softmax_coefficients
+from barloom.models.pipelines import save_pipeline, softmax_pipeline
 from barloom.models.walk_forward import walk_forward_calls
 from barloom.operators import backtest
 from barloom.operators.datasets import labelled_dataset
@@ -32,6 +36,12 @@ def train_extra_trees(spark: SparkSession, data_dir: str) -> DataFrame:
     return _held_out_predictions(spark, data_dir, "et")
 
 
+def train_deep_forest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Held-out predictions of the random forest with every tree grown to purity, which is stored as a table."""
+    deep = replace(CANDIDATES["rf"], max_depth=None)
+    return training.train_candidate(all_bars(spark, data_dir), "rf", scratch_path(spark, "training"), learner=deep)
+
+
 def train_gradient_boosting(spark: SparkSession, data_dir: str) -> DataFrame:
     """Held-out predictions of boosted trees of depth three."""
     return _held_out_predictions(spark, data_dir, "gb")
@@ -80,6 +90,20 @@ def publish_fitted_bundle(spark: SparkSession, data_dir: str) -> DataFrame:
     return deployment.publish_linear_bundle(TrainingSet.from_bars(bars), bundles, scratch_path(spark, "bundle"))
 
 
+def fit_symbol_flag_bundle(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The coefficients of a newly written linear bundle that has the features and one flag for every symbol."""
+    bars, bundles = read_tables(spark, data_dir, "bars", "model_bundles")
+    return deployment.publish_flagged_bundle(TrainingSet.from_bars(bars), bundles, scratch_path(spark, "bundle"))
+
+
+def adopt_external_model(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The backtest and gate of a logistic regression that MLlib fitted and saved, from its reloaded bundle alone."""
+    bars, folder = all_bars(spark, data_dir), scratch_path(spark, "pipeline")
+    data = TrainingSet.from_bars(bars)
+    save_pipeline(softmax_pipeline(data.train), data.feature_params, data.label_params, folder)
+    return adoption.adopt_model(folder, bars, index_lines(spark, data_dir), scratch_path(spark, "adoption")).report()
+
+
 def deploy_trained_champion(spark: SparkSession, data_dir: str) -> DataFrame:
     """The logged input vectors answered by a newly trained and promoted champion, of whichever family."""
     data, requests = TrainingSet.from_bars(all_bars(spark, data_dir)), read_table(spark, data_dir, "vector_requests")
