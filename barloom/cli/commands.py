@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame
 
 from barloom.cli.options import Invocation
 from barloom.jobs import bar_store, deployment, ingestion, monitoring, retraining, schedules, signals, training
+from barloom.jobs.adoption import adopt_model
 from barloom.jobs.serving import publish_index_answers
 from barloom.models.candidates import GRIDS
 from barloom.models.stages import ModelStages
@@ -98,7 +99,7 @@ def prepare_dataset(run: Invocation) -> DataFrame:
 @command("symbol", "--data", "--store", "--interval")
 def history(run: Invocation) -> DataFrame:
     """Show the stored history of one symbol."""
-    bars = history_of(run.bars(), run.args.symbol, run.args.interval)
+    bars = history_of(run.bars(run.args.symbol), run.args.symbol, run.args.interval)
     if bars.isEmpty():
         raise SystemExit(f"No {run.args.interval} history is stored for {run.args.symbol.upper()}")
     return bars.orderBy("seq")
@@ -179,10 +180,18 @@ def tune(run: Invocation) -> DataFrame:
     return training.tune_candidates(run.training_set(), run.args.out, {name: GRIDS[name] for name in run.candidates()})
 
 
-@command(*_TRAINING)
+@command(*_TRAINING, "--symbol-flags")
 def publish_bundle(run: Invocation) -> DataFrame:
     """Fit linear coefficients and write them as a Staging row for the table of model bundles."""
-    return deployment.publish_linear_bundle(run.training_set(), run.table("model_bundles"), run.args.out)
+    publish = deployment.publish_flagged_bundle if run.args.symbol_flags else deployment.publish_linear_bundle
+    return publish(run.training_set(), run.table("model_bundles"), run.args.out)
+
+
+@command("pipeline", *_FOLDERS, "--store", "--weights", "--interval", "--buy", "--sell", *_GATE)
+def adopt(run: Invocation) -> DataFrame:
+    """Stage a saved MLlib pipeline, and write its predictions, backtest and gate."""
+    args = run.args
+    return adopt_model(args.pipeline, run.bars(), run.lines(), args.out, args.interval, run.bounds(), run.limits()).gate
 
 
 @command(*_FOLDERS, *_GATE, "--interval", "--days", "--max-symbols", "--candidates")

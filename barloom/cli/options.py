@@ -21,7 +21,7 @@ from barloom.operators.splits import TrainingSet
 from barloom.operators.weights import load_weights
 from barloom.params import FIVE_MINUTES, HOURLY, MODEL_NAMES, GateParams, SignalParams, TrainingParams
 from barloom.plans.catalog import named_queries
-from barloom.sources.bar_files import read_bar_folder
+from barloom.sources.bar_files import Archive, read_bar_folder
 from barloom.sources.tables import read_table
 from barloom.sources.weights_files import read_weights_files
 
@@ -29,6 +29,7 @@ OPTIONS = {
     "name": {"choices": sorted(named_queries()), "metavar": "NAME", "help": "one of: %(choices)s"},
     "requests": {"choices": ("component", "index", "bars", "vectors")},
     "table": {"choices": ("clean-bars", "quotes", "feed-quality", "features", "signals", "weights", "answers")},
+    "pipeline": {"help": "folder of a saved MLlib PipelineModel, with its training.json"},
     "--data": {"required": True, "help": "folder of the input tables, one NAME.parquet each"},
     "--out": {"required": True, "help": "folder under which outputs are written"},
     "--store": {"help": "take bars from this written bar store, such as OUT/bars, instead of the table"},
@@ -49,6 +50,7 @@ OPTIONS = {
     "--candidates": {"nargs": "+", "choices": MODEL_NAMES, "default": MODEL_NAMES},
     "--quantiles": {"nargs": 2, "type": float, "default": TrainingParams.quantiles, "help": "of the label thresholds"},
     "--test-share": {"type": float, "default": TrainingParams.test_share, "help": "share of the latest rows held out"},
+    "--symbol-flags": {"action": "store_true", "help": "fit one flag per symbol beside the features"},
     "--own-inputs": {"action": "store_true", "help": "vectors follow the model's inputs, not the Production row's"},
     "--version": {"type": int, "help": "a model version; by default the staged one"},
     "--landing": {"required": True, "help": "folder in which Parquet files arrive"},
@@ -72,13 +74,13 @@ class Invocation:
         """The holdings pages, the fallback weights and the provider's downloads."""
         return [self.table(name) for name in ("holdings_pages", "fallback_weights", "provider_frames")]
 
-    def bars(self) -> DataFrame:
-        """The bars of ``--store`` or of the table."""
+    def bars(self, symbol: str | None = None) -> DataFrame:
+        """The bars of ``--store`` or of the table. Naming the one ``symbol`` that is needed spares most of a store."""
         if self.args.store:
-            return SeriesStore(self.spark, self.args.store).read().select(*BAR_COLUMNS)
+            return SeriesStore(self.spark, self.args.store).read(symbol).select(*BAR_COLUMNS)
         return self.table("bars")
 
-    def files(self) -> DataFrame:
+    def files(self) -> Archive:
         """The bar files of ``--files`` or of the table."""
         return read_bar_folder(self.spark, self.args.files) if self.args.files else self.table("bar_files")
 

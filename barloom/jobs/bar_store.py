@@ -9,6 +9,9 @@ from barloom.operators.bars import BAR_KEY, BAR_VERSIONS, all_versions, session_
 from barloom.sources.appended import KeyedTable, VersionedTable
 from barloom.sources.tables import BAR_FIELDS, BAR_NUMBERS, SERIES, VERSION_FIELDS
 
+# A lookup of one symbol opens one in this many of a store's files. A written store depends on the number.
+SYMBOL_BUCKETS = 16
+
 
 class SeriesStore:
     """Bars sorted by series and time. Rows have the columns of ``bars``, their ``origin`` and any ``frame_id``.
@@ -18,11 +21,11 @@ class SeriesStore:
 
     def __init__(self, spark: SparkSession, path: str) -> None:
         schema = f"bar_id bigint, {BAR_FIELDS}, origin string, frame_id bigint"
-        self._table = KeyedTable(spark, path, schema, SERIES, ["bar_ts"])
+        self._table = KeyedTable(spark, path, schema, SERIES, ["bar_ts"], SYMBOL_BUCKETS)
 
-    def read(self) -> DataFrame:
-        """All bars of the store."""
-        return self._table.read()
+    def read(self, symbol: str | None = None) -> DataFrame:
+        """All bars of the store, or those of one symbol, in any case, from its partition alone."""
+        return self._table.read(symbol and symbol.upper())
 
     def seed(self, bars: DataFrame) -> None:
         """Start from a copy of stored bars, unless the store has been started before."""

@@ -81,22 +81,23 @@ def ingest_components(
     return ingest.ingest_summary(lines, landed.outcomes, landed.saved_bars)
 
 
-def scan_files(files: DataFrame, out: str) -> DataFrame:
+def scan_files(files: bar_files.Archive, out: str) -> DataFrame:
     """The typed rows of all readable CSV bar files; the others are listed in ``out/skipped_files``."""
     write_json(bar_files.skipped_files(files), f"{out}/skipped_files")
     return with_local_time(bar_files.file_rows(files)).select(*SERIES, "row_no", "bar_ts", "local_ts", *BAR_NUMBERS)
 
 
-def check_files(raw_weights: DataFrame, files: DataFrame, out: str, interval: str = HOURLY) -> DataFrame:
+def check_files(raw_weights: DataFrame, files: bar_files.Archive, out: str, interval: str = HOURLY) -> DataFrame:
     """Write the quality of every constituent's CSV file to ``out/file_quality``, with details where it is not ok."""
     return written_table(quality.file_quality(weights.upper_cased(raw_weights), files, interval), f"{out}/file_quality")
 
 
 def prepare_dataset(
-    files: DataFrame, out: str, params: FeatureParams = FeatureParams(), labels: LabelParams = LabelParams()
+    files: bar_files.Archive, out: str, params: FeatureParams = FeatureParams(), labels: LabelParams = LabelParams()
 ) -> DataFrame:
     """Write the labelled rows of all CSV bar files to ``out/dataset``, described in ``out/dataset_metadata``."""
-    within_file = Ordering(SERIES, ("bar_ts", "row_no"), bounded=True)
+    # A file that came as one row is no larger than a row, but one from a folder may have to be sliced.
+    within_file = Ordering(SERIES, ("bar_ts", "row_no"), bounded=isinstance(files, DataFrame))
     dataset = labelled_dataset(scan_files(files, out), params, labels, within_file)
     columns = (*SERIES, "row_no", "bar_ts", *FEATURES, "r_next", "action")
     written = written_table(dataset.select(*columns), f"{out}/dataset")

@@ -9,7 +9,7 @@ from barloom.functions import times
 from barloom.operators.bars import is_complete
 from barloom.operators.joins import broadcast_if_small
 from barloom.params import HOURLY
-from barloom.sources.bar_files import audit_files, file_rows
+from barloom.sources.bar_files import Archive, audit_files, file_rows, files_of_interval
 from barloom.sources.tables import SERIES
 
 # Thirty sessions of six and a half hours; the same figure is applied to every interval.
@@ -30,9 +30,9 @@ def symbol_quality(symbols: DataFrame, bars: DataFrame) -> DataFrame:
     return symbols.select("symbol").distinct().join(measured, "symbol", "left").fillna(_WITHOUT_BARS)
 
 
-def file_quality(symbols: DataFrame, files: DataFrame, interval: str = HOURLY) -> DataFrame:
+def file_quality(symbols: DataFrame, files: Archive, interval: str = HOURLY) -> DataFrame:
     """A ``status`` for each symbol's CSV file, with the measures if it is 'ok' and ``details`` if not."""
-    files = files.where(F.col("file_name").endswith(f"_{interval}.csv"))
+    files = files_of_interval(files, interval)
     headers = audit_files(files).select("symbol", F.col("header").isNotNull().alias("has_header"), "missing_columns")
     unreadable_row = F.when((F.col("stamp") != "") & F.col("bar_ts").isNull(), F.col("row_no"))
     measured = file_rows(files).groupBy("symbol").agg(*_measures(), F.min(unreadable_row).alias("unreadable_row"))

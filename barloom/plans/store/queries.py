@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from barloom.jobs import ingestion
-from barloom.jobs.bar_store import upsert_feed
+from barloom.jobs.bar_store import SeriesStore, upsert_feed
 from barloom.operators import bars, quality, quotes
 from barloom.plans.inputs import all_bars
 from barloom.sources.scratch import scratch_path
@@ -25,6 +25,13 @@ def symbol_history(spark: SparkSession, data_dir: str, symbol: str = "zuvqo", in
     return bars.history_of(all_bars(spark, data_dir), symbol, interval).select(*_SEQUENCED_COLUMNS)
 
 
+def stored_symbol_history(spark: SparkSession, data_dir: str, symbol: str = "zuvqo", interval: str = "1h") -> DataFrame:
+    """The same history from a written store of all bars, of which only the symbol's partition is read."""
+    store = SeriesStore(spark, scratch_path(spark, "store"))
+    store.seed(all_bars(spark, data_dir))
+    return bars.history_of(store.read(symbol), symbol, interval).select(*_SEQUENCED_COLUMNS)
+
+
 def retain_recent_bars(spark: SparkSession, data_dir: str) -> DataFrame:
     """What the retention rule keeps: sixty days, and of those the newest 220 hourly or 820 five-minute bars."""
     return bars.retain_recent(all_bars(spark, data_dir)).select("bar_id", *bars.BAR_KEY, "age_rank", *BAR_NUMBERS)

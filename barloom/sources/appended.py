@@ -11,7 +11,7 @@ import uuid
 from abc import ABC, abstractmethod
 from collections.abc import Callable, Iterator, Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -23,6 +23,8 @@ from barloom.sources.reports import no_rows
 MAX_CHANGES = 32
 SNAPSHOT_SHARE = 0.25
 
+Names = Sequence[str]
+
 
 class _Folders:
     """Subfolders named ``NUMBER-KIND-LABEL`` with rows of one schema."""
@@ -63,13 +65,16 @@ class BatchLog(_Folders):
 
 
 class _ChangingTable(_Folders, ABC):
-    """A snapshot and the changes since. Files are sorted by ``keys`` and ``order``, so lookups skip most of them."""
+    """A snapshot and the changes since. Files are sorted by ``keys`` and ``order``, so lookups skip most of them.
+
+    A snapshot may also be partitioned into ``buckets`` by a hash of the first key, so that a lookup lists only one.
+    """
 
     def __init__(
-        self, spark: SparkSession, path: str, schema: str, keys: Sequence[str], order: Sequence[str] = ()
+        self, spark: SparkSession, path: str, schema: str, keys: Names, order: Names = (), buckets: int = 1
     ) -> None:
         super().__init__(spark, path, schema)
-        self._keys, self._order = list(keys), [*keys, *order]
+        self._keys, self._order, self._buckets = list(keys), [*keys, *order], buckets
 
     def exists(self) -> bool:
         """Whether any write has completed."""
@@ -79,13 +84,16 @@ class _ChangingTable(_Folders, ABC):
         """What the current snapshot was labelled with."""
         return next((name.split("-", 2)[2] for name in self._live()[0]), None)
 
-    def read(self) -> DataFrame:
-        """The current rows. While the changes are small, those of the snapshot are only filtered, not shuffled."""
+    def read(self, only: str | None = None) -> DataFrame:
+        """The current rows, or ``only`` those of one first key. Small changes filter the snapshot without a shuffle."""
         snapshots, changes = self._live()
-        snapshot = self._scan(snapshots, self._schema)
+        snapshot, changed = self._scan(snapshots, f"{self._schema}, bucket int"), self._changes(changes)
+        if only is not None:
+            snapshot = snapshot.where(F.isnull("bucket") | (F.col("bucket") == self._bucket(F.lit(only))))
+            snapshot, changed = (rows.where(F.col(self._keys[0]) == only) for rows in (snapshot, changed))
+        snapshot = snapshot.drop("bucket")
         if not changes:
             return snapshot
-        changed = self._changes(changes)
         current = self._current(snapshot, changed).select(self._fields.names)
         return current.unionByName(snapshot.join(self._changed_keys(changed), self._keys, "left_anti"))
 
@@ -134,15 +142,20 @@ class _ChangingTable(_Folders, ABC):
             is_covered |= kind == "condensed"
         return [], changes
 
+    def _bucket(self, key: Column) -> Column:
+        return F.pmod(F.hash(key), F.lit(self._buckets))
+
     def _changes(self, names: Sequence[str]) -> DataFrame:
         return self._scan(names, f"{self._schema}, is_marker boolean, generation bigint")
 
     def _write(self, rows: DataFrame, kind: str, label: str = "") -> None:
         number = 1 + max((int(name[:10]) for name in self._folder.names() if name[:10].isdigit()), default=0)
+        partitions = {"bucket": self._bucket(F.col(self._keys[0]))} if kind == "snapshot" and self._buckets > 1 else {}
+        order = [*partitions, *self._order]
+        stamped = rows.withColumns({"generation": F.lit(number).cast("long"), **partitions})
         # Rebalancing gathers small keys into few files and splits a hot one.
-        arranged = rows.hint("rebalance", self._keys[0]).sortWithinPartitions(*self._order)
-        stamped = arranged.selectExpr("*", f"{number}L AS generation")
-        stamped.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", True).parquet(
+        writer = stamped.hint("rebalance", order[0]).sortWithinPartitions(*order).write.partitionBy(*partitions)
+        writer.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", True).parquet(
             f"{self._folder.path}/{number:010d}-{kind}-{label}"
         )
 

@@ -1,18 +1,22 @@
 """Bars as CSV: archives of one file per series, and a lossless export of the store.
 
-Spark's CSV reader assumes that all files share one header. Archive files do not, so each is read as one text and
+Spark's CSV reader assumes that all files share one header. Archive files do not, so they are read as lines and each is
 matched by its own header, which also keeps line numbers and lets a broken file be reported instead of raised.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from dataclasses import dataclass
+from urllib.parse import unquote
+
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from barloom.functions import times
 from barloom.functions.barrier import computed_once
 from barloom.functions.numbers import parse_number
-from barloom.sources.reports import read_csv, write_csv
+from barloom.sources.reports import from_records, read_csv, write_csv
+from barloom.sources.scratch import materialize
 from barloom.sources.tables import BAR_NUMBERS, EXTERNAL_NUMBERS, SERIES
 
 FILE_HEADER = ("timestamp", *EXTERNAL_NUMBERS)
@@ -23,44 +27,62 @@ _EXPORT_SCHEMA = "symbol string, bar_interval string, seq bigint, timestamp stri
 )
 
 
-def read_bar_folder(spark: SparkSession, folder: str) -> DataFrame:
-    """A folder of ``SYMBOL_interval.csv`` files in the shape of the ``bar_files`` table."""
-    return (
-        spark.read.format("binaryFile")
-        .option("pathGlobFilter", "*.csv")
-        .load(folder)
-        .select(
-            F.substring_index("path", "/", -1).alias("file_name"),
-            times.utc_instant(F.col("modificationTime")).alias("modified_at"),
-            F.col("content").cast("string").alias("csv_text"),
-        )
-    )
+@dataclass(frozen=True)
+class BarFolder:
+    """A scanned folder: each ``file_name`` with its ``first_line``, and the data ``lines`` of the readable files."""
 
+    files: DataFrame
+    lines: DataFrame
 
-def audit_files(files: DataFrame) -> DataFrame:
-    """The files named like a series, with its ``symbol`` and ``bar_interval``, their ``lines`` and header verdict."""
-    positions = [F.nullifzero(F.array_position("header", name)).cast("int") - 1 for name in FILE_HEADER]
-    missing = [F.when(F.get("field_at", index).isNull(), name) for index, name in enumerate(FILE_HEADER)]
-    return (
-        files.where(F.col("file_name").rlike(_FILE_NAME))
-        .select(
-            "file_name",
-            F.regexp_extract("file_name", _FILE_NAME, 1).alias("symbol"),
-            F.regexp_extract("file_name", _FILE_NAME, 2).alias("bar_interval"),
-            F.array_remove(F.split("csv_text", r"\r?\n"), "").alias("lines"),
-        )
-        .withColumn("header", F.split(F.get("lines", 0), ","))
-        .withColumn("field_at", F.array(*positions))
-        .withColumn("missing_columns", computed_once(F.concat_ws(",", *missing)))
+
+# Bar files come as rows of the ``bar_files`` table, or as a scanned folder.
+Archive = DataFrame | BarFolder
+
+
+def read_bar_folder(spark: SparkSession, folder: str) -> BarFolder:
+    """Scan a folder of ``SYMBOL_interval.csv`` files of any size. A large one is read by many tasks, block by block.
+
+    A task knows only a line's place in its block. Each block is therefore summarised as its first line and its number
+    of lines, from which every block learns its file's header and the number of its first row. The lines are written
+    once, so that they and the summaries are sure to come from the same split into blocks.
+    """
+    text = spark.read.text(folder, lineSep="\n", pathGlobFilter="*.csv")
+    scanned = text.select(
+        F.expr("url_decode(replace(_metadata.file_name, '+', '%2B')) AS file_name"),
+        F.col("_metadata.file_block_start").alias("block"),
+        F.regexp_replace("value", r"\r\z", "").alias("line"),
+    )
+    lines = materialize(scanned.where("line != ''").withColumn("place", F.monotonically_increasing_id()))
+    blocks = lines.groupBy("file_name", "block").agg(
+        F.count("*").alias("size"), F.min("place").alias("first_place"), F.min_by("line", "place").alias("line")
     )
+    so_far = Window.partitionBy("file_name").orderBy("block")
+    shift = (F.sum("size").over(so_far) - F.col("size") - F.col("first_place")).alias("shift")
+    blocks = materialize(blocks.select("file_name", "block", shift, F.first("line").over(so_far).alias("first_line")))
+    placed = lines.join(_audited(blocks).where(F.col("missing_columns") == ""), ["file_name", "block"])
+    # Only Spark's own listing knows of the files without a line.
+    listed = [{"file_name": unquote(path.rpartition("/")[2])} for path in text.inputFiles()]
+    names = from_records(spark, listed, "file_name string")
+    return BarFolder(
+        names.join(blocks.select("file_name", "first_line").distinct(), "file_name", "left"),
+        placed.selectExpr(*SERIES, "field_at", "place + shift AS row_no", "line").where("row_no > 0"),
+    )
+
 
+def audit_files(files: Archive) -> DataFrame:
+    """The files named like a series, with its ``symbol`` and ``bar_interval``, their ``header`` and its verdict."""
+    if isinstance(files, BarFolder):
+        return _audited(files.files)
+    split = files.select("file_name", F.array_remove(F.split("csv_text", r"\r?\n"), "").alias("lines"))
+    return _audited(split.withColumn("first_line", F.get("lines", 0)))
 
-def skipped_files(files: DataFrame) -> DataFrame:
+
+def skipped_files(files: Archive) -> DataFrame:
     """The series files that cannot be read, with the columns they lack."""
     return audit_files(files).where(F.col("missing_columns") != "").select("file_name", "missing_columns")
 
 
-def file_rows(files: DataFrame) -> DataFrame:
+def file_rows(files: Archive) -> DataFrame:
     """One typed row per data line of every readable file, with ``row_no`` from 1 and the raw ``stamp``.
 
     A field that is absent, empty or unreadable becomes null; no line is dropped.
@@ -69,17 +91,19 @@ def file_rows(files: DataFrame) -> DataFrame:
     def field(index: int) -> Column:
         return F.get("fields", F.get("field_at", index))
 
-    data_lines = F.posexplode(F.slice("lines", 2, F.size("lines"))).alias("position", "line")
     numbers = [parse_number(field(index)).alias(name) for index, name in enumerate(BAR_NUMBERS, start=1)]
     bar = F.struct(field(0).alias("stamp"), times.parse_stamp(field(0)).alias("bar_ts"), *numbers)
-    return (
-        audit_files(files)
-        .where(F.col("missing_columns") == "")
-        .select(*SERIES, "field_at", data_lines)
-        .withColumn("fields", F.split("line", ","))
-        .select(*SERIES, (F.col("position") + 1).cast("long").alias("row_no"), computed_once(bar).alias("bar"))
-        .select(*SERIES, "row_no", "bar.*")
-    )
+    lines = files.lines if isinstance(files, BarFolder) else _data_lines(files)
+    parsed = lines.withColumn("fields", F.split("line", ",")).select(*SERIES, "row_no", computed_once(bar).alias("bar"))
+    return parsed.select(*SERIES, "row_no", "bar.*")
+
+
+def files_of_interval(files: Archive, interval: str) -> Archive:
+    """The files of one bar interval."""
+    is_named = F.col("file_name").endswith(f"_{interval}.csv")
+    if isinstance(files, BarFolder):
+        return BarFolder(files.files.where(is_named), files.lines.where(F.col("bar_interval") == interval))
+    return files.where(is_named)
 
 
 def write_export(sequenced: DataFrame, path: str) -> None:
@@ -98,3 +122,21 @@ def read_export(spark: SparkSession, path: str) -> DataFrame:
         times.parse_stamp(F.col("timestamp")).alias("bar_ts"),
         *[F.col(external).alias(name) for name, external in zip(BAR_NUMBERS, EXTERNAL_NUMBERS)],
     )
+
+
+def _audited(headed: DataFrame) -> DataFrame:
+    positions = [F.nullifzero(F.array_position("header", name)).cast("int") - 1 for name in FILE_HEADER]
+    missing = [F.when(F.get("field_at", index).isNull(), name) for index, name in enumerate(FILE_HEADER)]
+    return (
+        headed.where(F.col("file_name").rlike(_FILE_NAME))
+        .withColumns({name: F.regexp_extract("file_name", _FILE_NAME, group) for group, name in enumerate(SERIES, 1)})
+        .withColumn("header", F.split("first_line", ","))
+        .withColumn("field_at", F.array(*positions))
+        .withColumn("missing_columns", computed_once(F.concat_ws(",", *missing)))
+    )
+
+
+def _data_lines(files: DataFrame) -> DataFrame:
+    readable = audit_files(files).where(F.col("missing_columns") == "")
+    lines = readable.selectExpr(*SERIES, "field_at", "posexplode(slice(lines, 2, size(lines))) AS (position, line)")
+    return lines.withColumn("row_no", F.expr("position + 1L"))
