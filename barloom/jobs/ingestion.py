@@ -102,7 +102,7 @@ def prepare_dataset(
     columns = (*SERIES, "row_no", "bar_ts", *FEATURES, "r_next", "action")
     written = written_table(dataset.select(*columns), f"{out}/dataset")
     metadata = {"feature_columns": list(FEATURES), "feature_params": asdict(params), "label_params": asdict(labels)}
-    write_record(files.sparkSession, metadata, f"{out}/dataset_metadata")
+    write_record(written.sparkSession, metadata, f"{out}/dataset_metadata")
     return written
 
 
