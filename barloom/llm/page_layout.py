@@ -1,17 +1,14 @@
-"""What one page says about itself: where its elements lie in the site's tree, and which it declares as furniture."""
+"""What one page adds to its site's tree: its nodes, their styles and texts, and which it declares as furniture."""
 
 from __future__ import annotations
 
 import re
 from collections import Counter
-from collections.abc import Container
 
 import xxhash
 
-from barloom.llm.dom import PROSE_TAGS, Element, Page
+from barloom.llm.dom import PROSE_TAGS, Element, Page, parse_page
 
-# Elements nested deeper than this share the tree node of their ancestor at this depth.
-MAX_DEPTH = 48
 # Tags, ARIA roles, and words in classes and ids by which pages mark what surrounds an article.
 FURNITURE_TAGS = frozenset("aside dialog footer form header menu nav".split())
 FURNITURE_ROLES = frozenset("alert alertdialog banner complementary contentinfo dialog menu navigation search".split())
@@ -20,45 +17,61 @@ FURNITURE_WORDS = frozenset(
     "masthead menu modal nav navbar navigation newsletter notice pagination popup promo related replies share sidebar "
     "social sponsor sponsored subscribe widget".split()
 )
+# Nodes are listed as they first appear, and ``place`` counts them from 0. ``above`` is the place of a node's parent.
+# ``kind`` is the same for siblings that differ only by their number. From ``end`` on, nodes follow all its elements.
+OUTLINE_FIELDS = (
+    "nodes array<struct<node: bigint, parent: bigint, above: int, tag: string, kind: int, end: int>>, "
+    "looks array<struct<style: bigint, marked: int, elements: int>>, "
+    "blocks array<struct<place: int, text: string, link_chars: int>>"
+)
 _NAME_WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+(?![a-z])")
 _INVISIBLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
 
 
-def node_paths(page: Page) -> list[tuple[int, ...]]:
-    """For every element, the ids of the tree nodes from the root to its own. Pages agree on them where they are alike.
+def outline(html: str) -> dict[str, list[tuple]]:
+    """The ``OUTLINE_FIELDS`` of a page. Pages agree on the ids of their nodes where they are alike, at any depth.
 
-    A node is known by its parent, its tag and the words of its class and id; unnamed layout elements and cells also
-    by their place among their like. The unnamed prose of a declared article is one node with it, so that a heading
-    which many articles share is not taken for template.
+    A node is known by its parent, its tag, the words of its class and id, and whether it is hidden; unnamed layout
+    elements and cells also by their number among their like. Elements that agree in all this are one node.
     """
-    paths, in_article, siblings = [(0,)], [False], Counter()
+    page, siblings = parse_page(html), Counter()
+    nodes, places, known, kinds = [(0, None, -1, "body", 0)], [0], {}, {}
     for element in page.elements[1:]:
-        above, words = paths[element.parent], _name_words(element)
-        in_article.append(in_article[element.parent] or _is_declared_main(element))
-        if len(above) == MAX_DEPTH or (in_article[-1] and element.tag in PROSE_TAGS and not words):
-            paths.append(above)
-            continue
+        above, words = places[element.parent], _name_words(element)
+        name = kind = " ".join([element.tag, *words])
         if not words and (element.tag not in PROSE_TAGS or element.tag == "td"):
-            siblings[element.parent, element.tag] += 1
-            words = [str(siblings[element.parent, element.tag])]
-        paths.append((*above, text_id(" ".join([str(above[-1]), element.tag, *words]))))
-    return paths
-
-
-def declared_furniture(page: Page, known_content: Container[int] = ()) -> list[bool]:
-    """For every element, whether the markup places it outside the article.
+            siblings[element.parent, kind] += 1
+            name = f"{kind} {siblings[element.parent, kind]}"
+        places.append(known.setdefault((above, name), len(nodes)))
+        if places[-1] == len(nodes):
+            parent, first_alike = nodes[above][0], kinds.setdefault((above, kind), len(nodes))
+            nodes.append((_text_id(f"{parent} {name}"), parent, above, element.tag, first_alike))
+
+    styles, is_marked, ends, n_seen = [{} for _ in nodes], [True] * len(nodes), [0] * len(nodes), 0
+    for place, element, is_furniture in zip(places, page.elements, _declared_furniture(page)):
+        styles[place] |= element.children
+        is_marked[place] &= is_furniture
+        ends[place] = n_seen = max(n_seen, place + 1)
+    style_ids = (_text_id(" ".join(tags)) for tags in styles)
+    return {
+        "nodes": [(*node, end) for node, end in zip(nodes, ends)],
+        "looks": list(zip(style_ids, map(int, is_marked), Counter(places).values())),
+        "blocks": [(places[element], text, link_chars) for element, text, link_chars in page.blocks],
+    }
+
+
+def _declared_furniture(page: Page) -> list[bool]:
+    """For every element, whether it or one around it is marked as furniture.
 
     A mark is disbelieved on an element that wraps the headline or article together with most of the page's text.
-    Where declared articles hold most of the remaining text, everything else but a headline is furniture as well.
-    Neither rule applies to the elements at the places ``known_content``.
     """
     elements = page.elements
-    own_chars = [0] * len(elements)
+    chars = [0] * len(elements)
     for block in page.blocks:
-        own_chars[block.element] += len(block.text) - block.link_chars
-    chars, holds_main = own_chars.copy(), [element.tag == "h1" or _is_declared_main(element) for element in elements]
+        chars[block.element] += len(block.text) - block.link_chars
+    is_main = [element.tag in ("article", "main") or element.attributes.get("role") == "main" for element in elements]
     has_headline = any(element.tag == "h1" for element in elements)
-    holds_lead = [element.tag in ("h1", "main") for element in elements] if has_headline else holds_main.copy()
+    holds_lead = [element.tag in ("h1", "main") for element in elements] if has_headline else is_main.copy()
     for place in range(len(elements) - 1, 0, -1):
         chars[elements[place].parent] += chars[place]
         holds_lead[elements[place].parent] |= holds_lead[place]
@@ -67,28 +80,9 @@ def declared_furniture(page: Page, known_content: Container[int] = ()) -> list[b
     for place, element in enumerate(elements[1:], start=1):
         is_wrapper = holds_lead[place] and 2 * chars[place] > chars[0]
         is_title = element.tag == "header" and inside[element.parent]
-        is_out = marked[element.parent] or (_is_marked(element) and not is_wrapper and not is_title)
-        marked.append(is_out and place not in known_content)
-        inside.append(inside[element.parent] or holds_main[place])
-    balance = sum(size if within else -size for size, within, out in zip(own_chars, inside, marked) if not out)
-    if balance <= 0:
-        return marked
-    exempt = (element.tag == "h1" or place in known_content for place, element in enumerate(elements))
-    return [out or not (within or is_exempt) for is_exempt, within, out in zip(exempt, inside, marked)]
-
-
-def is_hidden(element: Element) -> bool:
-    """Whether the element's own attributes keep it from being shown."""
-    return "hidden" in element.attributes or _INVISIBLE.search(element.attributes.get("style", "")) is not None
-
-
-def text_id(text: str) -> int:
-    """A hash that fits a ``bigint``."""
-    return xxhash.xxh3_64_intdigest(text.encode()) >> 1
-
-
-def _is_declared_main(element: Element) -> bool:
-    return element.tag in ("article", "main") or element.attributes.get("role") == "main"
+        marked.append(marked[element.parent] or (_is_marked(element) and not is_wrapper and not is_title))
+        inside.append(inside[element.parent] or is_main[place])
+    return marked
 
 
 def _is_marked(element: Element) -> bool:
@@ -96,7 +90,11 @@ def _is_marked(element: Element) -> bool:
     if element.tag in FURNITURE_TAGS or not attributes:
         return element.tag in FURNITURE_TAGS
     is_named = not FURNITURE_WORDS.isdisjoint(_name_words(element))
-    return is_hidden(element) or is_named or attributes.get("role") in FURNITURE_ROLES
+    return _is_hidden(element) or is_named or attributes.get("role") in FURNITURE_ROLES
+
+
+def _is_hidden(element: Element) -> bool:
+    return "hidden" in element.attributes or _INVISIBLE.search(element.attributes.get("style", "")) is not None
 
 
 def _name_words(element: Element) -> list[str]:
@@ -104,4 +102,9 @@ def _name_words(element: Element) -> list[str]:
     if not element.attributes:
         return []
     identifier = "" if element.tag in PROSE_TAGS else element.attributes.get("id", "")
-    return sorted({word.lower() for word in _NAME_WORD.findall(f"{element.attributes.get('class', '')} {identifier}")})
+    words = {word.lower() for word in _NAME_WORD.findall(f"{element.attributes.get('class', '')} {identifier}")}
+    return sorted(words) + ["(hidden)"] * _is_hidden(element)
+
+
+def _text_id(text: str) -> int:
+    return xxhash.xxh3_64_intdigest(text.encode()) >> 1

@@ -2,35 +2,27 @@
 
 The pages of a host are merged into one tree. A branch that looks and reads the same on page after page is template;
 one whose layout and text vary is content. Entropy measures both. Merging is two aggregations over counts, so a
-host of any size is spread over the cluster and no task ever holds its tree.
+host of any size is spread over the cluster and no task ever holds its tree. Every page is parsed once.
 """
 
 from __future__ import annotations
 
-from collections import defaultdict
-from collections.abc import Iterator
-from operator import add
-
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_type
+from pyspark.sql.types import StructType
 
-from barloom.llm.batches import chunked, text_udf, whole_text
-from barloom.llm.dom import parse_page
-from barloom.llm.page_layout import declared_furniture, is_hidden, node_paths, text_id
+from barloom.llm.batches import text_udf, whole_text
+from barloom.llm.page_layout import OUTLINE_FIELDS, outline
+from barloom.llm.pruning import Node, kept_nodes
+from barloom.operators.joins import broadcast_if_small
 from barloom.sources.scratch import materialize
 
-# How much a node counts for the branch one level above it.
-ATTENUATION = 0.9
 # Entropies are scaled as if a node were on this many more pages, so that two or three alike prove little.
 PRIOR_PAGES = 2
-# The tree judges every node that is on this many pages, however large its host.
-EVIDENCE_PAGES = 2
-# A branch with this share of the informative text of a page's nodes is never removed, whatever else it holds.
-MAIN_SHARE = 0.25
-_FEATURE_FIELDS = {"host": "string", "path": "array<bigint>", "is_style": "boolean", "feature": "bigint"}
-# Per feature: its pages, those that mark the node as furniture, and its characters in all and outside links.
-_COUNTS = ("pages", "marked", "chars", "plain")
+# The pages of a layout meet its verdict in one task for every so many of them.
+PAGES_PER_TASK = 20_000
 
 
 def host_of(url: Column | str) -> Column:
@@ -39,151 +31,102 @@ def host_of(url: Column | str) -> Column:
 
 
 def site_style_tree(pages: DataFrame) -> DataFrame:
-    """Merge the ``html`` of each ``url``'s host into one row per node.
-
-    ``n_pages`` have the node. ``presentation`` is the entropy of the ways its children are laid out. ``content`` is
-    the informative share of the text in its branch: a block counts less the more pages repeat it, numbers aside, and
-    link text does not count. ``importance``, in [0, 1], is high if either is, times the ``prior``: the share of the
-    pages whose markup does not declare the node as furniture. ``own_chars`` and ``own_informative`` measure the text
-    of the node without its children, per page. Entropies are relative to the pages that have the node, so a section
-    is rated the same in a host of any size.
+    """Merge the ``html`` of each ``url``'s host into one row per ``host`` and ``node``, linked to its ``parent``.
+
+    ``n_pages`` different pages have the node, each ``repeats`` times. ``presentation`` is the entropy of the ways its
+    children are laid out. Of its own ``chars`` per page, ``informative`` remain when a block counts less the more pages
+    repeat it, and link text not at all. The ``prior`` is the share of its pages that do not declare it as furniture.
+    Entropies are relative to the pages that have the node, so a section is rated the same in a host of any size.
     """
-    hosted = pages.select(host_of("url").alias("host"), whole_text("html").alias("html")).where("host IS NOT NULL")
-    sums = [F.sum(name).alias(name) for name in _COUNTS]
-    fields = ", ".join(map(" ".join, (_FEATURE_FIELDS | dict.fromkeys(_COUNTS, "bigint")).items()))
-    counts = hosted.mapInArrow(_count_features, fields).groupBy(*_FEATURE_FIELDS).agg(*sums)
-    nodes = counts.groupBy("host", "path").agg(
-        F.expr("sum(pages) FILTER (WHERE is_style) AS n_pages"),
-        F.expr("sum(pages * ln(pages)) FILTER (WHERE is_style) AS style_mass"),
-        F.expr("sum(plain * ln(pages)) AS repetition"),
-        *sums[1:],
-    )
-    scale = f"ln(n_pages + {PRIOR_PAGES})"
-    within = nodes.selectExpr(
-        "host",
-        "path",
-        "n_pages",
-        "chars",
-        "1 - marked / n_pages AS prior",
-        f"greatest(ln(n_pages) - style_mass / n_pages, 0D) / {scale} AS presentation",
-        f"plain - repetition / {scale} AS informative",
-        "get(path, size(path) - 2) AS parent",
-        "posexplode(reverse(path)) AS (distance, node)",
-    ).selectExpr("*", "chars / n_pages AS own_chars", "round(informative / n_pages, 6) AS own_informative")
-    own = _own("parent", "path", "n_pages", "prior", "presentation", "own_chars", "own_informative")
-    branches = within.groupBy("host", "node").agg(*own, _content("informative", "chars"))
-    return branches.withColumn("importance", F.expr("round(prior * (1 - (1 - content) * (1 - presentation)), 9)"))
-
-
-def template_nodes(tree: DataFrame, threshold: float, by: str = "host") -> DataFrame:
-    """``by, template, main, important``: the nodes of each verdict.
-
-    ``main`` branches hold the main text. The others are ``template`` below ``threshold`` of its importance, and
-    ``important`` from there on. A branch that holds the main text but is itself mostly marked gets no verdict.
-
-    The rows of ``tree`` that agree in ``by`` are weighed against each other as the nodes of one page, so the long
-    articles of one section set no standard for another. Listed nodes are on at least ``EVIDENCE_PAGES`` pages.
+    return _merged(_outlined(pages.select("url", "html")))
+
+
+def extract_main_text(pages: DataFrame, tree: DataFrame | None = None, threshold: float = 0.5) -> DataFrame:
+    """``page_id, url, text``: each page's blocks outside the branches that the tree prunes, in order, one per line.
+
+    The style ``tree`` is learned from the pages themselves unless one is given, and it alone decides, by the rules of
+    ``kept_nodes``. Pages of a host that have the same nodes share a layout, which is joined to the tree node by node
+    and judged once. A page thus meets only the verdicts on its own nodes, however many its host has.
+
+    Pages of any length and depth are read whole, and null or empty ``html`` gives an empty text. A page whose URL is
+    null or has no host is a site of its own. Every row is answered, repeated rows alike, but copies of a page count
+    once in the tree. Other columns are ignored, and an empty table gives no row.
     """
-    within = tree.drop("node").repartition(by).selectExpr("*", "posexplode(reverse(path)) AS (distance, node)")
-    branches = within.groupBy(by, "node").agg(
-        *_own("n_pages", "prior", "importance"),
-        _content("own_informative", "own_chars"),
-        F.expr("round(sum(prior * own_informative), 6) AS informative"),
+    outlined = _outlined(pages.select("page_id", "url", "html"))
+    tasks = F.ceil(F.count("*") / PAGES_PER_TASK).alias("n_tasks")
+    layouts = materialize(outlined.groupBy("layout", "host", "nodes").agg(tasks))
+    verdicts = _verdicts(layouts, _merged(outlined) if tree is None else tree, threshold)
+    judged = _with_verdicts(outlined, verdicts)
+    text = F.array_join(F.filter("blocks", lambda block: F.col("kept")[block.place])["text"], "\n")
+    return judged.select("page_id", "url", text.alias("text"))
+
+
+def _outlined(pages: DataFrame) -> DataFrame:
+    """The written ``OUTLINE_FIELDS`` of all pages, with their ``host`` and hashes of their ``layout`` and content."""
+    fields = to_arrow_type(StructType.fromDDL(OUTLINE_FIELDS))
+    parse = text_udf(lambda htmls: pa.array(list(map(outline, htmls.to_pylist())), fields), OUTLINE_FIELDS)
+    parsed = pages.withColumn("html", parse(whole_text("html"))).selectExpr("* EXCEPT (html)", "html.*")
+    hashed = parsed.withColumn("content", F.xxhash64("nodes", "blocks"))
+    hosted = hashed.withColumn("host", F.coalesce(host_of("url"), F.hex("content")))
+    return materialize(hosted.withColumn("layout", F.md5(F.to_json(F.struct("host", "nodes.node", "nodes.end")))))
+
+
+def _merged(outlined: DataFrame) -> DataFrame:
+    """A node's features are its styles, one per page, and the hashes of its blocks."""
+    counts = ("present", "elements", "marked", "chars", "plain")
+
+    def feature(place: Column, value: Column, **amounts: Column) -> Column:
+        node = [F.col("nodes")[place][name].alias(name) for name in ("node", "parent")]
+        return F.struct(*node, value.alias("feature"), *[amounts.get(name, F.lit(0)).alias(name) for name in counts])
+
+    def of_look(look: Column, place: Column) -> Column:
+        return feature(place, look.style, present=F.lit(1), elements=look.elements, marked=look.marked)
+
+    def of_block(block: Column) -> Column:
+        return feature(block.place, block.text, chars=block.chars, plain=block.chars - block.link_chars)
+
+    def hashed(block: Column) -> Column:
+        return block.withField("chars", F.length(block.text)).withField("text", F.xxhash64(block.text))
+
+    blocks = F.array_distinct(F.transform("blocks", hashed)).alias("blocks")
+    pages = outlined.select("host", "nodes", "looks", blocks).distinct()
+    features = pages.select("host", F.inline(F.concat(F.transform("looks", of_look), F.transform("blocks", of_block))))
+    sums, key = [F.sum(name).alias(name) for name in counts], ("host", "node", "parent")
+    counted = features.groupBy(*key, "feature").agg(F.count("*").alias("uses"), *sums)
+    masses = F.expr("sum(present * ln(uses)) AS style_mass"), F.expr("sum(plain * ln(uses)) AS repetition")
+    scale = f"ln(present + {PRIOR_PAGES})"
+    return counted.groupBy(*key).agg(*sums, *masses).selectExpr(
+        *key,
+        "present AS n_pages",
+        "elements / present AS repeats",
+        "1 - marked / present AS prior",
+        f"round(greatest(ln(present) - style_mass / present, 0D) / {scale}, 9) AS presentation",
+        "chars / present AS chars",
+        f"round(greatest(plain - repetition / {scale}, 0D) / present, 6) AS informative",
     )
-    page, is_main = Window.partitionBy(by), F.col("is_main")
-    weighed = branches.withColumn("is_main", F.col("informative") >= MAIN_SHARE * F.max("informative").over(page))
-    best = F.max(F.when(is_main, F.col("content"))).over(page)
-    judged = weighed.withColumn("is_low", F.col("importance") < F.round(threshold * best, 6))
-    kinds = {
-        "template": ~is_main & F.col("is_low"),
-        "main": is_main & (F.col("prior") > 0.5),
-        "important": ~is_main & ~F.col("is_low"),
-    }
-    node = F.when(F.col("n_pages") >= EVIDENCE_PAGES, F.col("node"))
-    return judged.groupBy(by).agg(*[F.collect_list(F.when(test, node)).alias(kind) for kind, test in kinds.items()])
 
 
-def extract_main_text(pages: DataFrame, tree: DataFrame | None = None, threshold: float = 0.5) -> DataFrame:
-    """``page_id, url, text``: each page's blocks outside the low-importance branches, in order, one per line.
+def _verdicts(layouts: DataFrame, tree: DataFrame, threshold: float) -> DataFrame:
+    """Per layout, whether each of its nodes is ``kept``. What is gathered for a layout is no larger than one page."""
 
-    The style ``tree`` is learned from the pages themselves unless one is given. It overrules a single page both ways:
-    a template branch goes though nothing marks it, and a main or important one stays though the page makes it look
-    like furniture or leaves it outside the article. The page's markup decides only what the tree has no verdict on:
-    nodes that only one page has, loose text in a marked wrapper of the main text, hidden elements other than main
-    branches, and pages whose URL is null or has no host.
+    def as_node(fields: dict) -> Node:
+        return Node(**{name: value for name, value in fields.items() if value is not None})
 
-    Pages of a host that have the same nodes share a layout, which is joined to the tree node by node and judged once.
-    A page thus meets only the verdicts on its own nodes, however many its host has.
+    def judge(rated: pa.Array) -> pa.Array:
+        listed = (list(map(as_node, nodes.as_py())) for nodes in rated)
+        return pa.array([kept_nodes(nodes, threshold) for nodes in listed], pa.list_(pa.bool_()))
 
-    Null or empty ``html`` gives an empty text. Every row is answered, repeated rows alike; a host whose pages are all
-    copies keeps its article. Other columns are ignored, and an empty table gives no row.
-    """
-    tree = materialize(site_style_tree(pages) if tree is None else tree)
-    hosted = pages.select("page_id", "url", host_of("url").alias("host"), whole_text("html").alias("html"))
-    hosted = hosted.withColumn("nodes", text_udf(_page_nodes, "array<bigint>")("html"))
-    hosted = materialize(hosted.withColumn("layout", F.md5(F.to_json(F.struct("host", "nodes")))))
-    layouts = hosted.select("layout", "host", F.explode("nodes").alias("node")).distinct()
-    verdicts = materialize(template_nodes(layouts.join(tree, ["host", "node"]), threshold, by="layout"))
-    text = text_udf(_main_texts, "string")("html", "template", "main", "important")
-    return hosted.join(verdicts, "layout", "left").select("page_id", "url", text.alias("text"))
-
-
-def _own(*measures: str) -> list[Column]:
-    """Among the nodes of a branch, the measures of its top one."""
-    return [F.expr(f"max({name}) FILTER (WHERE distance = 0) AS {name}") for name in measures]
-
-
-def _content(informative: str, chars: str) -> Column:
-    """The informative share of a branch's text, in which a node counts less the deeper it lies."""
-    weight = F.pow(F.lit(ATTENUATION), "distance")
-    return F.zeroifnull(F.try_divide(F.sum(weight * F.col(informative)), F.sum(weight * F.col(chars)))).alias("content")
-
-
-def _count_features(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """The ``_COUNTS`` of every node's styles and blocks, summed over a chunk of pages."""
-    for chunk in chunked(batches, "html"):
-        totals = {}
-        for host, html in zip(chunk["host"].to_pylist(), chunk["html"].to_pylist()):
-            for feature, counts in _page_features(html).items():
-                seen = totals.get((host, *feature))
-                totals[host, *feature] = tuple(map(add, seen, counts)) if seen else counts
-        columns = [pa.array(column) for column in (*zip(*totals), *zip(*totals.values()))]
-        yield pa.record_batch(columns, [*_FEATURE_FIELDS, *_COUNTS])
-
-
-def _page_features(html: str) -> dict[tuple, tuple[int, ...]]:
-    page = parse_page(html)
-    paths, styles, features = node_paths(page), defaultdict(dict), {}
-    for path, element in zip(paths, page.elements):
-        styles[path] |= element.children
-    unmarked = {path for path, is_furniture in zip(paths, declared_furniture(page)) if not is_furniture}
-    for path, tags in styles.items():
-        features[path, True, text_id(" ".join(tags))] = 1, int(path not in unmarked), 0, 0
-    for element, text, link_chars in page.blocks:
-        key = paths[element], False, text_id(text.encode().translate(None, b"0123456789").decode())
-        *_, chars, plain = features.get(key, (0, 0))
-        features[key] = 1, 0, chars + len(text), plain + len(text) - link_chars
-    return features
-
-
-def _page_nodes(htmls: pa.Array) -> pa.Array:
-    nodes = [sorted({path[-1] for path in node_paths(parse_page(html))}) for html in htmls.to_pylist()]
-    return pa.array(nodes, pa.list_(pa.int64()))
-
-
-def _main_texts(*columns: pa.Array) -> pa.Array:
-    texts = []
-    for html, *verdicts in zip(*[column.to_pylist() for column in columns]):
-        template, main, important = (set(nodes or ()) for nodes in verdicts)
-        page = parse_page(html)
-        paths = node_paths(page)
-        known_content = {
-            place
-            for place, (element, path) in enumerate(zip(page.elements, paths))
-            if place == 0 or path != paths[element.parent]
-            if path[-1] in main or (path[-1] in important and not is_hidden(element))
-        }
-        judged = zip(declared_furniture(page, known_content), paths)
-        removed = [is_furniture or not template.isdisjoint(path) for is_furniture, path in judged]
-        texts.append("\n".join(block.text for block in page.blocks if not removed[block.element]))
-    return pa.array(texts, pa.string())
+    placed = layouts.selectExpr("layout", "n_tasks", "host", "posexplode(nodes)").select("*", "col.*")
+    rated = placed.join(tree, ["host", "node"], "left")
+    in_order = F.sort_array(F.collect_list(F.struct("pos", F.struct(*Node._fields).alias("rated"))))["rated"]
+    gathered = rated.groupBy("layout", "n_tasks").agg(in_order.alias("rated"))
+    return materialize(gathered.withColumn("kept", F.arrow_udf(judge, "array<boolean>")("rated")).drop("rated"))
+
+
+def _with_verdicts(outlined: DataFrame, verdicts: DataFrame) -> DataFrame:
+    """Spark broadcasts the verdicts while they are few. Otherwise the pages of a common layout are dealt over tasks."""
+    common = broadcast_if_small(verdicts.where("n_tasks > 1").select("layout", "n_tasks"))
+    turn = F.zeroifnull(F.pmod(F.xxhash64("page_id", "url", "content"), F.col("n_tasks")))
+    dealt = outlined.join(common, "layout", "left").withColumn("turn", turn)
+    copies = verdicts.selectExpr("layout", "kept", "explode(sequence(0, n_tasks - 1)) AS turn")
+    return dealt.join(copies, ["layout", "turn"])

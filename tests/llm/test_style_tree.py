@@ -1,14 +1,15 @@
 """Main-text extraction, on made-up sites with and without helpful markup."""
 
 import math
+from html.parser import HTMLParser
 
 import pytest
 
 from barloom.llm.dom import parse_page
 from barloom.llm.queries import main_texts
-from barloom.llm.style_tree import extract_main_text, site_style_tree, template_nodes
+from barloom.llm.style_tree import extract_main_text, site_style_tree
 from tests.llm.corpus import cluttered, prose, rows
-from tests.support import column
+from tests.support import column, settings
 
 
 def pages(spark, *listed):
@@ -62,18 +63,43 @@ def test_copies_with_a_layout_of_their_own_keep_their_article_in_a_large_host(sp
 def test_entropies_by_hand(spark):
     bodies = [f"<p>same</p><div><{tag}>{word}</{tag}></div>" for tag, word in zip("bbii", ("one", "two", "six", "ten"))]
     tree = site_style_tree(pages(spark, *[("http://a.example/", body) for body in bodies]))
-    fixed, varied = tree.where("parent IS NOT NULL").orderBy("importance").collect()
-    assert (fixed.n_pages, fixed.presentation, fixed.content) == pytest.approx((4, 0, 1 - math.log(4, 6)))
-    assert (varied.presentation, varied.content, varied.importance) == pytest.approx((math.log(2, 6), 1, 1))
+    fixed, varied = tree.where("parent IS NOT NULL").orderBy("informative").collect()
+    assert (fixed.n_pages, fixed.presentation, fixed.chars) == (4, 0, 4)
+    assert fixed.informative == pytest.approx(4 * (1 - math.log(4, 6)))
+    assert (varied.presentation, varied.chars, varied.informative) == pytest.approx((math.log(2, 6), 3, 3))
 
 
 def test_the_tree_rates_a_varying_advert_by_its_markup(spark):
     site = [("http://a.example/", f"<div class=ad>{prose(90, seed)}</div><p>{prose(9, -seed)}") for seed in (1, 2)]
     tree = site_style_tree(pages(spark, *site))
-    (advert,) = tree.where("importance < 0.5").collect()
-    assert (advert.content, advert.prior) == (1, 0)
-    assert template_nodes(tree, 0.5).select("host", "template").collect() == [("a.example", [advert.node])]
-    assert advert.node not in template_nodes(tree, 0.5).first().main
+    (advert,) = tree.where("prior < 0.5").collect()
+    assert (advert.informative, advert.prior) == (advert.chars, 0)
+    assert extracted(pages(spark, *site), tree=tree) == [prose(9, -1), prose(9, -2)]
+
+
+def test_articles_keep_their_repetitive_parts_and_lose_what_only_the_tree_can_tell(spark, monkeypatch):
+    def kinds_of_page(seed):
+        title, text = prose(5, seed), prose(80, 100 + seed)
+        remarks = [prose(25, 1000 * seed + number) for number in range(2 + seed % 5)]
+        table = f"<table class=data><tr><th>Year<td>{2000 + seed}<tr><th>Sum<td>{seed * 37}</table>"
+        figures = f"Revenue {1000 + seed} million, up {seed % 3}%"
+        report = f"<h2 class=section-title>Results</h2><p class=figures>{figures}</p><div class=wide>{table}</div>"
+        reported = [title, text, "Results", figures, "Year", str(2000 + seed), "Sum", str(seed * 37)]
+        entries = "".join(f"<div class=entry><p>{remark}</p></div>" for remark in remarks * 3)
+        return [
+            (f"<article><h1>{title}</h1><p>{text}</p>{report}</article>", reported),
+            (f"<div class=post><h1>{title}</h1><p>{text}</div><div class=discussion>{entries}</div>", [title, text]),
+            (f"<div class=post><p>{text}</div><div class=discussion><p>{'<p>'.join(remarks)}</div>", [text]),
+            (f"{'<div>' * 60}<div class=top>The same banner</div><div class=story>{text}</div>", [text]),
+            (f"<div class=a>{text}</div><div class=b>{title}</div><div class=a>{figures}", [text, title, figures]),
+        ]
+
+    listed = [(f"//{host}.example/", *own) for seed in range(1, 21) for host, own in enumerate(kinds_of_page(seed))]
+    recrawled = f"<p class=lead>A short lead.</p><div class=story>{prose(80, 0)}</div>"
+    listed += [("http://0.example/", f"{recrawled}<!-- {at} -->", ["A short lead.", prose(80, 0)]) for at in range(9)]
+    monkeypatch.setattr("barloom.llm.style_tree.PAGES_PER_TASK", 7)
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        assert extracted(pages(spark, *[page[:2] for page in listed])) == ["\n".join(page[2]) for page in listed]
 
 
 def test_the_tree_saves_a_short_article_whose_wrapper_is_named_like_furniture(spark):
@@ -135,10 +161,36 @@ def test_broken_markup_is_read(html, blocks):
     assert [block.text for block in parse_page(html).blocks] == blocks
 
 
-def test_the_production_query_keeps_exactly_the_articles(spark, data_dir):
-    given = dict(spark.read.parquet(f"{data_dir}/pages.parquet").select("page_id", "html").collect())
-    for row in main_texts(spark, data_dir).collect():
-        article = given.pop(row.page_id).partition("<article>")[2].partition("</article>")[0]
-        assert row.text.split("\n") == [block.text for block in parse_page(article).blocks]
-        assert row.n_chars == len(row.text)
-    assert not given
+class ArticleReader(HTMLParser):
+    """The headline and paragraphs of a page's article, by Python's own parser."""
+
+    def __init__(self, html):
+        super().__init__()
+        self.blocks = [""]
+        self.feed((html or "").partition("<article>")[2].partition("</article>")[0])
+        self.close()
+        self.text = "\n".join(" ".join(block.split()) for block in self.blocks if block.split())
+
+    def handle_starttag(self, tag, attrs):
+        self.handle_endtag(tag)
+
+    def handle_endtag(self, tag):
+        self.handle_data(" " * (tag == "br"))
+        self.blocks += [""] * (tag in ("h1", "p"))
+
+    def handle_data(self, data):
+        self.blocks[-1] += data
+
+
+def test_the_production_query_keeps_exactly_the_articles_and_owes_that_to_entropy(spark, data_dir):
+    given = spark.read.parquet(f"{data_dir}/pages.parquet")
+    articles = [ArticleReader(html).text for html in column(given, "html", "page_id")]
+    found = main_texts(spark, data_dir).orderBy("page_id").select("text", "n_chars").collect()
+    assert found == [(text, len(text)) for text in articles]
+
+    def share_right(tree):
+        return sum(map(str.__eq__, extracted(given, tree=tree), articles)) / len(articles)
+
+    tree = site_style_tree(given)
+    assert share_right(tree.limit(0)) == 0
+    assert share_right(tree.selectExpr("* EXCEPT (prior)", "1D AS prior")) > 0.95
