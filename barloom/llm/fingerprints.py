@@ -3,13 +3,19 @@
 The hashes of all prefixes of a text give the hash of any span in constant time. Two spans are therefore compared
 without reading them, and a binary search finds how far two texts agree from any two positions.
 
+A text's fingerprint holds its length, its whole hash, and short hashes of its prefixes and suffixes at a ladder of
+lengths that all texts share. The same search over two ladders tells how alike two texts are without either of them.
+
 Positions count code points from 0, and a null text is empty. All functions work row by row, without a shuffle.
 Equal spans always compare equal; unequal ones do so by chance about once in 2**64, unless crafted to.
 """
 
 from __future__ import annotations
 
+from base64 import b64encode
+from bisect import bisect_left
 from collections.abc import Callable
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -17,10 +23,14 @@ import pyarrow.compute as pc
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from barloom.llm.batches import byte_view, offsets_of, text_udf, whole_text
+from barloom.llm.batches import byte_view, offsets_of, ranges, text_udf, whole_text
 
 # The two largest primes below 2**32, so that a product of residues fits 64 bits, each with an arbitrary base.
 HASHES = ((4_294_967_291, 2_654_435_761), (4_294_967_279, 2_246_822_519))
+# The lengths at which a fingerprint marks prefixes and suffixes: 1 to 16, and then eight for every doubling.
+LADDER = np.array([*range(1, 8), *[step << doublings for doublings in range(28) for step in range(8, 16)]])
+# A mark is 3 bytes, which are 4 characters of base 64.
+_MARK_BYTES, _MARK_CHARS = 3, 4
 _LOW_EXPONENTS = 1024
 
 
@@ -35,9 +45,11 @@ class PrefixHashes:
         self._prefixes = [_prefix_sums(symbols, base, prime) for prime, base in HASHES]
         self._inverses = [_power_tables(pow(base, -1, prime), prime, len(symbols)) for prime, base in HASHES]
 
-    def span(self, starts: np.ndarray | int, lengths: np.ndarray) -> np.ndarray:
-        """Per text, the 64-bit hash of one span. It does not depend on where the span lies."""
-        firsts, combined = self._firsts + starts, np.uint64(0)
+    def span(
+        self, starts: np.ndarray | int, lengths: np.ndarray, texts: np.ndarray | slice = slice(None)
+    ) -> np.ndarray:
+        """The 64-bit hash of one span in each text, or in each of ``texts``. It does not depend on where that lies."""
+        firsts, combined = self._firsts[texts] + starts, np.uint64(0)
         for (prime, _), prefixes, (high, low) in zip(HASHES, self._prefixes, self._inverses):
             shift = high[firsts // _LOW_EXPONENTS] * low[firsts % _LOW_EXPONENTS] % prime
             residue = (prefixes[firsts + lengths] - prefixes[firsts]) % prime * shift % prime
@@ -45,14 +57,46 @@ class PrefixHashes:
         return combined
 
     def fingerprints(self) -> pa.Array:
-        """Each text's length and last prefix hash, as 24 hexadecimal digits."""
-        whole = zip(self.lengths.tolist(), self.span(0, self.lengths).tolist())
-        return pa.array([f"{length:08x}{value:016x}" for length, value in whole], pa.string())
+        """Each text's ``length:hash:prefix marks:suffix marks``, the first two in hexadecimal."""
+        n_marks = LADDER.searchsorted(self.lengths, "right")
+        owners, sizes = np.repeat(np.arange(len(n_marks)), n_marks), LADDER[ranges(0, n_marks)]
+        prefixes, suffixes = (
+            b64encode(hashes.view(np.uint8).reshape(-1, 8)[:, :_MARK_BYTES].tobytes()).decode()
+            for hashes in (self.span(0, sizes, owners), self.span(self.lengths[owners] - sizes, sizes, owners))
+        )
+        marks = (slice(*bounds) for bounds in pairwise(offsets_of(n_marks * _MARK_CHARS).tolist()))
+        parts = zip(self.lengths.tolist(), self.span(0, self.lengths).tolist(), marks)
+        return pa.array([f"{size:x}:{whole:016x}:{prefixes[own]}:{suffixes[own]}" for size, whole, own in parts])
 
 
 def fingerprint(text: Column | str) -> Column:
-    """A short string that is equal for equal texts."""
-    return text_udf(lambda texts: PrefixHashes(texts).fingerprints(), "string")(whole_text(text))
+    """A string that is equal for equal texts, and grows with the logarithm of their length."""
+    return fingerprints(text)[0]
+
+
+def fingerprints(*texts: Column | str) -> Column:
+    """An array of the ``fingerprint`` of several texts of a row. A text that nearby rows share is hashed once."""
+
+    def mark(*columns: pa.Array) -> pa.Array:
+        encoded = pa.concat_arrays(columns).dictionary_encode()
+        by_row = encoded.indices.to_numpy().reshape(len(columns), -1).T.ravel()
+        found = PrefixHashes(encoded.dictionary).fingerprints().take(by_row)
+        return pa.ListArray.from_arrays(range(0, len(by_row) + 1, len(columns)), found)
+
+    return text_udf(mark, "array<string>")(*map(whole_text, texts))
+
+
+def likeness(one: Column | str, other: Column | str) -> Column:
+    """From two fingerprints alone: the share of the longer text that the common prefix and suffix are seen to cover.
+
+    It is 1 exactly for equal texts, and otherwise at least eight ninths of what ``compare`` finds. Null gives null.
+    """
+
+    def estimate(ours: pa.Array, theirs: pa.Array) -> pa.Array:
+        pairs = zip(ours.to_pylist(), theirs.to_pylist())
+        return pa.array([None if None in pair else _likeness(*pair) for pair in pairs], pa.float64())
+
+    return F.arrow_udf(estimate, "double")(one, other)
 
 
 def compare(text: Column | str, other: Column | str) -> Column:
@@ -71,9 +115,9 @@ def compare(text: Column | str, other: Column | str) -> Column:
             shorter - prefix,
             lambda size: ours.span(ours.lengths - size, size) == theirs.span(theirs.lengths - size, size),
         )
-        likeness = np.where(longer > 0, (prefix + suffix) / np.maximum(longer, 1), 1.0)
+        covered = np.where(longer > 0, (prefix + suffix) / np.maximum(longer, 1), 1.0)
         return pa.StructArray.from_arrays(
-            [ours.fingerprints(), theirs.fingerprints(), prefix, suffix, likeness],
+            [ours.fingerprints(), theirs.fingerprints(), prefix, suffix, covered],
             ["fingerprint", "other_fingerprint", "common_prefix", "common_suffix", "likeness"],
         )
 
@@ -98,6 +142,21 @@ def spans_equal(text: Column | str, start: Column, other: Column | str, other_st
     return F.coalesce(common_extension(text, start, other, other_start) >= length, F.lit(False))
 
 
+def _likeness(one: str, other: str) -> float:
+    def extension(ours: str, theirs: str) -> int:
+        def differs(first: int) -> bool:
+            return ours[first : first + _MARK_CHARS] != theirs[first : first + _MARK_CHARS]
+
+        n_equal = bisect_left(range(0, min(len(ours), len(theirs)), _MARK_CHARS), True, key=differs)
+        return int(LADDER[n_equal - 1]) if n_equal else 0
+
+    if one == other:
+        return 1.0
+    lengths, _, prefixes, suffixes = zip(one.split(":"), other.split(":"))
+    shorter, longer = sorted(int(length, 16) for length in lengths)
+    return min(extension(*prefixes) + extension(*suffixes), shorter, longer - 1) / longer
+
+
 def _longest(most: np.ndarray, agree: Callable[[np.ndarray], np.ndarray]) -> np.ndarray:
     """Binary search on all rows at once for the greatest length, up to ``most``, on which ``agree`` holds."""
     least = np.zeros_like(most)

@@ -5,11 +5,13 @@ from os.path import commonprefix
 
 import numpy as np
 import pyarrow as pa
+import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
-from barloom.llm.fingerprints import HASHES, PrefixHashes, common_extension, compare, fingerprint, spans_equal
+from barloom.llm.fingerprints import HASHES, PrefixHashes, common_extension, compare, fingerprint, likeness, spans_equal
+from barloom.llm.ring import with_next_text
 from tests.llm.corpus import cluttered, prose, rows
 
 
@@ -59,3 +61,34 @@ def test_comparisons_of_odd_texts(spark):
         assert compared.other_fingerprint == alone
         assert (compared.fingerprint == alone) == ((one or "") == other)
     assert pairs.limit(0).select(compare("one", "other")).collect() == []
+
+
+def test_two_fingerprints_alone_bracket_the_likeness_of_their_texts(spark):
+    chance, cases = random.Random(2), [("", ""), ("", "a"), ("aaaa", "aa"), ("same", "same")]
+    for seed in range(200):
+        text = prose(chance.randrange(1, 2000), seed)
+        first, end = sorted(chance.choices(range(len(text) + 1), k=2))
+        cases.append((text, text[:first] + "🙂" * chance.randrange(50) + text[end:]))
+    pairs = rows(spark, "one string, other string", cases)
+    marks = rows(spark, "one string, other string", pairs.select(fingerprint("one"), fingerprint("other")).collect())
+    for (one, other), (found,) in zip(cases, marks.select(likeness("one", "other")).collect(), strict=True):
+        prefix = len(commonprefix([one, other]))
+        covered = prefix + len(commonprefix([one[prefix:][::-1], other[prefix:][::-1]]))
+        exact = covered / max(len(one), len(other)) if one or other else 1
+        assert exact * 8 / 9 <= found <= exact and (found == 1) == (one == other)
+
+
+@pytest.mark.parametrize(
+    "listed",
+    [
+        [],
+        [(4, "alone")],
+        [*[(7 * number % 50 - 9, prose(number, number)) for number in range(60)], (None, "b"), (None, "a"), (40, None)],
+    ],
+    ids=["empty", "alone", "null and repeated ids"],
+)
+def test_every_row_meets_the_next_across_tasks_and_around_the_ring(spark, listed):
+    paired = with_next_text(cluttered(rows(spark, "doc_id long, text string", listed)), task_bytes=900)
+    ordered = sorted(((own, text or "") for own, text in listed), key=lambda row: (row[0] is not None, row))
+    expected = [(*row, ordered[place - 1][1]) for place, row in enumerate(ordered)]
+    assert sorted(map(tuple, paired.collect()), key=repr) == sorted(expected, key=repr)
