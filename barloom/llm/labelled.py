@@ -7,14 +7,14 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from barloom.llm.batches import whole_text
-from barloom.llm.minhash import min_hashes
+from barloom.llm.minhash import jaccard, min_hashes
 from barloom.session import task_slots
 from barloom.sources.reports import from_records
 from barloom.sources.scratch import materialize
 
 MAX_LABELLED_ROWS = 10_000
-# Sampled documents that agree in any of this many MinHash samples are taken for copies of each other.
-_COPY_SAMPLES = 2
+# Sampled documents that agree in any of this many MinHash samples are compared, and are copies from this similarity on.
+_COPY_SAMPLES, _COPY_SIMILARITY = 4, 0.5
 _COPY_SHINGLE_WORDS = 5
 # Isotonic curves are flat over long stretches; this much of the raw score keeps the ranking within them.
 _RAW_SHARE = 0.01
@@ -36,8 +36,11 @@ def labelled_sample(documents: DataFrame, labels: DataFrame, max_rows: int) -> D
 
     samples = sample.select("draw", "label", F.explode("samples").alias("sample"))
     firsts = samples.groupBy("label", "sample").agg(F.min("draw").alias("draw"))
-    originals = firsts.groupBy("draw").count().where(F.col("count") == _COPY_SAMPLES)
-    return materialize(sample.join(F.broadcast(originals), "draw", "left_semi").select("text", "label", "draw"))
+    suspects = samples.join(firsts.toDF("label", "sample", "first"), ["label", "sample"]).where("draw != first")
+    texts = sample.select("draw", "text")
+    paired = suspects.select("draw", "first").distinct().join(texts, "draw").join(texts.toDF("first", "other"), "first")
+    copies = paired.where(jaccard("text", "other", _COPY_SHINGLE_WORDS) >= _COPY_SIMILARITY).select("draw")
+    return materialize(sample.join(F.broadcast(copies), "draw", "left_anti").select("text", "label", "draw"))
 
 
 def fold(folds: int) -> Column:

@@ -14,8 +14,6 @@ from pyspark.sql import functions as F
 
 from barloom.llm.batches import chunked, split_words
 from barloom.llm.labelled import fold
-from barloom.operators.ordered import newest
-from barloom.operators.slices import Ordering
 
 # Common English insults, profanities and words of violence.
 INSULTS = (
@@ -58,8 +56,8 @@ def stems(plain: pa.Array) -> pa.Array:
     return pc.binary_join_element_wise(pc.utf8_slice_codeunits(plain, 0, STEM_LETTERS), mark, nothing)
 
 
-def learn_lexicons(sample: DataFrame, folds: int, max_terms: int) -> list[dict[str, float]]:
-    """Terms that occur mostly in toxic documents, each with its evidence; at most ``max_terms`` per lexicon.
+def learn_lexicons(sample: DataFrame, folds: int) -> list[dict[str, float]]:
+    """All terms that occur mostly in the toxic documents of a bounded sample, each with its evidence.
 
     Lexicon ``i`` is learned without fold ``i``, and the last from all folds. Describing each document with the
     lexicon that has not seen it shows a model how far the terms can be trusted on new text.
@@ -85,8 +83,8 @@ def learn_lexicons(sample: DataFrame, folds: int, max_terms: int) -> list[dict[s
     against = F.coalesce(clean * F.log((1 - observed) / (1 - expected)), F.lit(0.0))
     weighed = per_lexicon.withColumn("evidence", toxic * F.log(observed / expected) + against)
     telling = weighed.where((observed >= (1 + expected) / 2) & (F.col("evidence") >= LIKELY))
-    strongest = newest(telling, Ordering(("lexicon",), ("evidence", "term")), max_terms).collect()
-    return [{row.term: row.evidence for row in strongest if row.lexicon == number} for number in range(folds + 1)]
+    terms = telling.select("lexicon", "term", "evidence").collect()
+    return [{row.term: row.evidence for row in terms if row.lexicon == number} for number in range(folds + 1)]
 
 
 def _count_terms(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

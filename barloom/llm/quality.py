@@ -6,7 +6,6 @@ dictionary stops mattering, so whole-text sizes would say more about length than
 
 from __future__ import annotations
 
-from collections import Counter
 from collections.abc import Sequence
 from dataclasses import dataclass
 
@@ -18,7 +17,6 @@ from pyspark.sql import functions as F
 
 from barloom.llm.batches import text_udf, whole_text
 from barloom.llm.labelled import MAX_LABELLED_ROWS, fit_calibration, fold, labelled_sample, with_calibrated_score
-from barloom.session import concurrently
 from barloom.sources.scratch import materialize
 
 FOLDS = 4
@@ -26,11 +24,8 @@ WINDOW_BYTES = 1024
 LEVEL = 3
 # A few bytes say little, so every text is scored as if this many bytes of typical text came with it.
 PRIOR_BYTES = 64
-# Below this many times its own size in samples, a dictionary is simply the samples.
-_LEAST_TRAINING_RATIO = 2
-# When one label is scarce, both dictionaries shrink to this share of its text, so that every fold can still train it.
-_SCARCE_SHARE = 1 / 3
-_LEAST_DICTIONARY_BYTES = 16 * 1024
+# Zstandard's trainer refuses fewer bytes than about this, so a smaller sample is given to it several times over.
+_LEAST_TRAINING_BYTES = 8 * WINDOW_BYTES
 
 
 @dataclass(frozen=True)
@@ -46,7 +41,7 @@ class QualityModel:
         """Add, or replace, the column ``name``: the probability that the whole ``text`` is good. No shuffle.
 
         Null and empty texts get the score of a typical text. Equal texts get equal scores, and all rows and other
-        columns are kept as they are.
+        columns are kept as they are, so an empty table stays empty.
         """
         savings = _savings([(self.good, self.bad)], F.lit(0))
         sizes = documents.select(F.struct("*").alias("document"), savings.alias("sizes"))
@@ -54,27 +49,18 @@ class QualityModel:
 
 
 def fit_quality(
-    documents: DataFrame,
-    labels: DataFrame,
-    max_rows: int = MAX_LABELLED_ROWS,
-    max_windows: int = 2_000,
-    dictionary_bytes: int = 64 * 1024,
+    documents: DataFrame, labels: DataFrame, max_rows: int = MAX_LABELLED_ROWS, dictionary_bytes: int = 64 * 1024
 ) -> QualityModel:
     """Learn from ``labels`` (``doc_id, label``, 1 for good) and the ``text`` of the documents they name.
 
-    At most ``max_rows`` labelled documents are used, of which at most ``max_windows`` windows per label reach the
-    application to build the dictionaries. The score is calibrated on the same documents, each compressed with
-    dictionaries built without its fold, so the few labels of a rare kind of junk serve both ends. Null labels and
-    labels without a document are ignored. Without both labels the dictionaries are empty, and all texts get the
-    same score: about the share of good labels, or 0.5 without any.
+    At most ``max_rows`` labelled documents are used, and both dictionaries are trained alike on their whole texts. The
+    score is calibrated on the same documents, each compressed with dictionaries built without its fold, so the few
+    labels of a rare kind of junk serve both ends. Null labels and labels without a document are ignored. Without both
+    labels the dictionaries are empty, and all texts get the same score: about the share of good labels, or 0.5 without
+    any.
     """
     sample = labelled_sample(documents, labels, max_rows)
-    windows = concurrently(
-        documents.sparkSession, lambda label: _windows(sample.where(F.col("label") == label), max_windows), (1, 0)
-    )
-    scarcer = min(sum(len(window) for _, window in own) for own in windows)
-    size = min(dictionary_bytes, max(int(scarcer * _SCARCE_SHARE), _LEAST_DICTIONARY_BYTES))
-    *unseen, (good, bad) = (_dictionaries(windows, left_out, size) for left_out in range(FOLDS + 1))
+    *unseen, (good, bad) = _dictionaries(sample, dictionary_bytes)
     held_back = materialize(sample.select("label", _savings(unseen, fold(FOLDS)).alias("sizes")))
     typical = held_back.agg(F.median(F.try_divide("sizes.saved", "sizes.total"))).first()[0] or 0.0
     return QualityModel(good, bad, typical, fit_calibration(held_back.withColumn("raw", _raw(typical))))
@@ -88,8 +74,7 @@ def _savings(dictionaries: Sequence[Sequence[bytes]], choice: Column) -> Column:
         saved, total = [], []
         for text, number in zip(texts.cast(pa.large_binary()).to_pylist(), choices.to_pylist()):
             with_good, with_bad = compressors[number]
-            windows = (text[start : start + WINDOW_BYTES] for start in range(0, len(text), WINDOW_BYTES))
-            saved.append(sum(len(with_bad(window)) - len(with_good(window)) for window in windows))
+            saved.append(sum(len(with_bad(window)) - len(with_good(window)) for window in _windows(text)))
             total.append(len(text))
         return pa.StructArray.from_arrays([pa.array(saved), pa.array(total)], ["saved", "total"])
 
@@ -102,48 +87,36 @@ def _raw(typical_saving: float) -> Column:
     return F.greatest(F.least((per_byte + 1) / 2, F.lit(1.0)), F.lit(0.0))
 
 
-def _windows(sample: DataFrame, count: int) -> list[tuple[int, bytes]]:
-    """Up to ``count`` windows with their folds: one of every document before any second, lest long texts dominate.
+def _windows(text: bytes) -> list[bytes]:
+    return [text[start : start + WINDOW_BYTES] for start in range(0, len(text), WINDOW_BYTES)]
 
-    A document gives its windows in the order of a hash, so that its end is as likely to be taken as its opening.
-    The order is weighted by length, or short last windows would take more of the budget than they have of the text.
-    """
-    encoded = sample.where("text != ''").selectExpr("draw", "CAST(text AS binary) AS content")
-    key = f"-ln(0.5D + xxhash64(draw, at) / pow(2, 64)) / least({WINDOW_BYTES}, length(content) - at + 1)"
-    hashed = f"transform(sequence(1, length(content), {WINDOW_BYTES}), at -> struct({key} AS key, at AS start))"
-    starts = encoded.selectExpr("*", f"posexplode(sort_array({hashed}).start) AS (turn, start)")
-    windows = starts.selectExpr("turn", "draw", f"substring(content, start, {WINDOW_BYTES}) AS window")
-    chosen = windows.withColumn("fold", fold(FOLDS)).orderBy("turn", "draw").limit(count).toArrow()
-    return list(zip(chosen["fold"].to_pylist(), chosen["window"].to_pylist()))
-
-
-def _dictionaries(samples: list[list[tuple[int, bytes]]], left_out: int, size: int) -> list[bytes]:
-    """One dictionary per sample of windows, without the fold ``left_out``. All are empty if one would be."""
-    seen = _without_boilerplate([[window for number, window in windows if number != left_out] for windows in samples])
-    return [_dictionary(windows if all(seen) else [], size) for windows in seen]
 
+def _dictionaries(sample: DataFrame, size: int) -> list[list[bytes]]:
+    """The good and bad dictionary without each fold, and lastly of all. Each is trained by a task of its own."""
 
-def _without_boilerplate(samples: list[list[bytes]]) -> list[list[bytes]]:
-    """Drop the lines that several windows share. In just one dictionary, they would sway every text that has them.
-
-    So would the piece of such a line that a window begins or ends with, though no other window has that very piece.
-    """
-    seen = Counter(line for windows in samples for window in windows for line in set(window.split(b"\n")))
-    shared = b"".join(b"\n" + line + b"\n" for line, count in seen.items() if count > 1)
-
-    def own_lines(window: bytes) -> bytes:
-        lines = window.split(b"\n")
-        first, end = int(lines[0] + b"\n" in shared), len(lines) - (b"\n" + lines[-1] in shared)
-        return b"\n".join(line for line in lines[first:end] if seen[line] == 1)
+    def train(key: tuple[pa.Scalar, ...], texts: pa.Table) -> pa.Table:
+        windows = [window for text in texts.sort_by("draw")["content"] for window in _windows(text.as_py())]
+        windows *= -(-_LEAST_TRAINING_BYTES // sum(map(len, windows)))
+        trained = zstandard.train_dictionary(size, windows, k=256, d=8, split_point=1.0, level=LEVEL)
+        return pa.table({"number": [key[0].as_py()], "dictionary": [trained.as_bytes()]})
 
-    return [list(filter(None, map(own_lines, windows))) for windows in samples]
+    numbers = f"transform(array_remove(sequence(0, {FOLDS}), fold), left_out -> int(2 * left_out + label))"
+    texts = _without_boilerplate(sample).withColumn("fold", fold(FOLDS))
+    copies = texts.selectExpr("draw", "content", f"explode({numbers}) AS number")
+    dealt = copies.repartitionById(2 * (FOLDS + 1), "number")
+    found = dict(dealt.groupBy("number").applyInArrow(train, "number long, dictionary binary").collect())
+    pairs = [[bytes(found.get(2 * left_out + label, b"")) for label in (1, 0)] for left_out in range(FOLDS + 1)]
+    return [pair if all(pair) else [b"", b""] for pair in pairs]
 
 
-def _dictionary(windows: list[bytes], size: int) -> bytes:
-    content = b"".join(windows)
-    if len(content) < _LEAST_TRAINING_RATIO * size:
-        return content[:size]
-    return zstandard.train_dictionary(size, windows, k=256, d=8, level=LEVEL).as_bytes()
+def _without_boilerplate(sample: DataFrame) -> DataFrame:
+    """Drop the lines that several documents share. In just one dictionary, they would sway every text that has them."""
+    lines = sample.select("draw", "label", F.posexplode(F.split("text", "\n")).alias("place", "line"))
+    lines = lines.where("line != ''").withColumn("line_hash", F.xxhash64("line"))
+    shared = lines.groupBy("line_hash").agg(F.expr("min(draw) < max(draw) AS is_shared")).where("is_shared")
+    joined = F.array_join(F.sort_array(F.collect_list(F.struct("place", "line")))["line"], "\n")
+    own_lines = lines.join(materialize(shared), "line_hash", "left_anti")
+    return own_lines.groupBy("draw", "label").agg(joined.cast("binary").alias("content"))
 
 
 def _compressor(dictionary: bytes) -> zstandard.ZstdCompressor:

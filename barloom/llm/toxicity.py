@@ -31,7 +31,7 @@ class ToxicityModel:
         """Add, or replace, the column ``name``: the probability that the whole ``text`` is toxic. No shuffle.
 
         Null and empty texts have no sign of abuse and are scored as such. Equal texts get equal scores, and all
-        rows and other columns are kept as they are.
+        rows and other columns are kept as they are, so an empty table stays empty.
         """
         features = array_to_vector(toxicity_features([self.lexicon], F.lit(0)))
         described = documents.select(F.struct("*").alias("document"), features.alias("features"))
@@ -39,20 +39,16 @@ class ToxicityModel:
 
 
 def fit_toxicity(
-    documents: DataFrame,
-    labels: DataFrame,
-    max_rows: int = MAX_LABELLED_ROWS,
-    max_terms: int = 1_000,
-    n_trees: int = 20,
+    documents: DataFrame, labels: DataFrame, max_rows: int = MAX_LABELLED_ROWS, n_trees: int = 20
 ) -> ToxicityModel:
     """Learn from ``labels`` (``doc_id, label``, 1 for toxic) and the ``text`` of the documents they name.
 
-    At most ``max_rows`` labelled documents are used. They extend the built-in word lists by at most ``max_terms``
+    At most ``max_rows`` labelled documents are used. They extend the built-in word lists by all their telling
     words and stems of any language; four fifths of them then grow the trees, and the rest calibrate the score. Null
     labels and labels without a document are ignored. Without a toxic label, every text scores near 0.
     """
     sample = labelled_sample(documents, labels, max_rows)
-    *unseen, lexicon = learn_lexicons(sample, FOLDS, max_terms)
+    *unseen, lexicon = learn_lexicons(sample, FOLDS)
     described = materialize(sample.select("draw", "label", toxicity_features(unseen, fold(FOLDS)).alias("features")))
     # An empty text is clean. Saying so also leaves the trees a row to grow on when there are no labels.
     empty_text = {"draw": 0, "label": 0.0, "features": [0.0] * len(FEATURES)}

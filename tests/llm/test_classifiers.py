@@ -1,15 +1,18 @@
 """The quality and toxicity classifiers, on texts that they have not seen. All abuse here is made up for the tests."""
 
+from zlib import crc32
+
 import numpy as np
 import pyarrow as pa
 import pytest
 
 from barloom.llm.labelled import labelled_sample
+from barloom.llm.lexicon import learn_lexicons
 from barloom.llm.quality import WINDOW_BYTES, fit_quality
-from barloom.llm.queries import quality_scores
+from barloom.llm.queries import quality_scores, toxicity_scores
 from barloom.llm.toxicity import fit_toxicity
 from barloom.llm.toxicity_features import FEATURES, feature_matrix
-from tests.llm.corpus import CLASHING_COLUMNS, abusive, cluttered, documents, junk, labels, prose, rows
+from tests.llm.corpus import CLASHING_COLUMNS, VOCABULARY, abusive, cluttered, documents, junk, labels, prose, rows
 from tests.support import column, executed_plan
 
 
@@ -74,16 +77,28 @@ def test_a_few_bad_labels_are_enough_for_every_kind_of_junk(spark):
     assert ((scores(spark, model, texts) >= 0.3) == marks).mean() > 0.97
 
 
-def test_junk_after_a_clean_opening_reaches_the_dictionary_when_documents_fill_the_window_budget(spark):
+def test_junk_after_a_clean_opening_reaches_the_dictionary(spark):
     def text(seed):
         return f"{prose(250, seed)} {prose(250, 9000 + seed) if seed % 2 else junk(250, 3 * seed + 2)}"
 
     marks = [seed % 2 for seed in range(200)]
-    model = fit_quality(documents(spark, map(text, range(200))), labels(spark, marks), max_windows=100)
+    model = fit_quality(documents(spark, map(text, range(200))), labels(spark, marks))
     assert b"###" in model.bad and b"###" not in model.good
     assert ((scores(spark, model, map(text, range(5000, 5200))) >= 0.3) == marks).mean() > 0.97
 
 
+def test_the_far_end_of_one_very_long_text_reaches_the_dictionary(spark):
+    texts = [prose(500, 0), f"{prose(700_000, 1)} {'CLICK HERE NOW ' * 400}"]
+    assert b"CLICK HERE NOW" in fit_quality(documents(spark, texts), labels(spark, [1, 0])).bad
+
+
+def test_a_lexicon_has_all_the_terms_that_pass_the_test(spark):
+    insults = [first + second for first in VOCABULARY[:4] for second in VOCABULARY]
+    listed = [(" ".join(insults), 1.0, draw) if draw < 9 else ("kind words", 0.0, draw) for draw in range(60)]
+    *_, lexicon = learn_lexicons(rows(spark, "text string, label double, draw long", listed), folds=2)
+    assert len(set(insults)) > 1500 and set(insults) <= lexicon.keys()
+
+
 def test_boilerplate_cut_by_a_window_stays_out_of_the_dictionaries(spark):
     notice = "ALL RIGHTS ARE RESERVED BY THE PUBLISHER"
     cut = f"{junk(300, 2)[: WINDOW_BYTES - len(notice) // 2]}\n{notice}\n{junk(30, 5)}"
@@ -99,6 +114,11 @@ def test_the_sample_is_bounded_and_counts_copies_once(spark):
     assert labelled_sample(corpus, marks.where("doc_id < 50"), 10).count() == 10
 
 
+def test_texts_that_only_share_a_passage_are_no_copies(spark):
+    texts = [f"{prose(100, 0)} {prose(120, seed)}" for seed in range(1, 41)]
+    assert labelled_sample(documents(spark, texts), labels(spark, [1] * 40), 1000).count() == 40
+
+
 def test_toxicity_features_by_hand():
     texts = ["YOU are an 1d!ot! why? stuuupid", "moron", "you", "", "moron " + "a " * 100 + "Grozkel, you"]
     matrix = feature_matrix(pa.array(texts), {"grozk-": 20})
@@ -110,11 +130,17 @@ def test_toxicity_features_by_hand():
     assert [sparse[name] for name in ("sure_stem_count", "abusive_count", "aimed_count", "outburst")] == [1, 2, 1, 1]
 
 
-def test_held_out_labels_do_not_reach_the_production_scores(spark, data_dir, tmp_path):
-    scored = quality_scores(spark, data_dir).orderBy("doc_id").collect()
-    held_out = [row.doc_id for row in scored if row.held_out]
+@pytest.mark.parametrize(
+    "query, label, modulus, remainder", [(quality_scores, "quality", 5, 0), (toxicity_scores, "toxic", 4, 2)]
+)
+def test_held_out_labels_do_not_reach_the_scores(spark, data_dir, tmp_path, query, label, modulus, remainder):
+    texts = spark.read.parquet(f"{data_dir}/documents.parquet")
+    scored = query(spark, data_dir).orderBy("doc_id").collect()
+    held_out = [own for own in column(texts, "doc_id") if crc32(str(own).encode()) % modulus == remainder]
+    assert [row.doc_id for row in scored if row.held_out] == held_out and len(scored) == texts.count()
+    assert all(0 <= row.score <= 1 and row.predicted == (row.score >= 0.3) for row in scored)
     given = spark.read.parquet(f"{data_dir}/labels.parquet")
-    flipped = given.withColumn("quality", (given.quality + given.doc_id.isin(held_out).cast("int")) % 2)
+    flipped = given.withColumn(label, (given[label] + given.doc_id.isin(held_out).cast("int")) % 2)
     flipped.write.parquet(str(tmp_path / "labels.parquet"))
-    spark.read.parquet(f"{data_dir}/documents.parquet").write.parquet(str(tmp_path / "documents.parquet"))
-    assert held_out and quality_scores(spark, str(tmp_path)).orderBy("doc_id").collect() == scored
+    texts.write.parquet(str(tmp_path / "documents.parquet"))
+    assert held_out and query(spark, str(tmp_path)).orderBy("doc_id").collect() == scored
