@@ -7,12 +7,13 @@ import codecs
 import hashlib
 import re
 import zlib
+from contextlib import suppress
 from typing import NamedTuple
 
 Headers = list[tuple[str, str]]
 
-# A body that unpacks to more than this is taken for a decompression bomb.
-MAX_UNPACKED_BYTES = 2**28
+# Compressed bodies are unpacked this many bytes at a time.
+_PIECE_BYTES = 2**22
 _HEAD_END = re.compile(rb"\n\r?\n")
 _FOLD = re.compile(r"\r?\n[ \t]+")
 _CHUNK_SIZE = re.compile(rb"\s*([0-9A-Fa-f]+)[^\n]*\n")
@@ -59,14 +60,15 @@ def digest_matches(stated: str | None, content: bytes) -> bool | None:
     return value == digest.hex() or value.rstrip("=") == base64.b32encode(digest).decode().lower().rstrip("=")
 
 
-def decoded_text(body: bytes, headers: dict[str, str]) -> str:
+def decoded_text(body: bytes, headers: dict[str, str], max_bytes: int | None = None) -> str:
     """Undo an HTTP body's chunking, compression and character set. Raises ``ValueError`` if it cannot be unpacked.
 
-    The character set is that of a byte order mark, the headers or the page itself, and otherwise UTF-8.
+    The character set is that of a byte order mark, the headers or the page itself, and otherwise UTF-8. A body
+    is unpacked whole, unless the caller sets ``max_bytes``: one that outgrows those is given up at that point.
     """
     if "chunked" in headers.get("transfer-encoding", "").lower():
         body = _dechunked(body)
-    body = _unpacked(body, headers.get("content-encoding", "").lower())
+    body = _unpacked(body, headers.get("content-encoding", "").lower(), max_bytes)
     if body.startswith((codecs.BOM_UTF16_LE, codecs.BOM_UTF16_BE)):
         return body.decode("utf-16", "replace")
     declared = _CHARSET.search(headers.get("content-type", "").encode()) or _CHARSET.search(body, 0, _DECLARATION_BYTES)
@@ -87,18 +89,20 @@ def _dechunked(body: bytes) -> bytes:
     return b"".join(pieces) if pieces or body.strip() == b"0" else body
 
 
-def _unpacked(body: bytes, encoding: str) -> bytes:
+def _unpacked(body: bytes, encoding: str, max_bytes: int | None) -> bytes:
     if encoding in ("", "identity"):
         return body
     if encoding not in ("gzip", "x-gzip", "deflate"):
         raise ValueError(f"unknown content encoding {encoding}")
     # With a gzip or zlib header, and failing that without any.
     for window_bits in (zlib.MAX_WBITS | 32, -zlib.MAX_WBITS):
-        unpacker = zlib.decompressobj(window_bits)
-        try:
-            content = unpacker.decompress(body, MAX_UNPACKED_BYTES)
-        except zlib.error:
-            continue
+        unpacker, content, rest = zlib.decompressobj(window_bits), bytearray(), body
+        with suppress(zlib.error):
+            while not unpacker.eof and (piece := unpacker.decompress(rest, _PIECE_BYTES)):
+                content += piece
+                rest = unpacker.unconsumed_tail
+                if max_bytes is not None and len(content) > max_bytes:
+                    raise ValueError(f"content unpacks to more than {max_bytes} bytes")
         if unpacker.eof:
-            return content
-    raise ValueError("corrupt or oversized compressed content")
+            return bytes(content)
+    raise ValueError("corrupt compressed content")

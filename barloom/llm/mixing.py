@@ -50,11 +50,13 @@ def mix_sources(
 ) -> DataFrame:
     """How often the mix takes each row: ``doc_id, size, source_size, target, taken, source, copies, text_hash``.
 
-    Sizes are in words. The sources share ``budget`` times the size of the corpus by their ``weight``; a target
-    stops at ``max_copies`` times its source's size, and the excess is shared out again. Every document gets its
-    source's ratio of target to size, rounded up or down, and a source misses its target by at most half of one
-    document. The result depends on ``seed``, but not on the order or partitioning of the rows. A task holds about
-    ``fan_in`` documents at a time, however large their source is.
+    Sizes are the words of whole texts, however long, and a document is only ever taken whole.
+
+    The sources share ``budget`` times the size of the corpus by their ``weight``; a target stops at ``max_copies``
+    times its source's size, and the excess is shared out again. Every document gets its source's ratio of target to
+    size, rounded up or down, and a source misses its target by at most half of one document. The result depends on
+    ``seed``, but not on the order or partitioning of the rows. A task holds about ``fan_in`` documents at a time,
+    however large their source is.
 
     A null source is a source like any other, and one that ``weights`` lacks has the target 0. Documents without
     words, null texts included, get no copy. Every row is answered, also under a null or repeated ``doc_id``. Rows

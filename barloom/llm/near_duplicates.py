@@ -29,9 +29,10 @@ def near_duplicates(
     false. Of links exactly at the threshold, bands and sketches each miss about one in 100,000, and fewer above it.
     ``block_rows`` bounds what a task compares at once and only shapes the plan.
 
-    A text with fewer than ``shingle_words`` words has one shingle. Null and wordless texts have none, are linked
-    with nothing and are kept. Every row is answered and judged by its own text, also under a null or repeated
-    ``doc_id``; a null id counts as the greatest. Other columns are ignored, and an empty table gives no row.
+    A text of any length is shingled whole, and one with fewer than ``shingle_words`` words has one shingle. Null and
+    wordless texts have none, are linked with nothing and are kept. Every row is answered and judged by its own text,
+    also under a null or repeated ``doc_id``; a null id counts as the greatest. Other columns are ignored, and an empty
+    table gives no row.
     """
     texts = documents.select(F.col("doc_id").cast("long"), "text")
     if _has_unique_ids(texts):

@@ -29,7 +29,7 @@ METADATA_FIELDS = (
 _STATUS_LINE = re.compile(r"HTTP/[0-9.]+ +([0-9]{3})\b")
 
 
-def build_derivatives(records: DataFrame) -> DataFrame:
+def build_derivatives(records: DataFrame, max_unpacked_bytes: int | None = None) -> DataFrame:
     """Convert the responses in the binary column ``record`` into derived records, without a shuffle.
 
     Every response gives a ``metadata`` record: JSON with its WARC and HTTP headers as they were, its digests and
@@ -38,6 +38,9 @@ def build_derivatives(records: DataFrame) -> DataFrame:
     concurrent. Returned are ``record_type, record_id, refers_to, concurrent_to, target_uri, date, content_length,
     block_digest, source_block_digest, source_payload_digest, problem`` and the bytes of the ``record``.
 
+    Bodies of any length are converted whole. To guard against decompression bombs in an untrusted archive, set
+    ``max_unpacked_bytes``; a body that outgrows them is reported as such.
+
     Records of other types give nothing. A null, malformed or truncated record, or a body that cannot be unpacked,
     gives only metadata, with its ``problem``. An empty page gives an empty conversion. Ids follow from the source's
     bytes, so repeated records give identical derivatives. Other columns are ignored, and an empty table gives no row.
@@ -47,7 +50,8 @@ def build_derivatives(records: DataFrame) -> DataFrame:
 
     def describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for chunk in chunked(batches, "record"):
-            yield pa.RecordBatch.from_pylist(list(filter(None, map(_describe, chunk["record"].to_pylist()))), schema)
+            described = (_describe(record, max_unpacked_bytes) for record in chunk["record"].to_pylist())
+            yield pa.RecordBatch.from_pylist(list(filter(None, described)), schema)
 
     responses = records.select(F.coalesce("record", F.lit(b"")).alias("record")).mapInArrow(describe, fields)
     metadata = F.to_json(F.struct(*StructType.fromDDL(METADATA_FIELDS).names))
@@ -88,7 +92,7 @@ def _derivative(record_type: str, content_type: str, content: Column, concurrent
     )
 
 
-def _describe(record: bytes) -> dict | None:
+def _describe(record: bytes, max_bytes: int | None) -> dict | None:
     version, headers, rest = split_message(record)
     named, length = by_name(headers), content_length(headers)
     facts = {
@@ -118,15 +122,15 @@ def _describe(record: bytes) -> dict | None:
         "http_status": int(status[1]),
         "http_headers": http_headers,
     }
-    return facts | _describe_payload(payload, by_name(http_headers))
+    return facts | _describe_payload(payload, by_name(http_headers), max_bytes)
 
 
-def _describe_payload(payload: bytes, headers: dict[str, str]) -> dict:
+def _describe_payload(payload: bytes, headers: dict[str, str], max_bytes: int | None) -> dict:
     media_type = headers.get("content-type", "text/html").partition(";")[0].strip().lower()
     if media_type not in ("text/html", "application/xhtml+xml", "text/plain"):
         return {}
     try:
-        content = decoded_text(payload, headers)
+        content = decoded_text(payload, headers, max_bytes)
     except ValueError as error:
         return {"problem": str(error)}
     if media_type == "text/plain":

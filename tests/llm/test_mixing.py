@@ -1,6 +1,7 @@
 """Source mixing reaches its targets, repeatably and without bias."""
 
 import numpy as np
+import pandas as pd
 import pytest
 
 from barloom.llm.mixing import cycled_weights, mix_sources, pivotal_round, take_copies
@@ -91,3 +92,13 @@ def test_the_production_mix_shares_out_the_whole_corpus(spark, data_dir):
     assert sources.target.sum() == pytest.approx(mix["size"].sum())
     assert ((sources.taken - sources.target).abs() <= sources["size"] / 2).all()
     assert (mix.taken <= 3 * mix["size"]).all()
+
+    given = pd.read_parquet(f"{data_dir}/documents.parquet")
+    given["size"] = [len((text or "").encode().split()) for text in given.text]
+    assert dict(zip(mix.doc_id, mix["size"])) == dict(zip(given.doc_id, given["size"]))
+    sizes = given.groupby("source")["size"].sum()
+    shares, low, high = np.resize([5, 2, 1], len(sizes)), 0, sizes.sum()
+    for _ in range(60):
+        targets = np.minimum(shares * (low + high) / 2, 3 * sizes)
+        low, high = ((low + high) / 2, high) if targets.sum() < sizes.sum() else (low, (low + high) / 2)
+    assert dict(sources.target) == pytest.approx(dict(targets))

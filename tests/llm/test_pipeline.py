@@ -23,7 +23,7 @@ def folder(spark, tmp_path_factory):
 
 def test_each_stage_acts_on_what_the_one_before_kept(spark, folder):
     texts = {1: prose(300, 901), 2: junk(300, 902), 3: abusive(300, 903), 4: f"{prose(300, 901)} too", 5: None}
-    texts |= {6: prose(100_000, 904), None: prose(300, 905)}
+    texts |= {6: prose(100_000, 904), None: prose(300, 905), 7: ""}
     listed = [(doc_id, text, None, "big" if doc_id == 6 else None, None) for doc_id, text in texts.items()]
     docs = cluttered(rows(spark, DOCUMENTS, listed + listed[:1]))
     columns, survivors = docs.columns, {}
@@ -34,9 +34,9 @@ def test_each_stage_acts_on_what_the_one_before_kept(spark, folder):
         starts = docs.where("start = 0") if name == "packing" else docs
         survivors[name] = sorted(row.doc_id or 0 for row in starts.select("doc_id").collect())
     assert survivors == {
-        "quality": [0, 1, 1, 3, 4, 5, 6],
-        "toxicity": [0, 1, 1, 4, 5, 6],
-        "near_duplicates": [0, 1, 5, 6],
+        "quality": [0, 1, 1, 3, 4, 5, 6, 7],
+        "toxicity": [0, 1, 1, 4, 5, 6, 7],
+        "near_duplicates": [0, 1, 5, 6, 7],
         "mixing": [0, 0, 0, 1, 1, 1, 6],
         "packing": [0, 0, 0, 1, 1, 1, 6],
     }

@@ -94,6 +94,13 @@ def test_bodies_are_decoded(body, headers):
     assert decoded_text(body, headers) == "café"
 
 
+def test_a_huge_body_is_unpacked_whole_unless_the_caller_sets_a_limit():
+    body, headers = gzip.compress(b"x" * (2**28 + 1), 1), {"content-encoding": "gzip"}
+    assert len(decoded_text(body, headers)) == 2**28 + 1
+    with pytest.raises(ValueError, match="more than 1000 bytes"):
+        decoded_text(body, headers, max_bytes=1000)
+
+
 def test_a_corrupt_body_is_reported():
     with pytest.raises(ValueError, match="corrupt"):
         decoded_text(gzip.compress(b"x" * 999)[:-12], {"content-encoding": "gzip"})
