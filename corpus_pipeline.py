@@ -2,7 +2,8 @@
 
 Each stage takes a session, the documents that the stage before it kept, and the folder of tables, whose labelled
 documents the classifiers learn from. All but the last return their input's columns, whatever those are, and an
-empty input gives an empty output.
+empty input gives an empty output. Texts of any length are read whole. Repeated rows are judged alike by the filters,
+and a score that equals the threshold counts as good, or as toxic.
 
     spark-submit --conf spark.checkpoint.dir=SHARED corpus_pipeline.py DATA OUT
 """
@@ -35,7 +36,10 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def deduplicate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep one row of each group that shares 80% of its five-word shingles. Texts without words all stay."""
+    """Keep one row of each group that shares 80% of its five-word shingles. Texts without words all stay.
+
+    The smallest id stays, and between rows with the same id a hash of their columns decides.
+    """
     return drop_near_duplicates(docs, shingle_words=5, threshold=0.8)
 
 
@@ -45,7 +49,10 @@ def mix(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def pack(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Tokenise every row, repeated ones too, and place its pieces in sequences of 1,024 tokens."""
+    """Tokenise every row, repeated ones too, and place its pieces in sequences of 1,024 tokens.
+
+    A null or empty text is the end token alone, a long one is cut, and pieces of equal length go in order of id.
+    """
     return queries.packing_manifest(docs, "copy", "token_ids")
 
 
