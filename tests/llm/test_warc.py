@@ -6,7 +6,9 @@ import hashlib
 import json
 import uuid
 import zlib
+from html.parser import HTMLParser
 
+import pyarrow.parquet as pq
 import pytest
 
 from barloom.llm.messages import by_name, decoded_text, split_message
@@ -118,3 +120,29 @@ def test_a_file_gzipped_by_record_is_read_up_to_where_it_is_cut(spark, tmp_path)
     (tmp_path / "cut.warc.gz").write_bytes(b"".join(map(gzip.compress, listed))[:-500])
     derived = build_derivatives(read_warc(spark, str(tmp_path))).where("record_type = 'metadata'")
     assert [row.problem for row in derived.collect()] == [None, None, "truncated record"]
+
+
+class VisibleText(HTMLParser):
+    """A page's visible characters without white space, by Python's own parser."""
+
+    def __init__(self, html):
+        super().__init__()
+        self.text, self._is_shown = "", True
+        self.feed(html)
+        self.close()
+
+    def handle_starttag(self, tag, attrs):
+        self._is_shown = tag not in ("script", "style", "title")
+
+    def handle_endtag(self, tag):
+        self._is_shown = True
+
+    def handle_data(self, data):
+        self.text += "".join(data.split()) * self._is_shown
+
+
+def test_every_given_page_converts_to_all_its_visible_text(spark, data_dir):
+    htmls = pq.read_table(f"{data_dir}/pages.parquet")["html"].drop_null().to_pylist()
+    derived = build_derivatives(records(spark, [response(html.encode()) for html in htmls]))
+    converted = [block_of(row) for row in derived.where("record_type = 'conversion'").collect()]
+    assert sorted("".join(text.split()) for text in converted) == sorted(VisibleText(html).text for html in htmls)
