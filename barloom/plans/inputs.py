@@ -9,6 +9,7 @@ from barloom.models.linear import staged_bundle
 from barloom.operators.bars import at_interval
 from barloom.operators.weights import load_weights, upper_cased
 from barloom.params import HOURLY
+from barloom.session import REPEATED_JSON_KEYS
 from barloom.sources.tables import read_table
 
 
@@ -32,6 +33,12 @@ def listed_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     return upper_cased(read_table(spark, data_dir, "index_weights"))
 
 
+def logged_bar_requests(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The requests that carry their own bars. The query's session is told to allow their repeated keys."""
+    spark.conf.set(REPEATED_JSON_KEYS, "true")
+    return read_table(spark, data_dir, "bar_requests")
+
+
 def stored_model(spark: SparkSession, data_dir: str, stage: str = PRODUCTION) -> ModelBundle:
     """The linear model that holds a stage."""
     return staged_bundle(read_table(spark, data_dir, "model_bundles"), stage)

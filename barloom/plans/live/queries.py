@@ -6,7 +6,7 @@ from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
-from barloom.plans.inputs import all_bars, index_lines, stored_model
+from barloom.plans.inputs import all_bars, index_lines, logged_bar_requests, stored_model
 from barloom.sources.scratch import scratch_path
 from barloom.sources.tables import read_table
 from barloom.streaming.bars import CleanBars, FeedQuality, QuoteBoard
@@ -65,7 +65,7 @@ def stream_index_weights(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_request_scoring(spark: SparkSession, data_dir: str) -> DataFrame:
     """Hourly counts of the answers given to arriving bar requests."""
     scoring = RequestScoring(spark, lambda: stored_model(spark, data_dir), scratch_path(spark, "live"))
-    return scoring.catch_up(_replay(spark, data_dir, "bar_requests", "request_id"))
+    return scoring.catch_up(replayed(logged_bar_requests(spark, data_dir), "bar_requests", "request_id"))
 
 
 def _caught_up_signals(spark: SparkSession, data_dir: str) -> IndexSignals:

@@ -9,7 +9,7 @@ from barloom.models.bundle import STAGING
 from barloom.operators import scoring, serving
 from barloom.operators.bars import BAR_KEY
 from barloom.operators.datasets import scoring_rows
-from barloom.plans.inputs import all_bars, hourly_bars, index_lines, stored_model
+from barloom.plans.inputs import all_bars, hourly_bars, index_lines, logged_bar_requests, stored_model
 from barloom.sources.bar_requests import request_bars, validate_requests
 from barloom.sources.scratch import scratch_path
 from barloom.sources.tables import read_table, read_tables
@@ -71,13 +71,13 @@ def index_answer_symbols(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def flatten_bar_requests(spark: SparkSession, data_dir: str) -> DataFrame:
     """The validated JSON requests as one typed row per bar."""
-    requests = serving.once_each(read_table(spark, data_dir, "bar_requests"))
+    requests = serving.once_each(logged_bar_requests(spark, data_dir))
     return request_bars(validate_requests(requests)).drop("received_at", "n_bars")
 
 
 def serve_bar_requests(spark: SparkSession, data_dir: str) -> DataFrame:
     """An answer to every request that brings its own bars."""
-    requests = serving.once_each(read_table(spark, data_dir, "bar_requests"))
+    requests = serving.once_each(logged_bar_requests(spark, data_dir))
     return serving.answer_bar_requests(requests, stored_model(spark, data_dir)).drop("received_at")
 
 

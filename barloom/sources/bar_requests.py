@@ -27,10 +27,9 @@ def validate_requests(requests: DataFrame) -> DataFrame:
 
     A valid body is an object with a string ``symbol``, an optional string ``interval`` and an array ``bars``
     whose objects hold five finite numbers, quoted or not, and an optional string ``timestamp``. An unreadable
-    timestamp does not spoil a request; it becomes null. Of a repeated key the last value counts, which the session
-    is told to allow.
+    timestamp does not spoil a request; it becomes null. Of a repeated key the last value counts, in a session that
+    allows ``REPEATED_JSON_KEYS``; in any other it makes the body invalid.
     """
-    requests.sparkSession.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
 
     def member(path: str, data_type: str = "variant") -> Column:
         return F.try_variant_get("json", f"$[0].{path}", data_type)
