@@ -20,10 +20,11 @@ from barloom.params import GateParams
 from barloom.sources.reports import from_records
 from barloom.sources.tables import read_tables
 from tests.payloads import arrivals, frame, holdings_html, page
-from tests.support import OPENING, assert_same_rows, counting_jobs, json_report, random_walk, stated
+from tests.support import OPENING, assert_same_rows, counting_jobs, duckdb_over, json_report, random_walk, stated
 
 pytestmark = pytest.mark.usefixtures("standard_slices")
 
+ARRIVING_TABLES = ("holdings_pages", "fallback_weights", "provider_frames")
 QUICK = {"logreg": Logistic()}
 OPEN_GATE, SHUT_GATE = GateParams(11, 0.0), GateParams(11, 1.1)
 VERSIONS = Ordering(("key",), ("at", "id"))
@@ -37,7 +38,7 @@ SHARED_REPORTS = {
 
 
 def test_only_a_passed_gate_promotes_and_a_restart_adds_nothing(spark, data_dir, duck, out):
-    inputs = read_tables(spark, data_dir, "holdings_pages", "fallback_weights", "provider_frames")
+    inputs = read_tables(spark, data_dir, *ARRIVING_TABLES)
     stages = ModelStages(spark, f"{out}/models")
 
     first = gated_retrain(*inputs, out, candidates=QUICK, limits=OPEN_GATE).report().toArrow()
@@ -123,6 +124,19 @@ def test_a_scheduled_run_among_others_equals_that_run_on_its_own(spark, out):
             assert sorted(rows) == sorted(tuple(map(entry.get, names)) for entry in json_report(f"{own}/{written}"))
 
 
+def test_every_run_on_the_given_arrivals_has_the_dataset_of_its_tick(spark, data_dir, out):
+    inputs, duck = read_tables(spark, data_dir, *ARRIVING_TABLES), duckdb_over(data_dir)
+    history = run_due(*inputs, out, schedules=[replace(SCHEDULES[1], max_symbols=None)], candidates=QUICK)
+    runs = history.where("status = 'ok'").collect()
+    assert len({run.dataset_rows for run in runs}) > 1
+    for run in runs:
+        for name in ARRIVING_TABLES[::2]:
+            arrived = f"FROM '{data_dir}/{name}.parquet' WHERE fetched_at <= '{run.run_at}'"
+            duck.sql(f"CREATE OR REPLACE VIEW {name} AS {arrived}")
+        expected = stated(duck, "retraining_inputs").select(["dataset_rows", "t1", "t2"]).to_pylist()[0]
+        assert {name: run[name] for name in expected} == pytest.approx(expected)
+
+
 def test_the_number_of_jobs_does_not_follow_the_ticks(spark, out):
     def backfill(n_hours):
         inputs, fixed = hourly_arrivals(spark, n_hours), {"logreg": Logistic(max_iterations=2)}

@@ -265,3 +265,39 @@ def test_retention_includes_the_sixtieth_day_and_counts_repeats(run):
     bars += [bar(symbol="H")] * 300 + series([1] * 900, "M", bar_interval="5m")
     kept = run("retain_recent_bars", "bar_id", "age_rank", bars=bars)
     assert kept == [(1, 1), *zip(range(84, 304), range(220, 0, -1)), *zip(range(384, 1204), range(820, 0, -1))]
+
+
+def test_forecast_newest_bar(run):
+    bars = [*series([*FLAT, 110, 99]), *series(FLAT, "SHORT")]
+    forecasts = run("forecast_newest_bar", "symbol", "bar_ts", "action", "timestamp_next", bars=bars)
+    assert forecasts == [("AAA", minute(21), "sell", minute(81))]
+
+
+def test_bundle_dataset(run):
+    staged = contrarian(9, feature_params=FeatureParams(2, 3, 3, 3, 3, 3), label_params=LabelParams(0.05, 0.5))
+    columns = ("bar_id", "model_version", "ma_s", "ma_l", "r_next", "action")
+    rows = run("bundle_dataset", *columns, bars=series([90, 90, 100, 110, 120, 120]), staging=staged)
+    assert rows == [(4, 9, 105, 100, round(1 / 11, 9), "buy"), (5, 9, 115, 110, 0, "hold")]
+
+
+def test_prepare_dataset_from_files(run):
+    lines = [f"{minute(place)},1,1,1,{close},1" for place, close in enumerate(SWINGS)]
+    file = {"file_name": "A_1h.csv", "csv_text": "\n".join(["timestamp,open,high,low,close,volume", *lines[::-1]])}
+    rows = run("prepare_dataset_from_files", "row_no", "ma_s", "action", bar_files=[file])
+    assert rows == [(2, 101.6, "hold"), (3, 101.6, "strong_buy"), (4, 101.8, "hold"), (5, 102, "strong_sell")]
+
+
+def test_index_constituents(run):
+    members = run("index_constituents", indices={1: [("b", 1.0), ("A", 2.0), ("B", 5.0), (None, 2.0)]})
+    assert members == [(1, "A", 2, 0.2, 0.2), (1, "B", 1, 0.1, 0.6)]
+
+
+def test_bollinger_bands(run):
+    bands = run("bollinger_bands", "bar_id", "band_lower", "band_mid", "band_upper", bars=series([98, 102] * 10))
+    assert bands[-2:] == [(19, None, None, None), (20, 96, 100, 104)]
+
+
+def test_pooled_training_set(run):
+    bars = [*series(RISING[:23], "b"), *series(RISING[:23], "C")]
+    rows = run("pooled_training_set", "row_no", "symbol", "symbol_index", "split", bars=bars)
+    assert rows == [(1, "C", 0, "train"), (2, "b", 1, "train"), (3, "C", 0, "train"), (4, "b", 1, "test")]
