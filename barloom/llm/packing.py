@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from barloom.llm.batches import offsets_of, ranges, whole_text
 from barloom.llm.tables import expand_repeats
 from barloom.llm.tokens import Encoder
+from barloom.session import broadcast_value
 
 ID_BYTES = 4
 _PIECE_FIELDS = (
@@ -50,7 +51,7 @@ def pack_documents(
     else:
         texts = texts.withColumn("copy", F.lit(0).cast("long"))
     n_groups = (total or 0) // group_bytes + 1
-    encoder = documents.sparkSession.sparkContext.broadcast(Encoder(tokenizer_path))
+    encoder = broadcast_value(documents.sparkSession, Encoder(tokenizer_path))
 
     def pack(key: tuple[pa.Scalar, ...], group: pa.Table) -> pa.Table:
         ordered = group.sort_by([(name, "ascending") for name in ("doc_id", "copy", "text")])
