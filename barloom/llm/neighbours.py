@@ -1,8 +1,8 @@
 """Approximate nearest neighbours by multiprobe p-stable hashing, reranked by exact distance.
 
-The buckets of each table are dealt into cells of bounded size. A query travels to the cells that hold the buckets
-it probes, and each cell answers with its nearest candidates, which are then merged over cells and tables. Neither
-the rows nor the queries are broadcast or gathered.
+The tables are tuned on a sample to reach a recall with least work. Each query then gathers the ids in the buckets it
+probes, and the merged candidates of all tables are measured where their vectors lie. Neither the rows nor the queries
+are broadcast or gathered.
 """
 
 from __future__ import annotations
@@ -15,29 +15,27 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from barloom.llm.batches import as_lists, as_matrix, ranges, runs
+from barloom.llm.batches import as_matrix
+from barloom.llm.probe_index import MEASURED_FIELDS, ProbeIndex, Shelf
 from barloom.llm.pstable import HashTables, tune_tables
+from barloom.session import together
 from barloom.sources.reports import no_rows
 from barloom.sources.scratch import materialize
 
-_CANDIDATE_FIELDS = "query_id bigint, vec_id bigint, distance double"
-_QUERIES_PER_STEP = 256
-
 
 @dataclass(frozen=True)
 class SearchSettings:
     """How the index is fitted and laid out.
 
     At most ``sample_size`` queries are answered by brute force, and as many rows are sampled, to choose the slot
-    width, hashes and probes that reach ``recall`` on them with buckets of about ``bucket_rows``. A task holds about
-    ``cell_rows`` vectors at a time.
+    width and the numbers of hashes, probes and tables, up to ``max_tables``, that reach ``recall`` on them. A task
+    holds about ``shelf_rows`` vectors at a time.
     """
 
     recall: float = 0.96
-    n_tables: int = 3
+    max_tables: int = 48
     sample_size: int = 200
-    bucket_rows: int = 64
-    cell_rows: int = 8192
+    shelf_rows: int = 8192
     seed: int = 0
 
 
@@ -46,8 +44,9 @@ def nearest_neighbours(
 ) -> DataFrame:
     """``query_id, rank, vec_id, distance``: the ``k`` nearest rows found for each query, ties to the smaller id.
 
-    Both frames have ``vec_id, embedding``. Every row is indexed, a query never finds its own id, and distances are
-    exact, in double precision. A query whose buckets hold fewer than ``k`` rows is compared with all rows.
+    Both frames have ``vec_id, embedding``. Every vector is indexed, a query never finds its own id, and distances are
+    exact, in double precision. A query whose buckets hold fewer than ``k`` rows is compared with all rows. A vector
+    that many rows share enters under its ``k + 1`` smallest ids, since no answer can hold another of them.
 
     Vectors that are null, empty, zero, or hold a null or non-finite component take no part, nor do those without an
     id or with another length than most rows have. Identical rows count once. Other columns are ignored, and without
@@ -57,106 +56,23 @@ def nearest_neighbours(
         raise ValueError("k must be at least 1, and the recall above 0 and at most 1")
     queries, rows = _usable(queries), _usable(rows)
     shapes = rows.groupBy(F.size("embedding").alias("dimensions")).count()
-    dimensions, n_rows = shapes.orderBy(F.desc("count"), "dimensions").first() or (0, 0)
+    dimensions, _ = shapes.orderBy(F.desc("count"), "dimensions").first() or (0, 0)
     queries, rows = (vectors.where(F.size("embedding") == dimensions) for vectors in (queries, rows))
+    queries, rows = together(
+        rows.sparkSession, lambda: materialize(queries.distinct()), lambda: materialize(_first_copies(rows, k + 1))
+    )
+    n_rows = rows.count()
     tables = _fit_tables(queries, rows, n_rows, k, settings)
     if tables is None:
-        return _nearest(no_rows(rows.sparkSession, _CANDIDATE_FIELDS), k)
+        return _nearest(no_rows(rows.sparkSession, MEASURED_FIELDS), k)
 
-    index = _Index(rows, n_rows, tables, settings.cell_rows)
-    found = materialize(_nearest(index.search(index.probing(queries), k), k))
+    index = ProbeIndex(rows, n_rows, tables, settings.shelf_rows)
+    found = materialize(_nearest(index.rerank(index.candidates(queries), k), k))
     complete = found.where(F.col("rank") == k).select("query_id")
     starved = materialize(queries.join(complete.toDF("vec_id"), "vec_id", "left_anti"))
     if starved.isEmpty():
         return found
-    return found.join(complete, "query_id", "left_semi").union(_nearest(index.search(index.scanning(starved), k), k))
-
-
-class _Index:
-    """All rows under their bucket in every table. A cell that a hot bucket overfills is split into parts."""
-
-    def __init__(self, rows: DataFrame, n_rows: int, tables: HashTables, cell_rows: int) -> None:
-        self._tables = tables
-        self._n_cells = -(-2 * n_rows // cell_rows)
-
-        def buckets(vectors: pa.Array) -> pa.Array:
-            return as_lists(tables.buckets(as_matrix(vectors)))
-
-        hashed = rows.select("*", F.arrow_udf(buckets, "array<bigint>")("embedding").alias("buckets"))
-        entries = hashed.select(*rows.columns, F.posexplode("buckets").alias("table_no", "bucket"))
-        cell = F.expr(f"table_no * {self._n_cells}L + pmod(bucket, {self._n_cells})")
-        entries = entries.withColumn("cell", cell).drop("table_no")
-        self._parts = materialize(entries.groupBy("cell").agg(F.ceil(F.count("*") / cell_rows).alias("n_parts")))
-        self._entries = entries.join(self._parts, "cell").withColumn("part", F.pmod(F.xxhash64("vec_id"), "n_parts"))
-
-    def probing(self, queries: DataFrame) -> DataFrame:
-        """One row per query and cell that it visits, with the buckets to look in as ``probes``, likeliest first."""
-        tables, n_cells = self._tables, self._n_cells
-
-        def visits(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            for step in (step for batch in batches for step in _steps(batch)):
-                keys = tables.probes(as_matrix(step["embedding"]))
-                cells = (np.arange(tables.n_tables)[:, None] * n_cells + keys % n_cells).reshape(len(step), -1)
-                order = np.argsort(cells, axis=1, kind="stable")
-                cells, keys = (np.take_along_axis(grid.reshape(order.shape), order, 1) for grid in (cells, keys))
-                firsts = np.flatnonzero(np.diff(cells, axis=1, prepend=-1))
-                probes = pa.ListArray.from_arrays(np.append(firsts, cells.size).astype(np.int32), keys.ravel())
-                visitors = step.take(firsts // cells.shape[1])
-                yield visitors.append_column("cell", pa.array(cells.ravel()[firsts])).append_column("probes", probes)
-
-        return queries.mapInArrow(visits, f"{queries.schema.toDDL()}, cell bigint, probes array<bigint>")
-
-    def scanning(self, queries: DataFrame) -> DataFrame:
-        """Visits to every cell of the first table; null ``probes`` stand for all buckets."""
-        cells = f"explode(sequence(0L, {self._n_cells - 1}L)) AS cell"
-        return queries.selectExpr("*", cells, "CAST(NULL AS array<bigint>) AS probes")
-
-    def search(self, visits: DataFrame, k: int) -> DataFrame:
-        """The nearest candidates of each visit. A part's entries are held, and its visitors stream past them."""
-        visits = visits.join(self._parts, "cell").selectExpr("*", "explode(sequence(0L, n_parts - 1)) AS part")
-        both = self._entries.unionByName(visits, allowMissingColumns=True)
-        placed = both.select(F.concat_ws(":", "cell", "part").alias("place"), "vec_id", "embedding", "bucket", "probes")
-
-        def answer(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            for _, slices in runs(batches, "place"):
-                held, shelf = [], None
-                for batch in slices:
-                    n_entries = len(batch) - batch["bucket"].null_count
-                    if n_entries:
-                        held.append(batch[:n_entries])
-                    if held and n_entries < len(batch):
-                        shelf = shelf or _Shelf(pa.concat_batches(held))
-                        yield shelf.answer(batch[n_entries:], k)
-
-        ordered = placed.repartition("place").sortWithinPartitions("place", F.asc_nulls_last("bucket"))
-        return ordered.mapInArrow(answer, _CANDIDATE_FIELDS)
-
-
-class _Shelf:
-    """Vectors in the order of their buckets, if they have any."""
-
-    def __init__(self, entries: pa.RecordBatch) -> None:
-        self._entries = entries
-        self._ids = entries["vec_id"].to_numpy()
-        self._vectors = as_matrix(entries["embedding"]).astype(np.float64)
-
-    def answer(self, visits: pa.RecordBatch, k: int) -> pa.RecordBatch:
-        """For each visit, the ``k`` nearest entries of the buckets it probes."""
-        found = {"query_id": [], "vec_id": [], "distance": []}
-        queries = as_matrix(visits["embedding"])
-        for query_id, query, probes in zip(visits["vec_id"].to_numpy(), queries, visits["probes"]):
-            places = self._places(probes.values.to_numpy()) if probes.is_valid else np.arange(len(self._ids))
-            places = places[self._ids[places] != query_id]
-            gaps = self._vectors[places] - query
-            ids, distances = _smallest(self._ids[places], np.sqrt(np.square(gaps, out=gaps).sum(axis=1)), k)
-            for name, values in zip(found, (np.full(len(ids), query_id), ids, distances)):
-                found[name].append(values)
-        return pa.record_batch({name: np.concatenate(values) for name, values in found.items()})
-
-    def _places(self, probes: np.ndarray) -> np.ndarray:
-        buckets = self._entries["bucket"].to_numpy()
-        firsts = buckets.searchsorted(probes)
-        return ranges(firsts, buckets.searchsorted(probes, "right") - firsts)
+    return found.join(complete, "query_id", "left_semi").union(_nearest(index.rerank(index.all_rows(starved), k), k))
 
 
 def _fit_tables(
@@ -170,20 +86,28 @@ def _fit_tables(
     )
     if not sample.num_rows:
         return None
-    scans = sample.append_column("probes", pa.nulls(len(sample), pa.list_(pa.int64()))).combine_chunks().to_batches()[0]
+    ids, points = sample["vec_id"].to_pylist(), as_matrix(sample["embedding"]).astype(np.float64)
 
     def brute_force(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        return (_Shelf(batch).answer(scans, k) for batch in batches)
+        for shelf in map(Shelf, batches):
+            yield pa.concat_batches([shelf.nearest(query_id, point, k) for query_id, point in zip(ids, points)])
 
     # At most k rows for each sample query.
-    truth = spark.createDataFrame(_nearest(rows.mapInArrow(brute_force, _CANDIDATE_FIELDS), k).toArrow())
+    truth = spark.createDataFrame(_nearest(rows.mapInArrow(brute_force, MEASURED_FIELDS), k).toArrow())
     truth = rows.join(F.broadcast(truth), "vec_id").select("query_id", "vec_id", "embedding").distinct().toArrow()
     if not truth.num_rows:
         return None
-    points, targets, others = (as_matrix(part["embedding"]).astype(np.float64) for part in (sample, truth, background))
-    neighbours = [targets[truth["query_id"].to_numpy() == query_id] for query_id in sample["vec_id"].to_pylist()]
-    share = settings.bucket_rows / n_rows
-    return tune_tables(points, neighbours, others, share, settings.n_tables, settings.recall, settings.seed)
+    targets, others = (as_matrix(part["embedding"]).astype(np.float64) for part in (truth, background))
+    neighbours = [targets[truth["query_id"].to_numpy() == query_id] for query_id in ids]
+    return tune_tables(
+        points, neighbours, others, n_rows, queries.count(), settings.max_tables, settings.recall, settings.seed
+    )
+
+
+def _first_copies(rows: DataFrame, count: int) -> DataFrame:
+    """Each vector under its ``count`` smallest ids. Spark trims a much-copied one map-side."""
+    place = F.dense_rank().over(Window.partitionBy("embedding").orderBy("vec_id"))
+    return rows.withColumn("place", place).where(F.col("place") <= count).drop("place").distinct()
 
 
 def _usable(vectors: DataFrame) -> DataFrame:
@@ -195,24 +119,6 @@ def _usable(vectors: DataFrame) -> DataFrame:
 
 
 def _nearest(candidates: DataFrame, k: int) -> DataFrame:
-    """Merge the answers of all cells. A row that several tables found has one rank, and is trimmed map-side."""
+    """Merge the answers of all shelves, which are trimmed map-side."""
     rank = F.dense_rank().over(Window.partitionBy("query_id").orderBy("distance", "vec_id"))
     return candidates.select("query_id", rank.alias("rank"), "vec_id", "distance").where(F.col("rank") <= k).distinct()
-
-
-def _smallest(ids: np.ndarray, distances: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray]:
-    """The first ``k`` distinct pairs by distance and id, sorting no more of them than it takes."""
-    wanted = k
-    while True:
-        bound = np.partition(distances, wanted)[wanted] if wanted < len(ids) else np.inf
-        near = np.flatnonzero(distances <= bound)
-        near = near[np.lexsort((ids[near], distances[near]))]
-        is_new = np.ones(len(near), bool)
-        is_new[1:] = (ids[near[1:]] != ids[near[:-1]]) | (distances[near[1:]] != distances[near[:-1]])
-        if is_new.sum() >= k or len(near) == len(ids):
-            return ids[near[is_new][:k]], distances[near[is_new][:k]]
-        wanted = 2 * len(near)
-
-
-def _steps(batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
-    return (batch[first : first + _QUERIES_PER_STEP] for first in range(0, len(batch), _QUERIES_PER_STEP))

@@ -7,13 +7,15 @@ chance of holding one, and a few tables do the work of many.
 
 from __future__ import annotations
 
-import math
+from collections import deque
+from collections.abc import Iterator
 from dataclasses import dataclass, replace
 
 import numpy as np
 
-MAX_HASHES = 32
-MAX_PROBES = 256
+MAX_HASHES = 48
+# Beyond this many probes of one table, another table finds more for the same work.
+MAX_PROBES = 64
 # The width of a slot, in distances to a far neighbour.
 SLOT_WIDTH = 3.0
 _FAR_QUANTILE = 0.9
@@ -40,60 +42,91 @@ class HashTables:
         """The number of tables."""
         return self.shifts.shape[1]
 
-    def first(self, n_hashes: int) -> HashTables:
-        """The same tables with fewer hashes, and so with larger buckets."""
-        return HashTables(self.directions[:n_hashes], self.shifts[:n_hashes], self.factors[:n_hashes], self.n_probes)
+    def first(self, n_hashes: int, n_tables: int | None = None) -> HashTables:
+        """The same or fewer tables with fewer hashes, and so with larger buckets."""
+        kept = (slice(n_hashes), slice(n_tables))
+        return HashTables(self.directions[kept], self.shifts[kept], self.factors[kept], self.n_probes)
 
-    def positions(self, vectors: np.ndarray) -> np.ndarray:
+    def positions(self, vectors: np.ndarray, hashes: slice | list[int] = slice(None)) -> np.ndarray:
         """Per vector, hash and table, the slot and the fraction of the way through it."""
-        projected = np.tensordot(vectors, self.directions, (1, 2)) + self.shifts
+        projected = np.tensordot(vectors, self.directions[hashes], (1, 2)) + self.shifts[hashes]
         return np.clip(np.nan_to_num(projected), -(2.0**62), 2.0**62)
 
     def buckets(self, vectors: np.ndarray) -> np.ndarray:
-        """Per vector and table, the key of its bucket."""
-        return (np.floor(self.positions(vectors)).astype(np.int64) * self.factors).sum(axis=1)
+        """Per vector and table, the key of its bucket. Keys of different tables differ."""
+        return deque(self.buckets_by_hashes(vectors), maxlen=1)[0]
 
     def probes(self, vectors: np.ndarray) -> np.ndarray:
-        """Per vector and table, the keys of the likeliest buckets in order, starting with its own.
+        """Per vector and table, the keys of the likeliest buckets in order, starting with its own."""
+        return deque(self.probes_by_hashes(vectors), maxlen=1)[0]
+
+    def buckets_by_hashes(self, vectors: np.ndarray) -> Iterator[np.ndarray]:
+        """``buckets`` under no hash, under the first, under the first two, and so on."""
+        keys = np.tile(np.arange(self.n_tables), (len(vectors), 1))
+        yield keys
+        for number, factor in enumerate(self.factors):
+            keys = keys + np.floor(self.positions(vectors, [number])[:, 0]).astype(np.int64) * factor
+            yield keys
+
+    def probes_by_hashes(self, vectors: np.ndarray) -> Iterator[np.ndarray]:
+        """The same for ``probes``.
 
         A step to an adjacent slot costs the squared distance to that edge. Costs add up over the hashes, so keeping
         the cheapest combinations after each hash loses none of the cheapest overall.
         """
-        keys = self.buckets(vectors)[..., None]
+        keys = next(self.buckets_by_hashes(vectors))[..., None]
         costs = np.zeros(keys.shape)
-        for fraction, factor in zip(np.moveaxis(self.positions(vectors) % 1, 1, 0)[..., None], self.factors[..., None]):
+        yield keys
+        for position, factor in zip(np.moveaxis(self.positions(vectors), 1, 0)[..., None], self.factors[..., None]):
+            keys, fraction = keys + np.floor(position).astype(np.int64) * factor, position % 1
             costs = np.concatenate([costs, costs + fraction**2, costs + (1 - fraction) ** 2], axis=2)
             keys = np.concatenate([keys, keys - factor, keys + factor], axis=2)
             cheapest = np.argsort(costs, axis=2, kind="stable")[..., : self.n_probes]
             costs, keys = np.take_along_axis(costs, cheapest, 2), np.take_along_axis(keys, cheapest, 2)
-        return keys
+            yield keys
 
 
 def tune_tables(
     queries: np.ndarray,
     neighbours: list[np.ndarray],
     background: np.ndarray,
-    bucket_share: float,
-    n_tables: int,
+    n_rows: int,
+    n_queries: int,
+    max_tables: int,
     recall: float,
     seed: int,
 ) -> HashTables:
-    """The most selective tables, and the fewest probes, that find ``recall`` of sample queries' true neighbours.
+    """The numbers of hashes, tables and probes that find ``recall`` of sample queries' neighbours with least work.
 
-    Hashes are added until a bucket holds about ``bucket_share`` of the ``background`` sample, and then taken away
-    until ``MAX_PROBES`` suffice. With none left a table is one bucket, so the recall is always reached.
+    A query's work is its candidates, its probes and its share of the index's entries, so a larger search gets more
+    and finer tables. Candidates are estimated from a ``background`` sample of the rows. The last resort is a table without
+    a hash, which is one bucket, so the recall is always reached.
     """
     owners = np.repeat(np.arange(len(queries)), [len(found) for found in neighbours])
-    targets = np.concatenate(neighbours)
-    reach = np.quantile(np.linalg.norm(targets - queries[owners], axis=1), _FAR_QUANTILE)
-    widest = HashTables.draw(n_tables, queries.shape[1], SLOT_WIDTH * reach or 1.0, seed)
-    slots = np.floor(widest.positions(background))
-    collision = np.clip((slots == np.roll(slots, 1, axis=0)).mean(), 0.01, 0.99)
-    n_hashes = min(MAX_HASHES, max(1, math.ceil(math.log(bucket_share, collision))))
-    while True:
-        tables = widest.first(n_hashes)
-        hits = (tables.probes(queries)[owners] == tables.buckets(targets)[..., None]).any(axis=1)
-        found_within = np.logical_or.accumulate(hits, axis=1).mean(axis=0)
-        if found_within[-1] >= recall:
-            return replace(tables, n_probes=int(np.searchsorted(found_within, recall)) + 1)
-        n_hashes -= 1
+    near = np.concatenate(neighbours)
+    far = background[np.random.default_rng(seed).integers(len(background), size=len(owners))]
+    reach = np.quantile(np.linalg.norm(near - queries[owners], axis=1), _FAR_QUANTILE)
+    drawn = HashTables.draw(max_tables, queries.shape[1], SLOT_WIDTH * reach or 1.0, seed)
+    slots = np.floor(drawn.positions(background))
+    collision = (slots == np.roll(slots, 1, axis=0)).mean()
+
+    options = []
+    stages = zip(drawn.probes_by_hashes(queries), drawn.buckets_by_hashes(near), drawn.buckets_by_hashes(far))
+    for n_hashes, (probes, *buckets) in enumerate(stages):
+        to_near, to_far = (_probes_to_find(own, probes[owners]) for own in buckets)
+        needed = np.quantile(to_near, recall, axis=0, method="inverted_cdf")
+        if needed[-1] > MAX_PROBES:
+            break
+        for last in np.flatnonzero(needed <= MAX_PROBES):
+            n_tables, n_probes = int(last) + 1, int(needed[last])
+            # A share too small for the sample to show is still at least that of the query's own buckets.
+            share = max((to_far[:, last] <= n_probes).mean(), 1 - (1 - collision**n_hashes) ** n_tables)
+            options.append((share * n_rows + n_tables * (n_probes + n_rows / n_queries), n_hashes, n_tables, n_probes))
+    _, n_hashes, n_tables, n_probes = min(options, key=lambda option: (option[1] == 0, option))
+    return replace(drawn.first(n_hashes, n_tables), n_probes=n_probes)
+
+
+def _probes_to_find(buckets: np.ndarray, probes: np.ndarray) -> np.ndarray:
+    """Per pair, the probes per table that find it with one table, with two, and so on; one too many if none do."""
+    hits = probes == buckets[..., None]
+    return np.minimum.accumulate(np.where(hits.any(axis=2), hits.argmax(axis=2), MAX_PROBES) + 1, axis=1)

@@ -7,6 +7,7 @@ import numpy as np
 import pytest
 
 from barloom.llm.neighbours import SearchSettings, nearest_neighbours
+from barloom.llm.probe_index import ProbeIndex
 from barloom.llm.pstable import HashTables, tune_tables
 from barloom.llm.queries import nearest_embeddings
 from tests.llm.corpus import cluttered, rows
@@ -40,7 +41,7 @@ def test_recall_beyond_the_tuning_sample_with_a_hot_vector_and_an_outlier(spark)
     matrix = clustered(3000, 1)
     matrix[1::3], matrix[0] = matrix[1], 1000
     vectors = rows(spark, VECTORS, enumerate(matrix.tolist()))
-    settings = SearchSettings(sample_size=100, cell_rows=300)
+    settings = SearchSettings(sample_size=100, shelf_rows=300)
     result = nearest_neighbours(vectors.where("vec_id % 5 = 0"), vectors, settings=settings)
     listed = answers(result)
     assert len(listed) == 600 and {len(found) for found in listed.values()} == {10}
@@ -66,11 +67,41 @@ def test_probes_come_in_the_order_of_their_cost():
 def test_on_clustered_vectors_few_rows_are_candidates():
     matrix = clustered(6000, 2)
     neighbours = [matrix[brute_force(matrix, query_id)] for query_id in range(50)]
-    tables = tune_tables(matrix[:50], neighbours, matrix[50:250], 0.01, n_tables=3, recall=0.96, seed=0)
+    tables = tune_tables(matrix[:50], neighbours, matrix[50:250], 6000, 60, max_tables=3, recall=0.96, seed=0)
     probed = [np.isin(tables.buckets(matrix), probes).any(axis=1).mean() for probes in tables.probes(matrix[:50])]
     assert np.mean(probed) < 0.15
 
 
+def test_what_several_tables_find_is_measured_once_also_in_a_hot_bucket(spark):
+    matrix = clustered(600, 3)
+    matrix[::3] = matrix[0]
+    tables = replace(HashTables.draw(n_tables=6, dimensions=16, width=6.0, seed=1).first(5), n_probes=9)
+    vectors = rows(spark, VECTORS, enumerate(matrix.tolist()))
+    index = ProbeIndex(vectors, len(matrix), tables, shelf_rows=4)
+    measured = index.rerank(index.candidates(vectors.where("vec_id < 20")), k=len(matrix))
+
+    n_finding = (tables.probes(matrix[:20])[:, None] == tables.buckets(matrix)[..., None]).sum(axis=(2, 3))
+    expected = [(query_id, vec_id) for query_id, vec_id in np.argwhere(n_finding).tolist() if query_id != vec_id]
+    assert sorted(measured.select("query_id", "vec_id").collect()) == expected
+    assert n_finding.sum() > 2 * len(expected)
+
+
+def test_the_share_of_candidates_falls_as_uniform_rows_grow_and_unseen_queries_keep_their_recall():
+    shares, n_tables = [], []
+    for size in (2_000, 10_000, 50_000):
+        matrix = np.random.default_rng(size).normal(size=(size, 16))
+        truth = [brute_force(matrix, query_id) for query_id in range(200)]
+        neighbours = [matrix[own] for own in truth[:100]]
+        tables = tune_tables(matrix[:100], neighbours, matrix[-200:], size, size // 100, 48, recall=0.96, seed=0)
+        buckets = tables.buckets(matrix)
+        unseen = list(zip(tables.probes(matrix[100:200]), truth[100:]))
+        assert np.mean([np.isin(buckets[own], probes).any(axis=1) for probes, own in unseen]) >= 0.9
+        shares.append(np.mean([np.isin(buckets[200:700], probes).any(axis=1) for probes, _ in unseen]))
+        n_tables.append(tables.n_tables)
+    assert shares == sorted(shares, reverse=True) and shares[-1] < shares[0] / 2
+    assert n_tables[0] < n_tables[-1]
+
+
 def test_odd_rows_take_no_part_and_few_rows_are_all_returned(spark):
     unusable = [None, [], [0.0, -0.0], [1.0, None], [1.0, float("nan")], [float("-inf"), 1.0], [1.0, 1.0, 1.0]]
     usable = [(20, [1.0, 1.0]), (22, [0.0, 1.0]), (21, [1.0, 0.0]), (21, [1.0, 0.0]), (23, [-50.0, 90.0])]
