@@ -42,6 +42,12 @@ def stream_index_signal(spark: SparkSession, data_dir: str) -> DataFrame:
     return _caught_up_signals(spark, data_dir).read()
 
 
+def stream_symbol_calls(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The action behind the live signals for each symbol that has one, after the last delivery."""
+    calls = _caught_up_signals(spark, data_dir).calls().where("action IS NOT NULL")
+    return calls.select("symbol", "bar_ts", "action", "confidence", "newest_ts")
+
+
 def stream_signal_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """The signal that every live refresh showed for each index, as an audit trail."""
     return _caught_up_signals(spark, data_dir).history()

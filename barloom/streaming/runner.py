@@ -1,8 +1,8 @@
 """Reading a landing folder as a stream and driving a live table with it.
 
 Row windows are not allowed on streaming frames, and no delivery is ever too late, so there are no watermarks:
-a live table's state is what it has written, and ``foreachBatch`` applies the batch operators to it. Spark replays
-an unfinished batch after a stop, so every ``apply`` is idempotent.
+a live table's state is what it has written or keeps in Spark's state store, and ``foreachBatch`` applies the batch
+operators to it. Spark replays an unfinished batch after a stop, so every ``apply`` is idempotent.
 """
 
 from __future__ import annotations
@@ -28,6 +28,7 @@ class LiveTable(ABC):
     def __init__(self, spark: SparkSession, out: str) -> None:
         self.spark = spark
         self.out = out
+        self.checkpoint = f"{out}/checkpoint"
 
     def prepare(self, stream: DataFrame) -> DataFrame:
         """The streaming steps that come before ``apply``."""
@@ -48,7 +49,7 @@ class LiveTable(ABC):
             self.prepare(stream)
             .writeStream.outputMode("update")
             .foreachBatch(self._apply_once_evaluated)
-            .option("checkpointLocation", f"{self.out}/checkpoint")
+            .option("checkpointLocation", self.checkpoint)
             .trigger(**trigger)
             .start()
         )

@@ -17,13 +17,16 @@ from barloom.operators.scoring import predict_per_symbol
 from barloom.operators.signals import index_signals
 from barloom.params import HOURLY, SignalParams
 from barloom.session import together
-from barloom.sources.appended import BatchLog, KeyedTable
+from barloom.sources.appended import BatchLog
 from barloom.sources.scratch import materialize, scratch_scope
-from barloom.sources.tables import VERSION_FIELDS
 from barloom.streaming.bars import CleanBars
 from barloom.streaming.runner import LiveTable
+from barloom.streaming.tails import TAIL_BARS, SymbolTails
 
-_CALL_FIELDS = "symbol string, action string, newest_ts timestamp_ntz"
+_CALL_FIELDS = (
+    "symbol string, bar_ts timestamp_ntz, action string, confidence double, newest_ts timestamp_ntz, "
+    "model_version bigint, scored_in bigint"
+)
 _SIGNAL_FIELDS = (
     "refresh_no bigint, index_id bigint, wss double, signal string, n bigint, data_as_of timestamp_ntz, "
     "model_version bigint, previous_signal string"
@@ -33,11 +36,13 @@ _SIGNAL_FIELDS = (
 class IndexSignals(LiveTable):
     """Every index's signal over the stored bars and the feed, without retraining.
 
-    The merged history is the store with the delivered bars laid over it. Beside it, each symbol's scoring tail and
-    current action are kept, so a batch rescores only the symbols it touches and only from their tails.
+    The merged history is the store with the delivered bars laid over it. Spark's state store holds each symbol's
+    newest ``tail_bars`` of it, so a batch rescores only the symbols it touches and only from their tails. The history
+    is read for a symbol whose tail has no labelled bar, and for a model whose windows reach beyond the tails.
+
     ``current_lines`` and ``current_model`` are called for every refresh, so new weights and promotions take effect
-    at once. Tails and actions are labelled with the model's version, and another version rebuilds them for all
-    symbols. Refresh 0 shows the stored bars alone, and refresh n + 1 follows batch n.
+    at once; another model version rescores all symbols. Each refresh logs the symbols' calls and the signals that
+    they add up to. Refresh 0 shows the stored bars alone, and refresh n + 1 follows batch n.
     """
 
     def __init__(
@@ -48,6 +53,7 @@ class IndexSignals(LiveTable):
         out: str,
         interval: str = HOURLY,
         bounds: SignalParams = SignalParams(),
+        tail_bars: int = TAIL_BARS,
     ) -> None:
         spark = stored.sparkSession
         super().__init__(spark, out)
@@ -55,29 +61,31 @@ class IndexSignals(LiveTable):
         self._current_lines, self._current_model = current_lines, current_model
         self._interval, self._bounds = interval, bounds
         self._delivered = CleanBars(spark, out)
-        self._tails = KeyedTable(spark, f"{out}/tails", VERSION_FIELDS, ["symbol"])
-        self._calls = KeyedTable(spark, f"{out}/calls", _CALL_FIELDS, ["symbol"])
+        self._tails = SymbolTails(stored, interval, out, tail_bars)
+        self._calls = BatchLog(spark, f"{out}/calls", _CALL_FIELDS)
         self._log = BatchLog(spark, f"{out}/signals", _SIGNAL_FIELDS)
 
     def start(self, stream: DataFrame, every: str | None = None) -> StreamingQuery:
         if self._log.last_number() is None:
-            model = self._current_model()
+            model, nothing = self._current_model(), self._delivered.read()
             with scratch_scope(self.spark):
-                self._rescore_all(model)
-                self._log.add(0, lambda: self._signals(0, model))
+                self._refresh(0, model, lambda: self._scored(0, model, self._all_tails(0), nothing))
         return super().start(stream, every)
 
     def prepare(self, stream: DataFrame) -> DataFrame:
-        return self._delivered.prepare(bar_ops.at_interval(stream, self._interval))
+        deliveries = self._delivered.prepare(bar_ops.at_interval(stream, self._interval))
+        tails = self._tails.updates(deliveries).withColumn("in_tail", F.lit(True))
+        return tails.unionByName(deliveries.withColumn("in_tail", F.lit(False)), allowMissingColumns=True)
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
-        model = self._model_for(batch_id)
-        if self._tails.label() == self._calls.label() == str(model.version):
-            together(self.spark, lambda: self._delivered.apply(batch, batch_id), lambda: self._rescore(batch, model))
-        else:
-            self._delivered.apply(batch, batch_id)
-            self._rescore_all(model)
-        self._log.add(batch_id + 1, lambda: self._signals(batch_id + 1, model))
+        tails, deliveries = batch.where("in_tail").drop("in_tail"), batch.where("NOT in_tail").drop("in_tail", "bar_id")
+        model = self._model_for(deliveries, batch_id)
+        delivered = self._delivered.read().unionByName(deliveries)
+        together(
+            self.spark,
+            lambda: self._delivered.apply(deliveries, batch_id),
+            lambda: self._refresh(batch_id + 1, model, lambda: self._calls_after(batch_id, model, tails, delivered)),
+        )
 
     def read(self) -> DataFrame:
         return self._log.read(self._log.last_number()).select("index_id", "wss", "signal", "n", "data_as_of")
@@ -86,34 +94,58 @@ class IndexSignals(LiveTable):
         """One row per refresh and index, with the model that gave the signal and whether it had ``changed``."""
         return self._log.read().withColumn("changed", F.expr("coalesce(signal != previous_signal, false)"))
 
-    def _model_for(self, batch_id: int) -> ModelBundle:
-        return self._current_model()
+    def calls(self, refresh_no: int | None = None) -> DataFrame:
+        """What a refresh, by default the last, knew of each symbol that has bars.
 
-    def _rescore_all(self, model: ModelBundle) -> None:
-        history = bar_ops.all_versions(self._stored, self._delivered.read())
-        self._tails.replace(_tails_of(history, model), str(model.version))
-        self._calls.replace(_calls_of(self._tails.read(), history, model), str(model.version))
+        ``bar_ts``, ``action`` and ``confidence`` are null without a labelled bar. ``scored_in`` is the refresh that
+        computed the row.
+        """
+        return self._calls.read(self._log.last_number() if refresh_no is None else refresh_no)
 
-    def _rescore(self, batch: DataFrame, model: ModelBundle) -> None:
-        touched = batch.select("symbol").distinct()
-        before = self._tails.read().join(touched, "symbol", "left_semi")
-        tails = materialize(_tails_of(bar_ops.all_versions(before, batch), model))
-        history = bar_ops.all_versions(self._stored, self._delivered.read().unionByName(batch))
-        together(
-            self.spark,
-            lambda: self._tails.upsert(tails, touched),
-            lambda: self._calls.upsert(_calls_of(tails, history, model), touched),
-        )
+    def _model_for(self, deliveries: DataFrame, batch_id: int) -> ModelBundle:
+        return self._current_model()
 
-    def _signals(self, refresh_no: int, model: ModelBundle) -> DataFrame:
-        calls, lines = materialize(self._calls.read()), self._current_lines()
+    def _refresh(self, refresh_no: int, model: ModelBundle, calls: Callable[[], DataFrame]) -> None:
+        """A replay keeps the calls that it finds written, and with them their model, even if another is current."""
+        is_replay = self._calls.last_number() == refresh_no
+        version = self._version_of(refresh_no, model) if is_replay else model.version
+        self._calls.add(refresh_no, calls)
+        self._log.add(refresh_no, lambda: self._signals(refresh_no).withColumn("model_version", F.lit(version)))
+
+    def _version_of(self, refresh_no: int, model: ModelBundle) -> int:
+        """The version behind a refresh's calls. Where there are none, ``model`` might as well have made them."""
+        call = self._calls.read(refresh_no).select("model_version").first()
+        return call.model_version if call else model.version
+
+    def _calls_after(self, batch_id: int, model: ModelBundle, tails: DataFrame, delivered: DataFrame) -> DataFrame:
+        touched = tails.select("symbol").distinct()
+        if self._version_of(batch_id, model) == model.version:
+            kept = self._calls.read(batch_id).join(touched, "symbol", "left_anti")
+            return kept.unionByName(self._scored(batch_id + 1, model, tails, delivered)).hint("rebalance")
+        others = self._all_tails(batch_id).join(touched, "symbol", "left_anti")
+        return self._scored(batch_id + 1, model, materialize(tails.unionByName(others)), delivered)
+
+    def _all_tails(self, batch_id: int) -> DataFrame:
+        return self._tails.before_batch(batch_id, self.checkpoint)
+
+    def _scored(self, refresh_no: int, model: ModelBundle, tails: DataFrame, delivered: DataFrame) -> DataFrame:
+        newest = tails.groupBy("symbol").agg(F.max("bar_ts").alias("newest_ts"))
+        versions = bar_ops.all_versions(self._stored, delivered).join(newest.select("symbol"), "symbol", "left_semi")
+        recent = tails if scoring_tail_length(model.feature_params) <= self._tails.length else None
+        predictions = predict_per_symbol(bar_ops.winning_versions(versions), model, recent)
+        origin = {"model_version": F.lit(model.version), "scored_in": F.lit(refresh_no)}
+        called = predictions.select("symbol", "bar_ts", "action", "confidence")
+        return newest.join(called, "symbol", "left").withColumns(origin)
+
+    def _signals(self, refresh_no: int) -> DataFrame:
+        calls, lines = self._calls.read(refresh_no), self._current_lines()
         ages = lookup(lines, calls, "symbol").groupBy("index_id").agg(F.max("newest_ts").alias("data_as_of"))
         before = self._log.read(refresh_no - 1).selectExpr("index_id", "signal AS previous_signal")
         return (
             index_signals(calls, lines, self._bounds)
             .join(ages, "index_id", "left")
             .join(before, "index_id", "left")
-            .withColumns({"refresh_no": F.lit(refresh_no), "model_version": F.lit(model.version)})
+            .withColumn("refresh_no", F.lit(refresh_no))
         )
 
 
@@ -135,23 +167,10 @@ class ReleasedSignals(IndexSignals):
         self._releases = releases
         self._clock = BatchLog(self.spark, f"{out}/clock", "sent_at timestamp_ntz")
 
-    def apply(self, batch: DataFrame, batch_id: int) -> None:
-        sent = batch.select("sent_at").union(self._clock.read(batch_id - 1))
+    def _model_for(self, deliveries: DataFrame, batch_id: int) -> ModelBundle:
+        sent = deliveries.select("sent_at").union(self._clock.read(batch_id - 1))
         self._clock.add(batch_id, lambda: sent.selectExpr("max(sent_at) AS sent_at"))
-        super().apply(batch, batch_id)
-
-    def _model_for(self, batch_id: int) -> ModelBundle:
         now = bar_ops.found_instant(self._clock.read(batch_id), F.max("sent_at"))
         released = self._releases.where(F.col("released_at") <= now)
         live = released.orderBy(F.desc("released_at"), F.desc("release_id")).first()
-        return bundle_of(live) if live else super()._model_for(batch_id)
-
-
-def _tails_of(versions: DataFrame, model: ModelBundle) -> DataFrame:
-    return bar_ops.last_instants(bar_ops.winning_versions(versions), scoring_tail_length(model.feature_params))
-
-
-def _calls_of(tails: DataFrame, history: DataFrame, model: ModelBundle) -> DataFrame:
-    predictions = predict_per_symbol(bar_ops.winning_versions(history), model, recent=tails)
-    newest = tails.groupBy("symbol").agg(F.max("bar_ts").alias("newest_ts"))
-    return newest.join(predictions.select("symbol", "action"), "symbol", "left")
+        return bundle_of(live) if live else super()._model_for(deliveries, batch_id)

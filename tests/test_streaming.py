@@ -163,15 +163,15 @@ def test_every_refresh_follows_the_model_that_it_logs(spark, out, tmp_path):
         assert (row.wss, row.signal, row.n) == (batch.wss, batch.signal, batch.n)
 
 
-def test_a_replay_uses_the_release_of_its_time_and_a_late_bar_does_not_turn_the_clock_back(spark, out):
+def test_a_replay_uses_the_release_of_its_time_and_a_late_bar_does_not_turn_the_clock_back(spark, out, consume):
     contrarian = replace(trend_model().classifier, classes=["sell", "hold", "buy"])
     row = as_bundle_row(spark, replace(trend_model(), classifier=contrarian, version=8), STAGING, minute(5))
     releases = row.selectExpr("1L AS release_id", "trained_at AS released_at", "*")
     stored, lines = bars_table(spark, series(range(100, 130))), load_weights(weights_table(spark, {1: [("AAA", 1.0)]}))
-    live = ReleasedSignals(stored, lambda: lines, trend_model(), releases, out)
-    for number, sent in enumerate((4, 5, 1)):
-        live.apply(table(spark, "bar_feed", [bar(symbol="OTHER", sent_at=minute(sent), delivery_id=number)]), number)
-    assert live.history().orderBy("refresh_no").select("model_version", "wss").collect() == [(7, 1), (8, -1), (8, -1)]
+    batches = [[bar(symbol="OTHER", sent_at=minute(sent), delivery_id=number)] for number, sent in enumerate((4, 5, 1))]
+    live = consume(lambda: ReleasedSignals(stored, lambda: lines, trend_model(), releases, out), batches)
+    trail = live.history().orderBy("refresh_no").select("model_version", "wss")
+    assert trail.collect() == [(7, 1), (7, 1), (8, -1), (8, -1)]
 
 
 def test_each_batch_of_requests_is_answered_by_the_current_model(spark, out):
