@@ -10,11 +10,13 @@ from pyspark.sql import DataFrame
 from barloom.cli.options import Invocation
 from barloom.jobs import bar_store, deployment, ingestion, monitoring, retraining, schedules, signals, training
 from barloom.jobs.adoption import adopt_model
+from barloom.jobs.drift_store import DailyHistograms
 from barloom.jobs.serving import publish_index_answers
 from barloom.models.candidates import GRIDS
 from barloom.models.stages import ModelStages
 from barloom.operators import serving
-from barloom.operators.bars import history_of
+from barloom.operators.bars import at_interval, history_of
+from barloom.operators.datasets import labelled_dataset
 from barloom.operators.weights import LEADING_SYMBOLS
 from barloom.plans.catalog import named_queries
 from barloom.sources.reports import written_table
@@ -154,6 +156,15 @@ def drift(run: Invocation) -> DataFrame:
     return monitoring.report_drift(rows, run.args.out)
 
 
+@command(*_FOLDERS, "--store", "--interval", "--since")
+def track_drift(run: Invocation) -> DataFrame:
+    """Bring the stored histograms of days up to date, and write every week's drift bounds from them."""
+    args = run.args
+    histograms = DailyHistograms(run.spark, f"{args.out}/day_histograms_{args.interval}")
+    histograms.update(labelled_dataset(at_interval(run.bars(), args.interval)), args.since)
+    return written_table(histograms.weekly_bounds(), f"{args.out}/weekly_drift")
+
+
 @command(*_FOLDERS, *_MODEL, "--store", "--interval", "--reference-share")
 def class_quality(run: Invocation) -> DataFrame:
     """Write a model's precision, recall and F1 on the newer rows."""

@@ -5,6 +5,7 @@ from __future__ import annotations
 from argparse import Namespace
 from collections.abc import Sequence
 from dataclasses import dataclass
+from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -45,6 +46,7 @@ OPTIONS = {
     "--buy": {"type": float, "default": SignalParams.buy, "help": "score at or above which to buy"},
     "--sell": {"type": float, "default": SignalParams.sell, "help": "score at or below which to sell"},
     "--reference-share": {"type": float, "default": REFERENCE_SHARE, "help": "share of rows on the older side"},
+    "--since": {"type": date.fromisoformat, "help": "leave the stored days before this date as they are"},
     "--drift-threshold": {"type": int, "default": GateParams.drift_threshold, "help": "most features that may drift"},
     "--f1-threshold": {"type": float, "default": GateParams.f1_threshold, "help": "lowest macro F1 that passes"},
     "--candidates": {"nargs": "+", "choices": MODEL_NAMES, "default": MODEL_NAMES},

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from barloom.jobs import monitoring
+from barloom.jobs.drift_store import DailyHistograms
 from barloom.models.linear import staged_row
 from barloom.operators import calibration, drift, evaluation, gate, releases
 from barloom.operators.datasets import labelled_dataset
@@ -52,6 +53,13 @@ def weekly_gate_history(spark: SparkSession, data_dir: str) -> DataFrame:
     return gate.weekly_gate_history(hourly_bars(spark, data_dir), stored_model(spark, data_dir))
 
 
+def weekly_drift_bounds(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How far each feature moved in every week against the weeks before it, from stored histograms of days."""
+    histograms = DailyHistograms(spark, scratch_path(spark, "histograms"))
+    histograms.update(labelled_dataset(hourly_bars(spark, data_dir)))
+    return histograms.weekly_bounds()
+
+
 def live_release_review(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every promotion and rollback against the model it replaced, on the bars of its live period."""
     *inputs, bundles = read_tables(spark, data_dir, "model_releases", "bars", "bar_feed", "model_bundles")

@@ -4,7 +4,7 @@ import pytest
 
 from barloom import cli
 from barloom.sources.tables import read_table
-from tests.support import json_report, stated
+from tests.support import assert_same_rows, json_report, stated
 
 pytestmark = pytest.mark.usefixtures("standard_slices")
 
@@ -27,6 +27,11 @@ def test_a_named_query_is_written(spark, run, out, duck):
     assert spark.read.parquet(f"{out}/latest_quotes").count() == stated(duck, "latest_quotes").num_rows
 
 
+def test_drift_is_tracked_from_stored_histograms(spark, run, out, duck):
+    run("track-drift", "--since", "2000-01-01")
+    assert_same_rows(spark.read.parquet(f"{out}/weekly_drift"), stated(duck, "weekly_drift_bounds"))
+
+
 def test_a_missing_history_is_reported(run):
     with pytest.raises(SystemExit, match="No 5m history is stored for NOBODY"):
         run("history", "nobody", "--interval", "5m")

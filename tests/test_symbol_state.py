@@ -54,7 +54,8 @@ def test_tails_are_the_newest_winners_whatever_the_order_of_arrival(spark, out,
     stored, arrivals = with_ids(stored, "bar_id"), draw.sample(deliveries * 2, 2 * len(deliveries))
     tails = SymbolTails(table(spark, "bars", stored), "1h", out, length=8)
     small_chunks = {"spark.sql.execution.arrow.maxRecordsPerBatch": "10"}
-    with settings(spark, small_chunks | {"spark.sql.streaming.stateStore.providerClass": f"{STATE_PACKAGE}.{provider}"}):
+    store = {"spark.sql.streaming.stateStore.providerClass": f"{STATE_PACKAGE}.{provider}"}
+    with settings(spark, small_chunks | store):
         writer = tails.updates(land(arrivals[:70], arrivals[70:])).writeStream.trigger(availableNow=True)
         writer.start(format="noop", outputMode="update", checkpointLocation=f"{out}/checkpoint").awaitTermination()
         held = tails.before_batch(2, f"{out}/checkpoint").collect()
