@@ -66,9 +66,9 @@ class ProbeIndex:
         return _meet(entries, visits, ["bucket"], _look_up, f"{own}, shelf bigint, ids array<bigint>")
 
     def all_rows(self, queries: DataFrame) -> DataFrame:
-        """Every row as a candidate of each query; null ``ids`` stand for a whole shelf."""
+        """Every row as a candidate of each query; empty ``ids`` stand for a whole shelf."""
         shelves = f"explode(sequence(0L, {self._n_shelves - 1}L)) AS shelf"
-        return queries.selectExpr("vec_id AS query_id", "embedding", shelves, "CAST(NULL AS array<bigint>) AS ids")
+        return queries.selectExpr("vec_id AS query_id", "embedding", shelves, "CAST(array() AS array<bigint>) AS ids")
 
     def rerank(self, candidates: DataFrame, k: int) -> DataFrame:
         """``query_id, vec_id, distance`` of each query's ``k`` nearest candidates on every shelf."""
@@ -116,7 +116,10 @@ def _meet(
                 elif residents is not None:
                     yield from serve(residents, rows)
 
-    held, visitors = held.withColumn("is_visitor", F.lit(False)), visitors.withColumn("is_visitor", F.lit(True))
+    # Spark is many times slower at handing Arrow a run of null lists than one of empty lists.
+    lists = [name for name, kind in visitors.dtypes if kind.startswith("array") and name not in held.columns]
+    held = held.withColumns({"is_visitor": F.lit(False)} | dict.fromkeys(lists, F.array()))
+    visitors = visitors.withColumn("is_visitor", F.lit(True))
     both = held.unionByName(visitors, allowMissingColumns=True).repartition(shuffle_width(held.sparkSession), "place")
     return both.sortWithinPartitions("place", "is_visitor", *order).mapInArrow(by_place, schema)
 
@@ -162,8 +165,8 @@ def _rerank(rows: pa.RecordBatch, candidates: Batches, k: int) -> Batches:
     shelf = Shelf(rows)
 
     def answer(lists: pa.RecordBatch) -> pa.RecordBatch:
-        ids = None if lists["ids"].null_count else lists["ids"].flatten().to_numpy()
-        return shelf.nearest(lists["query_id"][0].as_py(), lists["embedding"][0].values.to_numpy(), k, ids)
+        query, ids = lists["embedding"][0].values.to_numpy(), lists["ids"].flatten().to_numpy()
+        return shelf.nearest(lists["query_id"][0].as_py(), query, k, ids if len(ids) else None)
 
     answers = (answer(pa.concat_batches(list(lists))) for _, lists in runs(candidates, "asker"))
     for _, step in groupby(enumerate(answers), lambda numbered: numbered[0] // _QUERIES_PER_STEP):

@@ -113,7 +113,8 @@ def tune_tables(
     options = []
     stages = zip(drawn.probes_by_hashes(queries), drawn.buckets_by_hashes(near), drawn.buckets_by_hashes(far))
     for n_hashes, (probes, *buckets) in enumerate(stages):
-        to_near, to_far = (_probes_to_find(own, probes[owners]) for own in buckets)
+        probed = probes[owners]
+        to_near, to_far = (_probes_to_find(own, probed) for own in buckets)
         needed = np.quantile(to_near, recall, axis=0, method="inverted_cdf")
         if needed[-1] > MAX_PROBES:
             break
