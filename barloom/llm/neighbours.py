@@ -28,12 +28,12 @@ class SearchSettings:
     """How the index is fitted and laid out.
 
     At most ``sample_size`` queries are answered by brute force, and as many rows are sampled, to choose the slot
-    width and the numbers of hashes, probes and tables, up to ``max_tables``, that reach ``recall`` on them. A task
-    holds about ``shelf_rows`` vectors at a time.
+    width and the numbers of hashes and probes that reach ``recall`` on them. More tables leave fewer candidates, and
+    each costs one id per row. A task holds about ``shelf_rows`` vectors at a time.
     """
 
     recall: float = 0.96
-    max_tables: int = 48
+    n_tables: int = 16
     sample_size: int = 200
     shelf_rows: int = 8192
     seed: int = 0
@@ -99,9 +99,7 @@ def _fit_tables(
         return None
     targets, others = (as_matrix(part["embedding"]).astype(np.float64) for part in (truth, background))
     neighbours = [targets[truth["query_id"].to_numpy() == query_id] for query_id in ids]
-    return tune_tables(
-        points, neighbours, others, n_rows, queries.count(), settings.max_tables, settings.recall, settings.seed
-    )
+    return tune_tables(points, neighbours, others, n_rows, settings.n_tables, settings.recall, settings.seed)
 
 
 def _first_copies(rows: DataFrame, count: int) -> DataFrame:

@@ -10,6 +10,7 @@ from __future__ import annotations
 from collections import deque
 from collections.abc import Iterator
 from dataclasses import dataclass, replace
+from itertools import islice
 
 import numpy as np
 
@@ -91,43 +92,40 @@ def tune_tables(
     neighbours: list[np.ndarray],
     background: np.ndarray,
     n_rows: int,
-    n_queries: int,
-    max_tables: int,
+    n_tables: int,
     recall: float,
     seed: int,
 ) -> HashTables:
-    """The numbers of hashes, tables and probes that find ``recall`` of sample queries' neighbours with least work.
+    """The numbers of hashes and probes that find ``recall`` of sample queries' true neighbours with least work.
 
-    A query's work is its candidates, its probes and its share of the index's entries, so a larger search gets more
-    and finer tables. Candidates are estimated from a ``background`` sample of the rows. The last resort is a table without
-    a hash, which is one bucket, so the recall is always reached.
+    A query's work is its probes and its candidates among ``n_rows``, which are estimated from a ``background`` sample,
+    so a larger search gets finer buckets. The number of tables is given, which keeps the index in proportion to the
+    rows. The last resort is one table without a hash, which is one bucket, so the recall is always reached.
     """
     owners = np.repeat(np.arange(len(queries)), [len(found) for found in neighbours])
     near = np.concatenate(neighbours)
     far = background[np.random.default_rng(seed).integers(len(background), size=len(owners))]
     reach = np.quantile(np.linalg.norm(near - queries[owners], axis=1), _FAR_QUANTILE)
-    drawn = HashTables.draw(max_tables, queries.shape[1], SLOT_WIDTH * reach or 1.0, seed)
+    drawn = HashTables.draw(n_tables, queries.shape[1], SLOT_WIDTH * reach or 1.0, seed)
     slots = np.floor(drawn.positions(background))
     collision = (slots == np.roll(slots, 1, axis=0)).mean()
 
-    options = []
+    best, least_work = drawn.first(0, n_tables=1), np.inf
     stages = zip(drawn.probes_by_hashes(queries), drawn.buckets_by_hashes(near), drawn.buckets_by_hashes(far))
-    for n_hashes, (probes, *buckets) in enumerate(stages):
+    for n_hashes, (probes, *buckets) in islice(enumerate(stages), 1, None):
         probed = probes[owners]
         to_near, to_far = (_probes_to_find(own, probed) for own in buckets)
-        needed = np.quantile(to_near, recall, axis=0, method="inverted_cdf")
-        if needed[-1] > MAX_PROBES:
+        n_probes = int(np.quantile(to_near, recall, method="inverted_cdf"))
+        if n_probes > MAX_PROBES:
             break
-        for last in np.flatnonzero(needed <= MAX_PROBES):
-            n_tables, n_probes = int(last) + 1, int(needed[last])
-            # A share too small for the sample to show is still at least that of the query's own buckets.
-            share = max((to_far[:, last] <= n_probes).mean(), 1 - (1 - collision**n_hashes) ** n_tables)
-            options.append((share * n_rows + n_tables * (n_probes + n_rows / n_queries), n_hashes, n_tables, n_probes))
-    _, n_hashes, n_tables, n_probes = min(options, key=lambda option: (option[1] == 0, option))
-    return replace(drawn.first(n_hashes, n_tables), n_probes=n_probes)
+        # A share too small for the sample to show is still at least that of the query's own buckets.
+        share = max((to_far <= n_probes).mean(), 1 - (1 - collision**n_hashes) ** n_tables)
+        if (work := share * n_rows + n_tables * n_probes) < least_work:
+            best, least_work = replace(drawn.first(n_hashes), n_probes=n_probes), work
+    return best
 
 
 def _probes_to_find(buckets: np.ndarray, probes: np.ndarray) -> np.ndarray:
-    """Per pair, the probes per table that find it with one table, with two, and so on; one too many if none do."""
-    hits = probes == buckets[..., None]
-    return np.minimum.accumulate(np.where(hits.any(axis=2), hits.argmax(axis=2), MAX_PROBES) + 1, axis=1)
+    """Per pair, the probes of each table that it takes to find it in some table; one too many if none do."""
+    hits = (probes == buckets[..., None]).any(axis=1)
+    return np.where(hits.any(axis=1), hits.argmax(axis=1), MAX_PROBES) + 1

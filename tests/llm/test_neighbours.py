@@ -67,7 +67,7 @@ def test_probes_come_in_the_order_of_their_cost():
 def test_on_clustered_vectors_few_rows_are_candidates():
     matrix = clustered(6000, 2)
     neighbours = [matrix[brute_force(matrix, query_id)] for query_id in range(50)]
-    tables = tune_tables(matrix[:50], neighbours, matrix[50:250], 6000, 60, max_tables=3, recall=0.96, seed=0)
+    tables = tune_tables(matrix[:50], neighbours, matrix[50:250], 6000, n_tables=3, recall=0.96, seed=0)
     probed = [np.isin(tables.buckets(matrix), probes).any(axis=1).mean() for probes in tables.probes(matrix[:50])]
     assert np.mean(probed) < 0.15
 
@@ -87,19 +87,20 @@ def test_what_several_tables_find_is_measured_once_also_in_a_hot_bucket(spark):
 
 
 def test_the_share_of_candidates_falls_as_uniform_rows_grow_and_unseen_queries_keep_their_recall():
-    shares, n_tables = [], []
+    shares, n_hashes = [], []
     for size in (2_000, 10_000, 50_000):
         matrix = np.random.default_rng(size).normal(size=(size, 16))
         truth = [brute_force(matrix, query_id) for query_id in range(200)]
         neighbours = [matrix[own] for own in truth[:100]]
-        tables = tune_tables(matrix[:100], neighbours, matrix[-200:], size, size // 100, 48, recall=0.96, seed=0)
+        tables = tune_tables(matrix[:100], neighbours, matrix[-200:], size, n_tables=16, recall=0.96, seed=0)
         buckets = tables.buckets(matrix)
         unseen = list(zip(tables.probes(matrix[100:200]), truth[100:]))
         assert np.mean([np.isin(buckets[own], probes).any(axis=1) for probes, own in unseen]) >= 0.9
         shares.append(np.mean([np.isin(buckets[200:700], probes).any(axis=1) for probes, _ in unseen]))
-        n_tables.append(tables.n_tables)
+        n_hashes.append(len(tables.factors))
+        assert tables.n_tables == 16
     assert shares == sorted(shares, reverse=True) and shares[-1] < shares[0] / 2
-    assert n_tables[0] < n_tables[-1]
+    assert n_hashes[0] < n_hashes[-1]
 
 
 def test_odd_rows_take_no_part_and_few_rows_are_all_returned(spark):
