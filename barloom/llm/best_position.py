@@ -42,12 +42,11 @@ class ImpactLists:
     def __init__(
         self, ids: np.ndarray, sizes: np.ndarray, terms: np.ndarray, impacts: np.ndarray, n_terms: int
     ) -> None:
-        documents = np.repeat(np.arange(len(ids)), sizes)
         order = np.argsort(terms * (impacts.max(initial=0) + 1) - impacts)
-        self._ids, self._n_terms = ids, n_terms
-        self._documents, self._impacts = documents[order], impacts[order]
+        self._documents, self._impacts = np.repeat(np.arange(len(ids)), sizes)[order], impacts[order]
         self._starts = offsets_of(np.bincount(terms, minlength=n_terms))
-        self._postings, self._positions = documents * n_terms + terms, np.empty_like(order)
+        self._ids, self._sizes, self._firsts = ids, sizes, offsets_of(sizes)
+        self._terms, self._positions = terms, np.empty_like(order)
         self._positions[order] = np.arange(len(order))
 
     def search(self, terms: np.ndarray, weights: np.ndarray, leaders: Leaders) -> int:
@@ -57,24 +56,33 @@ class ImpactLists:
         equals that score may have a smaller id.
         """
         seen = bytearray(len(self._impacts))
-        marks = np.frombuffer(seen, bool)
+        marks, weight_of = np.frombuffer(seen, bool), np.zeros(len(self._starts), np.int64)
+        weight_of[terms] = weights
+        terms = terms[weights > 0]
         unseen, ends = self._starts[terms], self._starts[terms + 1]
         n_scored, accesses = 0, FIRST_ACCESSES
         while True:
             # An unseen document is in no list that has been seen to its end.
-            terms, weights, unseen, ends = (part[unseen < ends] for part in (terms, weights, unseen, ends))
-            if weights @ self._impacts[unseen] < leaders.kth:
+            terms, unseen, ends = (part[unseen < ends] for part in (terms, unseen, ends))
+            if weight_of[terms] @ self._impacts[unseen] < leaders.kth:
                 return n_scored
             read = ranges(unseen, np.minimum(ends - unseen, accesses))
             documents = np.unique(self._documents[read[~marks[read]]])
-            positions, holds = self._look_up(documents, terms)
-            marks[positions[holds]] = True
-            leaders.offer(self._ids[documents], (self._impacts[positions] * holds) @ weights)
+            positions, scores = self._look_up(documents, weight_of)
+            marks[positions] = True
+            leaders.offer(self._ids[documents], scores)
             gaps = np.array([seen.find(0, *span) for span in zip(unseen.tolist(), ends.tolist())])
             unseen, n_scored, accesses = np.where(gaps < 0, ends, gaps), n_scored + len(documents), 2 * accesses
 
-    def _look_up(self, documents: np.ndarray, terms: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """Random access: each document's position in each term's list, and whether it has one."""
-        wanted = documents[:, None] * self._n_terms + terms
-        found = np.minimum(self._postings.searchsorted(wanted), len(self._postings) - 1)
-        return self._positions[found], self._postings[found] == wanted
+    def _look_up(self, documents: np.ndarray, weight_of: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Random access: the positions of documents in the weighted lists, of which each is in one, and their scores.
+
+        It goes through the documents' own postings, so however long a query is, it costs no more than the shard holds.
+        """
+        sizes = self._sizes[documents]
+        postings = ranges(self._firsts[documents], sizes)
+        weights = weight_of.take(self._terms.take(postings))
+        asked = np.flatnonzero(weights > 0)
+        positions = self._positions.take(postings.take(asked))
+        gains = self._impacts.take(positions) * weights.take(asked)
+        return positions, np.add.reduceat(gains, asked.searchsorted(offsets_of(sizes)[:-1]))

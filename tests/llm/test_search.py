@@ -3,6 +3,7 @@
 import math
 import re
 import string
+import tracemalloc
 from collections import Counter
 
 import duckdb
@@ -79,6 +80,18 @@ def test_best_positions_stop_where_the_last_read_positions_would_not(monkeypatch
     assert leaders.scores.tolist() == [24, 24, 24]
 
 
+def test_a_very_long_query_needs_memory_for_the_postings_not_for_documents_times_terms():
+    size = 20_000
+    numbers, leaders = np.arange(size), Leaders(2)
+    lists = ImpactLists(numbers, np.ones(size, np.int64), numbers, numbers + 1, size)
+    tracemalloc.start()
+    lists.search(numbers, np.full(size, 3), leaders)
+    _, peak_bytes = tracemalloc.get_traced_memory()
+    tracemalloc.stop()
+    assert (leaders.ids.tolist(), leaders.scores.tolist()) == ([size - 1, size - 2], [3 * size, 3 * size - 3])
+    assert peak_bytes < 500 * size
+
+
 @pytest.mark.parametrize("plan", [{}, {"block_bytes": 400, "shard_postings": 300}], ids=["whole", "in pieces"])
 def test_odd_rows_rank_as_by_brute_force(spark, plan):
     corpus = [(number, prose(5 + number % 90, number)) for number in range(200)]
