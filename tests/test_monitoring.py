@@ -11,7 +11,7 @@ from barloom.operators.calibration import calibrate_confidence
 from barloom.params import FEATURES
 from barloom.plans.monitoring import queries
 from barloom.sources.reports import from_records
-from tests.support import column, json_report, keyed, stated
+from tests.support import assert_same_rows, column, executed_plan, json_report, keyed, stated
 
 SIDES_SCHEMA = "is_reference boolean, " + ", ".join(f"{name} double" for name in FEATURES)
 
@@ -118,3 +118,18 @@ def test_calibration_of_the_logged_models(spark, data_dir, duck):
     assert {name: curve.n for name, curve in curves.items()} == outcomes.groupby("model_name").size().to_dict()
     for name, calls in outcomes.groupby("model_name"):
         assert_is_the_optimum(curves[name], calls.confidence.to_numpy(), calls.is_correct.to_numpy())
+
+
+def test_short_symbols_are_tested_in_one_task_and_long_ones_across_tasks_alike(spark, monkeypatch):
+    monkeypatch.setattr(drift, "MAX_ROWS_IN_TASK", 100)
+    records = [
+        {"symbol": symbol, "bar_id": number, "is_reference": number < int(size * 0.7)}
+        | dict(zip(FEATURES, values))
+        | ({"rsi": None, "ma_s": np.nan} if number % 7 == 0 else {})
+        for symbol, size in {"LONG": 300, "SHORT": 90, "PAIR": 2, "LONE": 1}.items()
+        for number, values in enumerate(awkward_sample(size, 0.0, size))
+    ]
+    rows = from_records(spark, records[::-1], f"symbol string, bar_ts timestamp_ntz, bar_id long, {SIDES_SCHEMA}")
+    tests = drift.drift_by_symbol(rows)
+    assert_same_rows(tests, drift.grouped_drift(rows, ["symbol"], large_groups=False))
+    assert "FlatMapGroupsInArrow" in executed_plan(tests)
