@@ -116,7 +116,8 @@ def signal(run: Invocation) -> DataFrame:
 @command(*_SIGNAL)
 def backtest(run: Invocation) -> DataFrame:
     """Publish each index's signal at every time of its history."""
-    return signals.run_backtest(run.bars(), run.lines(), run.model(), run.args.out, run.args.interval, run.bounds())
+    inputs, args = (run.bars(), run.lines(), run.model()), run.args
+    return signals.run_backtest(*inputs, args.out, args.interval, run.bounds(), details_compression="gzip")
 
 
 @command(*_FOLDERS, *_MODEL, "--max-symbols", "--days")

@@ -77,7 +77,7 @@ def change_histogram(spark: SparkSession, data_dir: str) -> DataFrame:
 def index_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
     """The production model's signal at every hour of each index's history, from the bars known by then."""
     bars, lines, model = all_bars(spark, data_dir), index_lines(spark, data_dir), stored_model(spark, data_dir)
-    return jobs.run_backtest(bars, lines, model, scratch_path(spark, "backtest"))
+    return jobs.run_backtest(bars, lines, model, scratch_path(spark, "backtest"), details_compression="gzip")
 
 
 def backtest_predictions(spark: SparkSession, data_dir: str) -> DataFrame:

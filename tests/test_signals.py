@@ -1,5 +1,6 @@
 """Scoring, index signals, their reports and their history."""
 
+import gzip
 import json
 import math
 from datetime import timedelta
@@ -188,3 +189,17 @@ def test_the_hourly_refresh_keeps_old_bars_where_a_download_fails(spark, out):
     for _ in range(2):
         result = jobs.hourly_refresh(*inputs, bars, trend_model(), out, max_symbols=2)
         assert sorted(result.collect()) == [(1, "page", 2, 1, 0.4, 3, "HOLD"), (2, "page", 1, 0, None, None, None)]
+
+
+def test_compressed_details_carry_their_ticks_signal_in_one_part_or_several(spark, out, monkeypatch):
+    monkeypatch.setattr(jobs, "ENTRIES_PER_PART", 2)
+    bars = bars_table(spark, series(RISING, "UP"), series(FALLING, "DOWN"), series(RISING, "ALSO"))
+    indices = {1: [("UP", 3.0), ("DOWN", 1.0)], 2: [("UP", 1.0), ("DOWN", 8.0), ("ALSO", 1.0)]}
+    jobs.run_backtest(bars, load_weights(weights_table(spark, indices)), trend_model(), out, details_compression="gzip")
+    files = Path(out, "backtest_details").glob("*.json.gz")
+    details = [json.loads(line) for file in files for line in gzip.decompress(file.read_bytes()).splitlines()]
+    ticks = {(tick["index_id"], tick["timestamp"]): tick for tick in json_report(f"{out}/backtest_series")}
+    assert len(ticks) == 8 and sorted(len(part["predictions"]) for part in details) == [1] * 4 + [2] * 8
+    for part in details:
+        assert part == part | ticks[part["index_id"], part["timestamp"]]
+        assert part["num_symbols"] == len(indices[part["index_id"]])
