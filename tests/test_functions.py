@@ -8,7 +8,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from barloom.functions import actions, casing, kolmogorov, markup, numbers, times
+from barloom.functions import actions, barrier, casing, kolmogorov, markup, numbers, times
 from barloom.params import LabelParams, SignalParams
 from barloom.sources.reports import from_records
 
@@ -134,3 +134,10 @@ def test_exact_and_limiting_probabilities_meet_for_large_samples():
     statistics = np.array([0.01, 0.02, 0.03])
     exact = kolmogorov.exact_probability(statistics, 10_000, 4_286)
     assert exact == pytest.approx(kolmogorov.limiting_probability(statistics, 10_000, 4_286), abs=0.01)
+
+
+def test_a_formula_that_is_compiled_apart_is_neither_fused_nor_interpreted(spark):
+    rows = spark.range(3).selectExpr(f"{barrier.compiled_apart('nullif(id, 1) * 7')} AS product")
+    assert [row.product for row in rows.collect()] == [0, None, 14]
+    projection = rows._jdf.queryExecution().executedPlan().toString().splitlines()[0]
+    assert projection.startswith("Project") and projection.index("lambdafunction") < projection.index("* 7")
