@@ -167,3 +167,11 @@ def settings(spark, values):
                 spark.conf.unset(key)
             else:
                 spark.conf.set(key, value)
+
+
+class Unchecked(np.ndarray):
+    """A table that refuses the slower lookup with bounds checks, and any place outside it."""
+
+    def take(self, places, mode="raise"):
+        assert mode != "raise"
+        return np.asarray(self)[np.unravel_index(places, self.shape)]
