@@ -133,3 +133,16 @@ def test_short_symbols_are_tested_in_one_task_and_long_ones_across_tasks_alike(s
     tests = drift.drift_by_symbol(rows)
     assert_same_rows(tests, drift.grouped_drift(rows, ["symbol"], large_groups=False))
     assert "FlatMapGroupsInArrow" in executed_plan(tests)
+
+
+def test_windows_are_tested_alike_whether_their_deciding_bins_are_broadcast_or_joined(spark, monkeypatch):
+    rows = sides(spark, awkward_sample(150, 0, 1), awkward_sample(90, 0.3, 2))
+    dated = rows.selectExpr("* EXCEPT (is_reference)", "if(is_reference, 0, 2) + pmod(hash(log_return), 2) AS day")
+    days = [{"run": 1, "day": day, "is_reference": day < 2} for day in range(4)]
+    windows = from_records(spark, days, "run int, day int, is_reference boolean")
+    histograms, kept = drift.segment_histograms(dated, ["day"]), ["feature", "n_ref", "n_cur", "ks_stat"]
+    assert "REBALANCE_PARTITIONS_BY_COL" in executed_plan(histograms)
+    expected = drift.feature_drift(rows).select(kept)
+    for limit in (drift.MAX_BROADCAST_BINS, 0):
+        monkeypatch.setattr(drift, "MAX_BROADCAST_BINS", limit)
+        assert_same_rows(drift.windowed_drift(dated, histograms, windows, ["run"]).select(kept), expected)
