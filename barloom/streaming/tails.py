@@ -11,6 +11,7 @@ from __future__ import annotations
 from collections.abc import Iterator
 from functools import partial
 
+import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -93,15 +94,23 @@ class SymbolTails:
 
 
 def _advance(key: tuple, arrivals: Iterator[pd.DataFrame], state: GroupState, length: int) -> Iterator[pd.DataFrame]:
-    """Fold a symbol's arrivals into its tail, a chunk at a time, and emit the tail if a delivery was among them."""
-    tail = pd.DataFrame({"symbol": key[0], **dict(zip(_TYPES, state.get))}) if state.exists else None
+    """Fold a symbol's arrivals into its tail, a chunk at a time, and emit the tail if a delivery was among them.
+
+    This runs once per symbol on a few rows, where plain arrays cost a small part of what operations on frames do.
+    """
+    held = state.get if state.exists else [()] * len(_TYPES)
+    tail = {name: np.array(own, np.int64 if name in _ORDER else float) for name, own in zip(_TYPES, held)}
     is_touched = False
     for versions in arrivals:
-        is_touched |= bool(versions["issued"].max() > _STORED)
-        tail = _newest(pd.concat([tail, versions]), length)
-    state.update(tuple(tail[name].tolist() for name in _TYPES))
+        arrived = {name: versions[name].to_numpy() for name in _TYPES}
+        is_touched |= bool((arrived["issued"] > _STORED).any())
+        merged = {name: np.concatenate([own, arrived[name]]) for name, own in tail.items()}
+        order = np.lexsort([merged[name] for name in reversed(_ORDER)])
+        winners = np.append(order[:-1][np.diff(merged["instant"][order]) != 0], order[-1:])
+        tail = {name: own[winners[-length:]] for name, own in merged.items()}
+    state.update(tuple(own.tolist() for own in tail.values()))
     if is_touched:
-        yield tail
+        yield pd.DataFrame({"symbol": key[0], **tail})
 
 
 def _trim(chunks: Iterator[pd.DataFrame], length: int) -> Iterator[pd.DataFrame]:
