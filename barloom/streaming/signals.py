@@ -69,7 +69,7 @@ class IndexSignals(LiveTable):
         if self._log.last_number() is None:
             model, nothing = self._current_model(), self._delivered.read()
             with scratch_scope(self.spark):
-                self._refresh(0, model, lambda: self._scored(0, model, self._all_tails(0), nothing))
+                self._refresh(0, model, lambda: self._scored(0, model, self._all_tails(0, model), nothing))
         return super().start(stream, every)
 
     def prepare(self, stream: DataFrame) -> DataFrame:
@@ -122,11 +122,11 @@ class IndexSignals(LiveTable):
         if self._version_of(batch_id, model) == model.version:
             kept = self._calls.read(batch_id).join(touched, "symbol", "left_anti")
             return kept.unionByName(self._scored(batch_id + 1, model, tails, delivered)).hint("rebalance")
-        others = self._all_tails(batch_id).join(touched, "symbol", "left_anti")
+        others = self._all_tails(batch_id, model).join(touched, "symbol", "left_anti")
         return self._scored(batch_id + 1, model, materialize(tails.unionByName(others)), delivered)
 
-    def _all_tails(self, batch_id: int) -> DataFrame:
-        return self._tails.before_batch(batch_id, self.checkpoint)
+    def _all_tails(self, batch_id: int, model: ModelBundle) -> DataFrame:
+        return self._tails.before_batch(batch_id, self.checkpoint, scoring_tail_length(model.feature_params))
 
     def _scored(self, refresh_no: int, model: ModelBundle, tails: DataFrame, delivered: DataFrame) -> DataFrame:
         newest = tails.groupBy("symbol").agg(F.max("bar_ts").alias("newest_ts"))

@@ -61,14 +61,18 @@ class SymbolTails:
         )
         return self._unpacked(tails)
 
-    def before_batch(self, batch_id: int, checkpoint: str) -> DataFrame:
-        """The tails of all symbols as a batch finds them, from the ``checkpoint`` of the query that keeps them."""
+    def before_batch(self, batch_id: int, checkpoint: str, needed: int | None = None) -> DataFrame:
+        """The tails of all symbols as a batch finds them, from the ``checkpoint`` of the query that keeps them.
+
+        If only so many of each tail's newest bars are ``needed``, older ones may be left out.
+        """
         if batch_id == 0:
             self._write_seed()
             return self._unpacked(self._spark.read.schema(_PACKED_FIELDS).parquet(f"{self._folder.path}/{_SEED}"))
         state = self._spark.read.load(checkpoint, "statestore", batchId=batch_id - 1)
         lists = state.select("key.symbol", "value.groupState.*")
-        return self._unpacked(lists.select("symbol", F.inline(F.arrays_zip(*_TYPES))))
+        count = F.least(F.array_size("instant"), F.lit(needed or self.length))
+        return self._unpacked(lists.select("symbol", F.inline(F.slice(F.arrays_zip(*_TYPES), -count, count))))
 
     def _write_seed(self) -> None:
         if not self._folder.exists(_SETTINGS):

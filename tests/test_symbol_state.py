@@ -109,3 +109,13 @@ def test_calls_written_before_a_stop_keep_their_model(spark, out, land, lines):
     live.catch_up(stream)
     live.catch_up(land(falling(32)))
     assert [row.model_version for row in live.history().orderBy("refresh_no").collect()] == [7, 7, 8]
+
+
+def test_only_the_needed_end_of_each_tail_is_unpacked(spark, out, land):
+    stored = bars_table(spark, series(range(1, 7), "LONG"), series([9], "SHORT"))
+    tails = SymbolTails(stored, "1h", out, length=5)
+    updates = tails.updates(land([bar(7.0, minute(6), "LONG", delivery_id=1, sent_at=minute(7))]))
+    writer = updates.writeStream.outputMode("update").format("noop").option("checkpointLocation", f"{out}/checkpoint")
+    writer.trigger(availableNow=True).start().awaitTermination()
+    held = tails.before_batch(1, f"{out}/checkpoint", needed=2).select("symbol", "close_px").collect()
+    assert sorted(held) == [("LONG", 6.0), ("LONG", 7.0), ("SHORT", 9.0)]
