@@ -132,3 +132,11 @@ def test_only_a_side_of_checked_size_is_broadcast(spark, rows, monkeypatch, limi
         joined = rows.join(broadcast_if_small(cold_keys), "key")
         assert ("Broadcast" in executed_plan(joined), joined.count()) == (is_small, 2000)
         assert prefiltered(rows, cold_keys).count() == (2000 if is_small else 4000)
+
+
+def test_narrowing_keeps_exactly_the_wanted_slices_and_the_uncut_groups(rows):
+    slices = Slices.plan(rows, ORDERING)
+    wanted = [0, 2, slices.n_cuts]
+    expected = slices.assign(rows).where(F.col(SLICE).isin(wanted) | ~slices.in_cut_group()).drop(SLICE)
+    assert_same_rows(slices.narrowed(rows, wanted), expected)
+    assert expected.count() < slices.narrowed(rows, range(slices.n_cuts)).count() == rows.count()
