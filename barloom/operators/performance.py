@@ -24,10 +24,11 @@ def period_returns(
     A constituent's price is its last close, however old. One without two positive prices adds nothing.
     """
     probes, calls = together(bars.sparkSession, partial(tick_probes, bars, lines), partial(materialize, calls))
-    closes = complete(bars).selectExpr("symbol", "bar_ts AS available_at", "bar_id", "close_px AS price")
-    prices = materialize(at_ticks(probes, closes).select("index_id", "symbol", "signal_ts", "weight", "price"))
+    closes = complete(bars).selectExpr("symbol", "bar_ts AS available_at", "bar_id AS price_id", "close_px AS price")
+    known = at_ticks(probes, closes, calls).select("index_id", "symbol", "signal_ts", "weight", "price", "action")
+    known = materialize(known)
     steps = rolling(
-        prices,
+        known.drop("action"),
         Ordering(("index_id", "symbol"), ("signal_ts",)),
         lambda rows, timeline: rows.selectExpr("*", f"lead(price) OVER ({timeline}) AS next_price"),
         after=1,
@@ -36,7 +37,7 @@ def period_returns(
     gain = "if(price > 0 AND next_price > 0, weight * (next_price - price) / price, 0)"
     periods = steps.where("next_price IS NOT NULL").groupBy("index_id", "signal_ts")
     returns = periods.agg(F.expr(f"round(sum({gain}), 12) AS period_return"))
-    history = replay_signals(at_ticks(probes, calls).where("action IS NOT NULL"), bounds)
+    history = replay_signals(known.where("action IS NOT NULL"), bounds)
     return history.join(returns, ["index_id", "signal_ts"])
 
 
