@@ -195,7 +195,10 @@ class Backfill:
 
         with trainer(rows.where("is_train"), len(identities)) as fit:
             classifiers = dict(zip(self._candidates, concurrently(self._spark, stored, self._candidates)))
-        rows = rows.withColumnRenamed("action", "actual_action")
+        rows = rows.where("is_latest OR NOT is_reference OR NOT is_train").withColumnRenamed("action", "actual_action")
+        # Every batch of rows goes through the model of each fold that it holds, so the folds must not lie mixed.
+        rows = rows.repartitionByRange(shuffle_width(self._spark), "fold", "symbol")
+        rows = materialize(rows.sortWithinPartitions("fold"))
         results = measured_by_fold(list(classifiers.values()), rows.where("NOT is_train"), len(identities))
         boards, winners = {}, defaultdict(list)
         for (run, identity), own in zip(identities.items(), results):

@@ -2,6 +2,7 @@
 
 from dataclasses import replace
 from datetime import datetime, timedelta
+from itertools import groupby
 from pathlib import Path
 
 import pytest
@@ -10,6 +11,7 @@ from pyspark.sql import functions as F
 from barloom.functions.times import instant
 from barloom.jobs.retraining import gated_retrain
 from barloom.jobs.schedules import SCHEDULES, run_due, run_reports
+from barloom.jobs.training import measured_by_fold
 from barloom.models.bundle import PRODUCTION, STAGING
 from barloom.models.candidates import CANDIDATES
 from barloom.models.logistic import Logistic
@@ -148,6 +150,18 @@ def test_the_number_of_jobs_does_not_follow_the_ticks(spark, out):
     assert many_jobs <= few_jobs + 10
 
 
+def test_the_rows_of_a_run_lie_together_when_they_are_scored(spark, out, monkeypatch):
+    files = []
+
+    def watched(classifiers, held_out, n_folds):
+        files.extend(held_out.select(F.input_file_name(), "fold").collect())
+        return measured_by_fold(classifiers, held_out, n_folds)
+
+    monkeypatch.setattr("barloom.jobs.backfill.measured_by_fold", watched)
+    run_due(*hourly_arrivals(spark, 3), out, schedules=SCHEDULES[:1], candidates={"logreg": Logistic(max_iterations=1)})
+    assert len({row.fold for row in files}) == 3 and len(list(groupby(files))) == len(set(files))
+
+
 def test_a_run_without_usable_thresholds_is_recorded_and_blocks_no_later_wave(spark, out, monkeypatch):
     monkeypatch.setattr("barloom.jobs.schedules.RUNS_PER_WAVE", 2)
     downloads = [frame([100.0] * 60, "A"), frame(random_walk(60, 1), "A", fetched_at=OPENING + timedelta(days=2))]
